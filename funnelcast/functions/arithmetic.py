@@ -5,9 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tree learners reject infinity; this stands in for it and still fits a 32-bit float.
-LARGEST_FEATURE = 1e30
-
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Divide, with 0 for 0/0 and signed infinity for any other division by zero."""
@@ -18,12 +15,6 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     )
 
 
-def finite(value: Column) -> Column:
-    """Turn null and NaN into 0 and pull infinities in to ``LARGEST_FEATURE``."""
-    number = F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
-    return F.greatest(F.least(number, F.lit(LARGEST_FEATURE)), F.lit(-LARGEST_FEATURE))
-
-
 def sigmoid(margin: Column) -> Column:
     """The probability that belongs to a log-odds margin."""
     return 1.0 / (1.0 + F.exp(-margin))

@@ -3,6 +3,7 @@
 These functions travel to the executors by value, so the package need not be installed there.
 """
 
+import math
 import sys
 
 import numpy as np
@@ -20,10 +21,10 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a two-dimensional array as a column of lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def to_lists(rows: np.ndarray) -> pa.Array:
+    """A copy of an array as a column of lists, one per index of its first axis."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * math.prod(rows.shape[1:])
+    return pa.ListArray.from_arrays(offsets, rows.flatten())
 
 
 def tree_outputs(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray):
@@ -68,31 +69,42 @@ def adagrad_step(factors: np.ndarray, squares: np.ndarray, slots: np.ndarray, gr
     factors[touched] -= rate * total / np.sqrt(squares[touched])
 
 
-def train_factor_block(examples: pa.Table, state: pa.Table, rate: float, l2: float, batch: int, seed) -> pa.Table:
-    """One shuffled pass over a block's examples, given the ``state`` rows of the values they use.
+def train_factor_block(
+    examples: pa.Table, state: pa.Table, epochs: range, rate: float, l2: float, batch: int, seed: int
+) -> pa.Table:
+    """Measure each epoch in ``state`` on a block's examples, then train ``epochs`` from the last of them.
 
-    Returns those rows improved, with the users of each value and their loss before the pass.
+    ``state`` has a row per epoch and value that the block uses. The result has such rows for the new
+    epochs, and one row without a ``feature_index`` for the losses of each measured epoch.
     """
-    state = state.sort_by("feature_index")
-    slots = np.searchsorted(state["feature_index"].to_numpy(), to_matrix(examples["indexes"]))
-    width = slots.shape[1]
-    factors = to_matrix(state["factors"]).reshape(len(state), width, -1).copy()
-    squares = to_matrix(state["squares"]).reshape(factors.shape).copy()
-
-    result = {"feature_index": state["feature_index"], "block": state["block"]}
-    margins = field_aware_margins(factors[slots])
-    for side in ("validation", "train"):
+    state = state.sort_by([("epoch", "ascending"), ("feature_index", "ascending")])
+    measured, values = np.unique(state["epoch"]), np.unique(state["feature_index"])
+    slots = np.searchsorted(values, to_matrix(examples["indexes"]))
+    shape = (len(measured), len(values), slots.shape[1], -1)
+    snapshots = to_matrix(state["factors"]).reshape(shape)
+
+    losses = {"epoch": measured}
+    margins = np.array([field_aware_margins(factors[slots]) for factors in snapshots])
+    for side in ("train", "validation"):
         users, positives = examples[f"{side}_users"].to_numpy(), examples[f"{side}_positives"].to_numpy()
-        for name, values in (("users", users), ("loss", log_loss(margins, users, positives))):
-            result[f"{side}_{name}"] = np.bincount(slots.ravel(), np.repeat(values, width), len(state))
-
-    # Sorting first makes the pass independent of the order in which the shuffle delivered the rows.
-    order = np.random.default_rng(seed).permutation(np.lexsort(slots.T))
-    order = order[users[order] > 0]
-    for start in range(0, len(order), batch):
-        rows = order[start : start + batch]
-        gradients = field_aware_gradients(factors[slots[rows]], users[rows], positives[rows], l2)
-        adagrad_step(factors, squares, slots[rows], gradients, rate)
-    result["factors"] = to_lists(factors.reshape(len(state), -1))
-    result["squares"] = to_lists(squares.reshape(len(state), -1))
-    return pa.table(result)
+        losses[f"{side}_loss"] = log_loss(margins, users, positives).sum(axis=1)
+    results = [pa.table(losses)]
+
+    users, positives = examples["train_users"].to_numpy(), examples["train_positives"].to_numpy()
+    constant = {
+        "feature_index": values,
+        "block": state["block"][: len(values)],
+        "users": np.bincount(slots.ravel(), np.repeat(users, slots.shape[1]), len(values)),
+    }
+    factors, squares = snapshots[-1].copy(), to_matrix(state["squares"]).reshape(shape)[-1].copy()
+    # Sorting makes the training independent of the order in which the shuffle delivered the rows.
+    in_order = np.lexsort(slots.T)
+    for epoch in epochs:
+        order = np.random.default_rng([seed, epoch]).permutation(in_order[users[in_order] > 0])
+        for start in range(0, len(order), batch):
+            rows = order[start : start + batch]
+            gradients = field_aware_gradients(factors[slots[rows]], users[rows], positives[rows], l2)
+            adagrad_step(factors, squares, slots[rows], gradients, rate)
+        learned = {"factors": to_lists(factors), "squares": to_lists(squares)}
+        results.append(pa.table(constant | learned | {"epoch": np.full(len(values), epoch, measured.dtype)}))
+    return pa.concat_tables(results, promote_options="default")

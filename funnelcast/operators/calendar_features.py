@@ -1,7 +1,7 @@
 """Event features by calendar month and day: app opens and browsing time.
 
 A year of days makes hundreds of columns that are 0 for nearly everyone. They travel through
-shuffles as one sparse map per user and become columns only in the last projection.
+shuffles as one short list per user and become columns only in the last projection.
 """
 
 import re
@@ -13,31 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.calendar import local_date
-from funnelcast.operators.frames import named, on_spine
+from funnelcast.operators.frames import named, on_spine, quoted
 from funnelcast.operators.timeline import complete_actions, of_types
 from funnelcast.operators.type_features import Block, five_statistics
+from funnelcast.runtime import shuffle_partitions
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
 MONTH_PREFIX = "count_action_type{}_day"
 DAY_PREFIX = "time_gap_action_type{}_actionTime"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Calendar:
-    """The months (by their first day) and days that get a column, in calendar order.
+    """The months and days that get a column; they are kept in calendar order, a month as its first day.
 
     Pin one to give a later feature table exactly the columns that a model was trained on.
     """
 
-    months: tuple[date, ...] = ()
-    days: tuple[date, ...] = ()
+    months: Sequence[date] = ()
+    days: Sequence[date] = ()
+
+    def __post_init__(self) -> None:
+        self.months = sorted({month.replace(day=1) for month in self.months})
+        self.days = sorted(set(self.days))
 
     @classmethod
     def of_log(cls, actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> "Calendar":
         """The months and days on which anyone opened the app."""
         opens = of_types(complete_actions(actions), [settings.open_type])
         days = [day for (day,) in opens.select(local_date("actiontime", settings.zone)).distinct().collect()]
-        return cls(_in_order(day.replace(day=1) for day in days), _in_order(days))
+        return cls(months=days, days=days)
 
     @classmethod
     def of_columns(cls, names: Sequence[str], settings: EventSettings = DEFAULT_EVENTS) -> "Calendar":
@@ -47,17 +52,10 @@ class Calendar:
             pattern = re.compile(prefix.format(settings.open_type) + r"_([\d_]+)")
             return [[int(n) for n in found[1].split("_")] for found in map(pattern.fullmatch, names) if found]
 
-        return cls(
-            _in_order(date(year, month, 1) for year, month in parts(MONTH_PREFIX)),
-            _in_order(date(*day) for day in parts(DAY_PREFIX)),
-        )
+        return cls([date(*month, 1) for month in parts(MONTH_PREFIX)], [date(*day) for day in parts(DAY_PREFIX)])
 
     def __or__(self, other: "Calendar") -> "Calendar":
-        return Calendar(_in_order(self.months + other.months), _in_order(self.days + other.days))
-
-
-def _in_order(dates: Iterable[date]) -> tuple[date, ...]:
-    return tuple(sorted(set(dates)))
+        return Calendar([*self.months, *other.months], [*self.days, *other.days])
 
 
 def month_column(month: date, settings: EventSettings = DEFAULT_EVENTS) -> str:
@@ -84,10 +82,11 @@ def daily_spans(actions: DataFrame, types: Iterable[int], zone: str = "UTC") ->
     )
 
 
-def calendar_summary(
-    actions: DataFrame, months: Sequence[date], settings: EventSettings = DEFAULT_EVENTS
-) -> DataFrame:
-    """From complete actions, one row per user: monthly opens, the map of open spans, browse statistics."""
+def calendar_summary(actions: DataFrame, calendar: Calendar, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
+    """From complete actions, one row per user: monthly opens, ``open_spans`` and browsing statistics.
+
+    ``open_spans`` lists the days with a span above 0, each ``at`` its position in the calendar.
+    """
 
     def span(types: Iterable[int]) -> str:
         chosen = f"FILTER (WHERE actiontype IN ({', '.join(map(str, types))}))"
@@ -98,23 +97,33 @@ def calendar_summary(
         F.expr(f"{span([settings.open_type])} AS open_span"),
         F.expr(f"{span(settings.browse_types)} AS browse_span"),
     )
+    known_days = ", ".join(f"DATE '{day}'" for day in calendar.days)
+    position = F.expr(f"IF(open_span > 0, int(array_position(CAST(array({known_days}) AS array<date>), day)), 0)")
     block: Block = {
         month_column(month, settings): F.expr(f"sum(opens) FILTER (WHERE month = DATE '{month}')")
-        for month in months
+        for month in calendar.months
     }
-    block["open_spans"] = F.expr(
-        "map_from_entries(collect_list(struct(day, open_span)) FILTER (WHERE open_span > 0))"
-    )
+    block["open_spans"] = F.expr("sort_array(collect_list(struct(at, open_span AS span)) FILTER (WHERE at > 0))")
     block["browse_days"] = F.count("browse_span")
     block |= five_statistics("action_read", "browse_span")
-    return days.withColumn("month", F.trunc("day", "month")).groupBy("userid").agg(*named(block))
+    return days.withColumns({"month": F.trunc("day", "month"), "at": position}).groupBy("userid").agg(*named(block))
+
+
+def with_all_days(users: DataFrame, summary: DataFrame, calendar: Calendar) -> DataFrame:
+    """Put a per-user ``summary`` on a spine, and pad its ``open_spans`` to one number per calendar day."""
+    # Rows grow many times over from here on, so Spark must not merge partitions by their present size.
+    spine = users.repartition(shuffle_partitions(users.sparkSession), "userid")
+    zeros_before = "array_repeat(0L, cell.at - 1 - coalesce(get(open_spans, i - 1).at, 0))"
+    up_to_last = f"flatten(transform(open_spans, (cell, i) -> array_append({zeros_before}, cell.span)))"
+    zeros_after = f"array_repeat(0L, {len(calendar.days)} - coalesce(try_element_at(open_spans, -1).at, 0))"
+    return on_spine(spine, summary).withColumn("open_spans", F.expr(f"coalesce({up_to_last}, array()) || {zeros_after}"))
 
 
-def spread_days(table: DataFrame, days: Sequence[date], settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
-    """Put one column per day in the place of the ``open_spans`` map."""
-    cells = [f"coalesce(open_spans[DATE '{day}'], 0L) AS {day_column(day, settings)}" for day in days]
-    columns = table.columns
-    at = columns.index("open_spans")
+def spread_days(table: DataFrame, calendar: Calendar, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
+    """Put one column per day in the place of the padded ``open_spans``."""
+    cells = [f"get(open_spans, {at}) AS {day_column(day, settings)}" for at, day in enumerate(calendar.days)]
+    columns = list(map(quoted, table.columns))
+    at = table.columns.index("open_spans")
     return table.selectExpr(*columns[:at], *cells, *columns[at + 1 :])
 
 
@@ -125,11 +134,9 @@ def monthly_opens(
     settings: EventSettings = DEFAULT_EVENTS,
 ) -> DataFrame:
     """For every user, one column of app opens per month: those in the log, or the pinned ``months``."""
-    if months is None:
-        months = Calendar.of_log(actions, settings).months
-    opens = of_types(complete_actions(actions), [settings.open_type])
-    counts = calendar_summary(opens, months, settings)
-    return on_spine(users, counts.select("userid", *(month_column(month, settings) for month in months)))
+    calendar = Calendar.of_log(actions, settings) if months is None else Calendar(months=months)
+    counts = calendar_summary(of_types(complete_actions(actions), [settings.open_type]), calendar, settings)
+    return on_spine(users, counts.select("userid", *(month_column(month, settings) for month in calendar.months)))
 
 
 def daily_open_spans(
@@ -139,14 +146,12 @@ def daily_open_spans(
     settings: EventSettings = DEFAULT_EVENTS,
 ) -> DataFrame:
     """For every user, one column of open spans per day: those in the log, or the pinned ``days``."""
-    if days is None:
-        days = Calendar.of_log(actions, settings).days
-    opens = of_types(complete_actions(actions), [settings.open_type])
-    spans = calendar_summary(opens, (), settings).select("userid", "open_spans")
-    return spread_days(users.join(spans, "userid", "left"), days, settings)
+    calendar = Calendar.of_log(actions, settings) if days is None else Calendar(days=days)
+    spans = calendar_summary(of_types(complete_actions(actions), [settings.open_type]), calendar, settings)
+    return spread_days(with_all_days(users, spans.select("userid", "open_spans"), calendar), calendar, settings)
 
 
 def browse_statistics(actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
     """Five statistics of the daily browsing time of every user who browsed; idle days do not count."""
     browsing = of_types(complete_actions(actions), settings.browse_types)
-    return calendar_summary(browsing, (), settings).drop("open_spans")
+    return calendar_summary(browsing, Calendar(), settings).drop("open_spans")

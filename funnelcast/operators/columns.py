@@ -2,15 +2,18 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from funnelcast.functions.arithmetic import finite
 from funnelcast.operators.frames import quoted
 from funnelcast.schema import LABEL
 
+# Tree learners reject infinity; this stands in for it and still fits a 32-bit float.
+LARGEST_FEATURE = 1e30
+
 
 def duplicate_columns(table: DataFrame, key: str = "userid") -> dict[str, str]:
     """Map each column that equals an earlier one on every row to the first such column.
@@ -50,12 +53,35 @@ def without_duplicates(table: DataFrame, duplicates: Mapping[str, str], protecte
     return table.drop(*(name for name in duplicates if name not in protected))
 
 
-def feature_names(table: DataFrame) -> list[str]:
-    """What a model learns from: every column but the user id and the label."""
-    return [name for name in table.columns if name not in ("userid", LABEL)]
+def packed(
+    table: DataFrame, names: Sequence[str] | None = None, arrays: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Replace the named columns, by default all but the user id and the label, by one vector ``features``.
+
+    Null and NaN become 0 and infinities ``LARGEST_FEATURE``. A column listed in ``arrays`` holds
+    several finite features under the names given there. ``vector_names`` gives the names back.
+    """
+    kinds, arrays = dict(table.dtypes), arrays or {}
+    if names is None:
+        names = [name for name in kinds if name not in ("userid", LABEL)]
+    pieces = []
+    for is_array, run in groupby(names, key=arrays.__contains__):
+        if is_array:
+            pieces += [f"CAST({quoted(name)} AS array<double>)" for name in run]
+        else:
+            pieces.append(f"array({', '.join(_finite(name, kinds[name]) for name in run)})")
+    labels = [label for name in names for label in arrays.get(name, [name])]
+    vector = F.expr(f"concat({', '.join(pieces)})").alias("features", metadata={"names": labels})
+    return table.select(*(quoted(name) for name in kinds if name not in names), vector)
+
+
+def vector_names(table: DataFrame) -> tuple[str, ...]:
+    """The feature names of a packed table, in vector order."""
+    return tuple(table.schema["features"].metadata["names"])
 
 
-def feature_vector(names: Sequence[str]) -> Column:
-    """The named columns as ``features``, an array of finite doubles whose metadata keeps the names."""
-    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
-    return F.transform(values, finite).alias("features", metadata={"names": list(names)})
+def _finite(name: str, kind: str) -> str:
+    value = f"coalesce(double({quoted(name)}), 0D)"
+    if kind in ("double", "float"):
+        return f"greatest(least(nanvl({value}, 0D), {LARGEST_FEATURE}), -{LARGEST_FEATURE})"
+    return value

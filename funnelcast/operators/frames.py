@@ -39,7 +39,7 @@ def cells(table: DataFrame, keep: Sequence[str], value: str, kind: str) -> DataF
     names = [name for name in table.columns if name not in keep]
     values = F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<{kind}>)")
     labels = F.from_json(F.lit(json.dumps(names)), "array<string>")
-    spread = table.select(*keep, F.posexplode(values).alias("position", value))
+    spread = table.select(*keep, values.alias("values")).select(*keep, F.posexplode("values").alias("position", value))
     return spread.select(*keep, labels[F.col("position")].alias("feature"), value)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.operators.frames import named
+from funnelcast.runtime import checkpoint
 
 HEAVY_ROWS_SETTING = "spark.funnelcast.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
@@ -77,8 +78,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def time_slice(time: str) -> Column:
-    """The slice of a heavy key's history that a time falls in."""
-    return F.floor(F.col(time) / SLICE_SECONDS)
+    """The slice of a heavy key's history that a time falls in.
+
+    It is never null, so joining on it adds no filter that would keep two plans from sharing a shuffle.
+    """
+    return F.coalesce(F.floor(F.col(time) / SLICE_SECONDS), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -115,7 +119,7 @@ def running_by_second(
         return per_second(frame.repartition(key)).withColumns(totals)
 
     def split(frame: DataFrame) -> DataFrame:
-        seconds = per_second(frame).withColumn("slice", time_slice(time))
+        seconds = checkpoint(per_second(frame)).withColumn("slice", time_slice(time))
         earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             seconds.groupBy(key, "slice")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.operators.skew import by_weight, time_slice
-from funnelcast.runtime import shuffle_partitions
+from funnelcast.runtime import checkpoint, shuffle_partitions
 from funnelcast.schema import ACTION_COLUMNS
 
 # Copies of one action are written out again in pieces of at most this many rows.
@@ -41,7 +41,7 @@ def timeline(actions: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda
         complete_actions(actions).select(*ACTION_COLUMNS),
         ["userid"],
         plain=lambda rows: then(_whole_histories(rows)),
-        split=lambda rows: then(_restore_copies(_sliced_histories(rows))),
+        split=lambda rows: then(_restore_copies(checkpoint(_sliced_histories(rows)))),
     )
 
 

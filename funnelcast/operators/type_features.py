@@ -41,13 +41,12 @@ def type_totals(actions: DataFrame) -> DataFrame:
 
 def type_timings(rows: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
     """From timeline rows: the totals per user and type, with horizon counts and gap and dwell measures."""
-    steps = ", ".join(map(str, settings.timed_steps))
     measures = _totals()
     for horizon in settings.horizons:
         measures[f"within_{horizon}"] = F.expr(f"count_if(recency < {horizon})")
     for duration in ("dwell", "gap"):
         measures[f"last_{duration}"] = F.max_by(duration, "seq")
-        measures |= five_statistics(duration, f"CASE WHEN actiontype IN ({steps}) THEN {duration} END")
+        measures |= five_statistics(duration, duration)
     return rows.groupBy("userid", "actiontype").agg(*named(measures))
 
 
@@ -183,15 +182,12 @@ def latest_timings(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     return block
 
 
-def all_blocks(settings: EventSettings = DEFAULT_EVENTS) -> Block:
-    """Every per-type feature, in the order of the feature table."""
-    return (
-        horizon_counts(settings)
-        | step_timings(settings)
-        | step_contrasts(settings)
-        | type_shares(settings)
-        | type_recencies(settings)
-        | recency_differences(settings)
-        | latest_timings(settings)
-        | activity()
-    )
+def step_blocks(settings: EventSettings = DEFAULT_EVENTS) -> Block:
+    """Every feature that reads only the timed steps; all of them are 0 for a user who took none."""
+    return horizon_counts(settings) | step_timings(settings) | step_contrasts(settings)
+
+
+def overall_blocks(settings: EventSettings = DEFAULT_EVENTS) -> Block:
+    """Every feature that needs the user's actions of all types."""
+    recencies = type_recencies(settings) | recency_differences(settings)
+    return type_shares(settings) | recencies | latest_timings(settings) | activity()

@@ -1,31 +1,47 @@
-"""The event half of the feature table: the action log reduced to one wide row per user."""
+"""The event half of the feature table: the action log reduced to one row per user.
+
+There are 104 fixed features, plus one per month and one per day of the calendar, which is found in
+the log unless it is given. The actions of ordinary users are shuffled once, by user; every window,
+grouping and join after that reuses this partitioning.
+"""
 
 from pyspark.sql import DataFrame
 
-from funnelcast.operators.calendar_features import Calendar, calendar_summary, spread_days
-from funnelcast.operators.frames import on_spine
-from funnelcast.operators.timeline import timeline
-from funnelcast.operators.type_features import all_blocks, per_user, type_timings
+from funnelcast.operators.calendar_features import Calendar, calendar_summary, day_column, spread_days, with_all_days
+from funnelcast.operators.columns import packed
+from funnelcast.operators.timeline import of_types, timeline
+from funnelcast.operators.type_features import overall_blocks, per_user, step_blocks, type_timings
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
 
 def event_features(
-    users: DataFrame,
-    actions: DataFrame,
-    calendar: Calendar | None = None,
-    settings: EventSettings = DEFAULT_EVENTS,
+    users: DataFrame, actions: DataFrame, calendar: Calendar | None = None, settings: EventSettings = DEFAULT_EVENTS
 ) -> DataFrame:
-    """The columns of ``users`` followed by all event features, which are 0 for a user without actions.
+    """The columns of ``users`` followed by all event features, which are 0 for a user without actions."""
+    calendar = calendar or Calendar.of_log(actions, settings)
+    return spread_days(_summary(users, actions, calendar, settings), calendar, settings)
+
+
+def event_vectors(
+    users: DataFrame, actions: DataFrame, calendar: Calendar | None = None, settings: EventSettings = DEFAULT_EVENTS
+) -> DataFrame:
+    """The columns of ``users`` and the same features packed for a model, without making a column of each."""
+    calendar = calendar or Calendar.of_log(actions, settings)
+    summary = _summary(users, actions, calendar, settings)
+    days = [day_column(day, settings) for day in calendar.days]
+    return packed(summary, summary.columns[len(users.columns) :], arrays={"open_spans": days})
+
 
-    There are 104 fixed features, plus one per month and one per day of ``calendar``, which is
-    found in the log unless given. The actions of ordinary users are shuffled once, by user.
-    """
-    if calendar is None:
-        calendar = Calendar.of_log(actions, settings)
-    block = all_blocks(settings)
+def _summary(users: DataFrame, actions: DataFrame, calendar: Calendar, settings: EventSettings) -> DataFrame:
+    steps, overall = step_blocks(settings), overall_blocks(settings)
 
     def summarise(rows: DataFrame) -> DataFrame:
-        by_calendar = calendar_summary(rows, calendar.months, settings).drop("browse_days")
-        return by_calendar.join(per_user(type_timings(rows, settings), block), "userid")
+        # Medians cannot be code-generated, so they get a branch that sees the timed steps only.
+        return (
+            calendar_summary(rows, calendar, settings)
+            .drop("browse_days")
+            .join(per_user(type_timings(of_types(rows, settings.timed_steps), settings), steps), "userid", "left")
+            .join(per_user(type_timings(rows, settings), overall), "userid", "left")
+        )
 
-    return spread_days(on_spine(users, timeline(actions, summarise)), calendar.days, settings)
+    return with_all_days(users, timeline(actions, summarise), calendar)

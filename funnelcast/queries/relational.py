@@ -128,8 +128,10 @@ cells AS (
     SELECT p.userid, unnest({[name for name, _ in _CANDIDATES]}) AS column_name,
            unnest(range(1, 21))::INT AS column_number,
            unnest([{", ".join(sql for _, sql in _CANDIDATES)}]::DOUBLE[]) AS cell
-    FROM user_profile p LEFT JOIN reviews r ON r.userid = p.userid GROUP BY p.userid),
-whole AS (SELECT column_name, column_number, list(cell ORDER BY userid) AS content FROM cells GROUP BY ALL)
+    FROM user_profile p LEFT JOIN reviews r ON r.userid = p.userid GROUP BY ROLLUP (p.userid)),
+whole AS (
+    SELECT column_name, column_number, list(cell ORDER BY userid) FILTER (userid IS NOT NULL) AS content
+    FROM cells GROUP BY ALL)
 SELECT column_name, column_number, earliest = column_name AS kept, nullif(earliest, column_name) AS duplicate_of
 FROM (SELECT *, first(column_name) OVER (PARTITION BY content ORDER BY column_number) AS earliest FROM whole)"""
 

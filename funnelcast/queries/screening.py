@@ -27,7 +27,10 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEATURE_AUC_SCREEN_SQL = f"""WITH {ACTIONS}, {SCREENED_FEATURES},
 scored AS (SELECT feature, score, ordertype AS label FROM cells JOIN order_future USING (userid) WHERE label IN (0, 1))
-{auc_by("feature")}"""
+SELECT feature, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives, auc
+FROM (SELECT unnest(['time_count'] || flatten([['type_share_' || k, 'action_last_' || k] FOR k IN range(1, 10)]))
+          AS feature)
+LEFT JOIN ({auc_by("feature")}) USING (feature)"""
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,17 +96,11 @@ GROUP BY ALL"""
 
 def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity, recency and horizon features as of the end of every month, stored one folder each."""
-    snapshots = monthly_snapshots(read_table(spark, data_dir, "user_action"))
-    return store_partitions(snapshots, work_folder(spark, "snapshots"), "as_of").select(
-        "as_of",
-        "userid",
-        "time_count",
-        "first_time",
-        "last_time",
-        "type_share_6",
-        "action_last_5",
-        *(f"action_type{step}_within_3600" for step in DEFAULT_EVENTS.timed_steps),
+    counts = (f"action_type{step}_within_3600" for step in DEFAULT_EVENTS.timed_steps)
+    snapshots = monthly_snapshots(read_table(spark, data_dir, "user_action")).select(
+        "as_of", "userid", "time_count", "first_time", "last_time", "type_share_6", "action_last_5", *counts
     )
+    return store_partitions(snapshots, work_folder(spark, "snapshots"), "as_of")
 
 
 MONTHLY_FEATURE_BACKFILL_SQL = f"""WITH {ACTIONS},

@@ -1,7 +1,7 @@
 """Parquet tables that take changes batch by batch, each exactly once.
 
-Every change is an ordinary Spark write to a folder of its own, ``NUMBER-KIND-TAG``, and counts only
-once Spark has put its ``_SUCCESS`` marker there. A stopped write therefore leaves the last complete
+Every change is an ordinary Spark write to a folder of its own, ``commit=NUMBER-KIND-TAG``, and counts
+only once Spark has put its ``_SUCCESS`` marker there. A stopped write therefore leaves the last complete
 state, and a change whose tag is already committed is skipped. Nothing is ever rewritten or removed,
 so a DataFrame that was read stays valid. A table must have one writer at a time.
 """
@@ -12,12 +12,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from funnelcast.operators.frames import union_all
 from funnelcast.sources import files
 
-FOLDER = re.compile(r"(\d+)-(full|delta)-([\w.-]+)")
+FOLDER = re.compile(r"commit=(\d+)-(full|delta)-([\w.-]+)")
 
 # A keyed table is written out in full again when it has this many deltas, to keep reads cheap.
 DELTAS_PER_FULL = 16
@@ -36,7 +35,8 @@ class CommitLog:
     """The finished writes under ``path``. Without a declared ``schema``, the newest write's applies."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark, self.path, self._declared = spark, path, schema
+        self.spark, self.path = spark, path
+        self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._finished: set[str] = set()
 
     def has(self, tag: str) -> bool:
@@ -57,20 +57,21 @@ class CommitLog:
         if self.has(tag):
             return
         number = 1 + max((int(found[1]) for found in self._folders()), default=0)
-        name = f"{number:08d}-{kind}-{tag}"
+        name = f"commit={number:09d}-{kind}-{tag}"
         if not FOLDER.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
 
-    def _schema(self, commits: Sequence[Commit]) -> StructType | str:
-        if self._declared is not None:
-            return self._declared
-        if not commits:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of some writes, with the number of their ``commit``."""
+        if self._declared is None and not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self.spark.read.parquet(commits[-1].path).schema
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+        schema = self._declared or self.spark.read.parquet(commits[-1].path).schema
+        reader = self.spark.read.schema(StructType([*schema, StructField("commit", StringType())]))
+        if commits:
+            reader = reader.option("basePath", self.path)
+        rows = reader.parquet(*(commit.path for commit in commits))
+        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("int"))
 
 
 class AppendTable(CommitLog):
@@ -80,10 +81,9 @@ class AppendTable(CommitLog):
         """Add the rows, unless ``tag`` is committed already."""
         self._write(rows, "delta", tag)
 
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        commits = self.commits()
-        return self._scan(commits, self._schema(commits))
+    def read(self, without: str | None = None) -> DataFrame:
+        """All committed rows, other than those tagged ``without``."""
+        return self._scan([commit for commit in self.commits() if commit.tag != without]).drop("commit")
 
 
 class KeyedTable(CommitLog):
@@ -107,17 +107,24 @@ class KeyedTable(CommitLog):
     def read(self) -> DataFrame:
         """The newest row of every key. Columns that a row was written without are null."""
         full, deltas = self._live()
-        schema = self._schema(full + deltas)
-        base = self._scan(full, schema)
-        if not deltas:
-            return base
-        changes = union_all(self._scan([delta], schema).withColumn("_commit", F.lit(delta.number)) for delta in deltas)
-        newest = changes
-        if len(deltas) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        newest = newest.drop("_commit")
-        return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "anti")) if full else newest
+        rows = self._scan(full + deltas)
+        if len(full + deltas) <= 1:
+            return rows.drop("commit")
+        changes = rows.where(F.col("commit") >= deltas[0].number)
+        newest = self._newest(changes) if len(deltas) > 1 else changes.drop("commit")
+        if not full:
+            return newest
+        base = rows.where(F.col("commit") == full[0].number).drop("commit")
+        return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "anti"))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The newest rows that match ``wanted``, whose columns are some of the keys. Only these are merged."""
+        full, deltas = self._live()
+        return self._newest(self._scan(full + deltas).join(wanted, wanted.columns, "semi"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "commit")
 
     def _live(self) -> tuple[list[Commit], list[Commit]]:
         """The last full write, if there is one, and the deltas after it."""

@@ -24,18 +24,18 @@ def moving_horizons(actions: DataFrame, folder: str, settings: EventSettings = D
     cells = {f"type{k}_within_{h}": (k, h) for h in settings.horizons for k in settings.timed_steps}
     schema = ", ".join(f"{name} bigint" for name in ("userid", "last_time", *cells))
     table = KeyedTable(spark, f"{folder}/table", ["userid"], schema)
-    archive = AppendTable(spark, f"{folder}/archive", f"{TABLE_SCHEMAS['user_action']}, batch string")
+    archive = AppendTable(spark, f"{folder}/archive", TABLE_SCHEMAS["user_action"])
 
     def process(batch: DataFrame, tag: str) -> None:
         steps = of_types(batch, settings.timed_steps)
-        archive.append(steps.withColumn("batch", F.lit(tag)).sortWithinPartitions("actiontime"), tag)
+        archive.append(steps.sortWithinPartitions("actiontime"), tag)
         newest = batch.groupBy("userid").agg(F.max("actiontime").alias("newest"))
         users = checkpoint(
-            newest.join(table.read().join(newest, "userid", "semi"), "userid", "left").selectExpr(
+            newest.join(table.lookup(newest.select("userid")), "userid", "left").selectExpr(
                 "userid", "last_time AS was", "greatest(last_time, newest) AS now", *cells
             )
         )
-        earlier = _near_horizon_ends(archive.read().where(F.col("batch") != tag), users, settings)
+        earlier = _near_horizon_ends(archive.read(without=tag), users, settings)
         evidence = steps.withColumn("arrived", F.lit(True)).unionByName(earlier.withColumn("arrived", F.lit(False)))
         table.upsert(_moved_counts(users, evidence, cells), tag)
 
@@ -64,7 +64,7 @@ def _near_horizon_ends(archive: DataFrame, users: DataFrame, settings: EventSett
     for start, end in zip(bounds[::2], bounds[1::2]):
         if start is not None:
             wanted |= F.col("actiontime").between(start + 1, end)
-    return archive.where(wanted).select(*ACTION_COLUMNS)
+    return archive.where(wanted)
 
 
 def _moved_counts(users: DataFrame, evidence: DataFrame, cells: dict[str, tuple[int, int]]) -> DataFrame:
@@ -97,16 +97,16 @@ def latest_timings(actions: DataFrame, folder: str, settings: EventSettings = DE
     spark = actions.sparkSession
     schema = TABLE_SCHEMAS["user_action"]
     table = KeyedTable(spark, f"{folder}/table", ["userid", "actiontype"], f"{schema}, gap bigint, dwell bigint")
-    archive = AppendTable(spark, f"{folder}/archive", f"{schema}, batch string")
+    archive = AppendTable(spark, f"{folder}/archive", schema)
 
     def process(batch: DataFrame, tag: str) -> None:
-        archive.append(batch.withColumn("batch", F.lit(tag)).sortWithinPartitions("userid"), tag)
+        archive.append(batch.sortWithinPartitions("userid"), tag)
         oldest = batch.groupBy("userid").agg(F.min("actiontime").alias("oldest"))
         tails = checkpoint(table.read().where("dwell IS NULL").join(oldest, "userid"))
         in_order, disturbed = tails.where("actiontime < oldest"), tails.where("actiontime >= oldest")
         evidence = [batch, in_order.select(*ACTION_COLUMNS)]
         if not disturbed.isEmpty():
-            earlier = archive.read().where(F.col("batch") != tag).select(*ACTION_COLUMNS)
+            earlier = archive.read(without=tag)
             evidence.append(checkpoint(lookup_join(earlier, disturbed.select("userid"), ["userid"], "left_semi")))
         rows = (
             latest_per_type(union_all(evidence))

@@ -41,11 +41,10 @@ def review_totals(comments: DataFrame, folder: str, orders: DataFrame) -> Stream
             .groupBy(*TALLY_KEYS)
             .agg(*(F.expr(sql).alias(name) for name, sql in TALLIES.items()))
         )
-        merged = tallies.read().join(fresh, TALLY_KEYS, "semi").unionByName(fresh)
+        merged = tallies.lookup(fresh.select(*TALLY_KEYS)).unionByName(fresh)
         tallies.upsert(merged.groupBy(*TALLY_KEYS).agg(*(F.sum(name).alias(name) for name in TALLIES)), tag)
         rollups = (
-            tallies.read()
-            .join(fresh.select("userid").distinct(), "userid", "semi")
+            tallies.lookup(fresh.select("userid").distinct())
             .groupBy("userid")
             .agg(
                 F.expr("sum(comments) AS count_comment"),
