@@ -37,7 +37,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
-    table = all_features(read_inputs(spark, options.tables), EventSettings(zone=options.zone))
+    table = all_features(read_inputs(spark, options.tables).checked(), EventSettings(zone=options.zone))
     stored = FeatureStore(spark, options.features, options.format).write(table)
     print(f"{stored.count()} users and {len(stored.columns)} columns: {options.features}")
 

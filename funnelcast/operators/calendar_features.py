@@ -22,6 +22,9 @@ from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 MONTH_PREFIX = "count_action_type{}_day"
 DAY_PREFIX = "time_gap_action_type{}_actionTime"
 
+# The same bound as Spark puts on the values of a pivot; it allows 27 years of days.
+MAX_DAY_COLUMNS = 10_000
+
 
 @dataclass
 class Calendar:
@@ -41,7 +44,10 @@ class Calendar:
     def of_log(cls, actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> "Calendar":
         """The months and days on which anyone opened the app."""
         opens = of_types(complete_actions(actions), [settings.open_type])
-        days = [day for (day,) in opens.select(local_date("actiontime", settings.zone)).distinct().collect()]
+        found = opens.select(local_date("actiontime", settings.zone).alias("day")).distinct()
+        days = [day for (day,) in found.orderBy("day").take(MAX_DAY_COLUMNS + 1)]
+        if len(days) > MAX_DAY_COLUMNS:
+            raise ValueError(f"the log spans over {MAX_DAY_COLUMNS} days, too many for a column each; pin a calendar")
         return cls(months=days, days=days)
 
     @classmethod
@@ -116,7 +122,8 @@ def with_all_days(users: DataFrame, summary: DataFrame, calendar: Calendar) -> D
     zeros_before = "array_repeat(0L, cell.at - 1 - coalesce(get(open_spans, i - 1).at, 0))"
     up_to_last = f"flatten(transform(open_spans, (cell, i) -> array_append({zeros_before}, cell.span)))"
     zeros_after = f"array_repeat(0L, {len(calendar.days)} - coalesce(try_element_at(open_spans, -1).at, 0))"
-    return on_spine(spine, summary).withColumn("open_spans", F.expr(f"coalesce({up_to_last}, array()) || {zeros_after}"))
+    padded = F.expr(f"concat(coalesce({up_to_last}, array()), {zeros_after})")
+    return on_spine(spine, summary).withColumn("open_spans", padded)
 
 
 def spread_days(table: DataFrame, calendar: Calendar, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:

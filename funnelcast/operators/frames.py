@@ -1,6 +1,5 @@
 """Small table operations that the jobs share: unions, spines, fills and label splits."""
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -38,9 +37,14 @@ def cells(table: DataFrame, keep: Sequence[str], value: str, kind: str) -> DataF
     """Turn all columns but ``keep`` into rows: the column's name as ``feature``, and its ``value`` as ``kind``."""
     names = [name for name in table.columns if name not in keep]
     values = F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<{kind}>)")
-    labels = F.from_json(F.lit(json.dumps(names)), "array<string>")
-    spread = table.select(*keep, values.alias("values")).select(*keep, F.posexplode("values").alias("position", value))
-    return spread.select(*keep, labels[F.col("position")].alias("feature"), value)
+    label = F.lit(names).cast("array<string>")[F.col("position")]
+    return (
+        table.where(F.lit(bool(names)))
+        .select(*keep, values.alias("values"))
+        # From an inner explode Catalyst infers a filter on all columns, and planning time doubles with each.
+        .select(*keep, F.posexplode_outer("values").alias("position", value))
+        .select(*keep, label.alias("feature"), value)
+    )
 
 
 def on_spine(spine: DataFrame, block: DataFrame, key: str = "userid") -> DataFrame:

@@ -9,7 +9,7 @@ from funnelcast.operators.timeline import complete_actions, of_types, timeline
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
 # A quantile sketch misses the wanted rank by at most one part in this many.
-RANK_ACCURACY = 10_000
+RANK_ACCURACY = 2_000
 
 # 2^14 HyperLogLog buckets give a relative standard error of about 0.8%.
 HLL_BITS = 14
@@ -54,7 +54,7 @@ def percentile_cuts(features: DataFrame) -> DataFrame:
     )
 
 
-def sketched_roc_auc(scores: DataFrame, label: str = "label", score: str = "score", points: int = 500) -> DataFrame:
+def sketched_roc_auc(scores: DataFrame, label: str = "label", score: str = "score", points: int = 1000) -> DataFrame:
     """One row with exact label counts and an ROC AUC estimated in one pass, without sorting the scores.
 
     Each label's scores are summarised by ``points`` evenly spaced quantiles, and the AUC is taken

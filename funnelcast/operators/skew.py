@@ -23,6 +23,9 @@ MAX_HEAVY_KEYS = 10_000
 # The probe sees a key on the threshold this often, which estimates its size to within about 5%.
 PROBE_HITS = 400
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 32
+
 # A heavy key is cut into slices of this many consecutive seconds.
 SLICE_SECONDS = 3600
 
@@ -77,6 +80,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return ordinary.unionByName(rows.where(heavy).join(F.broadcast(lookup.where(heavy)), keys, how))
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among ``wanted``, a table of distinct keys that is cheap to read twice.
+
+    Keys that are measured to be small are broadcast, so that ``rows`` are filtered where they lie.
+    """
+    keys = wanted.columns
+    (size,) = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + ROW_OVERHEAD_BYTES)).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    return lookup_join(rows, wanted, keys, "left_semi")
+
+
 def time_slice(time: str) -> Column:
     """The slice of a heavy key's history that a time falls in.
 

@@ -91,14 +91,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_LEAD = (
-    "(coalesce({end}(actiontime) FILTER (actiontype = {step}), 0)"
-    " - coalesce({end}(actiontime) FILTER (actiontype = 5), 0))"
-)
-_RATIOS = ", ".join(
-    "coalesce({0} / nullif({1}, 0), sign({0}) * 1e30)".format(*(_LEAD.format(end=end, step=step) for end in ("max", "min")))
-    for step in (6, 7)
-)
+_LEAD = "(ifnull({0}(actiontime) FILTER (actiontype = {1}), 0) - ifnull({0}(actiontime) FILTER (actiontype = 5), 0))"
+_RATIO = "coalesce({0} / nullif({1}, 0), sign({0}) * 1e30)"
+_RATIOS = ", ".join(_RATIO.format(_LEAD.format("max", step), _LEAD.format("min", step)) for step in (6, 7))
 ASSEMBLE_FEATURES_SQL = f"""WITH {ACTIONS}
 SELECT userid, if(ordertype IS NULL, 'test', 'train') AS dataset, coalesce(ordertype, -1) AS label,
        [count(actiontime), coalesce(min(actiontime), 0), coalesce(max(actiontime), 0),

@@ -124,8 +124,8 @@ FROM ({on_profiles(f"SELECT userid, {_STEP_BOUNDS} FROM user_action GROUP BY use
 
 def type_share_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action type's fraction of a user's activity, in nine columns."""
-    features = blocks.total_features(read_table(spark, data_dir, "user_action"), blocks.activity() | blocks.type_shares())
-    return features.drop("last_time", "first_time")
+    block = blocks.activity() | blocks.type_shares()
+    return blocks.total_features(read_table(spark, data_dir, "user_action"), block).drop("last_time", "first_time")
 
 
 TYPE_SHARE_PIVOT_SQL = f"WITH {ACTIONS} SELECT userid, count(*) AS time_count, {SHARES} FROM actions GROUP BY userid"

@@ -6,12 +6,12 @@ from funnelcast.operators.frames import union_all
 from funnelcast.plans.loading import load_export, scan_table
 from funnelcast.runtime import work_folder
 from funnelcast.sources.csv_export import unpack_lines
-from funnelcast.sources.csv_lines import LAYOUTS, judge_lines, rejected_lines
+from funnelcast.sources.csv_lines import LAYOUTS, parse_lines, rejected_lines
 from funnelcast.sources.sinks import store
 from funnelcast.sources.tables import read_table
 
 # Every line with its unquoted values and its fault. Kinds: L long, I int, D decimal, T text.
-JUDGED_LINES = """
+PARSED_LINES = """
 layouts(filename, kinds) AS (VALUES
     ('userProfile_train.csv', 'LTTT'), ('userProfile_test.csv', 'LTTT'),
     ('action_train.csv', 'LIL'), ('action_test.csv', 'LIL'),
@@ -24,7 +24,7 @@ split AS (
            line = '' OR starts_with(line, 'userid') AS skipped,
            if(ends_with(filename, '_test.csv'), 'test', 'train') AS dataset
     FROM csv_line JOIN layouts USING (filename)),
-judged AS (
+parsed AS (
     SELECT *, CASE
         WHEN skipped THEN NULL
         WHEN array_to_string(raw, ',') <> line THEN 'quoting'
@@ -37,7 +37,7 @@ judged AS (
             ELSE true END FOR i IN range(1, len(v) + 1) IF v[i] IS NOT NULL]) THEN 'number'
         END AS reason
     FROM split),
-good AS MATERIALIZED (SELECT * FROM judged WHERE NOT skipped AND reason IS NULL)"""
+good AS MATERIALIZED (SELECT * FROM parsed WHERE NOT skipped AND reason IS NULL)"""
 
 
 def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,7 +51,7 @@ def profile_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "user_profile")
 
 
-PROFILE_CSV_SCAN_SQL = f"""WITH {JUDGED_LINES}
+PROFILE_CSV_SCAN_SQL = f"""WITH {PARSED_LINES}
 SELECT dataset, try_cast(v[1] AS BIGINT) AS userid, v[2] AS gender, v[3] AS province, v[4] AS age
 FROM good WHERE starts_with(filename, 'userProfile')"""
 
@@ -61,7 +61,7 @@ def action_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "user_action")
 
 
-ACTION_CSV_SCAN_SQL = f"""WITH {JUDGED_LINES}
+ACTION_CSV_SCAN_SQL = f"""WITH {PARSED_LINES}
 SELECT dataset, try_cast(v[1] AS BIGINT) AS userid, try_cast(v[2] AS INT) AS actiontype,
        try_cast(v[3] AS BIGINT) AS actiontime
 FROM good WHERE starts_with(filename, 'action')"""
@@ -72,7 +72,7 @@ def order_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "order_history")
 
 
-ORDER_CSV_SCAN_SQL = f"""WITH {JUDGED_LINES}
+ORDER_CSV_SCAN_SQL = f"""WITH {PARSED_LINES}
 SELECT dataset, try_cast(v[1] AS BIGINT) AS userid, try_cast(v[2] AS BIGINT) AS orderid,
        try_cast(v[3] AS BIGINT) AS ordertime, try_cast(v[4] AS INT) AS ordertype,
        v[5] AS city, v[6] AS country, v[7] AS continent
@@ -84,7 +84,7 @@ def comment_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "user_comment")
 
 
-COMMENT_CSV_SCAN_SQL = f"""WITH {JUDGED_LINES}
+COMMENT_CSV_SCAN_SQL = f"""WITH {PARSED_LINES}
 SELECT dataset, try_cast(v[1] AS BIGINT) AS userid, try_cast(v[2] AS BIGINT) AS orderid,
        try_cast(v[3] AS DOUBLE) AS rating, v[4] AS tags, v[5] AS commentskeywords
 FROM good WHERE starts_with(filename, 'userComment')"""
@@ -95,7 +95,7 @@ def label_csv_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "order_future")
 
 
-LABEL_CSV_UNION_SQL = f"""WITH {JUDGED_LINES}
+LABEL_CSV_UNION_SQL = f"""WITH {PARSED_LINES}
 SELECT dataset, try_cast(v[1] AS BIGINT) AS userid, if(dataset = 'test', -1, try_cast(v[2] AS INT)) AS ordertype
 FROM good WHERE starts_with(filename, 'orderFuture')"""
 
@@ -103,11 +103,11 @@ FROM good WHERE starts_with(filename, 'orderFuture')"""
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cannot be loaded, with the reason, stored for the sender to repair."""
     lines = read_table(spark, data_dir, "csv_line")
-    rejected = union_all(rejected_lines(judge_lines(lines, layout)) for layout in LAYOUTS.values())
+    rejected = union_all(rejected_lines(parse_lines(lines, layout)) for layout in LAYOUTS.values())
     return store(rejected, work_folder(spark, "quarantine"))
 
 
-CSV_QUARANTINE_SQL = f"WITH {JUDGED_LINES} SELECT lineid, filename, line, reason FROM judged WHERE reason IS NOT NULL"
+CSV_QUARANTINE_SQL = f"WITH {PARSED_LINES} SELECT lineid, filename, line, reason FROM parsed WHERE reason IS NOT NULL"
 
 
 def load_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,8 @@ def load_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_export(unpack_lines(read_table(spark, data_dir, "csv_line"), f"{folder}/export"), f"{folder}/tables")
 
 
-LOAD_INPUT_FILES_SQL = f"""WITH {JUDGED_LINES}
+LOAD_INPUT_FILES_SQL = f"""WITH {PARSED_LINES}
 SELECT filename, count(*) AS line_count, count(*) FILTER (j.skipped) AS skipped,
        count(*) FILTER (NOT j.skipped AND reason IS NULL) AS loaded, count(reason) AS rejected,
        count(DISTINCT try_cast(v[1] AS BIGINT)) FILTER (NOT j.skipped AND reason IS NULL) AS users
-FROM judged j GROUP BY filename"""
+FROM parsed j GROUP BY filename"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.operators.frames import mark_unlabelled
 from funnelcast.plans.maintenance import ActionStore, EventFeatureStore, TypeTotalsStore, upsert_labels, upsert_profiles
-from funnelcast.queries.loading import JUDGED_LINES
+from funnelcast.queries.loading import PARSED_LINES
 from funnelcast.queries.shared_sql import ACTIONS, ACTIONS_WITH_LATE, LATE, MONTH, TIMELINE, on_profiles
 from funnelcast.runtime import checkpoint, work_folder
 from funnelcast.schema import LABEL, TABLE_SCHEMAS
@@ -99,7 +99,7 @@ def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.read().join(outcomes, "userid", "left").fillna({"outcome": "unchanged"})
 
 
-PROFILE_UPSERT_SQL = f"""WITH {JUDGED_LINES},
+PROFILE_UPSERT_SQL = f"""WITH {PARSED_LINES},
 offered AS (
     SELECT try_cast(v[1] AS BIGINT) AS userid, arg_max(v[2:], lineid) AS fresh
     FROM good WHERE starts_with(filename, 'userProfile') GROUP BY 1),
@@ -117,10 +117,11 @@ def label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     labels, quarantine = _stored_with_quarantine(known, "order_future")
     before = labels.read().withColumnRenamed(LABEL, "old_ordertype")
     outcomes = upsert_labels(labels, quarantine, read_table(spark, data_dir, "csv_line"), "export")
-    return labels.read().join(before, "userid", "left").join(outcomes, "userid", "left").fillna({"outcome": "unchanged"})
+    after = labels.read().join(before, "userid", "left")
+    return after.join(outcomes, "userid", "left").fillna({"outcome": "unchanged"})
 
 
-LABEL_UPSERT_SQL = f"""WITH {JUDGED_LINES},
+LABEL_UPSERT_SQL = f"""WITH {PARSED_LINES},
 offered AS (
     SELECT try_cast(v[1] AS BIGINT) AS userid, arg_max(try_cast(v[2] AS INT), lineid) AS fresh
     FROM good WHERE filename = 'orderFuture_test.csv'

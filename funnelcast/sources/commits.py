@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from funnelcast.operators.skew import matching
 from funnelcast.sources import files
 
 FOLDER = re.compile(r"commit=(\d+)-(full|delta)-([\w.-]+)")
@@ -118,9 +119,9 @@ class KeyedTable(CommitLog):
         return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "anti"))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The newest rows that match ``wanted``, whose columns are some of the keys. Only these are merged."""
+        """The newest rows for the distinct values of some or all keys in ``wanted``. Only these are merged."""
         full, deltas = self._live()
-        return self._newest(self._scan(full + deltas).join(wanted, wanted.columns, "semi"))
+        return self._newest(matching(self._scan(full + deltas), wanted))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))

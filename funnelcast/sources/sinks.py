@@ -1,12 +1,25 @@
 """Writers for results. Each returns what it wrote, as read back, and writes from all tasks at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from funnelcast.sources import files
+
+# How the names of Spark's data, marker and checksum files begin.
+SPARK_OUTPUT = ("part-", "_", ".part-", "._")
+
+
+def overwriting(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier Spark output at ``path``. A mistyped path must not cost other files."""
+    foreign = [name for name in files.children(table.sparkSession, path) if not name.startswith(SPARK_OUTPUT)]
+    if foreign:
+        raise FileExistsError(f"{path} is not overwritten, since {foreign[0]!r} there is not Spark output")
+    return table.write.mode("overwrite")
+
 
 def store(table: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table."""
-    table.write.mode("overwrite").parquet(path)
+    overwriting(table, path).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -18,11 +31,11 @@ def store_partitions(table: DataFrame, path: str, column: str) -> DataFrame:
 
 def store_lines(lines: DataFrame, path: str) -> DataFrame:
     """Overwrite text files with a table of one text column, which is read back as ``line``."""
-    lines.write.mode("overwrite").text(path)
+    overwriting(lines, path).text(path)
     return lines.sparkSession.read.text(path, lineSep="\n").toDF("line")
 
 
 def store_predictions(scores: DataFrame, path: str, score: str = "score") -> DataFrame:
     """Overwrite CSV files headed ``userid,orderType`` that hold each user's purchase probability."""
-    scores.select("userid", F.col(score).alias("orderType")).write.mode("overwrite").csv(path, header=True)
+    overwriting(scores.select("userid", F.col(score).alias("orderType")), path).csv(path, header=True)
     return scores.sparkSession.read.csv(path, "userid bigint, ordertype double", header=True, mode="FAILFAST")

@@ -10,6 +10,7 @@ from funnelcast.operators.frames import mark_unlabelled
 from funnelcast.schema import KNOWN_LABELS, LABEL, TABLE_SCHEMAS
 
 INPUT_TABLES = ("user_profile", "user_action", "order_history", "user_comment", "order_future")
+UNIQUE_KEYS = {"profiles": "userid", "orders": "orderid", "labels": "userid"}
 
 
 class Inputs(NamedTuple):
@@ -26,6 +27,13 @@ class Inputs(NamedTuple):
         """The inputs from a mapping by table name."""
         return cls(*(tables[name] for name in INPUT_TABLES))
 
+    def checked(self) -> "Inputs":
+        """The same inputs, after making sure that no repeated key would multiply rows in a join."""
+        for name, key in UNIQUE_KEYS.items():
+            if repeated := getattr(self, name).groupBy(key).count().where("count > 1").first():
+                raise ValueError(f"{key} {repeated[key]} occurs {repeated['count']} times in the {name}")
+        return self
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, with its declared schema if it has one."""

@@ -31,7 +31,8 @@ def ingest_by_month(actions: DataFrame, folder: str) -> StreamJob:
 def activity_totals(actions: DataFrame, folder: str, settings: EventSettings = DEFAULT_EVENTS) -> StreamJob:
     """Maintain each user's activity totals, type shares and type recencies."""
     # A single action is a per-type total of its own, so the batch feature blocks apply unchanged.
-    totals = complete_actions(actions).selectExpr("*", "1L AS actions", "actiontime AS earliest", "actiontime AS latest")
+    time = F.col("actiontime")
+    totals = complete_actions(actions).withColumns({"actions": F.lit(1), "earliest": time, "latest": time})
     block = activity() | type_shares(settings) | type_recencies(settings)
     return upserting(per_user(totals, block), ["userid"], folder)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.operators.frames import union_all
-from funnelcast.operators.skew import lookup_join
+from funnelcast.operators.skew import lookup_join, matching
 from funnelcast.operators.timeline import complete_actions, of_types
 from funnelcast.operators.type_features import latest_per_type
 from funnelcast.runtime import checkpoint
@@ -29,7 +29,7 @@ def moving_horizons(actions: DataFrame, folder: str, settings: EventSettings = D
     def process(batch: DataFrame, tag: str) -> None:
         steps = of_types(batch, settings.timed_steps)
         archive.append(steps.sortWithinPartitions("actiontime"), tag)
-        newest = batch.groupBy("userid").agg(F.max("actiontime").alias("newest"))
+        newest = checkpoint(batch.groupBy("userid").agg(F.max("actiontime").alias("newest")))
         users = checkpoint(
             newest.join(table.lookup(newest.select("userid")), "userid", "left").selectExpr(
                 "userid", "last_time AS was", "greatest(last_time, newest) AS now", *cells
@@ -101,13 +101,12 @@ def latest_timings(actions: DataFrame, folder: str, settings: EventSettings = DE
 
     def process(batch: DataFrame, tag: str) -> None:
         archive.append(batch.sortWithinPartitions("userid"), tag)
-        oldest = batch.groupBy("userid").agg(F.min("actiontime").alias("oldest"))
-        tails = checkpoint(table.read().where("dwell IS NULL").join(oldest, "userid"))
+        oldest = checkpoint(batch.groupBy("userid").agg(F.min("actiontime").alias("oldest")))
+        tails = checkpoint(table.lookup(oldest.select("userid")).where("dwell IS NULL").join(oldest, "userid"))
         in_order, disturbed = tails.where("actiontime < oldest"), tails.where("actiontime >= oldest")
         evidence = [batch, in_order.select(*ACTION_COLUMNS)]
         if not disturbed.isEmpty():
-            earlier = archive.read(without=tag)
-            evidence.append(checkpoint(lookup_join(earlier, disturbed.select("userid"), ["userid"], "left_semi")))
+            evidence.append(checkpoint(matching(archive.read(without=tag), disturbed.select("userid"))))
         rows = (
             latest_per_type(union_all(evidence))
             .join(in_order.select("userid", F.col("gap").alias("tail_gap")), "userid", "left")

@@ -57,7 +57,8 @@ def event_features(events: list[dict], zone: str = "UTC") -> dict:
     last = events[-1]["time"]
     of = {kind: [event for event in events if event["kind"] == kind] for kind in range(1, 10)}
     times = {kind: [event["time"] for event in of[kind]] or [0] for kind in of}
-    row = calendar_features(events, zone) | {"last_time": last, "first_time": events[0]["time"], "time_count": len(events)}
+    row = calendar_features(events, zone)
+    row |= {"last_time": last, "first_time": events[0]["time"], "time_count": len(events)}
     for kind in of:
         row[f"type_share_{kind}"] = len(of[kind]) / len(events)
         row[f"action_last_{kind}"] = last - times[kind][-1] if of[kind] else NEVER

@@ -36,14 +36,14 @@ KEYWORDS = [None, "[]", "['平稳', '很好']", "['it\"s', 'Ｋ３']", str([f"w{
 
 NUMBERS = ["1", " 12 ", '"5"', '" 6"', "-0", "007", "0", "1", "", '""', " ", "+1", "1.0", "1e3", "１", "\t1", "-"]
 NUMBERS += ["2147483647", "2147483648", "-9223372036854775808", "9223372036854775808", "1.", ".5", "-2.50", "1\r"]
-CELLS = ["", '""', "x", " x ", '"a,b"', '"say ""hi"""', '""""', "a\\", '"a\\"', "东京", '"open', 'a"b', '"a"b', ' "a"', "a,b"]
-CELLS += ['"' + '""x,' * 4000 + '"']
+CELLS = ["", '""', "x", " x ", '"a,b"', '"say ""hi"""', '""""', "a\\", '"a\\"', "东京"]
+CELLS += ['"open', 'a"b', '"a"b', ' "a"', "a,b", '"' + '""x,' * 4000 + '"']
 FILES = {"userProfile": "NTTT", "action": "NNN", "orderHistory": "NNNNTTT", "userComment": "NNNTT", "orderFuture": "NN"}
 
 
 def _actions(draw: random.Random, count: int, users: list[int]) -> list[tuple]:
     """Bursts around midnights, month ends and 1970, with steps that land exactly on the horizons."""
-    anchors = [-40 * DAY, -5, START - 10**8, START - 30, START + 31 * DAY - 1800, START + 70 * DAY, START + 152 * DAY - 1]
+    anchors = [-40 * DAY, -5, *(START + offset for offset in (-(10**8), -30, 31 * DAY - 1800, 70 * DAY, 152 * DAY - 1))]
     rows = []
     while len(rows) < count:
         user, time = draw.choice([SHARED_ACCOUNT, *draw.sample(users, 2)]), draw.choice(anchors)

@@ -114,6 +114,11 @@ def test_a_calendar_is_recovered_from_column_names(users, actions):
     assert Calendar.of_columns(event_features(users, actions).columns) == Calendar.of_log(actions)
 
 
+def test_a_log_with_too_many_days_for_columns_is_refused(spark):
+    with pytest.raises(ValueError, match="pin a calendar"):
+        Calendar.of_log(spark.range(10_001).selectExpr("1L AS userid", "1 AS actiontype", f"id * {DAY} AS actiontime"))
+
+
 def test_rerunning_one_snapshot_replaces_only_that_one(spark, actions, tmp_path):
     path, february, march = str(tmp_path / "snapshots"), date(2024, 2, 1), date(2024, 3, 1)
     store_partitions(monthly_snapshots(actions), path, "as_of")

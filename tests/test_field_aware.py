@@ -39,7 +39,8 @@ def test_gradients_match_finite_differences():
     for position in np.ndindex(chosen.shape):
         nudge = np.zeros_like(chosen)
         nudge[position] = 1e-6
-        up, down = (kernels.log_loss(kernels.field_aware_margins(chosen + d), users, positives) for d in (nudge, -nudge))
+        margins = np.array([kernels.field_aware_margins(chosen + shift) for shift in (nudge, -nudge)])
+        up, down = kernels.log_loss(margins, users, positives)
         assert gradients[position] == pytest.approx((up - down).sum() / 2e-6, abs=1e-6)
 
 

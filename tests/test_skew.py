@@ -64,12 +64,21 @@ def test_nothing_is_broadcast_without_heavy_keys(spark, large_inputs):
     assert "Broadcast" not in physical_plan(skew.lookup_join(rows, rows.withColumn("one", F.lit(1)), ["id"]))
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (100, False)])
+def test_wanted_keys_are_broadcast_only_while_they_are_small(spark, large_inputs, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    found = skew.matching(spark.range(100).selectExpr("id div 2 AS id"), spark.range(45, 60))
+    assert ("Broadcast" in physical_plan(found)) == broadcast
+    assert_same_rows(found, [(key,) for key in range(45, 50)] * 2)
+
+
 def test_running_totals_carry_over_time_slices(spark, heavy_routes):
     times = [second * 700 - 9000 for second in range(60)]
     amounts = [None if second % 7 < 3 else second % 11 for second in range(60)]
     rows = small_table(spark, [(1, *row) for row in zip(times, amounts)], "key int, time bigint, amount bigint")
     measures = {"total": F.sum("amount"), "peak": F.max("amount")}
-    result = skew.running_by_second(rows, "key", "time", measures, {"total": skew.RUNNING_SUM, "peak": skew.RUNNING_MAX})
+    running = {"total": skew.RUNNING_SUM, "peak": skew.RUNNING_MAX}
+    result = skew.running_by_second(rows, "key", "time", measures, running)
     seen = accumulate([] if amount is None else [amount] for amount in amounts)
     expected = [(time, sum(known) if known else None, max(known, default=None)) for time, known in zip(times, seen)]
     assert_same_rows(result.select("time", "total_so_far", "peak_so_far"), expected)

@@ -80,6 +80,13 @@ def test_empty_and_half_written_feature_tables_are_not_used_and_build_errors_sur
     assert store.read() is None
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        FeatureStore(spark, str(tmp_path)).get(lambda: pairs(spark, FEATURES))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_predictions_are_overwritten_with_a_header_and_no_index(spark, tmp_path):
     path = str(tmp_path / "predictions")
     store_predictions(pairs(spark, FEATURES), path, "value")

@@ -21,7 +21,8 @@ TEXT_SCHEMA = "userid bigint, tokens array<string>"
 
 def words_of(comments, user):
     parts = (commonest(comment[column] for comment in comments if comment[0] == user) for column in (3, 4))
-    runs = groupby(" ".join(filter(None, parts)), lambda letter: letter == "_" or unicodedata.category(letter)[0] in "LN")
+    text = " ".join(filter(None, parts))
+    runs = groupby(text, lambda letter: letter == "_" or unicodedata.category(letter)[0] in "LN")
     return ["".join(run) for is_word, run in runs if is_word]
 
 
@@ -56,7 +57,7 @@ def test_every_word_gets_a_vector_and_its_exact_count(spark, odd, odd_folder):
 
 
 def test_words_beyond_the_trained_vocabulary_are_placed_by_their_neighbours(two_topics, heavy_routes):
-    vectors = {row.word: row.vector for row in fit_word_vectors(two_topics, EmbeddingSettings(trained_words=21)).collect()}
+    vectors = dict(fit_word_vectors(two_topics, EmbeddingSettings(trained_words=21)).drop("occurrences").collect())
     assert len(vectors) == 23 and any(vectors["alone"])
     for word, near, far in (("sea0", "sea1", "hill1"), ("kelp", "sea1", "hill1"), ("scree", "hill1", "sea1")):
         assert cosine(vectors[word], vectors[near]) > cosine(vectors[word], vectors[far]) + 0.2
@@ -94,6 +95,14 @@ def test_two_means_finds_separated_groups_and_leaves_out_unusable_vectors(spark,
     assert [row.distance for row in rows] == pytest.approx(assert_settled(vectors, [row.cluster_id for row in rows]))
 
 
+def test_distances_are_to_the_members_mean_even_if_a_start_is_cut_short(spark):
+    points = [(vector,) for vector in np.random.default_rng(9).normal(size=(200, 3)).tolist()]
+    vectors = small_table(spark, points, "vector array<double>")
+    for _, members in fit_clusters(vectors, iteration_limit=1).assign(vectors).toPandas().groupby("cluster_id"):
+        found = np.stack(members.vector)
+        assert list(members.distance) == pytest.approx(((found - found.mean(axis=0)) ** 2).sum(axis=1))
+
+
 def test_the_cheapest_start_is_kept(spark):
     points = [(vector,) for vector in np.random.default_rng(8).normal(size=(120, 6)).tolist()]
     vectors = small_table(spark, points + points[:60], "vector array<double>")
