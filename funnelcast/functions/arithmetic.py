@@ -1,18 +1,25 @@
-"""Arithmetic that gives the same answers with and without ANSI mode."""
-
-import math
+"""Statistics and arithmetic that give the same answers with and without ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STATISTICS = {"mean": "avg", "std": "stddev_samp", "max": "max", "min": "min", "median": "median"}
+
+
+def five_statistics(prefix: str, duration: str) -> dict[str, str]:
+    """SQL for the mean, sample deviation, maximum, minimum and exact median of a duration; 0 where undefined.
+
+    Spark's median keeps a count per distinct value and merges those counts across tasks. A user's
+    durations are whole seconds that add up to at most the span of the log, so a year allows fewer
+    than 8,000 distinct ones however many rows the user has.
+    """
+    return {f"{prefix}_{name}": f"coalesce({function}({duration}), 0)" for name, function in STATISTICS.items()}
+
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """Divide, with 0 for 0/0 and signed infinity for any other division by zero."""
-    return (
-        F.when(denominator != 0, numerator / denominator + 0.0)
-        .when(numerator == 0, 0.0)
-        .otherwise(F.signum(numerator) * math.inf)
-    )
+def ratio(numerator: str, denominator: str) -> str:
+    """SQL for a division that gives 0 for 0/0, and signed infinity for any other division by zero."""
+    quotient = f"coalesce(try_divide({numerator}, {denominator}), signum({numerator}) * double('infinity'))"
+    return f"IF({numerator} = 0, 0D, {quotient})"
 
 
 def sigmoid(margin: Column) -> Column:

@@ -12,15 +12,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.functions.arithmetic import five_statistics
 from funnelcast.functions.calendar import local_date
 from funnelcast.operators.frames import named, on_spine, quoted
 from funnelcast.operators.timeline import complete_actions, of_types
-from funnelcast.operators.type_features import Block, five_statistics
 from funnelcast.runtime import shuffle_partitions
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
 MONTH_PREFIX = "count_action_type{}_day"
 DAY_PREFIX = "time_gap_action_type{}_actionTime"
+BROWSE_STATISTICS = five_statistics("action_read", "browse_span")
 
 # The same bound as Spark puts on the values of a pivot; it allows 27 years of days.
 MAX_DAY_COLUMNS = 10_000
@@ -105,14 +106,13 @@ def calendar_summary(actions: DataFrame, calendar: Calendar, settings: EventSett
     )
     known_days = ", ".join(f"DATE '{day}'" for day in calendar.days)
     position = F.expr(f"IF(open_span > 0, int(array_position(CAST(array({known_days}) AS array<date>), day)), 0)")
-    block: Block = {
-        month_column(month, settings): F.expr(f"sum(opens) FILTER (WHERE month = DATE '{month}')")
-        for month in calendar.months
+    measures = {
+        month_column(month, settings): f"sum(opens) FILTER (WHERE month = DATE '{month}')" for month in calendar.months
     }
-    block["open_spans"] = F.expr("sort_array(collect_list(struct(at, open_span AS span)) FILTER (WHERE at > 0))")
-    block["browse_days"] = F.count("browse_span")
-    block |= five_statistics("action_read", "browse_span")
-    return days.withColumns({"month": F.trunc("day", "month"), "at": position}).groupBy("userid").agg(*named(block))
+    measures["open_spans"] = "sort_array(collect_list(struct(at, open_span AS span)) FILTER (WHERE at > 0))"
+    measures["browse_days"] = "count(browse_span)"
+    measures |= BROWSE_STATISTICS
+    return days.withColumns({"month": F.trunc("day", "month"), "at": position}).groupBy("userid").agg(*named(measures))
 
 
 def with_all_days(users: DataFrame, summary: DataFrame, calendar: Calendar) -> DataFrame:
@@ -126,12 +126,9 @@ def with_all_days(users: DataFrame, summary: DataFrame, calendar: Calendar) -> D
     return on_spine(spine, summary).withColumn("open_spans", padded)
 
 
-def spread_days(table: DataFrame, calendar: Calendar, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
-    """Put one column per day in the place of the padded ``open_spans``."""
-    cells = [f"get(open_spans, {at}) AS {day_column(day, settings)}" for at, day in enumerate(calendar.days)]
-    columns = list(map(quoted, table.columns))
-    at = table.columns.index("open_spans")
-    return table.selectExpr(*columns[:at], *cells, *columns[at + 1 :])
+def day_cells(calendar: Calendar, settings: EventSettings = DEFAULT_EVENTS) -> list[str]:
+    """SQL for one column per day, over the padded ``open_spans``."""
+    return [f"get(open_spans, {at}) AS {day_column(day, settings)}" for at, day in enumerate(calendar.days)]
 
 
 def monthly_opens(
@@ -155,7 +152,7 @@ def daily_open_spans(
     """For every user, one column of open spans per day: those in the log, or the pinned ``days``."""
     calendar = Calendar.of_log(actions, settings) if days is None else Calendar(days=days)
     spans = calendar_summary(of_types(complete_actions(actions), [settings.open_type]), calendar, settings)
-    return spread_days(with_all_days(users, spans.select("userid", "open_spans"), calendar), calendar, settings)
+    return with_all_days(users, spans, calendar).selectExpr(*map(quoted, users.columns), *day_cells(calendar, settings))
 
 
 def browse_statistics(actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:

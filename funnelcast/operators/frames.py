@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from funnelcast.schema import KNOWN_LABELS, LABEL, UNLABELLED
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The expressions of a mapping, each aliased to its key."""
-    return [column.alias(name) for name, column in columns.items()]
+def named(expressions: Mapping[str, Column | str]) -> list[Column]:
+    """The columns or SQL expressions of a mapping, each aliased to its key."""
+    return [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in expressions.items()]
 
 
 def quoted(name: str) -> str:

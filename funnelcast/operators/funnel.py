@@ -22,8 +22,8 @@ def funnel_holes(actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -
     steps follow in funnel order.
     """
     watched = (settings.open_type, *settings.funnel)
-    measures = {f"count_{k}": F.expr(f"count_if(actiontype = {k})") for k in settings.funnel[1:]}
-    measures |= {f"time_{k}": F.expr(f"max(actiontime) FILTER (WHERE actiontype = {k})") for k in watched[:-1]}
+    measures = {f"count_{k}": f"count_if(actiontype = {k})" for k in settings.funnel[1:]}
+    measures |= {f"time_{k}": f"max(actiontime) FILTER (WHERE actiontype = {k})" for k in watched[:-1]}
     seconds = running_by_second(
         of_types(complete_actions(actions), watched),
         "userid",
@@ -67,7 +67,7 @@ def steps_before_orders(orders: DataFrame, actions: DataFrame, settings: EventSe
         steps.unionByName(markers, allowMissingColumns=True),
         "userid",
         "actiontime",
-        measures={name: F.expr(f"count_if(actiontype = {step})") for step, name in counts.items()}
+        measures={name: f"count_if(actiontype = {step})" for step, name in counts.items()}
         | {"markers": F.bit_or("markers")},
         running=dict.fromkeys(counts.values(), RUNNING_SUM),
     )

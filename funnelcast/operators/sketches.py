@@ -20,7 +20,7 @@ def timing_medians(actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS)
     durations = ("dwell", "gap")
     measures = {f"{name}_count": F.count(name) for name in durations}
     for name in durations:
-        measures[f"{name}_median"] = F.expr(f"coalesce(percentile_approx(double({name}), 0.5, {RANK_ACCURACY}), 0)")
+        measures[f"{name}_median"] = f"coalesce(percentile_approx(double({name}), 0.5, {RANK_ACCURACY}), 0)"
     return timeline(
         actions,
         lambda rows: of_types(rows, settings.timed_steps).groupBy("userid", "actiontype").agg(*named(measures)),

@@ -79,8 +79,8 @@ def _per_month(actions: DataFrame, settings: EventSettings) -> DataFrame:
     """A user's totals for one month; ``since`` is the first snapshot that sees them."""
     measures = {"actions": F.count("*"), "earliest": F.min("actiontime"), "last_time": F.max("actiontime")}
     for k in settings.types:
-        measures[f"actions_{k}"] = F.expr(f"count_if(actiontype = {k})")
-        measures[f"latest_{k}"] = F.expr(f"max(actiontime) FILTER (WHERE actiontype = {k})")
+        measures[f"actions_{k}"] = f"count_if(actiontype = {k})"
+        measures[f"latest_{k}"] = f"max(actiontime) FILTER (WHERE actiontype = {k})"
     since = _first_snapshot("actiontime", settings.zone).alias("since")
     return actions.groupBy("userid", since).agg(*named(measures))
 
@@ -91,7 +91,7 @@ def _recent_steps(actions: DataFrame, months: DataFrame, horizon: int, settings:
     candidates = of_types(actions, settings.timed_steps).withColumn(
         "since", F.explode(F.array_distinct(F.array(*reach)))
     )
-    counts = {f"action_type{k}_within_{horizon}": F.expr(f"count_if(actiontype = {k})") for k in settings.timed_steps}
+    counts = {f"action_type{k}_within_{horizon}": f"count_if(actiontype = {k})" for k in settings.timed_steps}
     return (
         lookup_join(candidates, months.select("userid", "since", "last_time"), ["userid", "since"], "inner")
         .where(F.col("last_time") - F.col("actiontime") < horizon)

@@ -1,125 +1,135 @@
 """Event features that spread a per-type measure over columns.
 
-The log is first reduced to one row per user and action type. A *block* is a mapping from feature
-names to aggregates over those rows, so any number of blocks costs one grouping by user and no
-joins. Catalyst drops the per-type measures that the chosen blocks do not use.
+Features come in blocks, which can be combined with ``|``. However many are combined, the log is
+reduced once to a compact summary per user, and the columns are read off that summary at the very end.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from funnelcast.functions.arithmetic import ratio
+from funnelcast.functions.arithmetic import STATISTICS, five_statistics, ratio
 from funnelcast.operators.frames import named
 from funnelcast.operators.timeline import complete_actions, of_types, timeline
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
-Block = dict[str, Column]
+TOTALS = {"actions": "count(*)", "first_time": "min(actiontime)", "last_time": "max(actiontime)"}
+LAST_DURATIONS = {"gap": "max_by(gap, seq)", "dwell": "max_by(dwell, seq)"}
 
-STATISTICS = {"mean": "avg", "std": "stddev_samp", "max": "max", "min": "min", "median": "median"}
+# Feature names call the dwell "long".
+DURATION_LABELS = {"dwell": "long", "gap": "gap"}
 
 
-def five_statistics(prefix: str, value: str) -> Block:
-    """Mean, sample deviation, maximum, minimum and exact median of a duration; 0 where undefined.
+@dataclass(frozen=True)
+class Block:
+    """Features, and the aggregates per user and action type that they are made from, all as SQL.
 
-    Spark's median keeps a count per distinct value and merges those counts across tasks. A user's
-    durations are whole seconds that add up to at most the span of the log, so a year allows fewer
-    than 8,000 distinct ones however many rows the user has.
+    A feature reads the user's summary, whose columns all start with the prefix ``{0}``: ``{0}_K`` holds
+    the ``measures`` of type K (null if it never occurred), and ``{0}_NAME`` the ``TOTALS`` of all types.
     """
-    return {f"{prefix}_{name}": F.expr(f"coalesce({sql}({value}), 0)") for name, sql in STATISTICS.items()}
 
+    types: frozenset[int]
+    measures: dict[str, str]
+    features: dict[str, str]
 
-def _totals() -> Block:
-    return {"actions": F.count("*"), "earliest": F.min("actiontime"), "latest": F.max("actiontime")}
+    def __or__(self, other: "Block") -> "Block":
+        return Block(self.types | other.types, self.measures | other.measures, self.features | other.features)
 
+    def summarise(self, rows: DataFrame, prefix: str) -> DataFrame:
+        """Reduce timeline rows to one summary per user."""
+        overall = {"actions": "sum(actions)", "first_time": "min(first_time)", "last_time": "max(last_time)"}
+        entries = f"collect_list(struct(actiontype, struct({', '.join(self.measures)}))) {_only(*self.types)}"
+        cells = {k: f"map_from_entries({entries})[{k}]" for k in sorted(self.types)}
+        per_type = rows.groupBy("userid", "actiontype").agg(*named(TOTALS | self.measures))
+        return _per_user(per_type, overall | cells, prefix)
 
-def type_totals(actions: DataFrame) -> DataFrame:
-    """The count, earliest and latest time per user and type. Needs no ordering of the log."""
-    return complete_actions(actions).groupBy("userid", "actiontype").agg(*named(_totals()))
+    def columns(self, prefix: str) -> list[str]:
+        """The features over a summary; all are 0 for a user who has none."""
+        return [f"IF({prefix}_actions > 0, {sql.format(prefix)}, 0) AS {name}" for name, sql in self.features.items()]
 
 
-def type_timings(rows: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
-    """From timeline rows: the totals per user and type, with horizon counts and gap and dwell measures."""
-    measures = _totals()
-    for horizon in settings.horizons:
-        measures[f"within_{horizon}"] = F.expr(f"count_if(recency < {horizon})")
-    for duration in ("dwell", "gap"):
-        measures[f"last_{duration}"] = F.max_by(duration, "seq")
-        measures |= five_statistics(duration, duration)
-    return rows.groupBy("userid", "actiontype").agg(*named(measures))
+def _only(*types: int) -> str:
+    return f"FILTER (WHERE actiontype IN ({', '.join(map(str, types))}))"
 
 
-def per_user(per_type: DataFrame, block: Block) -> DataFrame:
-    """Evaluate a block over ``type_totals`` or ``type_timings``: one row per user with an action."""
-    return per_type.groupBy("userid").agg(*named(block))
+def _per_user(rows: DataFrame, aggregates: dict[str | int, str], prefix: str) -> DataFrame:
+    return rows.groupBy("userid").agg(*named({f"{prefix}_{name}": sql for name, sql in aggregates.items()}))
+
+
+def timing_features(actions: DataFrame, block: Block) -> DataFrame:
+    """Any block, for every user with an action."""
+    return timeline(actions, lambda rows: block.summarise(rows, "user")).selectExpr("userid", *block.columns("user"))
 
 
 def total_features(actions: DataFrame, block: Block) -> DataFrame:
-    """Evaluate a block that reads only counts and first and last times."""
-    return per_user(type_totals(actions), block)
+    """A block that measures only ``TOTALS``: one aggregation without ordering, on a table or a stream."""
+    cells = {
+        k: f"struct({', '.join(f'{sql} {_only(k)} AS {name}' for name, sql in block.measures.items())})"
+        for k in sorted(block.types)
+    }
+    return _per_user(complete_actions(actions), TOTALS | cells, "user").selectExpr("userid", *block.columns("user"))
 
 
-def timing_features(actions: DataFrame, block: Block, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
-    """Evaluate a block that reads gaps, dwells or recencies."""
-    return timeline(actions, lambda rows: per_user(type_timings(rows, settings), block))
+def type_totals(actions: DataFrame) -> DataFrame:
+    """The count, first time and last time per user and type."""
+    return complete_actions(actions).groupBy("userid", "actiontype").agg(*named(TOTALS))
 
 
-def duration_statistics(actions: DataFrame, duration: str, types: Iterable[int]) -> DataFrame:
+def duration_statistics(actions: DataFrame, duration: str, types: Sequence[int]) -> DataFrame:
     """Five statistics of ``gap`` or ``dwell``, and how many values they cover, per user and type."""
-    measures = {"measured": F.count(duration)} | five_statistics(duration, duration)
-    types = tuple(types)
-    return timeline(
-        actions, lambda rows: of_types(rows, types).groupBy("userid", "actiontype").agg(*named(measures))
-    )
+    measures = named({"measured": f"count({duration})"} | five_statistics(duration, duration))
+    return timeline(actions, lambda rows: of_types(rows, types).groupBy("userid", "actiontype").agg(*measures))
 
 
 def latest_per_type(actions: DataFrame) -> DataFrame:
     """The last action of every user and type, with its gap and dwell."""
-    last = {"actiontime": F.max("actiontime"), "gap": F.max_by("gap", "seq"), "dwell": F.max_by("dwell", "seq")}
-    return timeline(actions, lambda rows: rows.groupBy("userid", "actiontype").agg(*named(last)))
+    measures = named({"actiontime": "max(actiontime)"} | LAST_DURATIONS)
+    return timeline(actions, lambda rows: rows.groupBy("userid", "actiontype").agg(*measures))
+
+
+def _totals(*names: str) -> dict[str, str]:
+    return {name: TOTALS[name] for name in names}
 
 
-def _cell(action_type: int, measure: str, missing: int = 0, aggregate: str = "max") -> Column:
-    return F.expr(f"coalesce({aggregate}({measure}) FILTER (WHERE actiontype = {action_type}), {missing})")
+def _cell(action_type: int, measure: str, missing: int = 0) -> str:
+    return f"coalesce({{0}}_{action_type}.{measure}, {missing})"
 
 
 def activity() -> Block:
     """The user's last and first time and their number of actions."""
-    return {"last_time": F.max("latest"), "first_time": F.min("earliest"), "time_count": F.sum("actions")}
+    features = {"last_time": "{0}_last_time", "first_time": "{0}_first_time", "time_count": "{0}_actions"}
+    return Block(frozenset(), {}, features)
 
 
 def type_shares(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     """Each type's fraction of the user's actions."""
-    total = F.sum("actions")
-    return {f"type_share_{k}": _cell(k, "actions", aggregate="sum") / total for k in settings.types}
+    features = {f"type_share_{k}": _cell(k, "actions") + " / {0}_actions" for k in settings.types}
+    return Block(frozenset(settings.types), _totals("actions"), features)
+
+
+def _recency(action_type: int, settings: EventSettings) -> str:
+    return f"coalesce({{0}}_last_time - {{0}}_{action_type}.last_time, {settings.never})"
 
 
 def type_recencies(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     """How long before the user's last action each type last occurred."""
-    last, never = F.max("latest"), F.lit(settings.never)
-    return {
-        f"action_last_{k}": F.coalesce(last - F.expr(f"max(latest) FILTER (WHERE actiontype = {k})"), never)
-        for k in settings.types
-    }
+    features = {f"action_last_{k}": _recency(k, settings) for k in settings.types}
+    return Block(frozenset(settings.types), _totals("last_time"), features)
 
 
 def recency_differences(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     """Differences between the recencies of pairs of types; ``never`` takes part as a number."""
-    recency = type_recencies(settings)
-    return {
-        f"action_last_{a}_{b}": recency[f"action_last_{a}"] - recency[f"action_last_{b}"]
-        for a, b in settings.recency_pairs
-    }
+    pairs = settings.recency_pairs
+    features = {f"action_last_{a}_{b}": f"{_recency(a, settings)} - {_recency(b, settings)}" for a, b in pairs}
+    return Block(frozenset().union(*pairs), _totals("last_time"), features)
 
 
-def step_bounds(steps: Iterable[int]) -> Block:
+def step_bounds(steps: Sequence[int]) -> Block:
     """The latest and earliest time of each step, 0 for a step never taken."""
-    block = {}
-    for step in steps:
-        block[f"action_type{step}_time_max"] = _cell(step, "latest")
-        block[f"action_type{step}_time_min"] = _cell(step, "earliest", aggregate="min")
-    return block
+    ends = {"max": "last_time", "min": "first_time"}
+    features = {f"action_type{step}_time_{end}": _cell(step, ends[end]) for step in steps for end in ends}
+    return Block(frozenset(steps), _totals(*ends.values()), features)
 
 
 def step_contrasts(settings: EventSettings = DEFAULT_EVENTS) -> Block:
@@ -128,42 +138,29 @@ def step_contrasts(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     A step never taken counts as time 0, so it stands out as a difference the size of an epoch time.
     """
     entry, *later = settings.timed_steps
-    bounds = step_bounds(settings.timed_steps)
-    block = {}
+    features = {}
     for step in later:
-        last, first = (
-            bounds[f"action_type{step}_time_{end}"] - bounds[f"action_type{entry}_time_{end}"]
-            for end in ("max", "min")
-        )
-        contrasts = {"last_diff": last, "first_diff": first, "rt": ratio(last, first), "dif": last - first}
-        block |= {f"funnel_{step}_{entry}_{name}": value for name, value in contrasts.items()}
-    return block
+        last, first = (f"({_cell(step, end)} - {_cell(entry, end)})" for end in ("last_time", "first_time"))
+        contrasts = {"last_diff": last, "first_diff": first, "rt": ratio(last, first), "dif": f"{last} - {first}"}
+        features |= {f"funnel_{step}_{entry}_{name}": sql for name, sql in contrasts.items()}
+    return Block(frozenset(settings.timed_steps), _totals("last_time", "first_time"), features)
 
 
 def horizon_counts(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     """How often each timed step was taken within each horizon before the user's last action."""
-    return {
-        f"action_type{step}_within_{horizon}": _cell(step, f"within_{horizon}")
-        for horizon in settings.horizons
-        for step in settings.timed_steps
-    }
+    measures = {f"within_{horizon}": f"count_if(recency < {horizon})" for horizon in settings.horizons}
+    features = {f"action_type{step}_{name}": _cell(step, name) for name in measures for step in settings.timed_steps}
+    return Block(frozenset(settings.timed_steps), measures, features)
 
 
-# Feature names call the dwell "long".
-DURATION_LABELS = {"dwell": "long", "gap": "gap"}
-
-
-def step_timings(settings: EventSettings = DEFAULT_EVENTS) -> Block:
-    """For each timed step: the statistics of its dwells and gaps, then its time bounds."""
-    block = {}
-    for step in settings.timed_steps:
-        block |= {
-            f"action_type{step}_{label}_{statistic}": _cell(step, f"{duration}_{statistic}")
-            for duration, label in DURATION_LABELS.items()
-            for statistic in STATISTICS
-        }
-        block |= step_bounds([step])
-    return block
+def step_durations(step: int) -> Block:
+    """Five statistics of a step's dwells, and of its gaps."""
+    features = {
+        f"action_type{step}_{label}_{statistic}": _cell(step, f"{duration}_{statistic}")
+        for duration, label in DURATION_LABELS.items()
+        for statistic in STATISTICS
+    }
+    return Block(frozenset([step]), five_statistics("dwell", "dwell") | five_statistics("gap", "gap"), features)
 
 
 def latest_timings(settings: EventSettings = DEFAULT_EVENTS) -> Block:
@@ -171,20 +168,23 @@ def latest_timings(settings: EventSettings = DEFAULT_EVENTS) -> Block:
 
     A missing type or neighbour is ``never``, but a user with none of these types has 0 throughout.
     """
-    has_any = F.bool_or(F.col("actiontype").isin(*settings.latest_types))
-    block = {
-        f"action_{label}_{k}": F.when(has_any, _cell(k, f"last_{duration}", settings.never)).otherwise(0)
+    has_any = " OR ".join(f"{{0}}_{k} IS NOT NULL" for k in settings.latest_types)
+    features = {
+        f"action_{label}_{k}": f"IF({has_any}, {_cell(k, duration, settings.never)}, 0)"
         for duration, label in DURATION_LABELS.items()
         for k in settings.latest_types
     }
     step = settings.dwell_ratio_step
-    block[f"action_long_{step}_rt"] = ratio(block[f"action_long_{step}"], _cell(step, "dwell_mean"))
-    return block
+    features[f"action_long_{step}_rt"] = ratio(features[f"action_long_{step}"], _cell(step, "usual_dwell"))
+    return Block(frozenset(settings.latest_types), LAST_DURATIONS | {"usual_dwell": "avg(dwell)"}, features)
 
 
 def step_blocks(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     """Every feature that reads only the timed steps; all of them are 0 for a user who took none."""
-    return horizon_counts(settings) | step_timings(settings) | step_contrasts(settings)
+    block = horizon_counts(settings)
+    for step in settings.timed_steps:
+        block |= step_durations(step) | step_bounds([step])
+    return block | step_contrasts(settings)
 
 
 def overall_blocks(settings: EventSettings = DEFAULT_EVENTS) -> Block:

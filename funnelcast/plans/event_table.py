@@ -7,10 +7,12 @@ grouping and join after that reuses this partitioning.
 
 from pyspark.sql import DataFrame
 
-from funnelcast.operators.calendar_features import Calendar, calendar_summary, day_column, spread_days, with_all_days
+from funnelcast.operators import calendar_features as by_calendar
+from funnelcast.operators.calendar_features import Calendar
 from funnelcast.operators.columns import packed
+from funnelcast.operators.frames import quoted
 from funnelcast.operators.timeline import of_types, timeline
-from funnelcast.operators.type_features import overall_blocks, per_user, step_blocks, type_timings
+from funnelcast.operators.type_features import overall_blocks, step_blocks
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
 
@@ -19,29 +21,37 @@ def event_features(
 ) -> DataFrame:
     """The columns of ``users`` followed by all event features, which are 0 for a user without actions."""
     calendar = calendar or Calendar.of_log(actions, settings)
-    return spread_days(_summary(users, actions, calendar, settings), calendar, settings)
+    return _features(users, actions, calendar, settings, by_calendar.day_cells(calendar, settings))
 
 
 def event_vectors(
     users: DataFrame, actions: DataFrame, calendar: Calendar | None = None, settings: EventSettings = DEFAULT_EVENTS
 ) -> DataFrame:
-    """The columns of ``users`` and the same features packed for a model, without making a column of each."""
+    """The columns of ``users`` and the same features packed for a model, without making a column of each day."""
     calendar = calendar or Calendar.of_log(actions, settings)
-    summary = _summary(users, actions, calendar, settings)
-    days = [day_column(day, settings) for day in calendar.days]
-    return packed(summary, summary.columns[len(users.columns) :], arrays={"open_spans": days})
+    table = _features(users, actions, calendar, settings, ["open_spans"])
+    days = [by_calendar.day_column(day, settings) for day in calendar.days]
+    return packed(table, table.columns[len(users.columns) :], arrays={"open_spans": days})
 
 
-def _summary(users: DataFrame, actions: DataFrame, calendar: Calendar, settings: EventSettings) -> DataFrame:
+def _features(
+    users: DataFrame, actions: DataFrame, calendar: Calendar, settings: EventSettings, days: list[str]
+) -> DataFrame:
     steps, overall = step_blocks(settings), overall_blocks(settings)
 
     def summarise(rows: DataFrame) -> DataFrame:
         # Medians cannot be code-generated, so they get a branch that sees the timed steps only.
         return (
-            calendar_summary(rows, calendar, settings)
-            .drop("browse_days")
-            .join(per_user(type_timings(of_types(rows, settings.timed_steps), settings), steps), "userid", "left")
-            .join(per_user(type_timings(rows, settings), overall), "userid", "left")
+            by_calendar.calendar_summary(rows, calendar, settings)
+            .join(steps.summarise(of_types(rows, settings.timed_steps), "_steps"), "userid", "left")
+            .join(overall.summarise(rows, "_overall"), "userid", "left")
         )
 
-    return with_all_days(users, timeline(actions, summarise), calendar)
+    return by_calendar.with_all_days(users, timeline(actions, summarise), calendar).selectExpr(
+        *map(quoted, users.columns),
+        *(by_calendar.month_column(month, settings) for month in calendar.months),
+        *days,
+        *by_calendar.BROWSE_STATISTICS,
+        *steps.columns("_steps"),
+        *overall.columns("_overall"),
+    )

@@ -82,7 +82,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = blocks.total_features(
         read_table(spark, data_dir, "user_action"), blocks.activity() | shares | blocks.step_contrasts()
     )
-    names = ["time_count", "first_time", "last_time", *shares, "funnel_6_5_rt", "funnel_7_5_rt"]
+    names = ["time_count", "first_time", "last_time", *shares.features, "funnel_6_5_rt", "funnel_7_5_rt"]
     return packed(on_spine(read_modelled_users(spark, data_dir), features), names).select(
         "userid",
         F.when(F.col(LABEL) == UNLABELLED, "test").otherwise("train").alias("dataset"),

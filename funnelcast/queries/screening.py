@@ -12,17 +12,18 @@ from funnelcast.schema import LABEL
 from funnelcast.sources.tables import read_table
 
 
-def _screened_block() -> blocks.Block:
-    return {"time_count": blocks.activity()["time_count"]} | blocks.type_shares() | blocks.type_recencies()
+def _screened_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    block = blocks.activity() | blocks.type_shares() | blocks.type_recencies()
+    return profile_totals(spark, data_dir, block).drop("first_time", "last_time")
 
 
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of each activity, share and recency feature when used alone as a score."""
-    block = _screened_block()
-    users = profile_totals(spark, data_dir, block).join(labelled(read_table(spark, data_dir, "order_future")), "userid")
+    features = _screened_features(spark, data_dir)
+    users = features.join(labelled(read_table(spark, data_dir, "order_future")), "userid")
     measured = roc_auc(cells(users, ["userid", LABEL], "score", "double"), ["feature"], LABEL)
-    features = small_table(spark, [(name,) for name in block], "feature string")
-    return features.join(measured, "feature", "left").fillna(0, subset=["positives", "negatives"])
+    names = small_table(spark, [(name,) for name in features.drop("userid").columns], "feature string")
+    return names.join(measured, "feature", "left").fillna(0, subset=["positives", "negatives"])
 
 
 FEATURE_AUC_SCREEN_SQL = f"""WITH {ACTIONS}, {SCREENED_FEATURES},
@@ -35,7 +36,7 @@ LEFT JOIN ({auc_by("feature")}) USING (feature)"""
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the activity, share and recency features, as cut points for binning."""
-    return percentile_cuts(profile_totals(spark, data_dir, _screened_block()).drop("userid"))
+    return percentile_cuts(_screened_features(spark, data_dir).drop("userid"))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Building the feature table generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression is slow for tables with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -39,7 +39,7 @@ class EventSettings:
     timed_steps: tuple[int, ...] = (5, 6, 7)
     # Types whose latest action contributes its gap and dwell.
     latest_types: tuple[int, ...] = (1, 2, 3, 4, 5, 6)
-    # The timed step whose latest dwell is compared with its mean dwell.
+    # The one of these whose latest dwell is compared with its mean dwell.
     dwell_ratio_step: int = 6
     recency_pairs: tuple[tuple[int, int], ...] = ((5, 6), (1, 5), (1, 7))
     horizons: tuple[int, ...] = (600, 1800, 3600, 36000, 100000, 100000000)

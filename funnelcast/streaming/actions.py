@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.calendar import month_label, month_start
 from funnelcast.operators.calendar_features import daily_spans
 from funnelcast.operators.timeline import complete_actions, of_types
-from funnelcast.operators.type_features import activity, per_user, type_recencies, type_shares
+from funnelcast.operators.type_features import activity, total_features, type_recencies, type_shares
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 from funnelcast.streaming.jobs import StreamJob, upserting
 
@@ -30,11 +30,8 @@ def ingest_by_month(actions: DataFrame, folder: str) -> StreamJob:
 
 def activity_totals(actions: DataFrame, folder: str, settings: EventSettings = DEFAULT_EVENTS) -> StreamJob:
     """Maintain each user's activity totals, type shares and type recencies."""
-    # A single action is a per-type total of its own, so the batch feature blocks apply unchanged.
-    time = F.col("actiontime")
-    totals = complete_actions(actions).withColumns({"actions": F.lit(1), "earliest": time, "latest": time})
     block = activity() | type_shares(settings) | type_recencies(settings)
-    return upserting(per_user(totals, block), ["userid"], folder)
+    return upserting(total_features(actions, block), ["userid"], folder)
 
 
 def monthly_open_counts(actions: DataFrame, folder: str, settings: EventSettings = DEFAULT_EVENTS) -> StreamJob:
