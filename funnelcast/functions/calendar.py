@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 
 
+def _local_seconds(seconds: Column | str, zone: str) -> Column:
+    """The epoch seconds at which a clock in UTC shows what a clock in ``zone`` shows at ``seconds``."""
+    if zone == "UTC":
+        return F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+
+
 def local_time(seconds: Column | str, zone: str = "UTC") -> Column:
     """The wall-clock time in ``zone``, as a timestamp without time zone."""
-    utc = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + _local_seconds(seconds, zone).cast("interval second")
 
 
 def local_date(seconds: Column | str, zone: str = "UTC") -> Column:
     """The calendar date in ``zone``."""
-    if zone == "UTC":
-        return F.date_from_unix_date(F.floor(F.try_divide(seconds, F.lit(SECONDS_PER_DAY))).cast("int"))
-    return local_time(seconds, zone).cast("date")
+    return F.date_from_unix_date(F.floor(_local_seconds(seconds, zone) / SECONDS_PER_DAY).cast("int"))
 
 
 def month_start(seconds: Column | str, zone: str = "UTC") -> Column:

@@ -3,7 +3,6 @@
 These functions travel to the executors by value, so the package need not be installed there.
 """
 
-import math
 import sys
 
 import numpy as np
@@ -21,10 +20,10 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
-def to_lists(rows: np.ndarray) -> pa.Array:
-    """A copy of an array as a column of lists, one per index of its first axis."""
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * math.prod(rows.shape[1:])
-    return pa.ListArray.from_arrays(offsets, rows.flatten())
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """A copy of the rows of a two-dimensional array as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.flatten())
 
 
 def tree_outputs(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray):
@@ -38,33 +37,34 @@ def tree_outputs(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray,
         yield leaf[node - len(feature)]
 
 
-def partner_factors(chosen: np.ndarray) -> np.ndarray:
-    """``chosen[row, a, b]`` are the factors of field a's value for field b; this gives b's for a, 0 if a = b."""
-    return chosen.swapaxes(1, 2) * (1 - np.eye(chosen.shape[1]))[:, :, None]
+def pair_cells(slots: np.ndarray) -> np.ndarray:
+    """Per example, the two sides of every pair of fields, as rows of a matrix with one per value and field."""
+    width = slots.shape[1]
+    a, b = np.triu_indices(width, 1)
+    return np.stack([slots[:, a] * width + b, slots[:, b] * width + a], axis=1)
 
 
-def field_aware_margins(chosen: np.ndarray) -> np.ndarray:
-    """Per row, the dot products of all pairs of fields added up and divided by the number of fields."""
-    return (chosen * partner_factors(chosen)).sum(axis=(1, 2, 3)) / (2 * chosen.shape[1])
+def field_aware_margins(pairs: np.ndarray, width: int) -> np.ndarray:
+    """From the factors at ``pair_cells``: the pairs' dot products added up, over the number of fields."""
+    return np.einsum("npk,npk->n", pairs[:, 0], pairs[:, 1]) / width
 
 
 def log_loss(margins: np.ndarray, users: np.ndarray, positives: np.ndarray) -> np.ndarray:
-    """Per row, the summed log loss of ``users`` users of whom ``positives`` have label 1."""
+    """Per example, the summed log loss of ``users`` users of whom ``positives`` have label 1."""
     return users * np.logaddexp(0, margins) - positives * margins
 
 
-def field_aware_gradients(chosen: np.ndarray, users: np.ndarray, positives: np.ndarray, l2: float) -> np.ndarray:
-    """The derivative of each row's regularised log loss by its ``chosen`` factors."""
-    probability = np.exp(-np.logaddexp(0, -field_aware_margins(chosen)))
-    slope = (users * probability - positives) / chosen.shape[1]
-    return slope[:, None, None, None] * partner_factors(chosen) + l2 * users[:, None, None, None] * chosen
+def field_aware_gradients(pairs: np.ndarray, width: int, users: np.ndarray, positives: np.ndarray, l2: float):
+    """The derivative of each example's regularised log loss by its factors."""
+    probability = np.exp(-np.logaddexp(0, -field_aware_margins(pairs, width)))
+    slope = (users * probability - positives) / width
+    return slope[:, None, None, None] * pairs[:, ::-1] + (l2 * users)[:, None, None, None] * pairs
 
 
-def adagrad_step(factors: np.ndarray, squares: np.ndarray, slots: np.ndarray, gradients: np.ndarray, rate: float):
-    """Add up the gradients of equal slots and move those rows of ``factors``, in place."""
-    touched, position = np.unique(slots.ravel(), return_inverse=True)
-    total = np.zeros((len(touched), *factors.shape[1:]))
-    np.add.at(total, position, gradients.reshape(-1, *factors.shape[1:]))
+def adagrad_step(factors: np.ndarray, squares: np.ndarray, cells: np.ndarray, gradients: np.ndarray, rate: float):
+    """Add up the gradients of equal cells and move those rows of ``factors``, in place."""
+    touched, position = np.unique(cells.ravel(), return_inverse=True)
+    total = np.column_stack([np.bincount(position, part) for part in gradients.reshape(cells.size, -1).T])
     squares[touched] += total**2
     factors[touched] -= rate * total / np.sqrt(squares[touched])
 
@@ -80,11 +80,12 @@ def train_factor_block(
     state = state.sort_by([("epoch", "ascending"), ("feature_index", "ascending")])
     measured, values = np.unique(state["epoch"]), np.unique(state["feature_index"])
     slots = np.searchsorted(values, to_matrix(examples["indexes"]))
-    shape = (len(measured), len(values), slots.shape[1], -1)
+    cells, width = pair_cells(slots), slots.shape[1]
+    shape = (len(measured), len(values) * width, -1)
     snapshots = to_matrix(state["factors"]).reshape(shape)
 
     losses = {"epoch": measured}
-    margins = np.array([field_aware_margins(factors[slots]) for factors in snapshots])
+    margins = np.array([field_aware_margins(factors.take(cells, axis=0), width) for factors in snapshots])
     for side in ("train", "validation"):
         users, positives = examples[f"{side}_users"].to_numpy(), examples[f"{side}_positives"].to_numpy()
         losses[f"{side}_loss"] = log_loss(margins, users, positives).sum(axis=1)
@@ -94,7 +95,7 @@ def train_factor_block(
     constant = {
         "feature_index": values,
         "block": state["block"][: len(values)],
-        "users": np.bincount(slots.ravel(), np.repeat(users, slots.shape[1]), len(values)),
+        "users": np.bincount(slots.ravel(), np.repeat(users, width), len(values)),
     }
     factors, squares = snapshots[-1].copy(), to_matrix(state["squares"]).reshape(shape)[-1].copy()
     # Sorting makes the training independent of the order in which the shuffle delivered the rows.
@@ -103,8 +104,10 @@ def train_factor_block(
         order = np.random.default_rng([seed, epoch]).permutation(in_order[users[in_order] > 0])
         for start in range(0, len(order), batch):
             rows = order[start : start + batch]
-            gradients = field_aware_gradients(factors[slots[rows]], users[rows], positives[rows], l2)
-            adagrad_step(factors, squares, slots[rows], gradients, rate)
-        learned = {"factors": to_lists(factors), "squares": to_lists(squares)}
-        results.append(pa.table(constant | learned | {"epoch": np.full(len(values), epoch, measured.dtype)}))
+            pairs = factors.take(cells[rows], axis=0)
+            gradients = field_aware_gradients(pairs, width, users[rows], positives[rows], l2)
+            adagrad_step(factors, squares, cells[rows], gradients, rate)
+        learned = {"factors": factors.reshape(len(values), -1), "squares": squares.reshape(len(values), -1)}
+        columns = {name: to_lists(matrix) for name, matrix in learned.items()}
+        results.append(pa.table(constant | columns | {"epoch": np.full(len(values), epoch, measured.dtype)}))
     return pa.concat_tables(results, promote_options="default")

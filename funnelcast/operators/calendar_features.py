@@ -117,13 +117,11 @@ def calendar_summary(actions: DataFrame, calendar: Calendar, settings: EventSett
 
 def with_all_days(users: DataFrame, summary: DataFrame, calendar: Calendar) -> DataFrame:
     """Put a per-user ``summary`` on a spine, and pad its ``open_spans`` to one number per calendar day."""
-    # Rows grow many times over from here on, so Spark must not merge partitions by their present size.
-    spine = users.repartition(shuffle_partitions(users.sparkSession), "userid")
     zeros_before = "array_repeat(0L, cell.at - 1 - coalesce(get(open_spans, i - 1).at, 0))"
     up_to_last = f"flatten(transform(open_spans, (cell, i) -> array_append({zeros_before}, cell.span)))"
     zeros_after = f"array_repeat(0L, {len(calendar.days)} - coalesce(try_element_at(open_spans, -1).at, 0))"
     padded = F.expr(f"concat(coalesce({up_to_last}, array()), {zeros_after})")
-    return on_spine(spine, summary).withColumn("open_spans", padded)
+    return on_spine(users, summary).withColumn("open_spans", padded)
 
 
 def day_cells(calendar: Calendar, settings: EventSettings = DEFAULT_EVENTS) -> list[str]:
@@ -152,7 +150,9 @@ def daily_open_spans(
     """For every user, one column of open spans per day: those in the log, or the pinned ``days``."""
     calendar = Calendar.of_log(actions, settings) if days is None else Calendar(days=days)
     spans = calendar_summary(of_types(complete_actions(actions), [settings.open_type]), calendar, settings)
-    return with_all_days(users, spans, calendar).selectExpr(*map(quoted, users.columns), *day_cells(calendar, settings))
+    # Rows grow a hundredfold from here on, so Spark must not merge partitions by their present size.
+    spine = users.repartition(shuffle_partitions(users.sparkSession), "userid")
+    return with_all_days(spine, spans, calendar).selectExpr(*map(quoted, users.columns), *day_cells(calendar, settings))
 
 
 def browse_statistics(actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:

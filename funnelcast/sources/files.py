@@ -22,7 +22,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # As one text, "{path,path,...}", a listing of any length costs one call into the JVM and not three per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(path.rpartition("/")[2] for path in listing.split(f",{system.getUri().getScheme()}:/") if path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

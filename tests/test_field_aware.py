@@ -34,12 +34,12 @@ def model(users):
 
 
 def test_gradients_match_finite_differences():
-    chosen, users, positives = np.random.default_rng(6).normal(size=(2, 3, 3, 2)), np.array([5, 1]), np.array([2, 1])
-    gradients = kernels.field_aware_gradients(chosen, users, positives, l2=0)
-    for position in np.ndindex(chosen.shape):
-        nudge = np.zeros_like(chosen)
+    pairs, users, positives = np.random.default_rng(6).normal(size=(2, 2, 3, 4)), np.array([5, 1]), np.array([2, 1])
+    gradients = kernels.field_aware_gradients(pairs, 3, users, positives, l2=0)
+    for position in np.ndindex(pairs.shape):
+        nudge = np.zeros_like(pairs)
         nudge[position] = 1e-6
-        margins = np.array([kernels.field_aware_margins(chosen + shift) for shift in (nudge, -nudge)])
+        margins = np.array([kernels.field_aware_margins(pairs + shift, 3) for shift in (nudge, -nudge)])
         up, down = kernels.log_loss(margins, users, positives)
         assert gradients[position] == pytest.approx((up - down).sum() / 2e-6, abs=1e-6)
 

@@ -10,7 +10,7 @@ from funnelcast.operators.frames import small_table
 from funnelcast.plans.event_table import event_features
 from funnelcast.plans.maintenance import ActionStore, EventFeatureStore, TypeTotalsStore, upsert_labels, upsert_profiles
 from funnelcast.runtime import shared_folder
-from funnelcast.sources import commits
+from funnelcast.sources import commits, files
 from funnelcast.sources.commits import AppendTable, KeyedTable
 from funnelcast.sources.feature_store import MANIFEST, FeatureStore
 from funnelcast.sources.sinks import store_predictions
@@ -80,6 +80,14 @@ def test_empty_and_half_written_feature_tables_are_not_used_and_build_errors_sur
     assert store.read() is None
 
 
+def test_listing_keeps_awkward_names_whole(spark, tmp_path):
+    names = ["a, b", "c,d}", "e=f"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.children(spark, str(tmp_path)) == names
+    assert files.children(spark, str(tmp_path / "e=f")) == files.children(spark, str(tmp_path / "absent")) == []
+
+
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):
