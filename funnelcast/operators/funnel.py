@@ -63,12 +63,12 @@ def steps_before_orders(orders: DataFrame, actions: DataFrame, settings: EventSe
         "userid", "ordertime", F.posexplode(F.lit(list(look_backs))).alias("marker", "look_back")
     ).selectExpr("userid", "ordertime - look_back AS actiontime", "shiftleft(1L, marker) AS markers")
     steps = of_types(complete_actions(actions), settings.timed_steps).select(*ACTION_COLUMNS)
+    tallies = {name: f"count_if(actiontype = {step})" for step, name in counts.items()}
     seconds = running_by_second(
         steps.unionByName(markers, allowMissingColumns=True),
         "userid",
         "actiontime",
-        measures={name: f"count_if(actiontype = {step})" for step, name in counts.items()}
-        | {"markers": F.bit_or("markers")},
+        measures=tallies | {"markers": "bit_or(markers)"},
         running=dict.fromkeys(counts.values(), RUNNING_SUM),
     )
 

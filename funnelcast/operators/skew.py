@@ -1,8 +1,8 @@
 """Joins and running totals that stay spread over many tasks when one key holds much of a table.
 
-A cheap first pass finds the heavy keys. Ordinary keys then take the plain one-shuffle plan and
-heavy keys a plan that splits them. The pass only chooses the route: every row goes down exactly
-one of the two, and both give the same answer.
+A cheap first pass estimates the sizes of the keys. Ordinary keys then take the plain one-shuffle plan
+and heavy keys a plan that splits them. The estimate only chooses the route and never enters a result:
+every row goes down exactly one of the two routes, and both give the same exact answer.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -23,7 +23,10 @@ MAX_HEAVY_KEYS = 10_000
 # The probe sees a key on the threshold this often, which estimates its size to within about 5%.
 PROBE_HITS = 400
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES_SETTING = "spark.funnelcast.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+# A row is measured as its text plus this allowance for the hash table around it.
 ROW_OVERHEAD_BYTES = 32
 
 # A heavy key is cut into slices of this many consecutive seconds.
@@ -80,16 +83,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return ordinary.unionByName(rows.where(heavy).join(F.broadcast(lookup.where(heavy)), keys, how))
 
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is among ``wanted``, a table of distinct keys that is cheap to read twice.
+def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup_join`` for a ``lookup`` that is usually small and is cheap to read twice.
 
-    Keys that are measured to be small are broadcast, so that ``rows`` are filtered where they lie.
+    It is measured first and broadcast whole if it fits ``spark.funnelcast.broadcastBytes``, so that
+    ``rows`` are read once and stay where they are.
     """
-    keys = wanted.columns
-    (size,) = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + ROW_OVERHEAD_BYTES)).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(wanted), keys, "left_semi")
-    return lookup_join(rows, wanted, keys, "left_semi")
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    (size,) = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES})").first()
+    if (size or 0) <= limit:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among ``wanted``, a table of distinct keys."""
+    return measured_join(rows, wanted, wanted.columns, "left_semi")
 
 
 def time_slice(time: str) -> Column:
@@ -113,7 +122,7 @@ RUNNING_MAX = Accumulator(F.max, F.greatest)
 
 
 def running_by_second(
-    rows: DataFrame, key: str, time: str, measures: Mapping[str, Column], running: Mapping[str, Accumulator]
+    rows: DataFrame, key: str, time: str, measures: Mapping[str, Column | str], running: Mapping[str, Accumulator]
 ) -> DataFrame:
     """Aggregate rows per key and second, and accumulate some of the measures along each key's history.
 

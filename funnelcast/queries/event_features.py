@@ -9,6 +9,7 @@ from funnelcast.plans.event_table import event_features
 from funnelcast.queries.shared_sql import ACTIONS, DAY, MONTH, RECENCIES, SHARES, TIMELINE, on_profiles
 from funnelcast.runtime import work_folder
 from funnelcast.schema import DEFAULT_EVENTS
+from funnelcast.sources.feature_store import FeatureStore
 from funnelcast.sources.sinks import store
 from funnelcast.sources.tables import read_table, read_users
 
@@ -18,6 +19,11 @@ def event_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_features(read_users(spark, data_dir), read_table(spark, data_dir, "user_action"))
 
 
+def feature_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all event features as headed CSV, for tools that cannot read Parquet; return them as read back."""
+    return FeatureStore(spark, work_folder(spark, "features"), "csv").write(event_feature_table(spark, data_dir))
+
+
 def monthly_count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each profile user's app opens with one column per month, and return every cell."""
     wide = monthly_opens(read_users(spark, data_dir), read_table(spark, data_dir, "user_action"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from funnelcast.operators.skew import HEAVY_ROWS_SETTING
+from funnelcast.operators.skew import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
 from funnelcast.runtime import SHARED_FOLDER_SETTING, build_session
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import settings
@@ -35,8 +35,8 @@ def empty_folder(tmp_path_factory):
 
 @pytest.fixture
 def heavy_routes(spark):
-    """Makes keys with 30 rows heavy, so that small tables take the split plans beside the plain ones."""
-    with settings(spark, {HEAVY_ROWS_SETTING: "30"}):
+    """Makes 30 rows a heavy key and no lookup small, so that tiny tables take the plans for large ones."""
+    with settings(spark, {HEAVY_ROWS_SETTING: "30", BROADCAST_BYTES_SETTING: "0"}):
         yield
 
 

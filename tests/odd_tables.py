@@ -31,8 +31,8 @@ ARROW_TYPES = {
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
 TEXTS = [None, None, "", " ", "empty", "a", "A", "a ", "男", 'say "hi", twice', "back\\slash", "ｚ", "\U00020000"]
-TAGS = [None, "", "|", "主动热情|耐心等候", " a | b ", "x_1|X_1", "café|café", "🙂", "\U00020000\U00020001|②"]
-KEYWORDS = [None, "[]", "['平稳', '很好']", "['it\"s', 'Ｋ３']", str([f"w{n % 90}" for n in range(2500)])]
+TAGS = [None, "", "|", "车厢干净|路线合理", " a | b ", "x_1|X_1", "café|café", "🙂", "\U00020000\U00020001|②"]
+KEYWORDS = [None, "[]", "['凉快', '省心']", "['it\"s', 'Ｋ３']", str([f"w{n % 90}" for n in range(2500)])]
 
 NUMBERS = ["1", " 12 ", '"5"', '" 6"', "-0", "007", "0", "1", "", '""', " ", "+1", "1.0", "1e3", "１", "\t1", "-"]
 NUMBERS += ["2147483647", "2147483648", "-9223372036854775808", "9223372036854775808", "1.", ".5", "-2.50", "1\r"]

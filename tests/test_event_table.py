@@ -10,7 +10,7 @@ from funnelcast.operators.columns import packed, vector_names
 from funnelcast.operators.frames import small_table
 from funnelcast.operators.snapshots import monthly_snapshots
 from funnelcast.plans.event_table import event_features, event_vectors
-from funnelcast.queries.event_features import event_feature_table
+from funnelcast.queries.event_features import event_feature_table, feature_table_write
 from funnelcast.schema import EventSettings
 from funnelcast.sources.sinks import store_partitions
 from funnelcast.sources.tables import read_table, read_users
@@ -76,8 +76,9 @@ def test_values_worked_out_by_hand(users, actions):
         assert [row[name] for row in rows] == pytest.approx(expected, abs=1e-6), name
 
 
-def test_every_column_matches_brute_force(spark, odd, odd_folder):
-    assert_matches_brute_force(event_feature_table(spark, odd_folder), odd["user_action"])
+@pytest.mark.parametrize("query", [event_feature_table, feature_table_write])
+def test_every_column_matches_brute_force(spark, odd, odd_folder, query):
+    assert_matches_brute_force(query(spark, odd_folder), odd["user_action"])
 
 
 def test_heavy_users_match_brute_force_in_a_zone_with_summer_time(spark, odd, odd_folder, heavy_routes):

@@ -10,7 +10,7 @@ from funnelcast.operators import skew
 from funnelcast.operators.frames import small_table
 from funnelcast.operators.ranking import numbered, roc_auc
 from funnelcast.operators.timeline import timeline
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, settings
 
 ROWS = 900_000
 
@@ -65,9 +65,9 @@ def test_nothing_is_broadcast_without_heavy_keys(spark, large_inputs):
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (100, False)])
-def test_wanted_keys_are_broadcast_only_while_they_are_small(spark, large_inputs, monkeypatch, limit, broadcast):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
-    found = skew.matching(spark.range(100).selectExpr("id div 2 AS id"), spark.range(45, 60))
+def test_wanted_keys_are_broadcast_only_while_they_are_small(spark, large_inputs, limit, broadcast):
+    with settings(spark, {skew.BROADCAST_BYTES_SETTING: str(limit)}):
+        found = skew.matching(spark.range(100).selectExpr("id div 2 AS id"), spark.range(45, 60))
     assert ("Broadcast" in physical_plan(found)) == broadcast
     assert_same_rows(found, [(key,) for key in range(45, 50)] * 2)
 
