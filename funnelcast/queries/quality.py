@@ -70,7 +70,7 @@ def funnel_hole_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FUNNEL_HOLE_REPORT_SQL = f"""WITH {ACTIONS}, {TIMELINE},
-visits AS (SELECT *, count(*) FILTER (actiontype = 1) OVER (PARTITION BY userid ORDER BY seq) AS visit FROM timeline),
+visits AS (SELECT *, sum((actiontype = 1)::INT) OVER (PARTITION BY userid ORDER BY seq) AS visit FROM timeline),
 firsts AS (SELECT userid, visit, actiontype + 1 AS actiontype, min(seq) AS enabled_at FROM visits GROUP BY ALL),
 steps AS (
     SELECT *, coalesce(enabled_at > seq, true) AS hole
