@@ -1,16 +1,23 @@
 """The session, its shared working folder, and running independent Spark jobs side by side."""
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -23,6 +30,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_contexts_with_package = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. The library works on any other session as well."""
@@ -59,6 +69,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: compressed, with its size known and its columns read one by one."""
+    path = work_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers; call it before defining a function for them.
+
+    A package that was itself imported from an archive has been shipped with ``--py-files`` already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context in _contexts_with_package or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{work_folder(spark, package.name)}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.qualified(spark, path))
+        _contexts_with_package.add(context)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
