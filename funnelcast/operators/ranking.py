@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from funnelcast.operators.skew import measured_join
 from funnelcast.runtime import checkpoint
 
 
@@ -29,6 +30,18 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return blocks.withColumn(name, F.col(name) + shift).drop("block")
 
 
+def numbered_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each ``key``, null included, from 0 in the given order, spreading a key over many tasks.
+
+    Rows that tie are numbered in any order, and are spread as well.
+    """
+    untied = checkpoint(rows.withColumns({"whole_key": F.struct(key), "tie": F.monotonically_increasing_id()}))
+    ranked = numbered(untied, [key, *order, "tie"], name)
+    firsts = checkpoint(ranked.groupBy("whole_key").agg(F.min(name).alias("first_number")))
+    number = F.col(name) - F.col("first_number")
+    return measured_join(ranked, firsts, ["whole_key"]).select(*rows.columns, number.alias(name))
+
+
 def roc_auc(scores: DataFrame, groups: Sequence[str] = (), label: str = "label", score: str = "score") -> DataFrame:
     """The exact ROC AUC per group, with the numbers of labels 1 (``positives``) and 0 (``negatives``).
 
