@@ -8,7 +8,7 @@ every row goes down exactly one of the two routes, and both give the same exact
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast.operators.frames import named
@@ -17,9 +17,12 @@ from funnelcast.runtime import checkpoint
 HEAVY_ROWS_SETTING = "spark.funnelcast.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 
-# Bounds what is collected and broadcast. A key that misses the list holds under 0.01% of the rows.
+# Bounds what is collected and broadcast. If more keys are heavy, all keys are split, which needs no list.
 MAX_HEAVY_KEYS = 10_000
 
+# When all keys of a join are split, none is cut into more pieces than this.
+MAX_SALTS = 2**20
+
 # The probe sees a key on the threshold this often, which estimates its size to within about 5%.
 PROBE_HITS = 400
 
@@ -33,24 +36,25 @@ ROW_OVERHEAD_BYTES = 32
 SLICE_SECONDS = 3600
 
 
-def heavy_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A never-null condition on ``keys`` that holds for the heavy ones, or None if there are none.
+def _heavy_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every task."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def heavy_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The fingerprints of the heavy keys; more than ``MAX_HEAVY_KEYS`` means that the list is incomplete.
 
     A key is heavy from about ``spark.funnelcast.heavyKeyRows`` rows on; null counts as a key.
     """
-    threshold = int(frame.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    threshold = _heavy_rows(frame.sparkSession)
     hits = min(PROBE_HITS, threshold)
-    fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        frame.sample(fraction=hits / threshold, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= hits)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HEAVY_KEYS)
-        .collect()
-    )
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+    counts = frame.sample(fraction=hits / threshold, seed=0).groupBy(F.xxhash64(*keys)).count()
+    heaviest = counts.where(F.col("count") >= hits).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1)
+    return [fingerprint for fingerprint, _ in heaviest]
 
 
 def by_weight(
@@ -60,9 +64,12 @@ def by_weight(
     split: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply ``plain`` to the rows of ordinary keys and ``split`` to those of heavy keys."""
-    heavy = heavy_keys(frame, keys)
-    if heavy is None:
+    listed = heavy_keys(frame, keys)
+    if not listed:
         return plain(frame)
+    if len(listed) > MAX_HEAVY_KEYS:
+        return split(frame)
+    heavy = F.xxhash64(*keys).isin(listed)
     return plain(frame.where(~heavy)).unionByName(split(frame.where(heavy)))
 
 
@@ -74,24 +81,34 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     may be read more than once, so checkpoint one that is costly to compute.
     """
     keys = list(keys)
-    heavy = heavy_keys(rows, keys)
-    if heavy is None:
+    listed = heavy_keys(rows, keys)
+    if not listed:
         return rows.join(lookup, keys, how)
+    if len(listed) > MAX_HEAVY_KEYS:
+        return _salted_join(rows, lookup, keys, how)
+    heavy = F.xxhash64(*keys).isin(listed)
     # Equal keys have equal fingerprints only if they also have the same type.
     lookup = lookup.withColumns({key: F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes})
     ordinary = rows.where(~heavy).join(lookup, keys, how)
     return ordinary.unionByName(rows.where(heavy).join(F.broadcast(lookup.where(heavy)), keys, how))
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Salt rows by the stretch of the table they lie in, and copy a lookup row only to the stretches that need it."""
+    stretch = F.expr(f"monotonically_increasing_id() div {_heavy_rows(rows.sparkSession)}")
+    salted = checkpoint(rows.withColumn("_salt", F.pmod(F.xxhash64(stretch), MAX_SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``lookup_join`` for a ``lookup`` that is usually small and is cheap to read twice.
 
     It is measured first and broadcast whole if it fits ``spark.funnelcast.broadcastBytes``, so that
     ``rows`` are read once and stay where they are.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     (size,) = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES})").first()
-    if (size or 0) <= limit:
+    if (size or 0) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return lookup_join(rows, lookup, keys, how)
 

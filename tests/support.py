@@ -18,6 +18,8 @@ from funnelcast.schema import TABLE_SCHEMAS
 
 def data_folder(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -85,6 +87,11 @@ def rank_auc(labels, scores) -> float:
     return (ranks[positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def log_loss(labels, scores) -> float:
+    """The mean negative log likelihood of the labels."""
+    return -np.log(np.where(np.asarray(labels) == 1, scores, 1 - np.asarray(scores))).mean()
+
+
 def commonest(values):
     """The commonest value other than None, the lowest on ties."""
     counts = Counter(value for value in values if value is not None)

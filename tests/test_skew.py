@@ -52,11 +52,20 @@ def test_lookup_join_equals_a_plain_join_even_across_key_types(spark, heavy_rout
     assert_same_rows(skew.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_heavy_keys_beyond_the_list_take_the_plain_route(spark, heavy_routes, monkeypatch):
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_with_too_many_heavy_keys_to_list_a_join_is_salted(spark, heavy_routes, large_inputs, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 1)
+    rows = spark.range(9000).selectExpr("nullif(id % 3, 2) AS key")
+    lookup = small_table(spark, [(1, "a"), (None, "b")], "key int, value string")
+    joined = skew.lookup_join(rows, lookup, ["key"], how)
+    assert largest_share(joined) < 0.2 and "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+
+
+def test_with_too_many_heavy_keys_to_list_every_key_is_split(spark, heavy_routes, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 1)
     rows = small_table(spark, [(1,)] * 50 + [(2,)] * 40 + [(3,)], "key int")
-    assert_same_rows(rows.where(skew.heavy_keys(rows, ["key"])).distinct(), [(1,)])
-    assert skew.lookup_join(rows, rows.distinct(), ["key"], "inner").count() == 91
+    assert_same_rows(skew.by_weight(rows, ["key"], plain=pytest.fail, split=lambda heavy: heavy), rows)
 
 
 def test_nothing_is_broadcast_without_heavy_keys(spark, large_inputs):
