@@ -16,6 +16,11 @@ def five_statistics(prefix: str, duration: str) -> dict[str, str]:
     return {f"{prefix}_{name}": f"coalesce({function}({duration}), 0)" for name, function in STATISTICS.items()}
 
 
+def difference(left: str, right: str, missing: int = 0) -> str:
+    """SQL for a subtraction that gives ``missing`` if a side is null or the result does not fit."""
+    return f"coalesce(try_subtract({left}, {right}), {missing})"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """SQL for a division that gives 0 for 0/0, and signed infinity for any other division by zero."""
     quotient = f"coalesce(try_divide({numerator}, {denominator}), signum({numerator}) * double('infinity'))"

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
+# The calendar repeats after 400 years, which have this many days.
+DAYS_PER_CYCLE = 146_097
+
+# Timestamps reach little further from 1970 than this; beyond it a zone keeps the offset it has there.
+FARTHEST_SECONDS = 9 * 10**12
+
 
 def _local_seconds(seconds: Column | str, zone: str) -> Column:
     """The epoch seconds at which a clock in UTC shows what a clock in ``zone`` shows at ``seconds``."""
+    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
     if zone == "UTC":
-        return F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+        return seconds
+    within = F.greatest(F.least(seconds, F.lit(FARTHEST_SECONDS)), F.lit(-FARTHEST_SECONDS))
+    return seconds - within + F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(within), zone))
 
 
 def local_time(seconds: Column | str, zone: str = "UTC") -> Column:
@@ -18,9 +26,21 @@ def local_time(seconds: Column | str, zone: str = "UTC") -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + _local_seconds(seconds, zone).cast("interval second")
 
 
+def day_number(seconds: Column | str, zone: str = "UTC") -> Column:
+    """The calendar day in ``zone``, counted from 1970. Unlike a date, it exists for any stray time."""
+    return F.floor(_local_seconds(seconds, zone) / SECONDS_PER_DAY)
+
+
+def month_number(day: Column) -> Column:
+    """The month of a ``day_number``, counted from January 1970."""
+    in_first_cycle = F.date_from_unix_date(F.pmod(day, DAYS_PER_CYCLE).cast("int"))
+    year = 400 * F.floor(day / DAYS_PER_CYCLE) + F.year(in_first_cycle)
+    return 12 * (year - 1970) + F.month(in_first_cycle) - 1
+
+
 def local_date(seconds: Column | str, zone: str = "UTC") -> Column:
     """The calendar date in ``zone``."""
-    return F.date_from_unix_date(F.floor(_local_seconds(seconds, zone) / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(day_number(seconds, zone).cast("int"))
 
 
 def month_start(seconds: Column | str, zone: str = "UTC") -> Column:

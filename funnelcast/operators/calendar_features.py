@@ -9,11 +9,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.arithmetic import five_statistics
-from funnelcast.functions.calendar import local_date
+from funnelcast.functions.calendar import day_number, local_date, month_number
 from funnelcast.operators.frames import named, on_spine, quoted
 from funnelcast.operators.timeline import complete_actions, of_types
 from funnelcast.runtime import shuffle_partitions
@@ -24,55 +25,70 @@ DAY_PREFIX = "time_gap_action_type{}_actionTime"
 BROWSE_STATISTICS = five_statistics("action_read", "browse_span")
 
 # The same bound as Spark puts on the values of a pivot; it allows 27 years of days.
-MAX_DAY_COLUMNS = 10_000
+MAX_COLUMNS = 10_000
 
 
 @dataclass
 class Calendar:
-    """The months and days that get a column; they are kept in calendar order, a month as its first day.
+    """The months and days that get a column, in calendar order.
 
-    Pin one to give a later feature table exactly the columns that a model was trained on.
+    Pin one to give a later feature table exactly the columns that a model was trained on. They are kept as
+    NumPy dates, whose years do not end at 9999, so a time logged in milliseconds just gets columns of its own.
     """
 
-    months: Sequence[date] = ()
-    days: Sequence[date] = ()
+    months: Sequence[date | np.datetime64] = ()
+    days: Sequence[date | np.datetime64] = ()
 
     def __post_init__(self) -> None:
-        self.months = sorted({month.replace(day=1) for month in self.months})
-        self.days = sorted(set(self.days))
+        self.months = sorted({np.datetime64(month, "M") for month in self.months})
+        self.days = sorted({np.datetime64(day, "D") for day in self.days})
 
     @classmethod
     def of_log(cls, actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> "Calendar":
         """The months and days on which anyone opened the app."""
-        opens = of_types(complete_actions(actions), [settings.open_type])
-        found = opens.select(local_date("actiontime", settings.zone).alias("day")).distinct()
-        days = [day for (day,) in found.orderBy("day").take(MAX_DAY_COLUMNS + 1)]
-        if len(days) > MAX_DAY_COLUMNS:
-            raise ValueError(f"the log spans over {MAX_DAY_COLUMNS} days, too many for a column each; pin a calendar")
+        days = _periods_with_opens(actions, day_number("actiontime", settings.zone), "D", settings)
         return cls(months=days, days=days)
 
+    @classmethod
+    def of_months(cls, actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> "Calendar":
+        """The months in which anyone opened the app, however many days they have."""
+        return cls(_periods_with_opens(actions, month_number(day_number("actiontime", settings.zone)), "M", settings))
+
     @classmethod
     def of_columns(cls, names: Sequence[str], settings: EventSettings = DEFAULT_EVENTS) -> "Calendar":
         """The months and days that the columns of a feature table or model stand for."""
 
-        def parts(prefix: str) -> list[list[int]]:
-            pattern = re.compile(prefix.format(settings.open_type) + r"_([\d_]+)")
-            return [[int(n) for n in found[1].split("_")] for found in map(pattern.fullmatch, names) if found]
+        def periods(prefix: str) -> list[np.datetime64]:
+            pattern = re.compile(prefix.format(settings.open_type) + r"_(-?[\d_]+)")
+            named_parts = (found[1].split("_") for found in map(pattern.fullmatch, names) if found)
+            return [np.datetime64("-".join(part.zfill(2) for part in parts)) for parts in named_parts]
 
-        return cls([date(*month, 1) for month in parts(MONTH_PREFIX)], [date(*day) for day in parts(DAY_PREFIX)])
+        return cls(periods(MONTH_PREFIX), periods(DAY_PREFIX))
 
     def __or__(self, other: "Calendar") -> "Calendar":
         return Calendar([*self.months, *other.months], [*self.days, *other.days])
 
 
-def month_column(month: date, settings: EventSettings = DEFAULT_EVENTS) -> str:
-    """The name of the column that counts a month's app opens."""
-    return f"{MONTH_PREFIX.format(settings.open_type)}_{month.year}_{month.month}"
+def _periods_with_opens(actions: DataFrame, number: Column, unit: str, settings: EventSettings) -> list[np.datetime64]:
+    found = of_types(complete_actions(actions), [settings.open_type]).select(number.alias("number")).distinct()
+    periods = [np.datetime64(row.number, unit) for row in found.orderBy("number").take(MAX_COLUMNS + 1)]
+    if len(periods) > MAX_COLUMNS:
+        raise ValueError(f"the log needs over {MAX_COLUMNS} calendar columns, too many for a table; pin a calendar")
+    return periods
+
+
+def _unpadded(period: np.datetime64) -> str:
+    return "_".join(str(int(part)) for part in re.split(r"(?<=\d)-", str(period)))
+
+
+def month_column(month: np.datetime64, settings: EventSettings = DEFAULT_EVENTS) -> str:
+    """The name of the column that counts a calendar month's app opens."""
+    return f"{MONTH_PREFIX.format(settings.open_type)}_{_unpadded(month)}"
 
 
-def day_column(day: date, settings: EventSettings = DEFAULT_EVENTS) -> str:
-    """The name of the column that holds the time between a day's first and last app open."""
-    return f"{DAY_PREFIX.format(settings.open_type)}_{day.year}_{day.month}_{day.day}"
+def day_column(day: np.datetime64, settings: EventSettings = DEFAULT_EVENTS) -> str:
+    """The name of the column that holds the time between a calendar day's first and last app open."""
+    return f"{DAY_PREFIX.format(settings.open_type)}_{_unpadded(day)}"
 
 
 def daily_spans(actions: DataFrame, types: Iterable[int], zone: str = "UTC") -> DataFrame:
@@ -99,20 +115,22 @@ def calendar_summary(actions: DataFrame, calendar: Calendar, settings: EventSett
         chosen = f"FILTER (WHERE actiontype IN ({', '.join(map(str, types))}))"
         return f"max(actiontime) {chosen} - min(actiontime) {chosen}"
 
-    days = actions.groupBy("userid", local_date("actiontime", settings.zone).alias("day")).agg(
+    days = actions.groupBy("userid", day_number("actiontime", settings.zone).alias("day")).agg(
         F.expr(f"count_if(actiontype = {settings.open_type}) AS opens"),
         F.expr(f"{span([settings.open_type])} AS open_span"),
         F.expr(f"{span(settings.browse_types)} AS browse_span"),
     )
-    known_days = ", ".join(f"DATE '{day}'" for day in calendar.days)
-    position = F.expr(f"IF(open_span > 0, int(array_position(CAST(array({known_days}) AS array<date>), day)), 0)")
+    known_days = ", ".join(str(day.astype(int)) for day in calendar.days)
+    position = F.expr(f"IF(open_span > 0, int(array_position(CAST(array({known_days}) AS array<bigint>), day)), 0)")
     measures = {
-        month_column(month, settings): f"sum(opens) FILTER (WHERE month = DATE '{month}')" for month in calendar.months
+        month_column(month, settings): f"sum(opens) FILTER (WHERE month = {month.astype(int)})"
+        for month in calendar.months
     }
     measures["open_spans"] = "sort_array(collect_list(struct(at, open_span AS span)) FILTER (WHERE at > 0))"
     measures["browse_days"] = "count(browse_span)"
     measures |= BROWSE_STATISTICS
-    return days.withColumns({"month": F.trunc("day", "month"), "at": position}).groupBy("userid").agg(*named(measures))
+    placed = days.withColumns({"month": month_number(F.col("day")), "at": position})
+    return placed.groupBy("userid").agg(*named(measures))
 
 
 def with_all_days(users: DataFrame, summary: DataFrame, calendar: Calendar) -> DataFrame:
@@ -126,7 +144,7 @@ def with_all_days(users: DataFrame, summary: DataFrame, calendar: Calendar) -> D
 
 def day_cells(calendar: Calendar, settings: EventSettings = DEFAULT_EVENTS) -> list[str]:
     """SQL for one column per day, over the padded ``open_spans``."""
-    return [f"get(open_spans, {at}) AS {day_column(day, settings)}" for at, day in enumerate(calendar.days)]
+    return [f"get(open_spans, {at}) AS {quoted(day_column(day, settings))}" for at, day in enumerate(calendar.days)]
 
 
 def monthly_opens(
@@ -136,7 +154,7 @@ def monthly_opens(
     settings: EventSettings = DEFAULT_EVENTS,
 ) -> DataFrame:
     """For every user, one column of app opens per month: those in the log, or the pinned ``months``."""
-    calendar = Calendar.of_log(actions, settings) if months is None else Calendar(months=months)
+    calendar = Calendar.of_months(actions, settings) if months is None else Calendar(months=months)
     counts = calendar_summary(of_types(complete_actions(actions), [settings.open_type]), calendar, settings)
     return on_spine(users, counts.select("userid", *(month_column(month, settings) for month in calendar.months)))
 

@@ -33,18 +33,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def cells(table: DataFrame, keep: Sequence[str], value: str, kind: str) -> DataFrame:
-    """Turn all columns but ``keep`` into rows: the column's name as ``feature``, and its ``value`` as ``kind``."""
+def cells(table: DataFrame, keep: Sequence[str], value: str, kind: str, skip_zeros: bool = False) -> DataFrame:
+    """Turn all columns but ``keep`` into rows: the column's name as ``feature``, and its ``value`` as ``kind``.
+
+    With ``skip_zeros``, zeros and nulls are dropped before they become rows.
+    """
     names = [name for name in table.columns if name not in keep]
     values = F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<{kind}>)")
-    label = F.lit(names).cast("array<string>")[F.col("position")]
-    return (
-        table.where(F.lit(bool(names)))
-        .select(*keep, values.alias("values"))
-        # From an inner explode Catalyst infers a filter on all columns, and planning time doubles with each.
-        .select(*keep, F.posexplode_outer("values").alias("position", value))
-        .select(*keep, label.alias("feature"), value)
-    )
+    rows = table.where(F.lit(bool(names))).select(*keep, values.alias("values"))
+    # From an inner explode Catalyst infers a filter on all columns, and planning time doubles with each.
+    if skip_zeros:
+        filled = F.expr(f"filter(sequence(0, {max(0, len(names) - 1)}), at -> get(values, at) != 0)")
+        rows = rows.withColumn("position", F.explode_outer(filled)).where("position IS NOT NULL")
+        rows = rows.withColumn(value, F.get("values", "position"))
+    else:
+        rows = rows.select(*keep, F.posexplode_outer("values").alias("position", value))
+    return rows.select(*keep, F.lit(names).cast("array<string>")[F.col("position")].alias("feature"), value)
 
 
 def on_spine(spine: DataFrame, block: DataFrame, key: str = "userid") -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.operators.skew import RUNNING_MAX, RUNNING_SUM, lookup_join, running_by_second
-from funnelcast.operators.timeline import complete_actions, of_types, timeline
+from funnelcast.operators.timeline import complete_actions, last_times, of_types, with_recency
 from funnelcast.schema import ACTION_COLUMNS, DEFAULT_EVENTS, EventSettings
 
 
 def recent_steps(actions: DataFrame, horizon: int, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
     """The timed funnel steps less than ``horizon`` seconds before their user's last action of any type."""
-    recent = of_types(timeline(actions), settings.timed_steps).where(F.col("recency") < horizon)
-    return recent.select(*ACTION_COLUMNS, F.expr("actiontime + recency AS last_time"), "recency")
+    return with_recency(actions, settings.timed_steps, last_times(actions)).where(F.col("recency") < horizon)
 
 
 def funnel_holes(actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:

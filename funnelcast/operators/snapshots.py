@@ -5,13 +5,13 @@ rows are accumulated and carried forward through the months in which the user wa
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
-from zoneinfo import ZoneInfo
+from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.functions.calendar import SECONDS_PER_DAY, month_start
+from funnelcast.functions.calendar import SECONDS_PER_DAY, day_number, month_start
 from funnelcast.operators.frames import named
 from funnelcast.operators.skew import lookup_join
 from funnelcast.operators.timeline import complete_actions, of_types
@@ -25,15 +25,15 @@ def _first_snapshot(seconds: Column | str, zone: str) -> Column:
     return F.add_months(month_start(seconds, zone), 1)
 
 
-def snapshot_dates(actions: DataFrame, zone: str = "UTC") -> list[date]:
-    """The day after every month in which anyone acted."""
-    dates = complete_actions(actions).select(_first_snapshot("actiontime", zone)).distinct()
-    return sorted(as_of for (as_of,) in dates.collect())
+def snapshot_dates(actions: DataFrame, zone: str = "UTC") -> list[np.datetime64]:
+    """The day after every month in which anyone acted, as NumPy dates, which also reach the years of stray times."""
+    days = complete_actions(actions).select(F.unix_date(_first_snapshot("actiontime", zone))).distinct()
+    return sorted(np.datetime64(day, "D") for (day,) in days.collect())
 
 
 def monthly_snapshots(
     actions: DataFrame,
-    dates: Sequence[date] | None = None,
+    dates: Sequence[date | np.datetime64] | None = None,
     horizon: int = 3600,
     settings: EventSettings = DEFAULT_EVENTS,
 ) -> DataFrame:
@@ -43,12 +43,14 @@ def monthly_snapshots(
     """
     if horizon > LONGEST_HORIZON:
         raise ValueError(f"the horizon must be shorter than a month, not {horizon} seconds")
-    if dates is None:
-        dates = snapshot_dates(actions, settings.zone)
-    if any(as_of.day != 1 for as_of in dates):
+    dates = np.unique(np.array(snapshot_dates(actions, settings.zone) if dates is None else dates, "datetime64[D]"))
+    if (dates != dates.astype("datetime64[M]")).any():
         raise ValueError("snapshots are taken on the first day of a month")
-    end = datetime.combine(max(dates, default=date(1970, 1, 1)), time(), ZoneInfo(settings.zone))
-    seen = complete_actions(actions).where(F.col("actiontime") < int(end.timestamp()))
+    days = dates.astype(int).tolist()
+    end = max(days, default=0)
+    # The first condition holds in any zone and can be pushed down to the files.
+    seen = complete_actions(actions).where(F.col("actiontime") < (end + 1) * SECONDS_PER_DAY)
+    seen = seen.where(day_number("actiontime", settings.zone) < end)
 
     months = _per_month(seen, settings)
     recent = _recent_steps(seen, months, horizon, settings)
@@ -65,7 +67,7 @@ def monthly_snapshots(
     features |= {name: F.coalesce(name, F.lit(0)) for name in recent_counts}
 
     current_on = F.filter(
-        F.lit(sorted(set(dates))).cast("array<date>"),
+        F.array(*(F.date_from_unix_date(F.lit(day)) for day in days)).cast("array<date>"),
         lambda as_of: (as_of >= F.col("since")) & F.coalesce(as_of < F.col("until"), F.lit(True)),
     )
     return (

@@ -6,6 +6,8 @@ Actions are ordered by time, then type, and copies lie side by side. A timeline
 ``gap``      seconds since the user's previous action of any type, null for the first
 ``dwell``    seconds until their next action of any type, null for the last
 ``recency``  seconds before their last action
+
+A duration too long for 64 bits, which only a garbled time can cause, is null.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,7 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.operators.skew import by_weight, time_slice
+from funnelcast.operators.skew import by_weight, lookup_join, time_slice
 from funnelcast.runtime import checkpoint, shuffle_partitions
 from funnelcast.schema import ACTION_COLUMNS
 
@@ -31,6 +33,18 @@ def of_types(actions: DataFrame, types: Iterable[int]) -> DataFrame:
     return actions.where(F.col("actiontype").isin(*types))
 
 
+def last_times(actions: DataFrame) -> DataFrame:
+    """Every active user's ``last_time``."""
+    return complete_actions(actions).groupBy("userid").agg(F.max("actiontime").alias("last_time"))
+
+
+def with_recency(actions: DataFrame, types: Iterable[int], users: DataFrame) -> DataFrame:
+    """The complete actions of some types with ``recency``, given the ``last_times`` of all users. Needs no ordering."""
+    chosen = of_types(complete_actions(actions), types).select(*ACTION_COLUMNS)
+    recency = F.try_subtract("last_time", "actiontime")
+    return lookup_join(chosen, users, ["userid"], "inner").withColumn("recency", recency)
+
+
 def timeline(actions: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """One timeline row per complete action.
 
@@ -54,9 +68,9 @@ def _whole_histories(actions: DataFrame) -> DataFrame:
         F.row_number().over(history).cast("bigint").alias("seq"),
         "actiontype",
         "actiontime",
-        (time - F.lag(time).over(history)).alias("gap"),
-        (F.lead(time).over(history) - time).alias("dwell"),
-        (F.max(time).over(everything) - time).alias("recency"),
+        F.try_subtract(time, F.lag(time).over(history)).alias("gap"),
+        F.try_subtract(F.lead(time).over(history), time).alias("dwell"),
+        F.try_subtract(F.max(time).over(everything), time).alias("recency"),
     )
 
 
@@ -89,9 +103,9 @@ def _sliced_histories(actions: DataFrame) -> DataFrame:
         *ACTION_COLUMNS,
         "copies",
         (F.col("rows_before") + F.sum("copies").over(inside) - F.col("copies")).alias("rows_before"),
-        (time - F.coalesce(F.lag(time).over(inside), "time_before")).alias("gap"),
-        (F.coalesce(F.lead(time).over(inside), "time_after") - time).alias("dwell"),
-        (F.col("last_time") - time).alias("recency"),
+        F.try_subtract(time, F.coalesce(F.lag(time).over(inside), "time_before")).alias("gap"),
+        F.try_subtract(F.coalesce(F.lead(time).over(inside), "time_after"), time).alias("dwell"),
+        F.try_subtract("last_time", time).alias("recency"),
     )
 
 

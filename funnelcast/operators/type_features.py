@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from funnelcast.functions.arithmetic import STATISTICS, five_statistics, ratio
+from funnelcast.functions.arithmetic import STATISTICS, difference, five_statistics, ratio
 from funnelcast.operators.frames import named
-from funnelcast.operators.timeline import complete_actions, of_types, timeline
+from funnelcast.operators.timeline import complete_actions, last_times, of_types, timeline, with_recency
+from funnelcast.runtime import checkpoint
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
 TOTALS = {"actions": "count(*)", "first_time": "min(actiontime)", "last_time": "max(actiontime)"}
@@ -62,6 +63,13 @@ def timing_features(actions: DataFrame, block: Block) -> DataFrame:
     return timeline(actions, lambda rows: block.summarise(rows, "user")).selectExpr("userid", *block.columns("user"))
 
 
+def recency_features(actions: DataFrame, block: Block) -> DataFrame:
+    """A block that measures only the ``recency`` of its own types, for every user with an action of any type."""
+    users = checkpoint(last_times(actions))
+    summary = block.summarise(with_recency(actions, sorted(block.types), users), "user")
+    return users.join(summary, "userid", "left").selectExpr("userid", *block.columns("user"))
+
+
 def total_features(actions: DataFrame, block: Block) -> DataFrame:
     """A block that measures only ``TOTALS``: one aggregation without ordering, on a table or a stream."""
     cells = {
@@ -109,7 +117,7 @@ def type_shares(settings: EventSettings = DEFAULT_EVENTS) -> Block:
 
 
 def _recency(action_type: int, settings: EventSettings) -> str:
-    return f"coalesce({{0}}_last_time - {{0}}_{action_type}.last_time, {settings.never})"
+    return difference("{0}_last_time", f"{{0}}_{action_type}.last_time", settings.never)
 
 
 def type_recencies(settings: EventSettings = DEFAULT_EVENTS) -> Block:
@@ -121,7 +129,7 @@ def type_recencies(settings: EventSettings = DEFAULT_EVENTS) -> Block:
 def recency_differences(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     """Differences between the recencies of pairs of types; ``never`` takes part as a number."""
     pairs = settings.recency_pairs
-    features = {f"action_last_{a}_{b}": f"{_recency(a, settings)} - {_recency(b, settings)}" for a, b in pairs}
+    features = {f"action_last_{a}_{b}": difference(_recency(a, settings), _recency(b, settings)) for a, b in pairs}
     return Block(frozenset().union(*pairs), _totals("last_time"), features)
 
 
@@ -140,8 +148,8 @@ def step_contrasts(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     entry, *later = settings.timed_steps
     features = {}
     for step in later:
-        last, first = (f"({_cell(step, end)} - {_cell(entry, end)})" for end in ("last_time", "first_time"))
-        contrasts = {"last_diff": last, "first_diff": first, "rt": ratio(last, first), "dif": f"{last} - {first}"}
+        last, first = (difference(_cell(step, end), _cell(entry, end)) for end in ("last_time", "first_time"))
+        contrasts = {"last_diff": last, "first_diff": first, "rt": ratio(last, first), "dif": difference(last, first)}
         features |= {f"funnel_{step}_{entry}_{name}": sql for name, sql in contrasts.items()}
     return Block(frozenset(settings.timed_steps), _totals("last_time", "first_time"), features)
 

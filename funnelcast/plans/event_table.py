@@ -49,7 +49,7 @@ def _features(
 
     return by_calendar.with_all_days(users, timeline(actions, summarise), calendar).selectExpr(
         *map(quoted, users.columns),
-        *(by_calendar.month_column(month, settings) for month in calendar.months),
+        *(quoted(by_calendar.month_column(month, settings)) for month in calendar.months),
         *days,
         *by_calendar.BROWSE_STATISTICS,
         *steps.columns("_steps"),

@@ -42,7 +42,7 @@ LEFT JOIN counts USING (userid, feature)"""
 def daily_span_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time from first to last app open with one column per day, and return the cells above 0."""
     wide = daily_open_spans(read_users(spark, data_dir), read_table(spark, data_dir, "user_action"))
-    return cells(store(wide, work_folder(spark, "daily_spans")), ["userid"], "span", "bigint").where("span > 0")
+    return cells(store(wide, work_folder(spark, "daily_spans")), ["userid"], "span", "bigint", skip_zeros=True)
 
 
 DAILY_SPAN_PIVOT_SQL = f"""WITH {ACTIONS}
@@ -92,7 +92,7 @@ FROM actions GROUP BY userid""")
 
 def horizon_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's funnel steps 5, 6 and 7 within six nested horizons before their own last action."""
-    return blocks.timing_features(read_table(spark, data_dir, "user_action"), blocks.horizon_counts())
+    return blocks.recency_features(read_table(spark, data_dir, "user_action"), blocks.horizon_counts())
 
 
 HORIZON_TYPE_COUNTS_SQL = "WITH {}, {} SELECT userid, {} FROM timeline GROUP BY userid".format(

@@ -10,12 +10,14 @@ from funnelcast.operators.columns import packed, vector_names
 from funnelcast.operators.frames import small_table
 from funnelcast.operators.snapshots import monthly_snapshots
 from funnelcast.plans.event_table import event_features, event_vectors
+from funnelcast.queries import event_features as queries
 from funnelcast.queries.event_features import event_feature_table, feature_table_write
+from funnelcast.queries.timing import filter_recency_horizon, monthly_feature_backfill
 from funnelcast.schema import EventSettings
 from funnelcast.sources.sinks import store_partitions
 from funnelcast.sources.tables import read_table, read_users
 from tests import brute_force
-from tests.odd_tables import DAY, PROFILE_USERS, START
+from tests.odd_tables import DAY, PROFILE_USERS, START, write_tables
 from tests.support import assert_same_rows, physical_plan, settings, table
 
 # Action types and seconds after the start of 2024. User 3 has a profile and no actions.
@@ -101,6 +103,11 @@ def test_the_log_is_scanned_and_shuffled_once(spark, odd_folder, large_inputs):
     assert sum("Exchange" in line and "ReusedExchange" not in line for line in plan) == 2
 
 
+@pytest.mark.parametrize("query", [filter_recency_horizon, queries.horizon_type_counts])
+def test_horizons_never_put_the_log_in_order(spark, odd_folder, large_inputs, query):
+    assert "Window" not in physical_plan(query(spark, odd_folder))
+
+
 def test_pinned_months_and_days_decide_the_columns(users, actions):
     months = monthly_opens(users, actions, [date(2024, 10, 1), date(2024, 2, 1)])
     assert months.columns == ["userid", "count_action_type1_day_2024_2", "count_action_type1_day_2024_10"]
@@ -115,9 +122,34 @@ def test_a_calendar_is_recovered_from_column_names(users, actions):
     assert Calendar.of_columns(event_features(users, actions).columns) == Calendar.of_log(actions)
 
 
-def test_a_log_with_too_many_days_for_columns_is_refused(spark):
+def test_a_log_with_too_many_days_for_columns_still_has_its_months(spark, users):
+    log = spark.range(10_001).selectExpr("1L AS userid", "1 AS actiontype", f"id * {DAY} AS actiontime")
     with pytest.raises(ValueError, match="pin a calendar"):
-        Calendar.of_log(spark.range(10_001).selectExpr("1L AS userid", "1 AS actiontype", f"id * {DAY} AS actiontime"))
+        Calendar.of_log(log)
+    _, *opens = monthly_opens(users, log).where("userid = 1").first()
+    assert (len(opens), sum(opens), opens[:3]) == (329, 10_001, [31, 28, 31])
+
+
+def test_a_time_in_milliseconds_gets_its_own_month_day_and_snapshot(spark, tmp_path):
+    log = [(1, 1, START), (1, 1, 1_700_000_000_000), (1, 1, 1_700_000_000_007)]
+    folder = write_tables(tmp_path, {"user_profile": [(1, None, None, None)], "user_action": log})
+    months = [(1, "count_action_type1_day_2024_1", 1), (1, "count_action_type1_day_55840_11", 2)]
+    day = "time_gap_action_type1_actionTime_55840_11_8"
+    assert_same_rows(queries.monthly_count_pivot(spark, folder), months)
+    assert_same_rows(queries.daily_span_pivot(spark, folder), [(1, day, 7)])
+    assert_same_rows(event_feature_table(spark, folder).select(day, "time_count"), [(7, 3)])
+    snapshots = monthly_feature_backfill(spark, folder).selectExpr("string(as_of)", "time_count")
+    assert_same_rows(snapshots, [("2024-02-01", 1), ("+55840-12-01", 3)])
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Shanghai"])
+def test_times_beyond_any_date_are_counted_and_their_columns_recognised(spark, users, zone):
+    events = EventSettings(zone=zone)
+    times = (-(10**12), -62 * 10**9, START * 10**6, START * 10**9)
+    log = table(spark, "user_action", [(1, 1, time) for time in times])
+    result = event_features(users, log, settings=events)
+    assert result.where("userid = 1").first()[1:5] == (1, 1, 1, 1)
+    assert Calendar.of_columns(result.columns) == Calendar.of_log(log, events)
 
 
 def test_rerunning_one_snapshot_replaces_only_that_one(spark, actions, tmp_path):
