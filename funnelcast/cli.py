@@ -1,4 +1,4 @@
-"""The command line: ``python -m funnelcast {predict,load,features}``."""
+"""The command line: ``python -m funnelcast {predict,score,load,features}``."""
 
 import argparse
 import logging
@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from funnelcast.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from funnelcast.plans.loading import load_export
-from funnelcast.plans.propensity import all_features, predict
+from funnelcast.plans.profile_table import UNSEEN
+from funnelcast.plans.propensity import predict, score_export, stored_features
 from funnelcast.runtime import build_session
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 from funnelcast.sources.csv_export import Export
@@ -29,7 +30,13 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
         boosting=BoostingSettings(round_limit=options.max_trees),
     )
     print(f"feature table {'built' if run.features_rebuilt else 'reused'}: {options.features}")
-    run.models.report(spark).show()
+    run.models.folds.report(spark).show()
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    scores = score_export(spark, options.models, options.export, options.output)
+    unseen = (f"count_if({name} > 0) AS with_{name}" for name in UNSEEN)
+    scores.selectExpr("count(*) AS users", *unseen).show()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -37,8 +44,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
-    table = all_features(read_inputs(spark, options.tables).checked(), EventSettings(zone=options.zone))
-    stored = FeatureStore(spark, options.features, options.format).write(table)
+    store, events = FeatureStore(spark, options.features, options.format), EventSettings(zone=options.zone)
+    stored, _ = stored_features(store, lambda: read_inputs(spark, options.tables), events, refresh=True)
     print(f"{stored.count()} users and {len(stored.columns)} columns: {options.features}")
 
 
@@ -53,12 +60,18 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("predict", parents=[feature_options], help="from ten CSV files to probabilities")
     command.add_argument("export", help="folder with the ten CSV files")
     command.add_argument("features", help="where the feature table is kept; reused if usable, else overwritten")
-    command.add_argument("output", help="folder for predictions, models and the fold report")
+    command.add_argument("output", help="folder for predictions, models, out-of-fold scores and the fold report")
     command.add_argument("--refresh", action="store_true", help="rebuild the feature table even if it is usable")
     command.add_argument("--folds", type=int, default=2)
     command.add_argument("--max-trees", type=int, default=DEFAULT_BOOSTING.round_limit, help="per fold")
     command.set_defaults(run=_predict)
 
+    command = commands.add_parser("score", help="from stored models and a later export to probabilities")
+    command.add_argument("models", help="the folder of models that predict wrote")
+    command.add_argument("export", help="folder with the ten CSV files")
+    command.add_argument("output", help="folder for predictions and a quarantine")
+    command.set_defaults(run=_score)
+
     command = commands.add_parser("load", help="from ten CSV files to Parquet tables and a quarantine")
     command.add_argument("export", help="folder with the ten CSV files")
     command.add_argument("tables", help="folder for the typed tables")

@@ -1,15 +1,13 @@
-"""The NumPy arithmetic that runs inside Spark tasks, on one Arrow batch or block at a time.
+"""The NumPy arithmetic that runs inside Spark tasks, on one Arrow batch or block at a time."""
 
-These functions travel to the executors by value, so the package need not be installed there.
-"""
-
-import sys
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Partial sums are merged this many at a time.
+MERGE_WAYS = 16
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -26,15 +24,20 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.flatten())
 
 
-def tree_outputs(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray):
-    """Yield every row's leaf value for one heap-ordered tree after another."""
-    everyone = np.arange(len(rows))
-    depth = leaves.shape[1].bit_length() - 1
-    for feature, threshold, leaf in zip(features, thresholds, leaves):
-        node = np.zeros(len(rows), dtype=np.intp)
-        for _ in range(depth):
-            node = 2 * node + 1 + (rows[everyone, feature[node]] > threshold[node])
-        yield leaf[node - len(feature)]
+def summed(parts: RDD) -> list[np.ndarray]:
+    """Add up one or more lists of arrays, position by position, in a tree of tasks."""
+    depth = max(1, math.ceil(math.log(parts.getNumPartitions(), MERGE_WAYS)))
+    return parts.treeReduce(lambda left, right: list(map(np.add, left, right)), depth)
+
+
+def exactly_summable(values: np.ndarray, bits: int = 24) -> np.ndarray:
+    """Values rounded to ``bits`` binary places, so that sums below 2 ** (53 - bits) are the same in any order."""
+    return np.round(values * 2.0**bits) / 2.0**bits
+
+
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """The probabilities that belong to log-odds margins."""
+    return np.exp(-np.logaddexp(0, -margins))
 
 
 def pair_cells(slots: np.ndarray) -> np.ndarray:
@@ -56,58 +59,24 @@ def log_loss(margins: np.ndarray, users: np.ndarray, positives: np.ndarray) -> n
 
 def field_aware_gradients(pairs: np.ndarray, width: int, users: np.ndarray, positives: np.ndarray, l2: float):
     """The derivative of each example's regularised log loss by its factors."""
-    probability = np.exp(-np.logaddexp(0, -field_aware_margins(pairs, width)))
-    slope = (users * probability - positives) / width
+    slope = (users * logistic(field_aware_margins(pairs, width)) - positives) / width
     return slope[:, None, None, None] * pairs[:, ::-1] + (l2 * users)[:, None, None, None] * pairs
 
 
-def adagrad_step(factors: np.ndarray, squares: np.ndarray, cells: np.ndarray, gradients: np.ndarray, rate: float):
-    """Add up the gradients of equal cells and move those rows of ``factors``, in place."""
-    touched, position = np.unique(cells.ravel(), return_inverse=True)
-    total = np.column_stack([np.bincount(position, part) for part in gradients.reshape(cells.size, -1).T])
-    squares[touched] += total**2
-    factors[touched] -= rate * total / np.sqrt(squares[touched])
+def field_aware_pass(slots: np.ndarray, counts: np.ndarray, factors: np.ndarray, l2: float) -> list[np.ndarray]:
+    """Some examples' summed gradient, shaped like ``factors``, and their training and validation loss.
 
-
-def train_factor_block(
-    examples: pa.Table, state: pa.Table, epochs: range, rate: float, l2: float, batch: int, seed: int
-) -> pa.Table:
-    """Measure each epoch in ``state`` on a block's examples, then train ``epochs`` from the last of them.
-
-    ``state`` has a row per epoch and value that the block uses. The result has such rows for the new
-    epochs, and one row without a ``feature_index`` for the losses of each measured epoch.
+    ``slots`` holds each example's rows of ``factors``, and ``counts`` its users and positives on either side.
     """
-    state = state.sort_by([("epoch", "ascending"), ("feature_index", "ascending")])
-    measured, values = np.unique(state["epoch"]), np.unique(state["feature_index"])
-    slots = np.searchsorted(values, to_matrix(examples["indexes"]))
     cells, width = pair_cells(slots), slots.shape[1]
-    shape = (len(measured), len(values) * width, -1)
-    snapshots = to_matrix(state["factors"]).reshape(shape)
-
-    losses = {"epoch": measured}
-    margins = np.array([field_aware_margins(factors.take(cells, axis=0), width) for factors in snapshots])
-    for side in ("train", "validation"):
-        users, positives = examples[f"{side}_users"].to_numpy(), examples[f"{side}_positives"].to_numpy()
-        losses[f"{side}_loss"] = log_loss(margins, users, positives).sum(axis=1)
-    results = [pa.table(losses)]
-
-    users, positives = examples["train_users"].to_numpy(), examples["train_positives"].to_numpy()
-    constant = {
-        "feature_index": values,
-        "block": state["block"][: len(values)],
-        "users": np.bincount(slots.ravel(), np.repeat(users, width), len(values)),
-    }
-    factors, squares = snapshots[-1].copy(), to_matrix(state["squares"]).reshape(shape)[-1].copy()
-    # Sorting makes the training independent of the order in which the shuffle delivered the rows.
-    in_order = np.lexsort(slots.T)
-    for epoch in epochs:
-        order = np.random.default_rng([seed, epoch]).permutation(in_order[users[in_order] > 0])
-        for start in range(0, len(order), batch):
-            rows = order[start : start + batch]
-            pairs = factors.take(cells[rows], axis=0)
-            gradients = field_aware_gradients(pairs, width, users[rows], positives[rows], l2)
-            adagrad_step(factors, squares, cells[rows], gradients, rate)
-        learned = {"factors": factors.reshape(len(values), -1), "squares": squares.reshape(len(values), -1)}
-        columns = {name: to_lists(matrix) for name, matrix in learned.items()}
-        results.append(pa.table(constant | columns | {"epoch": np.full(len(values), epoch, measured.dtype)}))
-    return pa.concat_tables(results, promote_options="default")
+    pairs = factors.reshape(len(factors) * width, -1).take(cells, axis=0)
+    losses = log_loss(field_aware_margins(pairs, width)[:, None], counts[:, ::2], counts[:, 1::2]).sum(axis=0)
+    parts = field_aware_gradients(pairs, width, counts[:, 0], counts[:, 1], l2).reshape(cells.size, -1).T
+    gradient = np.column_stack([np.bincount(cells.ravel(), part, len(factors) * width) for part in parts])
+    return [gradient.reshape(factors.shape), losses]
+
+
+def adagrad_step(factors: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float):
+    """The factors and their sums of squared gradients after one step."""
+    squares = squares + gradient**2
+    return factors - rate * gradient / np.sqrt(squares), squares

@@ -71,3 +71,21 @@ def roc_auc(scores: DataFrame, groups: Sequence[str] = (), label: str = "label",
         .select(*groups, positives, negatives, F.try_divide("wins", positives.cast("double") * negatives).alias("auc"))
         .fillna(0, subset=["positives", "negatives"])
     )
+
+
+def largest_running_total(rows: DataFrame, groups: Sequence[str], order: str, amount: str) -> DataFrame:
+    """Per group, the ``largest`` absolute value that the sum of ``amount`` takes along distinct values of ``order``."""
+
+    def running(window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    return (
+        rows.repartitionByRange(*groups, order)
+        .withColumn("block", F.spark_partition_id())
+        .withColumn("so_far", running(Window.partitionBy(*groups, "block").orderBy(order)))
+        .groupBy(*groups, "block")
+        .agg(F.sum(amount).alias(amount), F.min("so_far").alias("low"), F.max("so_far").alias("high"))
+        .withColumn("before", running(Window.partitionBy(*groups).orderBy("block")) - F.col(amount))
+        .groupBy(*groups)
+        .agg(F.expr("max(greatest(abs(before + low), abs(before + high))) AS largest"))
+    )

@@ -56,7 +56,7 @@ def event_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     users, actions = read_users(spark, data_dir), read_table(spark, data_dir, "user_action")
     features = EventFeatureStore(spark, work_folder(spark, "event_features"))
     features.create(users, actions)
-    touched = features.refresh(users, actions, read_table(spark, data_dir, "late_action"), "late")
+    touched = features.refresh(users, read_table(spark, data_dir, "late_action"), "late")
     return (
         features.read()
         .join(touched.withColumn("refreshed", F.lit(True)), "userid", "left")

@@ -1,4 +1,4 @@
-"""A look at the features before training: how dense they are, how they spread, and how well they separate."""
+"""A look at the features: how dense they are, how they spread, how well they separate, and whether they drift."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,16 @@ from funnelcast.operators import type_features as blocks
 from funnelcast.operators.frames import cells, labelled, small_table
 from funnelcast.operators.ranking import roc_auc
 from funnelcast.operators.sketches import percentile_cuts, timing_medians, users_per_type
+from funnelcast.plans.loading import ParsedExport
+from funnelcast.plans.monitoring import feature_drift, fixed_event_features
 from funnelcast.queries.event_features import profile_totals
 from funnelcast.queries.shared_sql import ACTIONS, SCREENED_FEATURES, auc_by
+from funnelcast.runtime import work_folder
 from funnelcast.schema import LABEL
-from funnelcast.sources.tables import read_table
+from funnelcast.sources.csv_export import unpack_lines
+from funnelcast.sources.tables import read_table, read_users
+
+DRIFT_TABLES = ("user_profile", "user_action")
 
 
 def _screened_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +53,13 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_timing_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each user's median dwell and gap on the funnel steps 5, 6 and 7."""
     return timing_medians(read_table(spark, data_dir, "user_action"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fixed event feature's distribution in the later export lies from the one in the tables."""
+    export = unpack_lines(read_table(spark, data_dir, "csv_line"), work_folder(spark, "export"), DRIFT_TABLES)
+    parsed = ParsedExport.of(export, DRIFT_TABLES)
+    return feature_drift(
+        fixed_event_features(read_users(spark, data_dir), read_table(spark, data_dir, "user_action")),
+        fixed_event_features(parsed.table("user_profile").select("userid").distinct(), parsed.table("user_action")),
+    )

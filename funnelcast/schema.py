@@ -47,5 +47,14 @@ class EventSettings:
     never: int = 100000
     zone: str = "UTC"
 
+    @classmethod
+    def of(cls, document: dict) -> "EventSettings":
+        """Settings that were stored as JSON, which has lists for tuples."""
+
+        def restored(value):
+            return tuple(map(restored, value)) if isinstance(value, list) else value
+
+        return cls(**{name: restored(value) for name, value in document.items()})
+
 
 DEFAULT_EVENTS = EventSettings()

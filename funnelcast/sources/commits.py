@@ -4,41 +4,57 @@ Every change is an ordinary Spark write to a folder of its own, ``commit=NUMBER-
 only once Spark has put its ``_SUCCESS`` marker there. A stopped write therefore leaves the last complete
 state, and a change whose tag is already committed is skipped. Nothing is ever rewritten or removed,
 so a DataFrame that was read stays valid. A table must have one writer at a time.
+
+A table that is looked up by a key, usually the user, has a folder per hash bucket of that key inside each
+commit, with files sorted by it. A lookup opens only the buckets of the wanted keys, and only buckets that
+have gathered many changes are compacted.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from funnelcast.operators.skew import matching
+from funnelcast.runtime import shuffle_partitions
 from funnelcast.sources import files
 
-FOLDER = re.compile(r"commit=(\d+)-(full|delta)-([\w.-]+)")
+FOLDER = re.compile(r"commit=(\d+)-(full|delta|compacted)-([\w.-]+)")
+BUCKET = "key_bucket"
+LAYOUT_FILE = "_layout.json"
+
+# The number of buckets of a new table, which it then keeps; by default, one per shuffle partition.
+BUCKETS_SETTING = "spark.funnelcast.storeBuckets"
 
-# A keyed table is written out in full again when it has this many deltas, to keep reads cheap.
-DELTAS_PER_FULL = 16
+# A bucket is written out in full again when it has this many deltas, to keep reads cheap.
+DELTAS_PER_BUCKET = 16
 
 
 class Commit(NamedTuple):
-    """A finished write: the ``full`` table, or a ``delta`` on top of what came before."""
+    """A finished write to some ``buckets``: the ``full`` table, a ``delta``, or those buckets ``compacted``."""
 
     number: int
     kind: str
     tag: str
     path: str
+    buckets: frozenset[int]
 
 
 class CommitLog:
     """The finished writes under ``path``. Without a declared ``schema``, the newest write's applies."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark, self.path = spark, path
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, bucket_key: str | None = None
+    ):
+        self.spark, self.path, self.bucket_key = spark, path, bucket_key
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._finished: set[str] = set()
+        self._finished: dict[str, Commit] = {}
 
     def has(self, tag: str) -> bool:
         """Whether a change with this tag is committed."""
@@ -46,14 +62,29 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        folders = [Commit(int(found[1]), found[2], found[3], f"{self.path}/{found[0]}") for found in self._folders()]
-        unchecked = {commit.path for commit in folders} - self._finished
-        self._finished |= {path for path in unchecked if files.exists(self.spark, f"{path}/_SUCCESS")}
-        return sorted(commit for commit in folders if commit.path in self._finished)
+        for found in self._folders():
+            path = f"{self.path}/{found[0]}"
+            if path not in self._finished and "_SUCCESS" in (names := files.children(self.spark, path)):
+                buckets = frozenset(int(name.partition("=")[2]) for name in names if name.startswith(BUCKET))
+                self._finished[path] = Commit(int(found[1]), found[2], found[3], path, buckets)
+        return sorted(self._finished.values())
 
     def _folders(self) -> list[re.Match]:
         return [found for found in map(FOLDER.fullmatch, files.children(self.spark, self.path)) if found]
 
+    def _layout(self) -> dict:
+        """The schema and the number of buckets of the newest write; empty before the first."""
+        commits = self.commits()
+        return files.read_json(self.spark, f"{self.path}/_{commits[-1].number}{LAYOUT_FILE}") if commits else {}
+
+    def _bucket_count(self) -> int:
+        configured = self.spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(self.spark)
+        return self._layout().get("buckets", int(configured))
+
+    def _bucket(self) -> Column:
+        """Keys are hashed as text, so that equal numbers of different types share a bucket."""
+        return F.pmod(F.xxhash64(F.col(self.bucket_key).cast("string")), self._bucket_count()).cast("int")
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         if self.has(tag):
             return
@@ -61,37 +92,55 @@ class CommitLog:
         name = f"commit={number:09d}-{kind}-{tag}"
         if not FOLDER.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of some writes, with the number of their ``commit``."""
-        if self._declared is None and not commits:
+        layout = {"schema": rows.schema.jsonValue(), "buckets": self._bucket_count()}
+        files.write_json(self.spark, f"{self.path}/_{number}{LAYOUT_FILE}", layout)
+        writer = rows.write
+        if self.bucket_key:
+            gathered = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            writer = gathered.sortWithinPartitions(BUCKET, self.bucket_key).write.partitionBy(BUCKET)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+
+    def _scan(self, commits: Iterable[Commit], condition: Column | str = "true") -> DataFrame:
+        """The rows of some writes, with the number of their ``commit``. The condition may also name the bucket."""
+        if self._declared is None and not self.commits():
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        schema = self._declared or self.spark.read.parquet(commits[-1].path).schema
-        reader = self.spark.read.schema(StructType([*schema, StructField("commit", StringType())]))
-        if commits:
+        schema = StructType([*(self._declared or StructType.fromJson(self._layout()["schema"]))])
+        reader = self.spark.read.schema(schema.add("commit", "string").add(BUCKET, "integer"))
+        if paths := [commit.path for commit in commits]:
             reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*(commit.path for commit in commits))
-        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("int"))
+        rows = reader.parquet(*paths).withColumn("commit", F.substring_index("commit", "-", 1).cast("int"))
+        return rows.where(condition).drop(BUCKET)
+
+    def _reach(self, wanted: DataFrame) -> tuple[list[int], Column]:
+        """The buckets of the wanted keys, and a condition that prunes other folders and stretches of files."""
+        key = F.col(self.bucket_key)
+        buckets, least, greatest = wanted.agg(F.collect_set(self._bucket()), F.min(key), F.max(key)).first()
+        return buckets, F.col(BUCKET).isin(buckets) & key.between(least, greatest)
 
 
 class AppendTable(CommitLog):
-    """A table that only grows."""
+    """A table that only grows. It can be looked up if it has a ``bucket_key``."""
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add the rows, unless ``tag`` is committed already."""
         self._write(rows, "delta", tag)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """All committed rows, other than those tagged ``without``."""
-        return self._scan([commit for commit in self.commits() if commit.tag != without]).drop("commit")
+    def read(self) -> DataFrame:
+        """All committed rows."""
+        return self._scan(self.commits()).drop("commit")
+
+    def lookup(self, wanted: DataFrame, without: str | None = None) -> DataFrame:
+        """The rows of the distinct keys in ``wanted``, other than those tagged ``without``."""
+        buckets, nearby = self._reach(wanted)
+        commits = (each for each in self.commits() if each.tag != without and not each.buckets.isdisjoint(buckets))
+        return matching(self._scan(commits, nearby), wanted).drop("commit")
 
 
 class KeyedTable(CommitLog):
-    """A table with one row per value of its never-null ``keys``. An upsert writes only the changed rows."""
+    """A table with one row per value of its never-null ``keys``, bucketed by the first of them."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, keys[0])
         self.keys = list(keys)
 
     def replace(self, rows: DataFrame, tag: str) -> None:
@@ -99,36 +148,50 @@ class KeyedTable(CommitLog):
         self._write(rows, "full", tag)
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Replace or add one row per key, unless ``tag`` is committed already."""
+        """Replace or add one row per key, writing only these, unless ``tag`` is committed already."""
         self._write(rows, "delta", tag)
-        _, deltas = self._live()
-        if len(deltas) >= DELTAS_PER_FULL:
-            self.replace(self.read(), f"through-{deltas[-1].number}")
+        live = self._live()
+        crowded = [each for each in live if sum(commit.kind == "delta" for commit in live[each]) >= DELTAS_PER_BUCKET]
+        if crowded:
+            self._write(self._newest(self._versions(crowded)), "compacted", f"through-{self.commits()[-1].number}")
 
     def read(self) -> DataFrame:
         """The newest row of every key. Columns that a row was written without are null."""
-        full, deltas = self._live()
-        rows = self._scan(full + deltas)
-        if len(full + deltas) <= 1:
+        live = self._live()
+        rows = self._versions(live)
+        if all(len(commits) == 1 for commits in live.values()):
             return rows.drop("commit")
-        changes = rows.where(F.col("commit") >= deltas[0].number)
+        deltas = {commit.number for commits in live.values() for commit in commits if commit.kind == "delta"}
+        is_change = F.col("commit").isin(*deltas)
+        changes, base = rows.where(is_change), rows.where(~is_change).drop("commit")
         newest = self._newest(changes) if len(deltas) > 1 else changes.drop("commit")
-        if not full:
+        if all(commits[0].kind == "delta" for commits in live.values()):
             return newest
-        base = rows.where(F.col("commit") == full[0].number).drop("commit")
         return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "anti"))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The newest rows for the distinct values of some or all keys in ``wanted``. Only these are merged."""
-        full, deltas = self._live()
-        return self._newest(matching(self._scan(full + deltas), wanted))
+        """The newest rows for the distinct values in ``wanted`` of the first key, or of several including it."""
+        return self._newest(matching(self._versions(*self._reach(wanted)), wanted))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", "commit")
 
-    def _live(self) -> tuple[list[Commit], list[Commit]]:
-        """The last full write, if there is one, and the deltas after it."""
-        commits = self.commits()
-        full = [commit for commit in commits if commit.kind == "full"][-1:]
-        return full, [commit for commit in commits if not full or commit.number > full[0].number]
+    def _versions(self, buckets: Iterable[int], condition: Column | bool = True) -> DataFrame:
+        """The rows of these buckets in the writes that still count for them."""
+        live, by_oldest = self._live(), defaultdict(list)
+        for bucket in live.keys() & set(buckets):
+            by_oldest[live[bucket][0].number].append(bucket)
+        counting = (F.col(BUCKET).isin(some) & (F.col("commit") >= oldest) for oldest, some in by_oldest.items())
+        commits = {commit for some in by_oldest.values() for bucket in some for commit in live[bucket]}
+        return self._scan(sorted(commits), reduce(or_, counting, F.lit(False)) & condition)
+
+    def _live(self) -> dict[int, list[Commit]]:
+        """Per bucket with rows, its last complete write, if there is one, and the deltas after that."""
+        live: dict[int, list[Commit]] = {}
+        for commit in self.commits():
+            if commit.kind == "full":
+                live.clear()
+            for bucket in commit.buckets:
+                live[bucket] = [*live.get(bucket, []), commit] if commit.kind == "delta" else [commit]
+        return live

@@ -1,6 +1,6 @@
 """Writers for results. Each returns what it wrote, as read back, and writes from all tasks at once."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.sources import files
@@ -9,11 +9,16 @@ from funnelcast.sources import files
 SPARK_OUTPUT = ("part-", "_", ".part-", "._")
 
 
-def overwriting(table: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output at ``path``. A mistyped path must not cost other files."""
-    foreign = [name for name in files.children(table.sparkSession, path) if not name.startswith(SPARK_OUTPUT)]
+def refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is free or holds only Spark output. A mistyped path must not cost other files."""
+    foreign = [name for name in files.children(spark, path) if not name.startswith(SPARK_OUTPUT)]
     if foreign:
         raise FileExistsError(f"{path} is not overwritten, since {foreign[0]!r} there is not Spark output")
+
+
+def overwriting(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier Spark output at ``path``, and nothing else."""
+    refuse_foreign_files(table.sparkSession, path)
     return table.write.mode("overwrite")
 
 
@@ -25,7 +30,8 @@ def store(table: DataFrame, path: str) -> DataFrame:
 
 def store_partitions(table: DataFrame, path: str, column: str) -> DataFrame:
     """Overwrite the folders of the ``column`` values that occur in ``table``, and keep all others."""
-    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    writer = table.hint("rebalance", column).write.partitionBy(column)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 

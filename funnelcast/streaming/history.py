@@ -1,15 +1,15 @@
 """Streaming jobs whose results can depend on any earlier action of a user.
 
 A history of any length does not belong in one state-store value. Each batch is appended to a
-Parquet archive instead, the stored results are moved forward with the batch alone where that is
-enough, and the archive is consulted only for the rest.
+Parquet archive instead, which is bucketed by user. The stored results are moved forward with the batch
+alone where that is enough, and the archive is consulted only for the other users.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.operators.frames import union_all
-from funnelcast.operators.skew import lookup_join, matching
+from funnelcast.operators.skew import lookup_join
 from funnelcast.operators.timeline import complete_actions, of_types
 from funnelcast.operators.type_features import latest_per_type
 from funnelcast.runtime import checkpoint
@@ -22,20 +22,25 @@ def moving_horizons(actions: DataFrame, folder: str, settings: EventSettings = D
     """Maintain, per user and horizon, the counts of timed steps before the user's latest action."""
     spark = actions.sparkSession
     cells = {f"type{k}_within_{h}": (k, h) for h in settings.horizons for k in settings.timed_steps}
-    schema = ", ".join(f"{name} bigint" for name in ("userid", "last_time", *cells))
+    schema = ", ".join(f"{name} bigint" for name in ("userid", "first_time", "last_time", *cells))
     table = KeyedTable(spark, f"{folder}/table", ["userid"], schema)
-    archive = AppendTable(spark, f"{folder}/archive", TABLE_SCHEMAS["user_action"])
+    archive = AppendTable(spark, f"{folder}/archive", TABLE_SCHEMAS["user_action"], bucket_key="userid")
 
     def process(batch: DataFrame, tag: str) -> None:
         steps = of_types(batch, settings.timed_steps)
-        archive.append(steps.sortWithinPartitions("actiontime"), tag)
-        newest = checkpoint(batch.groupBy("userid").agg(F.max("actiontime").alias("newest")))
+        archive.append(steps, tag)
+        times = F.min("actiontime").alias("oldest"), F.max("actiontime").alias("newest")
+        newest = checkpoint(batch.groupBy("userid").agg(*times))
         users = checkpoint(
             newest.join(table.lookup(newest.select("userid")), "userid", "left").selectExpr(
-                "userid", "last_time AS was", "greatest(last_time, newest) AS now", *cells
+                "userid",
+                "least(first_time, oldest) AS first_time",
+                "last_time AS was",
+                "greatest(last_time, newest) AS now",
+                *cells,
             )
         )
-        earlier = _near_horizon_ends(archive.read(without=tag), users, settings)
+        earlier = archive.lookup(users.where(_may_lose_steps(cells)).select("userid"), without=tag)
         evidence = steps.withColumn("arrived", F.lit(True)).unionByName(earlier.withColumn("arrived", F.lit(False)))
         table.upsert(_moved_counts(users, evidence, cells), tag)
 
@@ -51,20 +56,12 @@ def moving_horizons(actions: DataFrame, folder: str, settings: EventSettings = D
     return StreamJob(each_batch(complete_actions(actions).select(*ACTION_COLUMNS), folder, table, process), result)
 
 
-def _near_horizon_ends(archive: DataFrame, users: DataFrame, settings: EventSettings) -> DataFrame:
-    """The stretch of the archive, one per horizon, in which steps may have dropped out for some user."""
-    bounds = users.selectExpr(
-        *(
-            f"{end} FILTER (WHERE now - was BETWEEN 1 AND {horizon - 1}) - {horizon}"
-            for horizon in settings.horizons
-            for end in ("min(was)", "max(now)")
-        )
-    ).first()
-    wanted = F.lit(False)
-    for start, end in zip(bounds[::2], bounds[1::2]):
-        if start is not None:
-            wanted |= F.col("actiontime").between(start + 1, end)
-    return archive.where(wanted)
+def _may_lose_steps(cells: dict[str, tuple[int, int]]) -> str:
+    """SQL for whether a horizon that held steps has moved, by less than its length and past the user's first action."""
+    return " OR ".join(
+        f"({name} > 0 AND now - was BETWEEN 1 AND {horizon - 1} AND now - first_time >= {horizon})"
+        for name, (_, horizon) in cells.items()
+    )
 
 
 def _moved_counts(users: DataFrame, evidence: DataFrame, cells: dict[str, tuple[int, int]]) -> DataFrame:
@@ -85,7 +82,7 @@ def _moved_counts(users: DataFrame, evidence: DataFrame, cells: dict[str, tuple[
         .groupBy("userid")
         .agg(*changes.values())
     )
-    return users.join(moves, "userid", "left").selectExpr("userid", "now AS last_time", *counts)
+    return users.join(moves, "userid", "left").selectExpr("userid", "first_time", "now AS last_time", *counts)
 
 
 def latest_timings(actions: DataFrame, folder: str, settings: EventSettings = DEFAULT_EVENTS) -> StreamJob:
@@ -97,16 +94,16 @@ def latest_timings(actions: DataFrame, folder: str, settings: EventSettings = DE
     spark = actions.sparkSession
     schema = TABLE_SCHEMAS["user_action"]
     table = KeyedTable(spark, f"{folder}/table", ["userid", "actiontype"], f"{schema}, gap bigint, dwell bigint")
-    archive = AppendTable(spark, f"{folder}/archive", schema)
+    archive = AppendTable(spark, f"{folder}/archive", schema, bucket_key="userid")
 
     def process(batch: DataFrame, tag: str) -> None:
-        archive.append(batch.sortWithinPartitions("userid"), tag)
+        archive.append(batch, tag)
         oldest = checkpoint(batch.groupBy("userid").agg(F.min("actiontime").alias("oldest")))
         tails = checkpoint(table.lookup(oldest.select("userid")).where("dwell IS NULL").join(oldest, "userid"))
         in_order, disturbed = tails.where("actiontime < oldest"), tails.where("actiontime >= oldest")
         evidence = [batch, in_order.select(*ACTION_COLUMNS)]
         if not disturbed.isEmpty():
-            evidence.append(checkpoint(matching(archive.read(without=tag), disturbed.select("userid"))))
+            evidence.append(checkpoint(archive.lookup(disturbed.select("userid"), without=tag)))
         rows = (
             latest_per_type(union_all(evidence))
             .join(in_order.select("userid", F.col("gap").alias("tail_gap")), "userid", "left")

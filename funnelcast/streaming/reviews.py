@@ -41,18 +41,18 @@ def review_totals(comments: DataFrame, folder: str, orders: DataFrame) -> Stream
             .groupBy(*TALLY_KEYS)
             .agg(*(F.expr(sql).alias(name) for name, sql in TALLIES.items()))
         )
-        merged = tallies.lookup(fresh.select(*TALLY_KEYS)).unionByName(fresh)
-        tallies.upsert(merged.groupBy(*TALLY_KEYS).agg(*(F.sum(name).alias(name) for name in TALLIES)), tag)
-        rollups = (
-            tallies.lookup(fresh.select("userid").distinct())
-            .groupBy("userid")
-            .agg(
-                F.expr("sum(comments) AS count_comment"),
-                F.expr("try_divide(sum(rating_sum), sum(rated)) AS mean_comment_rating"),
-                F.expr("(min(struct(-comments, city)) FILTER (WHERE has_city)).city AS mode_comment_history_city"),
-                F.expr("int(sum(with_order) > 0) AS has_comment"),
-                F.expr("int(sum(matched) > 0) AS has_order_history"),
-            )
+        current = tallies.lookup(fresh.select("userid").distinct())
+        if not tallies.has(tag):
+            merged = current.withColumn("changed", F.lit(False)).unionByName(fresh.withColumn("changed", F.lit(True)))
+            sums = (F.sum(name).alias(name) for name in TALLIES)
+            current = checkpoint(merged.groupBy(*TALLY_KEYS).agg(*sums, F.max("changed").alias("changed")))
+            tallies.upsert(current.where("changed").drop("changed"), tag)
+        rollups = current.groupBy("userid").agg(
+            F.expr("sum(comments) AS count_comment"),
+            F.expr("try_divide(sum(rating_sum), sum(rated)) AS mean_comment_rating"),
+            F.expr("(min(struct(-comments, city)) FILTER (WHERE has_city)).city AS mode_comment_history_city"),
+            F.expr("int(sum(with_order) > 0) AS has_comment"),
+            F.expr("int(sum(matched) > 0) AS has_order_history"),
         )
         table.upsert(rollups, tag)
 

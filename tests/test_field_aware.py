@@ -7,11 +7,12 @@ import random
 import numpy as np
 import pytest
 
-from funnelcast.models import kernels
+from funnelcast.models import field_aware, kernels
 from funnelcast.models.field_aware import FactorSettings, FieldAwareModel, fit_field_aware
 from funnelcast.operators.frames import small_table
+from funnelcast.operators.skew import BROADCAST_BYTES_SETTING
 from funnelcast.plans.profile_table import with_sides
-from tests.support import assert_same_rows, rank_auc
+from tests.support import assert_same_rows, rank_auc, settings
 
 FIELDS = ("left", "right", "noise")
 SCHEMA = "userid bigint, ordertype int, left string, right string, noise string"
@@ -30,7 +31,7 @@ def users(spark):
 
 @pytest.fixture(scope="module")
 def model(users):
-    return fit_field_aware(users, FIELDS, "ordertype", FactorSettings(examples_per_block=200))
+    return fit_field_aware(users, FIELDS, "ordertype")
 
 
 def test_gradients_match_finite_differences():
@@ -56,6 +57,26 @@ def test_several_blocks_learn_an_interaction_and_keep_the_best_epoch(users, mode
     assert rank_auc(held_out.ordertype, held_out.ffm_data) > 0.85
 
 
+@pytest.mark.parametrize("blocks", [1, 12])
+def test_the_number_of_blocks_changes_neither_the_best_epoch_nor_a_score(spark, users, model, blocks, monkeypatch):
+    monkeypatch.setattr(field_aware, "EXAMPLES_PER_BLOCK", 590 // blocks)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        again = fit_field_aware(users, FIELDS, "ordertype")
+    assert_same_rows(again.losses, model.losses)
+    assert_same_rows(again.score(users), model.score(users))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"], ids=["factors in a table", "factors in every task"])
+def test_a_hundred_blocks_take_the_same_steps(spark, users, broadcast_bytes, monkeypatch):
+    short = FactorSettings(epoch_limit=3)
+    expected = fit_field_aware(users, FIELDS, "ordertype", short)
+    monkeypatch.setattr(field_aware, "EXAMPLES_PER_BLOCK", 6)
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        again = fit_field_aware(users, FIELDS, "ordertype", short)
+    assert_same_rows(again.losses, expected.losses)
+    assert_same_rows(again.factors, expected.factors)
+
+
 def test_a_stored_model_scores_by_its_factors_and_ignores_unknown_values(spark, model, tmp_path, heavy_routes):
     model.save(str(tmp_path))
     loaded = FieldAwareModel.load(spark, str(tmp_path))

@@ -16,7 +16,7 @@ from funnelcast.sources.feature_store import MANIFEST, FeatureStore
 from funnelcast.sources.sinks import store_predictions
 from funnelcast.sources.tables import read_table, read_users
 from tests.odd_tables import DAY, START
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 
 FEATURES = [(1, 0.1), (2, float("inf")), (3, None), (4, -float("inf"))]
 
@@ -80,6 +80,19 @@ def test_empty_and_half_written_feature_tables_are_not_used_and_build_errors_sur
     assert store.read() is None
 
 
+def test_a_passing_failure_reaches_the_caller_and_leaves_the_feature_table_alone(spark, tmp_path, monkeypatch):
+    store = FeatureStore(spark, str(tmp_path / "features"))
+    stored = store.write(pairs(spark, FEATURES))
+    monkeypatch.setattr(FeatureStore, "_scan", lambda *_: failing(stored))
+    assert not store.get(pytest.fail)[1], "files that have not changed are not even read"
+
+    next(iter(data_files(tmp_path))).touch()
+    before = data_files(tmp_path)
+    with pytest.raises(PySparkException, match="stopped"):
+        store.get(pytest.fail)
+    assert data_files(tmp_path) == before
+
+
 def test_listing_keeps_awkward_names_whole(spark, tmp_path):
     names = ["a, b", "c,d}", "e=f"]
     for name in names:
@@ -91,7 +104,11 @@ def test_listing_keeps_awkward_names_whole(spark, tmp_path):
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        FeatureStore(spark, str(tmp_path)).get(lambda: pairs(spark, FEATURES))
+        FeatureStore(spark, str(tmp_path)).get(pytest.fail)
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        FeatureStore(spark, str(tmp_path / "notes.txt")).get(pytest.fail)
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        FeatureStore(spark, str(tmp_path)).write(pairs(spark, FEATURES))
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
@@ -103,7 +120,7 @@ def test_predictions_are_overwritten_with_a_header_and_no_index(spark, tmp_path)
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "DELTAS_PER_FULL", 3)
+    monkeypatch.setattr(commits, "DELTAS_PER_BUCKET", 3)
     keyed, expected = KeyedTable(spark, str(tmp_path), ["userid"]), {}
     for step in range(7):
         rows = {0: float(step), step + 1: None, step // 2: float(step)}
@@ -111,10 +128,35 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeyp
         keyed.upsert(pairs(spark, [(0, -1.0)]), "step-0")
         expected |= rows
         assert_same_rows(keyed.read(), expected.items())
-    assert [commit.kind for commit in keyed.commits()].count("full") == 2
+    assert [commit.kind for commit in keyed.commits()].count("compacted") >= 2
     assert_same_rows(keyed.lookup(spark.range(2).toDF("userid")), [(0, 6.0), (1, 3.0)])
 
 
+def test_a_batch_of_one_user_reads_and_compacts_only_their_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "DELTAS_PER_BUCKET", 2)
+    everyone = table(spark, "user_action", [(user, 5, 100) for user in range(200)])
+    totals = TypeTotalsStore(spark, str(tmp_path / "totals"))
+    archive = AppendTable(spark, str(tmp_path / "archive"), bucket_key="userid")
+    totals.create(everyone)
+    archive.append(everyone, "initial")
+    totals.merge(table(spark, "user_action", [(7, 5, 101)]), 1)
+    (bucket,) = totals.table.commits()[-1].buckets
+    others = {part: part.read_bytes() for part in data_files(tmp_path) if not part.parent.name.endswith(f"={bucket}")}
+    for part in others:
+        # Made-up damage, which would fail any job that opened the file.
+        part.write_bytes(b"garbage")
+
+    with settings(spark, {commits.BUCKETS_SETTING: "3"}):
+        totals.merge(table(spark, "user_action", [(7, 5, 102)]), 2)
+        assert_same_rows(archive.lookup(small_table(spark, [(7,)], "userid int")), [(7, 5, 100)])
+    last = totals.table.commits()[-1]
+    assert (last.kind, last.buckets) == ("compacted", {bucket}) and len(others) >= 14
+    for part, content in others.items():
+        part.write_bytes(content)
+    expected = [(user, 3 if user == 7 else 1) for user in range(200)]
+    assert_same_rows(totals.table.read().select("userid", "actions"), expected)
+
+
 def test_a_stopped_merge_leaves_the_last_complete_totals_and_can_be_repeated(spark, tmp_path):
     totals = TypeTotalsStore(spark, str(tmp_path))
     totals.create(table(spark, "user_action", [(1, 5, 100)]))
@@ -158,9 +200,9 @@ def test_a_refreshed_event_table_equals_a_full_rebuild(spark, odd_folder, tmp_pa
     features = EventFeatureStore(spark, str(tmp_path))
     features.create(users, actions)
     columns_before = features.read().columns
-    touched = features.refresh(users, actions, late, "late")
+    touched = features.refresh(users, late, "late")
     written = data_files(tmp_path)
-    features.refresh(users, actions, late, "late")
+    features.refresh(users, late, "late")
     assert data_files(tmp_path) == written
     assert spark.read.parquet(features.table.commits()[-1].path).count() == touched.count() < users.count()
 

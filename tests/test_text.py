@@ -3,18 +3,18 @@
 import random
 import unicodedata
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
 
 from funnelcast.models.clustering import fit_clusters
-from funnelcast.models.embeddings import EmbeddingSettings, fit_word_vectors, mean_vectors
+from funnelcast.models.embeddings import fit_word_vectors, mean_vectors
 from funnelcast.operators.frames import small_table
 from funnelcast.plans import profile_table
-from funnelcast.queries.text import text_clusters, vector_two_means, word_embeddings
+from funnelcast.queries.text import profile_words, text_clusters, vector_two_means, word_embeddings
 from tests.odd_tables import PROFILE_USERS
-from tests.support import assert_same_rows, commonest
+from tests.support import assert_same_rows, commonest, data_folder
 
 TEXT_SCHEMA = "userid bigint, tokens array<string>"
 
@@ -56,13 +56,35 @@ def test_every_word_gets_a_vector_and_its_exact_count(spark, odd, odd_folder):
     assert all(len(row.vector) == 50 and np.isfinite(row.vector).all() and any(row.vector) for row in rows)
 
 
-def test_words_beyond_the_trained_vocabulary_are_placed_by_their_neighbours(two_topics, heavy_routes):
-    vectors = dict(fit_word_vectors(two_topics, EmbeddingSettings(trained_words=21)).drop("occurrences").collect())
+def test_words_seen_once_are_placed_by_their_neighbours(two_topics, heavy_routes):
+    vectors = dict(fit_word_vectors(two_topics).drop("occurrences").collect())
     assert len(vectors) == 23 and any(vectors["alone"])
     for word, near, far in (("sea0", "sea1", "hill1"), ("kelp", "sea1", "hill1"), ("scree", "hill1", "sea1")):
         assert cosine(vectors[word], vectors[near]) > cosine(vectors[word], vectors[far]) + 0.2
 
 
+def closeness_of_neighbours(texts) -> float:
+    """By how much different words side by side are more similar than words drawn evenly."""
+    vectors, draw = dict(fit_word_vectors(texts).drop("occurrences").collect()), random.Random(0)
+    side_by_side = [pair for row in texts.collect() for pair in pairwise(row.tokens) if pair[0] != pair[1]]
+    drawn = list(zip(*(draw.choices(sorted(vectors), k=3000) for _ in range(2))))
+    near, far = (np.mean([cosine(vectors[a], vectors[b]) for a, b in pairs]) for pairs in (side_by_side, drawn))
+    return near - far
+
+
+def test_neighbouring_words_of_the_sample_reviews_are_similar(spark):
+    assert closeness_of_neighbours(profile_words(spark, data_folder("sf0.01"))) > 0.1
+
+
+def test_a_corpus_of_words_that_all_occur_once_is_learned(spark):
+    texts = [(user, [f"word{user}_{place}" for place in range(6)]) for user in range(100)]
+    assert closeness_of_neighbours(small_table(spark, texts, TEXT_SCHEMA)) > 0.8
+
+
+def test_vectors_do_not_depend_on_the_partitioning(two_topics):
+    assert_same_rows(fit_word_vectors(two_topics.repartition(13)), fit_word_vectors(two_topics.coalesce(1)))
+
+
 def test_users_are_clustered_by_topic(two_topics):
     clusters = profile_table.text_clusters(two_topics).where("userid < 700").select("userid", "sentiments")
     assert_same_rows(clusters, [(user, int(user >= 400)) for user in range(700)])
@@ -71,7 +93,8 @@ def test_users_are_clustered_by_topic(two_topics):
 def test_means_count_repeats_and_skip_unknown_words(spark):
     texts = small_table(spark, [(1, ["a", "b", "a", "?"]), (2, []), (3, ["?"])], TEXT_SCHEMA)
     vectors = small_table(spark, [("a", [3.0, 0.0]), ("b", [0.0, 6.0])], "word string, vector array<double>")
-    assert_same_rows(mean_vectors(texts, vectors, 2), [(1, 4, [2.0, 2.0]), (2, 0, [0.0, 0.0]), (3, 1, [0.0, 0.0])])
+    expected = [(1, 4, [2.0, 2.0], 1), (2, 0, [0.0, 0.0], 0), (3, 1, [0.0, 0.0], 1)]
+    assert_same_rows(mean_vectors(texts, vectors, 2), expected)
 
 
 def test_text_clusters_are_settled_on_odd_text(spark, odd, odd_folder):
