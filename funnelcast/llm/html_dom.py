@@ -86,6 +86,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-comments" or "tag-social" tell what goes with an element, not what it is.
+MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*", re.IGNORECASE)
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -94,7 +96,7 @@ def _describe(tag: str, attribute_text: str) -> tuple[Mark, bool, bool]:
     """An element's mark, whether its text is never read as part of the page, and whether it is a header."""
     attributes = {name.lower(): value for name, value in ATTRIBUTE.findall(attribute_text)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in NAME_WORD.findall(names)}
+    words = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", names))}
     unread = (
         tag in UNREAD_TAGS
         or "hidden" in attributes

@@ -66,9 +66,10 @@ DEFAULT_TRAINING = TrainingSettings()
 
 
 def _furniture(trees: PageTrees) -> np.ndarray:
-    """Elements marked as furniture, except wrappers such as ``with-sidebar`` around the title and most text."""
+    """Elements marked as furniture, except wrappers around the title and most text, or around all parts of a page."""
     prose = trees.subtree_sums(trees.chars - trees.link_chars)
     wraps_page = (trees.subtree_sums(trees.kind == Kind.TITLE) > 0) & (2 * prose > trees.page_maxima(prose))
+    wraps_page |= (trees.subtree_sums(trees.mark > Mark.NONE) > 1) & (prose == trees.page_maxima(prose))
     return (trees.mark == Mark.FURNITURE_TAG) | ((trees.mark == Mark.FURNITURE_NAME) & ~wraps_page)
 
 

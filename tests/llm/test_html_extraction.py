@@ -32,7 +32,7 @@ REPLIES = f"<h3>Replies</h3>{f'<div><b>reader</b><p>{OTHER * 5}</p></div>' * 6}"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}</article>"
     f"<section id=comments><article>{REPLIES}</article></section></main><aside><p>{OTHER}</aside><footer>{OTHER}",
-    "named": f"<div class='page with-sidebar'><div id=topMenu>{LINKS}</div><div class=cookie-notice><p>{OTHER}</div>"
+    "named": f"<div class='sidebar-layout'><div id=topMenu>{LINKS}</div><div class=cookie-notice><p>{OTHER}</div>"
     f"<div id=content>{ARTICLE}</div><div class=sidebar><p>{OTHER}</div></div>",
     "furniture inside": f"<article><header><h1>{TITLE}</h1></header><div class=ad>{OTHER}</div>{BODY}<footer>Tags"
     f"</footer><form><p>Sign up<button>Go</button></form><div class=post-comments>{REPLIES}</div></article>",
@@ -42,6 +42,8 @@ LAYOUTS = {
     "flat": f"<div>{LINKS}</div><div>{OTHER}</div>{ARTICLE}<div>&copy; Site</div>",
     "headline apart": f"<nav>{LINKS}</nav><h1>{TITLE}</h1><div class=entry-content>{BODY}</div><div><p>{OTHER}</div>",
     "one big form": f"<form><div class=menu>{LINKS}</div><div>{ARTICLE}</div><div id=footer>{OTHER}</div></form>",
+    "form without title": f"<form><div class=menu>{LINKS}</div><div><h3>{TITLE}</h3>{BODY}</div></form>",
+    "modifiers": f"<article class='post has-comments tag-social'>{ARTICLE}</article><div id=comments>{REPLIES}</div>",
     "teasers": f"<article>{ARTICLE}</article><div><article><h3><a href=/b>Next</a></h3><p>{OTHER}</article></div>",
     "lesser headline": f"<title>{TITLE} | Site</title><div><h2>{TITLE}</h2>{BODY}</div><div>{REPLIES}</div>",
     "sections": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><section><p>{FIRST} see</section><section><h2>Part</h2>"
