@@ -31,9 +31,9 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     repeated = checkpoint(counts.where("rows > 1").select("doc_id"))
     if repeated.isEmpty():
         return documents
-    longest = F.max(F.struct(F.length(whole_text()), F.struct("*").alias("row")))
+    longest = F.max_by(F.struct("*"), F.struct(F.length(whole_text()), F.to_json(F.struct("*"))))
     merged = measured_join(documents, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(longest.alias("best"))
-    return without_ids(documents, repeated).unionByName(merged.select("best.row.*"))
+    return without_ids(documents, repeated).unionByName(merged.select("best.*"))
 
 
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ Flights in separate blocks of a source keep its totals as well, so a large sourc
 and only what they leave undecided is brought together, in as many levels as it takes.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count

@@ -10,15 +10,16 @@ levels on top and no error allowed in them, and each subtree below is joined wit
 A subtree that is too large for a task is split again in the same way. No link is lost.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from funnelcast.llm.components import Forest, with_component_ids
 from funnelcast.llm.documents import one_row_per_id, whole_text, without_ids
@@ -30,7 +31,7 @@ BITS = 64
 HASH_SEED = 42
 
 # These bound the memory of a task whatever the length of a text or the density of a trie.
-SHINGLES_AT_ONCE = 32_768
+STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 NODE_PAIRS_AT_ONCE = 250_000
 
 # A subtree is named by the bits that lie above it and by their values.
@@ -51,14 +52,15 @@ DEFAULT_SIMHASH = SimHashSettings()
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the hashes of the text's shingles, as a signed number."""
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
-    votes, count = np.zeros(BITS, np.int64), len(words) - width + 1
-    for _ in range(0, count, SHINGLES_AT_ONCE):
-        some = np.fromiter(islice(hashes, SHINGLES_AT_ONCE), ">u8")
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    votes, count, carried = np.zeros(BITS, np.int64), 0, []
+    for stretch in STRETCH.finditer(text):
+        words = carried + stretch[0].lower().split()
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        count, carried = count + len(hashes), words[len(hashes) :]
+    if carried and not count:
+        return int.from_bytes(xxh64_digest(b" ".join(carried), HASH_SEED), signed=True)
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 

@@ -28,7 +28,7 @@ def odd_texts() -> list[str | None]:
     """Missing, blank, tiny, foreign and very long texts, with copies and near copies."""
     story = prose(400, 1)
     return [
-        *(None, "", " \t\n\x0b\x0c\r", "12 34 !", "a", "A b", "a\nB", "ab", "a b", "İ Σ ΟΔΟΣ é é 😀 语言"),
+        *(None, "", " \t\n\x0b\x0c\r", "12 34 !", "a", "A b", "a\nB", "ab", "a\u00a0b", "İ Σ ΟΔΟΣ é e\u0301 😀 语言"),
         *("it's <|endoftext|> </s> x<|startoftext|>y", "x" * 40_000, prose(70_000, 2), "spam " * 9_000),
         *(story, story, story.replace(" ", "  "), story.upper(), story + " more", "other " + story),
         *(prose(5 * seed, seed) for seed in range(3, 40)),

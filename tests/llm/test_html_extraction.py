@@ -57,7 +57,7 @@ ODD_PAGES = {
     "just text, 1 < 2": "just text, 1 < 2",
     "<p>a&amp;b &lt;p&gt;&#x1F600;&eacute;\n\t c<br>d<b>e</b>&nbsp;f</p>": "a&b <p>😀é c de f",
     "<P title='a>b'>kept<!-- <p>no</p> --><SCRIPT>'</p>'</SCRIPT><style>p{}</style></div></p><p <b": "kept",
-    "<p>seen<span hidden>un<span>se</span>en</span> too<svg><text>no</text></svg><p style='display: none'>no": "seen too",
+    "<p>seen<span hidden>un<span>se</span>en</span> too<svg><g>no</g></svg><p style='display: none'>no": "seen too",
     "<div>" * 20_000 + FIRST: FIRST,
     f"<p>&#{'9' * 5_000};": "�",
     "<article>" + f"<p>{FIRST}" * 10_000: " ".join([FIRST] * 10_000),

@@ -24,7 +24,7 @@ PAGES = [
     (400, None, None),
     (401, "", ""),
     (402, "http://example.com/a b\r\nWARC-Type: forged", "\r\n\r\nWARC/1.1\r\n\r\n"),
-    (403, "http://例え.example/ 😀", "é" * 2_000_000),
+    (403, "http://例え.example/\u2028😀", "é" * 2_000_000),
     (404, "no url at all", "twice"),
     (404, "no url at all", "twice"),
     (None, "http://example.com/unnamed", "twice"),
