@@ -7,12 +7,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from funnelcast.runtime import ship_package
+
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BYTES = 8 * 2**20
+
+
+def prepare_text_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has chosen a size, keep the Arrow batches of texts small.
+
+    Every batch is held off the heap by both the JVM and its Python worker, and neither gives that memory back.
+    """
+    ship_package(spark)
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, str(ARROW_BYTES))
 
 
 def balanced_slices(texts: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
     """Cut texts without nulls into consecutive slices of about equally many bytes.
 
-    No slice exceeds ``batch_bytes`` by more than one text.
+    No slice exceeds ``batch_bytes`` by more than one text. Afterwards, Arrow returns its idle memory.
     """
     if not len(texts):
         return
@@ -20,6 +36,7 @@ def balanced_slices(texts: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
     shares = np.linspace(0, ends[-1], math.ceil(ends[-1] / batch_bytes) + 1)
     for start, stop in pairwise(np.unique(np.searchsorted(ends, shares, side="right"))):
         yield texts[start:stop]
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

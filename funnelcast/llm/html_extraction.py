@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm.batches import balanced_slices, bounds_of
+from funnelcast.llm.batches import balanced_slices, bounds_of, prepare_text_workers
 from funnelcast.llm.documents import uniform_draw
 from funnelcast.llm.html_dom import Kind, Mark, PageTrees, parse_pages
-from funnelcast.runtime import ship_package
 
 # The features of runs of text and of elements, with the log odds of content that each adds before training.
 TEXT_PRIORS = {
@@ -257,7 +256,7 @@ def fit_content_model(labelled: DataFrame, settings: TrainingSettings = DEFAULT_
 
 def _chosen_text(spark: SparkSession, choose: Callable[[PageTrees], np.ndarray], separator: str) -> Column:
     """For the column ``html``, the runs of text at the chosen nodes, in page order."""
-    ship_package(spark)
+    prepare_text_workers(spark)
 
     @F.arrow_udf("string")
     def page_text(pages: pa.Array) -> pa.Array:

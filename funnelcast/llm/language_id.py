@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm.batches import balanced_slices, flat_bytes
+from funnelcast.llm.batches import balanced_slices, flat_bytes, prepare_text_workers
 from funnelcast.llm.documents import uniform_draw, whole_text
 from funnelcast.operators.skew import measured_join
-from funnelcast.runtime import checkpoint, ship_package
+from funnelcast.runtime import checkpoint
 
 UNDETERMINED = "und"
 SPACE = 32
@@ -158,7 +158,7 @@ class LanguageModel:
         Ties go to the first language. A null text, one without a letter, and any text if no language was
         learned, is ``und`` with score 0.
         """
-        ship_package(spark)
+        prepare_text_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double")
@@ -189,7 +189,7 @@ def _valid_text() -> Column:
 
 def fit_languages(labelled: DataFrame, settings: LanguageSettings = DEFAULT_LANGUAGES) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone, skipping rows without a language or without a letter."""
-    ship_package(labelled.sparkSession)
+    prepare_text_workers(labelled.sparkSession)
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     draw = uniform_draw("text")
     sizes = checkpoint(

@@ -19,11 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.llm.batches import bounds_of
+from funnelcast.llm.batches import bounds_of, prepare_text_workers
 from funnelcast.llm.tokenizer import load_encoder
 from funnelcast.operators.ranking import numbered_within
 from funnelcast.operators.skew import by_weight
-from funnelcast.runtime import ship_package
 
 PIECE_SCHEMA = (
     "doc_id long, occurrence long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -131,7 +130,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, settings: PackingS
     id, null included, are all packed and told apart by ``occurrence``, from 0. Other columns are
     ignored, and no rows give no pieces.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_workers(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     (size,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
     pools = math.ceil((size or 1) / settings.pool_bytes)

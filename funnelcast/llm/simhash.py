@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest, xxh64_intdigest
 
+from funnelcast.llm.batches import prepare_text_workers
 from funnelcast.llm.components import Forest, with_component_ids
 from funnelcast.llm.documents import one_row_per_id, whole_text, without_ids
 from funnelcast.operators.frames import union_all
 from funnelcast.operators.skew import measured_join
-from funnelcast.runtime import checkpoint, ship_package, shuffle_partitions
+from funnelcast.runtime import checkpoint, shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -66,7 +67,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 def fingerprint(spark: SparkSession, shingle_words: int) -> Column:
     """The SimHash of the column ``text`` as a long."""
-    ship_package(spark)
+    prepare_text_workers(spark)
 
     @F.arrow_udf("long")
     def simhashes(texts: pa.Array) -> pa.Array:
@@ -152,7 +153,7 @@ def hamming_links(nodes: DataFrame, settings: SimHashSettings = DEFAULT_SIMHASH)
     pairs to a forest first, so their number grows with the fingerprints and not with the pairs.
     """
     spark = nodes.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     rows, total = _subtrees(nodes, settings)
 
     def join_tries(share: pa.Table) -> pa.Table:

@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.llm.batches import prepare_text_workers
 from funnelcast.llm.tokenizer import load_encoder
-from funnelcast.runtime import ship_package
 
 
 def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
@@ -14,7 +14,7 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) ->
     Texts are encoded in batches balanced by bytes, long ones in segments cut at safe boundaries, and
     only the lengths return to the JVM. A text without any safe boundary is encoded whole.
     """
-    ship_package(spark)
+    prepare_text_workers(spark)
 
     @F.arrow_udf("long")
     def token_lengths(texts: pa.Array) -> pa.Array:

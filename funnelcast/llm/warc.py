@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from funnelcast.llm.batches import prepare_text_workers
 from funnelcast.llm.capture_index import BLOCK_LINES, CaptureIndex, target_uri
 from funnelcast.llm.task_files import NewFile, TaskFolder, gunzip_member, gzip_member
 from funnelcast.operators.skew import measured_join
-from funnelcast.runtime import ship_package, staged
+from funnelcast.runtime import staged
 from funnelcast.sources import files
 
 INDEX_FOLDER = "index"
@@ -140,7 +141,7 @@ def write_archives(
     spark = pages.sparkSession
     if files.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    ship_package(spark)
+    prepare_text_workers(spark)
     location = files.qualified(spark, folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
