@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.documents import WORD, uniform_draw, whole_text
+from funnelcast.llm.documents import WORD, whole_text
 from funnelcast.operators.frames import quoted, union_all
 from funnelcast.operators.ranking import numbered
 from funnelcast.operators.skew import measured_join
@@ -30,6 +30,9 @@ LANDING_UNITS = 16
 # In the landing, being one document off costs as much as being this share of a mean document's words off.
 DOCUMENT_COST = 0.05
 
+# A flight spends up to so many steps on documents of more than so many times the median size.
+LARGE_STEPS, LARGE_FACTOR = 128, 4
+
 SETTLED = 1e-9
 
 
@@ -50,12 +53,42 @@ class MixSettings:
 DEFAULT_MIX = MixSettings()
 
 
-def flight(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move chances to 0 or 1 until ``LANDING_UNITS`` are left, keeping each one's mean and both totals.
 
-    Two constraints leave a direction free among any three documents: the cross product of their sizes
-    with (1, 1, 1). Each step follows it one way or the other until one of the three is settled.
+    Each step follows a direction that is orthogonal to both constraints, one way or the other at random, until
+    some document is settled.
     """
+    chances = _settle_large(chances.copy(), sizes, random)
+    remaining = _open_units(chances)
+    chances[remaining] = _settle_in_threes(chances[remaining], sizes[remaining], random.random(len(remaining)))
+    return np.where(np.minimum(chances, 1 - chances) <= SETTLED, chances.round(), chances)
+
+
+def _open_units(chances: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.minimum(chances, 1 - chances) > SETTLED)
+
+
+def _settle_large(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move the largest open document against all others, while there are still enough to make up for it."""
+    large = LARGE_FACTOR * np.median(sizes)
+    for _ in range(LARGE_STEPS):
+        units = _open_units(chances)
+        chance, size = chances[units], sizes[units]
+        if len(units) <= LANDING_UNITS or size.max() <= large or np.ptp(np.delete(size, size.argmax())) == 0:
+            break
+        is_largest = np.arange(len(units)) == size.argmax()
+        share = chance * (1 - chance) * ~is_largest
+        excess = size - np.average(size, weights=share)
+        direction = is_largest - share * (1 / share.sum() + excess.max() * excess / (share @ excess**2))
+        forward = 1 / np.maximum(direction / (1 - chance), -direction / chance).max()
+        backward = 1 / np.maximum(direction / chance, -direction / (1 - chance)).max()
+        chances[units] += direction * (forward if random.random() * (forward + backward) < backward else -backward)
+    return chances
+
+
+def _settle_in_threes(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> list[float]:
+    """Among any three documents one direction is free: the cross product of their sizes with (1, 1, 1)."""
     chance, size, draw = chances.tolist(), sizes.tolist(), draws.tolist()
     open_units: list[int] = []
     for unit in range(len(chance)):
@@ -73,13 +106,12 @@ def flight(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndar
         for each, way in moving:
             chance[each] += step * way
         open_units = [each for each in open_units if SETTLED < chance[each] < 1 - SETTLED]
-    moved = np.array(chance)
-    return np.where(np.minimum(moved, 1 - moved) <= SETTLED, moved.round(), moved)
+    return chance
 
 
 def landing(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Round the chances that the flight left so that the words, and then the documents, stay closest."""
-    open_units = np.flatnonzero((chances > 0) & (chances < 1))
+    open_units = _open_units(chances)
     words, documents = np.zeros(1), np.zeros(1)
     for chance, size in zip(chances[open_units], sizes[open_units] / max(1.0, sizes.mean())):
         words = np.concatenate([words - chance * size, words + (1 - chance) * size])
@@ -119,10 +151,10 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
 def _fly_block(block: pa.Table) -> pa.Table:
     block = block.sort_by([("place", "ascending"), ("doc_id", "ascending")])
     sizes = block["size"].to_numpy()
-    chances = flight(block["chance"].to_numpy(), sizes, block["draw"].to_numpy())
+    chances = flight(block["chance"].to_numpy(), sizes, np.random.default_rng(abs(block["place"][0].as_py())))
     if block["blocks"][0].as_py() == 1:
         chances = landing(chances, sizes)
-    return block.drop_columns(["chance", "block", "place", "draw"]).append_column("chance", pa.array(chances))
+    return block.drop_columns(["chance", "block", "place"]).append_column("chance", pa.array(chances))
 
 
 def _balanced_sample(units: DataFrame, settings: MixSettings) -> DataFrame:
@@ -136,8 +168,8 @@ def _balanced_sample(units: DataFrame, settings: MixSettings) -> DataFrame:
         if units.isEmpty():
             return union_all(decided)
         keys = F.lit(settings.seed), F.lit(level), "doc_id"
-        draws = {"place": uniform_draw(*keys, F.lit("place")), "draw": uniform_draw(*keys, F.lit("draw"))}
-        blocks = units.withColumns({"block": F.pmod(F.xxhash64(*keys), "blocks"), **draws}).groupBy("origin", "block")
+        draws = {"block": F.pmod(F.xxhash64(*keys), "blocks"), "place": F.xxhash64(*keys, "origin")}
+        blocks = units.withColumns(draws).groupBy("origin", "block")
         flown = blocks.applyInArrow(_fly_block, units.schema.toNullable())
         units = checkpoint(flown.withColumn("blocks", fewer_blocks))
 
