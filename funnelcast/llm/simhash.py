@@ -45,7 +45,7 @@ class SimHashSettings:
 
     shingle_words: int = 3
     max_distance: int = 3
-    subtree_rows: int = 500_000
+    subtree_rows: int = 100_000
 
 
 DEFAULT_SIMHASH = SimHashSettings()
@@ -86,13 +86,13 @@ def trie_self_join(codes: np.ndarray, starts_trie: np.ndarray, budget: int) -> I
     starts_node, forks, is_leaf = starts_trie.copy(), [], []
     for depth in range(BITS + 1):
         is_leaf.append(np.append(starts_node[1:], True))
-        if depth < BITS:
-            bit = (codes >> np.uint64(BITS - 1 - depth)) & np.uint64(1)
-            second_children = 1 + np.flatnonzero((bit[1:] > bit[:-1]) & ~starts_node[1:])
-            fork = np.full(len(codes), -1, np.int32)
-            fork[np.maximum.accumulate(rows * starts_node)[second_children]] = second_children
-            forks.append(fork)
-            starts_node[second_children] = True
+        if starts_node.all():
+            break
+        bit = (codes >> np.uint64(BITS - 1 - depth)) & np.uint64(1)
+        second_children = 1 + np.flatnonzero((bit[1:] > bit[:-1]) & ~starts_node[1:])
+        forks.append(np.full(len(codes), -1, np.int32))
+        forks[depth][np.maximum.accumulate(rows * starts_node)[second_children]] = second_children
+        starts_node[second_children] = True
 
     roots = rows[starts_trie]
     pending = [(0, roots, roots, np.zeros(len(roots), np.uint8))]
