@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.documents import WHITE_SPACE, one_row_per_id, whole_text, without_ids
-from funnelcast.operators.skew import lookup_join, measured_join
-from funnelcast.runtime import staged
+from funnelcast.operators.skew import lookup_join, matching
+from funnelcast.runtime import checkpoint, staged
 
 ENTRY_KEY = ("digest", "witness")
 
@@ -25,7 +25,7 @@ RANGE_BYTES = 3
 
 def normalised_text() -> Column:
     """The text without any ASCII white space; texts are copies when these are identical."""
-    return F.regexp_replace(whole_text(), WHITE_SPACE, "")
+    return F.regexp_replace(whole_text(), WHITE_SPACE, "").alias("normalised")
 
 
 def _collapsed(entries: DataFrame, *place: str) -> DataFrame:
@@ -48,22 +48,21 @@ def tree_merge(entries: DataFrame, fan_in: int, rounds: int) -> DataFrame:
     return runs.drop("run")
 
 
-def verify_copies(documents: DataFrame, members: DataFrame) -> None:
-    """Raise unless the documents that ``members`` puts under one digest and witness have identical texts.
+def _entry_key() -> dict[str, Column]:
+    """Of the column ``normalised``."""
+    digest = F.unhex(F.sha2("normalised", 256))
+    return {"digest": digest, "witness": F.xxhash64(F.octet_length("normalised"), "normalised")}
 
-    ``members`` has ``row_key`` for the documents in groups of copies. A group is reduced to its least and
-    greatest text before it is shuffled.
-    """
-    texts = measured_join(documents.select(_row_key(), "text"), members, ["row_key"], "inner")
-    text = normalised_text()
-    clash = texts.groupBy(*ENTRY_KEY).agg((F.min(text) != F.max(text)).alias("differs")).where("differs").first()
-    if clash:
-        raise ValueError(f"different texts share the digest {clash.digest.hex()}, or the input changed meanwhile")
 
+def _verify(texts: DataFrame, copies: DataFrame) -> None:
+    """Raise if different texts were merged. A group is reduced to its least and greatest text before the shuffle.
 
-def _row_key() -> Column:
-    """Names a row even if its id is null or is shared with another text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+    The members of groups are found again by ``text_hash``; a text that merely shares one does no harm.
+    """
+    members = matching(texts, checkpoint(copies.select("text_hash").distinct())).withColumns(_entry_key())
+    differs = (F.min("normalised") != F.max("normalised")).alias("differs")
+    if clash := members.groupBy(*ENTRY_KEY).agg(differs).where("differs").first():
+        raise ValueError(f"different texts share the digest {clash.digest.hex()}")
 
 
 def exact_duplicates(documents: DataFrame, fan_in: int = 4, rounds: int = 2) -> DataFrame:
@@ -75,18 +74,11 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 4, rounds: int = 2) ->
     other. Further columns are ignored, and no rows give no rows.
     """
     rank = F.struct((-F.length(whole_text())).alias("brevity"), F.isnull("doc_id").alias("unnamed"), "doc_id")
-    entries = staged(
-        documents.select(_row_key(), rank.alias("rank"), normalised_text().alias("text")).select(
-            "row_key",
-            "rank",
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.xxhash64(F.octet_length("text"), "text").alias("witness"),
-        ),
-        "digests",
-    )
+    texts = documents.select(rank.alias("rank"), F.xxhash64("text").alias("text_hash"), normalised_text())
+    entries = staged(texts.withColumns(_entry_key()).drop("normalised"), "digests")
     root = tree_merge(entries.select(*ENTRY_KEY, F.col("rank").alias("best"), F.lit(1).alias("copies")), fan_in, rounds)
     placed = staged(lookup_join(entries, staged(root.where("copies > 1"), "copy-groups"), ENTRY_KEY), "copies")
-    verify_copies(documents, placed.where(F.col("copies").isNotNull()).select("row_key", *ENTRY_KEY).distinct())
+    _verify(texts, placed.where("copies > 1"))
     best = F.coalesce("best", "rank")
     return placed.select(
         "rank.doc_id",

@@ -4,8 +4,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from funnelcast.llm import queries
-from funnelcast.llm.exact_dedup import drop_exact_copies, exact_duplicates, tree_merge, verify_copies
+from funnelcast.llm import exact_dedup, queries
+from funnelcast.llm.exact_dedup import drop_exact_copies, exact_duplicates, tree_merge
 from funnelcast.operators.frames import small_table
 from tests.llm.samples import documents, odd_texts, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, physical_plan
@@ -50,11 +50,10 @@ def test_each_round_is_one_exchange_and_unequal_witnesses_never_merge(spark, lar
     assert physical_plan(root).count("Exchange") == 1 + 3
 
 
-def test_a_collision_is_reported(spark):
-    rows = documents(spark, [(1, "one"), (2, "two")])
-    row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+def test_a_collision_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_entry_key", lambda: {"digest": F.lit(b"same"), "witness": F.lit("same")})
     with pytest.raises(ValueError, match="different texts"):
-        verify_copies(rows, rows.select(row_key, F.lit(b"x").alias("digest"), F.lit(0).alias("witness")))
+        exact_duplicates(documents(spark, [(1, "one"), (2, "two")]))
 
 
 def test_dropping_keeps_whole_rows_once(spark):
