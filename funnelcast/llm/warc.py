@@ -24,7 +24,7 @@ from funnelcast.llm.batches import prepare_text_workers
 from funnelcast.llm.capture_index import BLOCK_LINES, CaptureIndex, target_uri
 from funnelcast.llm.task_files import NewFile, TaskFolder, gunzip_member, gzip_member
 from funnelcast.operators.skew import measured_join
-from funnelcast.runtime import staged
+from funnelcast.runtime import shuffle_partitions, staged
 from funnelcast.sources import files
 
 INDEX_FOLDER = "index"
@@ -217,7 +217,8 @@ def read_captures(urls: DataFrame, folder: str) -> DataFrame:
     return (
         captures.withColumn("extent", F.expr(f"offset div {EXTENT_BYTES}"))
         .drop("url")
-        .repartition("file", "extent")
+        # These short rows stand for whole pages, so Spark must not merge partitions by their size.
+        .repartition(shuffle_partitions(urls.sparkSession), "file", "extent")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(lambda batches: _fetch(_rows(batches), TaskFolder(location)), from_arrow_schema(RECORDS))
     )
