@@ -12,6 +12,8 @@ some there already, so markers cannot be forged and the original can always be r
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,12 +68,13 @@ def _control_openings() -> str:
 
 def escape(text: Column) -> Column:
     """``text`` without any control string in it."""
-    return F.regexp_replace(text, _control_openings(), r"$0\\")
+    may_hold_one = reduce(or_, (text.contains(first) for first in sorted({control[0] for control in CONTROL_STRINGS})))
+    return F.when(may_hold_one, F.regexp_replace(text, _control_openings(), r"$0\\")).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
     """The inverse of ``escape``."""
-    return F.regexp_replace(text, rf"({_control_openings()})\\", "$1")
+    return F.when(text.contains("\\"), F.regexp_replace(text, rf"({_control_openings()})\\", "$1")).otherwise(text)
 
 
 def _positioned(turns: DataFrame, settings: WindowSettings) -> DataFrame:
