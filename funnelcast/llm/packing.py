@@ -23,6 +23,7 @@ from funnelcast.llm.batches import bounds_of, prepare_text_workers
 from funnelcast.llm.tokenizer import load_encoder
 from funnelcast.operators.ranking import numbered_within
 from funnelcast.operators.skew import by_weight
+from funnelcast.runtime import shuffle_partitions
 
 PIECE_SCHEMA = (
     "doc_id long, occurrence long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -32,6 +33,8 @@ PIECE_SCHEMA = (
 # A sequence id is its pool's number followed by this many bits that count within the pool.
 SEQUENCE_BITS = 32
 
+POOLS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -93,9 +96,16 @@ class _Stock:
         return self._pieces[length].pop()
 
     def fitting(self, room: int) -> Iterator[tuple[int, int]]:
-        """The lengths up to ``room`` with their counts, longest first, which saves the short ones for later."""
+        """The lengths up to ``room`` with their counts, longest first, which saves the short ones for later.
+
+        Each is followed by the length that would complete it, so that most searches end after a few steps.
+        """
         for length in reversed(self.lengths[: bisect_right(self.lengths, room)]):
-            yield length, len(self._pieces[length])
+            rest = room - length
+            if length >= rest or not self._pieces[rest]:
+                yield length, len(self._pieces[length])
+            if length > rest and self._pieces[rest]:
+                yield rest, len(self._pieces[rest])
 
 
 def plan_sequences(lengths: Iterable[int], capacity: int, max_slack: int) -> Iterator[list[Piece]]:
@@ -134,16 +144,17 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, settings: PackingS
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     (size,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
     pools = math.ceil((size or 1) / settings.pool_bytes)
+    tasks = min(pools, max(shuffle_partitions(documents.sparkSession), pools // POOLS_PER_TASK))
 
-    def pool(*keys: str) -> dict:
-        return {"pool": F.pmod(F.xxhash64(*keys), pools)}
+    def pooled(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.withColumn("pool", F.pmod(F.xxhash64(*keys), pools).cast("int")).repartitionById(tasks, "pool")
 
     def plain(rows: DataFrame) -> DataFrame:
         occurrence = F.row_number().over(Window.partitionBy("pool", "doc_id").orderBy("text")) - 1
-        return rows.withColumns(pool("doc_id")).repartition("pool").withColumn("occurrence", occurrence.cast("long"))
+        return pooled(rows, "doc_id").withColumn("occurrence", occurrence.cast("long"))
 
     def split(rows: DataFrame) -> DataFrame:
-        return numbered_within(rows, "doc_id", ["text"], "occurrence").withColumns(pool("doc_id", "occurrence"))
+        return pooled(numbered_within(rows, "doc_id", ["text"], "occurrence"), "doc_id", "occurrence")
 
     def pack_pool(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         (rows,) = rows.sort_by([("doc_id", "ascending"), ("occurrence", "ascending")]).combine_chunks().to_batches()
