@@ -5,12 +5,14 @@ tokens, truncation or padding. Two shortcuts rest on how a tokenizer treats whit
 found out by encoding a probe text whole and in parts:
 
 - A long text is cut at boundaries that no token crosses, so the library never works on a huge string.
-- If white space only separates words, each distinct word is encoded once and then remembered.
+- If words are encoded apart from the spaces and punctuation around them, each distinct word is encoded once
+  and then remembered.
 """
 
 import os
 import re
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,23 +21,36 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from funnelcast.llm.batches import balanced_slices, bounds_of, sums_between
+from funnelcast.llm.batches import balanced_slices, bounds_of, flat_bytes, sums_between
+from funnelcast.llm.word_memo import WordMemo, merged
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 SEGMENT_CHARS = 32_768
-BATCH_BYTES = 4 * 2**20
-# The libraries need some hundred bytes of memory for each byte of text in a call.
-CALL_BYTES = 128 * 2**10
-MEMO_BYTES = 64 * 2**20
+BATCH_BYTES = 2**20
+# The libraries use some hundred bytes for each byte of text in a call, and are fastest while that fits the cache.
+CALL_BYTES = 16 * 2**10
+WORDS_PER_LINE = 64
+MEMO_WORDS = 1_500_000
 
 ID_LISTS = pa.list_(pa.uint32())
 
 # Candidates for safe boundaries. What a pattern matches is dropped when a text is cut there.
-ANY_WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]")
+MARKS = "!#$%&*,.:;?"
+AROUND_WORDS = re.compile(rf"[\x20\x09-\x0D]|(?<=[A-Za-z])(?=[{MARKS}])")
 BEFORE_SPACE = re.compile(r"(?<=\w)(?= \w)")
 AT_SPACE = re.compile(r"(?<=\w) (?=\w)")
-PROBE = " It's a  café, 42 km\tΟΔΟΣ (x_y)\n\nNew York 语言 模型\r\n7 8 ́e\x0bof\x0cthe end. "
+PROBE = (
+    " It's a  café, 42 km\tΟΔΟΣ (x_y)\n\nNew York 语言 模型\r\n7 8 \u0301e\x0bof\x0cthe U.S. end... "
+    + " ".join(f"so{mark}on" for mark in MARKS)
+)
+
+# The same boundaries as AROUND_WORDS, by the class of each byte.
+SPACE, LETTER, MARK, OTHER = range(4)
+BYTE_CLASSES = np.full(256, OTHER, np.uint8)
+BYTE_CLASSES[list(string.whitespace.encode())] = SPACE
+BYTE_CLASSES[list(string.ascii_letters.encode())] = LETTER
+BYTE_CLASSES[list(MARKS.encode())] = MARK
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,14 +62,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes arrays of texts; a null text counts as empty."""
-
-    def __init__(self, library: Callable[[list[str]], list[list[int]]]):
-        self._library = library
-        (whole,) = library([PROBE])
-        safe = [cut for cut in (ANY_WHITE_SPACE, BEFORE_SPACE, AT_SPACE) if sum(library(cut.split(PROBE)), []) == whole]
+    """Encodes arrays of texts; a null text counts as empty. ``word_ends`` are the ids, if any, that close a word."""
+
+    def __init__(
+        self,
+        library: Callable[[list[str]], list[list[int]]],
+        special_strings: Iterable[str] = (),
+        word_ends: Iterable[int] = (),
+    ):
+        self._library, self._word_ends = library, np.fromiter(word_ends, np.uint32)
+        probe = " ".join([PROBE, *special_strings])
+        (whole,) = library([probe])
+        safe = [cut for cut in (AROUND_WORDS, BEFORE_SPACE, AT_SPACE) if sum(library(cut.split(probe)), []) == whole]
         self.boundary = safe[0] if safe else None
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self._memo = WordMemo(MEMO_WORDS)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -92,30 +113,43 @@ class Encoder:
 
     def _parts(self, segments: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Lists of ids, the order in which they spell out all segments, and each segment's bounds in that order."""
-        if self.boundary is not ANY_WHITE_SPACE:
+        if self.boundary is not AROUND_WORDS:
             return self._call(segments), np.arange(len(segments)), np.arange(len(segments) + 1)
-        words = pc.ascii_split_whitespace(segments)
-        coded = words.flatten().dictionary_encode()
-        return self._recall(coded.dictionary), coded.indices.to_numpy(), words.offsets.to_numpy()
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. The memo starts afresh when it outgrows ``MEMO_BYTES``."""
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        rows = np.full(len(words), -1)
-        rows[asked[known]] = known
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        memo = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, self._call(new)])
-        ids = memo[1].take(rows)
-        self._words, self._word_ids = memo if memo[0].nbytes + memo[1].nbytes <= MEMO_BYTES else (words, ids)
-        return ids
+        words, bounds = _split_words(segments)
+        coded = words.dictionary_encode()
+        return self._memo.recall(coded.dictionary, self._encode_words), coded.indices.to_numpy(), bounds
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words made of letters go in as running text, which is twice as fast, if each then closes exactly once."""
+        of_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        if len(self._word_ends) and (count := of_letters.sum()):
+            lines = pa.ListArray.from_arrays([*range(0, count, WORDS_PER_LINE), count], words.filter(of_letters))
+            ids = self._call(pc.binary_join(lines, " ")).flatten()
+            ends = 1 + np.flatnonzero(np.isin(ids, self._word_ends))
+            if len(ends) == count:
+                closed = pa.ListArray.from_arrays(np.append(0, ends), ids)
+                return merged(of_letters, closed, self._call(words.filter(~of_letters)))
+        return self._call(words)
 
     def _call(self, texts: pa.Array) -> pa.Array:
         calls = (pa.array(self._library(batch.to_pylist()), ID_LISTS) for batch in balanced_slices(texts, CALL_BYTES))
         return pa.concat_arrays([pa.array([], ID_LISTS), *calls])
 
 
+def _split_words(segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All segments cut at ``AROUND_WORDS``, and each segment's bounds among the parts."""
+    content, bounds = flat_bytes(segments)
+    kind = BYTE_CLASSES.take(content)
+    starts = np.zeros(len(kind) + 1, bool)
+    starts[1:-1] = (kind[:-1] == SPACE) | ((kind[:-1] == LETTER) & (kind[1:] == MARK))
+    starts[bounds] = True
+    visible = kind != SPACE
+    text = content[visible]
+    offsets = np.append(np.flatnonzero(starts[:-1][visible]), len(text)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(text))
+    return words, np.searchsorted(np.flatnonzero(starts[:-1] & visible), bounds)
+
+
 def _token_counts(encoded: pa.Array, parts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums_between(encoded.value_lengths().to_numpy()[parts], bounds)
 
@@ -133,4 +167,9 @@ def load_encoder(path: str) -> Encoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Encoder(lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    return Encoder(
+        lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
+        (token.content for token in tokenizer.get_added_tokens_decoder().values()),
+        (number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)),
+    )

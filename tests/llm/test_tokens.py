@@ -38,14 +38,15 @@ def fills(pieces: list) -> list[int]:
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_cutting_batching_and_the_memo_change_no_id(name, monkeypatch):
-    for setting, value in {"SEGMENT_CHARS": 7, "BATCH_BYTES": 3_000, "CALL_BYTES": 500, "MEMO_BYTES": 20_000}.items():
+    for setting, value in {"SEGMENT_CHARS": 7, "BATCH_BYTES": 3_000, "CALL_BYTES": 500, "MEMO_WORDS": 900}.items():
         monkeypatch.setattr(tokenizer, setting, value)
     draw = random.Random(0)
-    parts = [*"    \n\t\x0b\x1c\x85\xa0 ́▁_.,'7ΣİJß语😀\0", "the", "Word", "'s", "<|endoftext|>", "</s>"]
-    texts = [*odd_texts()[:11], *("".join(draw.choices(parts, k=draw.randint(0, 300))) for _ in range(300))]
-    encoder, expected = load_encoder(tokenizer_file(name)), library_ids(texts, name)
+    parts = [*"    \n\t\x0b\x1c\x85\xa0\u2003\u0301▁_.,'7ΣİJß语😀\0", "the", "Word", "'s", "<|endoftext|>", "</s>"]
+    texts = [*odd_texts()[:11], *odd_texts()[14:]]
+    texts += ["".join(draw.choices(parts, k=draw.randint(0, 300))) for _ in range(300)]
+    encoder, expected = load_encoder.__wrapped__(tokenizer_file(name)), library_ids(texts, name)
     ids, lengths = encoder.encode(pa.array(texts))
-    assert encoder.boundary is not None
+    assert encoder.boundary is not None and encoder.lengths(pa.array([None, ""])).tolist() == [0, 0]
     assert ids.tolist() == [token for each in expected for token in each]
     assert lengths.tolist() == encoder.lengths(pa.array(texts)).tolist() == list(map(len, expected))
 
@@ -92,6 +93,11 @@ def test_pieces_of_odd_rows_spell_out_every_document(spark):
     assert_same_rows(pack_documents(table.repartition(5), tokenizer_file(queries.TOKENIZER), SMALL_POOLS), pieces)
 
 
+def test_packing_shuffles_the_texts_once(spark, large_inputs):
+    pieces = pack_documents(documents(spark, ROWS), tokenizer_file(queries.TOKENIZER), SMALL_POOLS)
+    assert physical_plan(pieces).count("Exchange") == 1
+
+
 def test_a_heavily_repeated_row_is_spread_over_the_pools(spark, heavy_routes):
     settings = PackingSettings(end_id=1, pool_bytes=100)
     table = documents(spark, [(7, "the")] * 100 + [(8, "a")])
