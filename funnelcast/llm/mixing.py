@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from funnelcast.llm.documents import WORD, whole_text
 from funnelcast.operators.frames import quoted, union_all
 from funnelcast.operators.ranking import numbered
-from funnelcast.operators.skew import measured_join
+from funnelcast.operators.skew import lookup_join, measured_join
 from funnelcast.runtime import checkpoint, ship_package
 
 # The landing tries every rounding of this many documents at most.
@@ -212,6 +212,6 @@ def mix_documents(documents: DataFrame, weights: DataFrame, settings: MixSetting
     """The mix itself: every row, with all its columns and its own id, as many times as ``plan_mix`` takes it."""
     unit = F.struct("doc_id", "source").alias("unit")
     taken = plan_mix(documents, weights, settings).where("copies > 0").select(unit, "copies")
-    rows = measured_join(documents.select(unit, F.struct("*").alias("row")), taken, ["unit"], "inner")
+    rows = lookup_join(documents.select(unit, F.struct("*").alias("row")), taken, ["unit"], "inner")
     repeated = rows.select("row", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*(f"row.{quoted(name)}" for name in documents.columns))
