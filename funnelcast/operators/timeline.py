@@ -10,7 +10,7 @@ Actions are ordered by time, then type, and copies lie side by side. A timeline
 A duration too long for 64 bits, which only a garbled time can cause, is null.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,24 +45,29 @@ def with_recency(actions: DataFrame, types: Iterable[int], users: DataFrame) ->
     return lookup_join(chosen, users, ["userid"], "inner").withColumn("recency", recency)
 
 
-def timeline(actions: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+def timeline(
+    actions: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda rows: rows, watched: Sequence[int] = ()
+) -> DataFrame:
     """One timeline row per complete action.
 
     ``then`` continues the plan with per-user work. It runs before ordinary and heavy users are
-    put together again, so that its groupings and joins reuse the one shuffle by user.
+    put together again, so that its groupings and joins reuse the one shuffle by user. With ``watched``
+    types there is a further column, ``may_be_latest``, true at least for the latest action of each.
     """
-    return by_weight(
-        complete_actions(actions).select(*ACTION_COLUMNS),
-        ["userid"],
-        plain=lambda rows: then(_whole_histories(rows)),
-        split=lambda rows: then(_restore_copies(checkpoint(_sliced_histories(rows)))),
-    )
+
+    def split(rows: DataFrame) -> DataFrame:
+        rows = _restore_copies(checkpoint(_sliced_histories(rows)))
+        return then(rows.withColumn("may_be_latest", F.col("actiontype").isin(*watched)) if watched else rows)
+
+    complete = complete_actions(actions).select(*ACTION_COLUMNS)
+    return by_weight(complete, ["userid"], lambda rows: then(_whole_histories(rows, watched)), split)
 
 
-def _whole_histories(actions: DataFrame) -> DataFrame:
+def _whole_histories(actions: DataFrame, watched: Sequence[int]) -> DataFrame:
     history = Window.partitionBy("userid").orderBy("actiontime", "actiontype")
     everything = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     time = F.col("actiontime")
+    latest = [F.max(F.when(F.col("actiontype") == kind, time)).over(everything) for kind in watched]
     return actions.repartition("userid").select(
         "userid",
         F.row_number().over(history).cast("bigint").alias("seq"),
@@ -71,6 +76,7 @@ def _whole_histories(actions: DataFrame) -> DataFrame:
         F.try_subtract(time, F.lag(time).over(history)).alias("gap"),
         F.try_subtract(F.lead(time).over(history), time).alias("dwell"),
         F.try_subtract(F.max(time).over(everything), time).alias("recency"),
+        *([time.isin(*latest).alias("may_be_latest")] if watched else []),
     )
 
 

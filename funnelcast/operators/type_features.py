@@ -193,9 +193,3 @@ def step_blocks(settings: EventSettings = DEFAULT_EVENTS) -> Block:
     for step in settings.timed_steps:
         block |= step_durations(step) | step_bounds([step])
     return block | step_contrasts(settings)
-
-
-def overall_blocks(settings: EventSettings = DEFAULT_EVENTS) -> Block:
-    """Every feature that needs the user's actions of all types."""
-    recencies = type_recencies(settings) | recency_differences(settings)
-    return type_shares(settings) | recencies | latest_timings(settings) | activity()

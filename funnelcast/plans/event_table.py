@@ -1,18 +1,19 @@
 """The event half of the feature table: the action log reduced to one row per user.
 
 There are 104 fixed features, plus one per month and one per day of the calendar, which is found in
-the log unless it is given. The actions of ordinary users are shuffled once, by user; every window,
+the log unless it is given. The actions of ordinary users are shuffled and ordered once, by user; every
 grouping and join after that reuses this partitioning.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelcast.operators import calendar_features as by_calendar
+from funnelcast.operators import type_features as by_type
 from funnelcast.operators.calendar_features import Calendar
 from funnelcast.operators.columns import packed
 from funnelcast.operators.frames import quoted
-from funnelcast.operators.timeline import of_types, timeline
-from funnelcast.operators.type_features import overall_blocks, step_blocks
+from funnelcast.operators.timeline import timeline
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
 
@@ -37,21 +38,25 @@ def event_vectors(
 def _features(
     users: DataFrame, actions: DataFrame, calendar: Calendar, settings: EventSettings, days: list[str]
 ) -> DataFrame:
-    steps, overall = step_blocks(settings), overall_blocks(settings)
+    steps, latest = by_type.step_blocks(settings), by_type.latest_timings(settings)
+    per_type = by_type.type_shares(settings) | by_type.type_recencies(settings) | by_type.recency_differences(settings)
+    timed = F.col("actiontype").isin(*settings.timed_steps, settings.dwell_ratio_step) | F.col("may_be_latest")
 
     def summarise(rows: DataFrame) -> DataFrame:
-        # Medians cannot be code-generated, so they get a branch that sees the timed steps only.
+        # Only one branch needs the order. Its medians cannot be code-generated, so it sees as few rows as possible.
         return (
             by_calendar.calendar_summary(rows, calendar, settings)
-            .join(steps.summarise(of_types(rows, settings.timed_steps), "_steps"), "userid", "left")
-            .join(overall.summarise(rows, "_overall"), "userid", "left")
+            .join((steps | latest).summarise(rows.where(timed), "_timed"), "userid", "left")
+            .join((per_type | by_type.activity()).summarise(rows, "_totals"), "userid", "left")
         )
 
-    return by_calendar.with_all_days(users, timeline(actions, summarise), calendar).selectExpr(
+    return by_calendar.with_all_days(users, timeline(actions, summarise, settings.latest_types), calendar).selectExpr(
         *map(quoted, users.columns),
         *(quoted(by_calendar.month_column(month, settings)) for month in calendar.months),
         *days,
         *by_calendar.BROWSE_STATISTICS,
-        *steps.columns("_steps"),
-        *overall.columns("_overall"),
+        *steps.columns("_timed"),
+        *per_type.columns("_totals"),
+        *latest.columns("_timed"),
+        *by_type.activity().columns("_totals"),
     )

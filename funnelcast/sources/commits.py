@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelcast.operators.skew import matching
-from funnelcast.runtime import shuffle_partitions
 from funnelcast.sources import files
 
 FOLDER = re.compile(r"commit=(\d+)-(full|delta|compacted)-([\w.-]+)")
 BUCKET = "key_bucket"
 LAYOUT_FILE = "_layout.json"
 
-# The number of buckets of a new table, which it then keeps; by default, one per shuffle partition.
+# The number of buckets of a new table, which it then keeps; by default, one per core of the cluster.
 BUCKETS_SETTING = "spark.funnelcast.storeBuckets"
 
 # A bucket is written out in full again when it has this many deltas, to keep reads cheap.
@@ -78,7 +77,7 @@ class CommitLog:
         return files.read_json(self.spark, f"{self.path}/_{commits[-1].number}{LAYOUT_FILE}") if commits else {}
 
     def _bucket_count(self) -> int:
-        configured = self.spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(self.spark)
+        configured = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
         return self._layout().get("buckets", int(configured))
 
     def _bucket(self) -> Column:

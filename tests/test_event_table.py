@@ -96,9 +96,10 @@ def test_vectors_equal_the_packed_wide_table(users, actions):
     assert_same_rows(direct, through_columns)
 
 
-def test_the_log_is_scanned_and_shuffled_once(spark, odd_folder, large_inputs):
+def test_the_log_is_scanned_shuffled_and_windowed_once(spark, odd_folder, large_inputs):
     plan = physical_plan(event_feature_table(spark, odd_folder)).splitlines()
     assert sum("FileScan" in line and "actiontime" in line for line in plan) == 1
+    assert sum(" Window " in line for line in plan) == 1
     # The second shuffle is that of the user ids.
     assert sum("Exchange" in line and "ReusedExchange" not in line for line in plan) == 2
 

@@ -137,8 +137,9 @@ def test_a_batch_of_one_user_reads_and_compacts_only_their_bucket(spark, tmp_pat
     everyone = table(spark, "user_action", [(user, 5, 100) for user in range(200)])
     totals = TypeTotalsStore(spark, str(tmp_path / "totals"))
     archive = AppendTable(spark, str(tmp_path / "archive"), bucket_key="userid")
-    totals.create(everyone)
-    archive.append(everyone, "initial")
+    with settings(spark, {commits.BUCKETS_SETTING: "8"}):
+        totals.create(everyone)
+        archive.append(everyone, "initial")
     totals.merge(table(spark, "user_action", [(7, 5, 101)]), 1)
     (bucket,) = totals.table.commits()[-1].buckets
     others = {part: part.read_bytes() for part in data_files(tmp_path) if not part.parent.name.endswith(f"={bucket}")}
