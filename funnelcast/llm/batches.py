@@ -25,6 +25,11 @@ def prepare_text_workers(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BYTES_SETTING, str(ARROW_BYTES))
 
 
+def release_idle_memory() -> None:
+    """Hand Arrow's freed buffers back, since a worker lives on through stages that have no use for them."""
+    pa.default_memory_pool().release_unused()
+
+
 def balanced_slices(texts: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
     """Cut texts without nulls into consecutive slices of about equally many bytes.
 

@@ -10,6 +10,7 @@ Texts are coded in lower case, with every run of ASCII characters other than let
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm.batches import balanced_slices, flat_bytes, prepare_text_workers
+from funnelcast.llm.batches import balanced_slices, flat_bytes, prepare_text_workers, release_idle_memory
 from funnelcast.llm.documents import uniform_draw, whole_text
 from funnelcast.operators.skew import measured_join
 from funnelcast.runtime import checkpoint
 
 UNDETERMINED = "und"
 SPACE = 32
-BYTES_AT_ONCE = 2**21
+BYTES_AT_ONCE = 2**20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 SYMBOLS = np.where((_BYTES >= 128) | ((_BYTES >= ord("a")) & (_BYTES <= ord("z"))), _BYTES, SPACE).astype(np.uint8)
@@ -175,6 +176,7 @@ class LanguageModel:
             bits = np.concatenate([self.code_lengths(batch) for batch in batches]) + self.prior_bits
             best[judged] = bits.argmin(axis=1)
             scores[judged] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        release_idle_memory()
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
@@ -204,7 +206,8 @@ def fit_languages(labelled: DataFrame, settings: LanguageSettings = DEFAULT_LANG
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
-                for grams, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], language)), settings.order):
+                slices = balanced_slices(batch["text"].filter(pc.equal(batch["lang"], language)), BYTES_AT_ONCE // 2)
+                for grams, _ in chain.from_iterable(_grams(texts, settings.order) for texts in slices):
                     distinct, counts = np.unique(grams, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": distinct, "seen": counts})
 

@@ -172,6 +172,8 @@ def _packed(rows: pa.RecordBatch, first_sequence: int, tokenizer_path: str, sett
     row, start, length = np.array([piece for sequence in sequences for piece in sequence], np.int64).T
     laid_out = bounds_of(length)
     source = bounds_of(lengths)[row] + start
+    content = pa.py_buffer(np.concatenate([ids[at : at + count] for at, count in zip(source, length)]))
+    offsets = pa.py_buffer((ids.itemsize * laid_out).astype(np.int32))
     return pa.table(
         {
             "doc_id": rows["doc_id"].take(row),
@@ -181,6 +183,6 @@ def _packed(rows: pa.RecordBatch, first_sequence: int, tokenizer_path: str, sett
             "doc_tokens": lengths[row],
             "sequence_id": first_sequence + np.repeat(np.arange(len(sequences)), sizes),
             "offset": laid_out[:-1] - np.repeat(laid_out[bounds_of(sizes)[:-1]], sizes),
-            "token_ids": pa.array([ids[at : at + count].tobytes() for at, count in zip(source, length)], pa.binary()),
+            "token_ids": pa.Array.from_buffers(pa.binary(), len(row), [None, offsets, content]),
         }
     )

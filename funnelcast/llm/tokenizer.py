@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from funnelcast.llm.batches import balanced_slices, bounds_of, flat_bytes, sums_between
+from funnelcast.llm.batches import balanced_slices, bounds_of, flat_bytes, release_idle_memory, sums_between
 from funnelcast.llm.word_memo import WordMemo, merged
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -31,7 +31,7 @@ BATCH_BYTES = 2**20
 # The libraries use some hundred bytes for each byte of text in a call, and are fastest while that fits the cache.
 CALL_BYTES = 16 * 2**10
 WORDS_PER_LINE = 64
-MEMO_WORDS = 1_500_000
+MEMO_WORDS = 1_000_000
 
 ID_LISTS = pa.list_(pa.uint32())
 
@@ -81,6 +81,7 @@ class Encoder:
         """The number of tokens of each text."""
         segments, text_bounds = self._segmented(texts)
         lengths = [_token_counts(*self._parts(batch)) for batch in balanced_slices(segments, BATCH_BYTES)]
+        release_idle_memory()
         return sums_between(np.concatenate([np.empty(0, np.int64), *lengths]), text_bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +92,7 @@ class Encoder:
             encoded, parts, bounds = self._parts(batch)
             ids.append(encoded.take(parts).flatten().to_numpy())
             lengths.append(_token_counts(encoded, parts, bounds))
+        release_idle_memory()
         return np.concatenate(ids), sums_between(np.concatenate(lengths), text_bounds)
 
     def _segmented(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -167,9 +169,9 @@ def load_encoder(path: str) -> Encoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    suffix, numbers = getattr(tokenizer.model, "end_of_word_suffix", None), range(tokenizer.get_vocab_size())
     return Encoder(
         lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
         (token.content for token in tokenizer.get_added_tokens_decoder().values()),
-        (number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)),
+        (number for number in numbers if suffix and (tokenizer.id_to_token(number) or "").endswith(suffix)),
     )
