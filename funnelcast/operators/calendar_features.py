@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.arithmetic import five_statistics
 from funnelcast.functions.calendar import day_number, local_date, month_number
 from funnelcast.operators.frames import named, on_spine, quoted
+from funnelcast.operators.skew import values_and_heavy_keys
 from funnelcast.operators.timeline import complete_actions, of_types
 from funnelcast.runtime import shuffle_partitions
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
@@ -71,10 +72,23 @@ class Calendar:
 
 def _periods_with_opens(actions: DataFrame, number: Column, unit: str, settings: EventSettings) -> list[np.datetime64]:
     found = of_types(complete_actions(actions), [settings.open_type]).select(number.alias("number")).distinct()
-    periods = [np.datetime64(row.number, unit) for row in found.orderBy("number").take(MAX_COLUMNS + 1)]
-    if len(periods) > MAX_COLUMNS:
+    return _periods([row.number for row in found.orderBy("number").take(MAX_COLUMNS + 1)], unit)
+
+
+def _periods(numbers: list[int], unit: str) -> list[np.datetime64]:
+    if len(numbers) > MAX_COLUMNS:
         raise ValueError(f"the log needs over {MAX_COLUMNS} calendar columns, too many for a table; pin a calendar")
-    return periods
+    return [np.datetime64(number, unit) for number in numbers]
+
+
+def calendar_and_heavy_users(
+    actions: DataFrame, settings: EventSettings = DEFAULT_EVENTS
+) -> tuple[Calendar, list[int]]:
+    """``Calendar.of_log`` and the fingerprints of the users whose histories must be split, from one scan."""
+    opened = F.when(F.col("actiontype") == settings.open_type, day_number("actiontime", settings.zone))
+    numbers, heavy_users = values_and_heavy_keys(complete_actions(actions), opened, MAX_COLUMNS, ["userid"])
+    days = _periods(numbers, "D")
+    return Calendar(months=days, days=days), heavy_users
 
 
 def _unpadded(period: np.datetime64) -> str:

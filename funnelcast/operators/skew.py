@@ -40,6 +40,13 @@ def _heavy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
+def _probe_size(spark: SparkSession) -> tuple[float, int]:
+    """The share of rows that a probe looks at, and how often it then sees a key on the threshold."""
+    threshold = _heavy_rows(spark)
+    hits = min(PROBE_HITS, threshold)
+    return hits / threshold, hits
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every task."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -50,21 +57,37 @@ def heavy_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
 
     A key is heavy from about ``spark.funnelcast.heavyKeyRows`` rows on; null counts as a key.
     """
-    threshold = _heavy_rows(frame.sparkSession)
-    hits = min(PROBE_HITS, threshold)
-    counts = frame.sample(fraction=hits / threshold, seed=0).groupBy(F.xxhash64(*keys)).count()
+    share, hits = _probe_size(frame.sparkSession)
+    counts = frame.sample(fraction=share, seed=0).groupBy(F.xxhash64(*keys)).count()
     heaviest = counts.where(F.col("count") >= hits).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1)
     return [fingerprint for fingerprint, _ in heaviest]
 
 
+def values_and_heavy_keys(
+    frame: DataFrame, value: Column, max_values: int, keys: Sequence[str]
+) -> tuple[list[int], list[int]]:
+    """From one scan, the distinct non-null numbers in ``value`` over all rows, and ``heavy_keys``.
+
+    More than ``max_values`` numbers mean that both lists are incomplete.
+    """
+    share, hits = _probe_size(frame.sparkSession)
+    sightings = frame.select(value.alias("value"), F.when(F.rand(0) < share, F.xxhash64(*keys)).alias("key"))
+    counts = sightings.unpivot([], None, "kind", "number").dropna().groupBy("kind", "number").count()
+    wanted = counts.where((F.col("kind") == "value") | (F.col("count") >= hits))
+    found = wanted.orderBy(F.col("kind") == "key", F.desc("count")).take(max_values + MAX_HEAVY_KEYS + 1)
+    return [row.number for row in found if row.kind == "value"], [row.number for row in found if row.kind == "key"]
+
+
 def by_weight(
     frame: DataFrame,
     keys: Sequence[str],
     plain: Callable[[DataFrame], DataFrame],
     split: Callable[[DataFrame], DataFrame],
+    listed: list[int] | None = None,
 ) -> DataFrame:
-    """Apply ``plain`` to the rows of ordinary keys and ``split`` to those of heavy keys."""
-    listed = heavy_keys(frame, keys)
+    """Apply ``plain`` to the rows of ordinary keys and ``split`` to those of heavy keys, probed unless ``listed``."""
+    if listed is None:
+        listed = heavy_keys(frame, keys)
     if not listed:
         return plain(frame)
     if len(listed) > MAX_HEAVY_KEYS:

@@ -46,13 +46,17 @@ def with_recency(actions: DataFrame, types: Iterable[int], users: DataFrame) ->
 
 
 def timeline(
-    actions: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda rows: rows, watched: Sequence[int] = ()
+    actions: DataFrame,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    watched: Sequence[int] = (),
+    heavy_users: list[int] | None = None,
 ) -> DataFrame:
     """One timeline row per complete action.
 
     ``then`` continues the plan with per-user work. It runs before ordinary and heavy users are
     put together again, so that its groupings and joins reuse the one shuffle by user. With ``watched``
     types there is a further column, ``may_be_latest``, true at least for the latest action of each.
+    ``heavy_users`` saves a probe of the log where their fingerprints are known already.
     """
 
     def split(rows: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def timeline(
         return then(rows.withColumn("may_be_latest", F.col("actiontype").isin(*watched)) if watched else rows)
 
     complete = complete_actions(actions).select(*ACTION_COLUMNS)
-    return by_weight(complete, ["userid"], lambda rows: then(_whole_histories(rows, watched)), split)
+    return by_weight(complete, ["userid"], lambda rows: then(_whole_histories(rows, watched)), split, heavy_users)
 
 
 def _whole_histories(actions: DataFrame, watched: Sequence[int]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.operators import calendar_features as by_calendar
 from funnelcast.operators import type_features as by_type
-from funnelcast.operators.calendar_features import Calendar
+from funnelcast.operators.calendar_features import Calendar, calendar_and_heavy_users
 from funnelcast.operators.columns import packed
 from funnelcast.operators.frames import quoted
 from funnelcast.operators.timeline import timeline
@@ -18,25 +18,38 @@ from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
 
 def event_features(
-    users: DataFrame, actions: DataFrame, calendar: Calendar | None = None, settings: EventSettings = DEFAULT_EVENTS
+    users: DataFrame,
+    actions: DataFrame,
+    calendar: Calendar | None = None,
+    settings: EventSettings = DEFAULT_EVENTS,
+    heavy_users: list[int] | None = None,
 ) -> DataFrame:
-    """The columns of ``users`` followed by all event features, which are 0 for a user without actions."""
-    calendar = calendar or Calendar.of_log(actions, settings)
-    return _features(users, actions, calendar, settings, by_calendar.day_cells(calendar, settings))
+    """The columns of ``users`` followed by all event features, which are 0 for a user without actions.
+
+    Given both results of ``calendar_and_heavy_users``, the log is not read in advance.
+    """
+    if calendar is None:
+        calendar, heavy_users = calendar_and_heavy_users(actions, settings)
+    return _features(users, actions, calendar, settings, heavy_users, by_calendar.day_cells(calendar, settings))
 
 
 def event_vectors(
     users: DataFrame, actions: DataFrame, calendar: Calendar | None = None, settings: EventSettings = DEFAULT_EVENTS
 ) -> DataFrame:
     """The columns of ``users`` and the same features packed for a model, without making a column of each day."""
-    calendar = calendar or Calendar.of_log(actions, settings)
-    table = _features(users, actions, calendar, settings, ["open_spans"])
+    calendar, heavy_users = (calendar, None) if calendar else calendar_and_heavy_users(actions, settings)
+    table = _features(users, actions, calendar, settings, heavy_users, ["open_spans"])
     days = [by_calendar.day_column(day, settings) for day in calendar.days]
     return packed(table, table.columns[len(users.columns) :], arrays={"open_spans": days})
 
 
 def _features(
-    users: DataFrame, actions: DataFrame, calendar: Calendar, settings: EventSettings, days: list[str]
+    users: DataFrame,
+    actions: DataFrame,
+    calendar: Calendar,
+    settings: EventSettings,
+    heavy_users: list[int] | None,
+    days: list[str],
 ) -> DataFrame:
     steps, latest = by_type.step_blocks(settings), by_type.latest_timings(settings)
     per_type = by_type.type_shares(settings) | by_type.type_recencies(settings) | by_type.recency_differences(settings)
@@ -50,7 +63,8 @@ def _features(
             .join((per_type | by_type.activity()).summarise(rows, "_totals"), "userid", "left")
         )
 
-    return by_calendar.with_all_days(users, timeline(actions, summarise, settings.latest_types), calendar).selectExpr(
+    summary = timeline(actions, summarise, settings.latest_types, heavy_users)
+    return by_calendar.with_all_days(users, summary, calendar).selectExpr(
         *map(quoted, users.columns),
         *(quoted(by_calendar.month_column(month, settings)) for month in calendar.months),
         *days,

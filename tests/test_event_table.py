@@ -5,7 +5,8 @@ from datetime import date
 
 import pytest
 
-from funnelcast.operators.calendar_features import Calendar, daily_open_spans, monthly_opens
+from funnelcast.operators import skew
+from funnelcast.operators.calendar_features import Calendar, calendar_and_heavy_users, daily_open_spans, monthly_opens
 from funnelcast.operators.columns import packed, vector_names
 from funnelcast.operators.frames import small_table
 from funnelcast.operators.snapshots import monthly_snapshots
@@ -123,10 +124,23 @@ def test_a_calendar_is_recovered_from_column_names(users, actions):
     assert Calendar.of_columns(event_features(users, actions).columns) == Calendar.of_log(actions)
 
 
+def test_one_scan_finds_every_day_and_the_heavy_users(spark, users, monkeypatch):
+    log = spark.range(400_000).selectExpr(
+        "IF(id % 2 = 0, 1, id) AS userid", "IF(id % 10001 = 0, 1, 2) AS actiontype", "id * 10 AS actiontime"
+    )
+    calendar, heavy_users = calendar_and_heavy_users(log)
+    assert (calendar, heavy_users) == (Calendar.of_log(log), skew.heavy_keys(log, ["userid"]))
+    assert (len(calendar.days), len(heavy_users)) == (40, 1)
+
+    monkeypatch.setattr(skew, "heavy_keys", lambda *_: pytest.fail("the log was probed again"))
+    assert Calendar.of_columns(event_features(users, log).columns) == calendar
+
+
 def test_a_log_with_too_many_days_for_columns_still_has_its_months(spark, users):
     log = spark.range(10_001).selectExpr("1L AS userid", "1 AS actiontype", f"id * {DAY} AS actiontime")
-    with pytest.raises(ValueError, match="pin a calendar"):
-        Calendar.of_log(log)
+    for find in (Calendar.of_log, calendar_and_heavy_users):
+        with pytest.raises(ValueError, match="pin a calendar"):
+            find(log)
     _, *opens = monthly_opens(users, log).where("userid = 1").first()
     assert (len(opens), sum(opens), opens[:3]) == (329, 10_001, [31, 28, 31])
 
