@@ -9,6 +9,14 @@ from pyspark.sql.types import StructType
 
 from funnelcast.sources.commits import CommitLog, KeyedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+# Streams keep their state for ever, so it must not live on the heap.
+STATE_STORE_DEFAULTS = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class StreamJob:
@@ -35,7 +43,13 @@ def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str, **
 def each_batch(
     stream: DataFrame, folder: str, table: CommitLog, process: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """Hand every micro-batch and its tag to ``process``, whose last act is to commit that tag to ``table``."""
+    """Hand every micro-batch and its tag to ``process``, whose last act is to commit that tag to ``table``.
+
+    A session that has not chosen a state store is set to RocksDB. A job that has run before keeps its store.
+    """
+    for name, value in STATE_STORE_DEFAULTS.items():
+        if stream.sparkSession.conf.get(name, None) is None:
+            stream.sparkSession.conf.set(name, value)
 
     def once(batch: DataFrame, number: int) -> None:
         tag = f"batch-{number}"
