@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.llm.documents import readable
 from funnelcast.llm.task_files import NewFile, TaskFolder, gunzip_member, gzip_member
 from funnelcast.runtime import ship_package, shuffle_partitions
 from funnelcast.sources import files
@@ -43,7 +44,8 @@ class Shard(NamedTuple):
 
 
 def target_uri(url: Column) -> Column:
-    """The URL with its white space percent-encoded, so that it fits in a header or an index line."""
+    """The URL in valid UTF-8 with its white space percent-encoded, so that it fits in a header or an index line."""
+    url = readable(url)
     for blank in " \t\r\n":
         url = F.replace(url, F.lit(blank), F.lit(f"%{ord(blank):02X}"))
     return F.coalesce(F.nullif(url, F.lit("")), F.lit(MISSING_URL))

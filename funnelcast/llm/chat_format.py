@@ -18,6 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelcast.llm.documents import readable
 from funnelcast.operators.ranking import numbered_within
 from funnelcast.operators.skew import by_weight, measured_join
 from funnelcast.runtime import checkpoint
@@ -195,16 +196,16 @@ def format_conversations(
 
     A turn is never cut: one that does not fit beside the system turn gets a window marked ``over_budget``.
     Null roles and texts count as empty, and null ids form one conversation. Turns without a number come
-    last, ties are ordered by role and text, and repeated rows all stay. Further columns are ignored, and no
-    rows give no windows.
+    last, ties are ordered by role and text, and repeated rows all stay. Malformed UTF-8 becomes U+FFFD, so
+    that it cannot shift the mask. Further columns are ignored, and no rows give no windows.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = readable("text")
     tokens = F.regexp_count(text, F.lit(ROUGH_TOKEN)) if text_tokens is None else F.coalesce(text_tokens, F.lit(0))
     turns = conversations.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
         "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
+        readable("role").alias("role"),
         text.alias("text"),
         (tokens.cast("long") + TURN_TOKENS).alias("tokens"),
     )

@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """A text with null as empty and U+FFFD for bytes that are not UTF-8, which Parquet and Arrow let through."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def uniform_draw(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but is fixed by the keys."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import balanced_slices, flat_bytes, prepare_text_workers, release_idle_memory
-from funnelcast.llm.documents import uniform_draw, whole_text
+from funnelcast.llm.documents import readable, uniform_draw, whole_text
 from funnelcast.operators.skew import measured_join
 from funnelcast.runtime import checkpoint
 
@@ -186,13 +186,13 @@ def _has_letter() -> Column:
 
 
 def _valid_text() -> Column:
-    return F.make_valid_utf8("text").alias("text")
+    return readable("text").alias("text")
 
 
 def fit_languages(labelled: DataFrame, settings: LanguageSettings = DEFAULT_LANGUAGES) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone, skipping rows without a language or without a letter."""
     prepare_text_workers(labelled.sparkSession)
-    rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
+    rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).selectExpr("make_valid_utf8(lang) AS lang", "text")
     draw = uniform_draw("text")
     sizes = checkpoint(
         rows.groupBy("lang").agg(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import bounds_of, prepare_text_workers
+from funnelcast.llm.documents import readable, whole_text
 from funnelcast.llm.tokenizer import load_encoder
 from funnelcast.operators.ranking import numbered_within
 from funnelcast.operators.skew import by_weight
@@ -137,12 +138,12 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, settings: PackingS
     result does not depend on how the input is partitioned.
 
     A null or empty text is just ``end_id``, and a long text spans several sequences. Rows that share an
-    id, null included, are all packed and told apart by ``occurrence``, from 0. Other columns are
-    ignored, and no rows give no pieces.
+    id, null included, are all packed and told apart by ``occurrence``, from 0. Malformed UTF-8 is encoded
+    as U+FFFD. Other columns are ignored, and no rows give no pieces.
     """
     prepare_text_workers(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    (size,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
+    texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+    (size,) = documents.agg(F.sum(F.octet_length(whole_text()) + 1)).first()
     pools = math.ceil((size or 1) / settings.pool_bytes)
     tasks = min(pools, max(shuffle_partitions(documents.sparkSession), pools // POOLS_PER_TASK))
 

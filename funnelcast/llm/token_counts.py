@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import prepare_text_workers
+from funnelcast.llm.documents import readable
 from funnelcast.llm.tokenizer import load_encoder
 
 
@@ -20,13 +21,14 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) ->
     def token_lengths(texts: pa.Array) -> pa.Array:
         return pa.array(load_encoder(tokenizer_path).lengths(texts))
 
-    return token_lengths(text)
+    return token_lengths(readable(text))
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` for the column ``text``, replacing columns of those names.
 
-    Every row stays, repeated ones too, and no other column is looked at. A null text counts as empty.
+    Every row stays, repeated ones too, and no other column is looked at. A null text counts as empty,
+    and malformed UTF-8 is encoded as U+FFFD. No rows give no rows.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     tokens = token_count(documents.sparkSession, "text", tokenizer_path)
