@@ -4,8 +4,14 @@ Each stage takes the documents that the one before it kept. All but the last ret
 columns: the filters drop rows, and the mix repeats a row, id included, as often as it takes it. What a
 stage does with nulls, blank texts and repeated rows is stated by the function that it calls; an empty
 table passes through all of them.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.llm.exact_dedup import drop_exact_copies
@@ -13,9 +19,11 @@ from funnelcast.llm.language_id import drop_unidentified, fit_languages
 from funnelcast.llm.mixing import cycling_weights, mix_documents
 from funnelcast.llm.packing import pack_documents
 from funnelcast.llm.queries import PACKING, SOURCE_WEIGHTS, TOKENIZER, with_checksums
+from funnelcast.llm.sequences import training_sequences
 from funnelcast.llm.simhash import drop_near_copies
+from funnelcast.llm.stages import input_version, stored_once
 from funnelcast.llm.tokenizer import tokenizer_file
-from funnelcast.runtime import staged
+from funnelcast.runtime import build_session, work_folder
 from funnelcast.sources.tables import read_table
 
 
@@ -55,7 +63,31 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, writing each result to the shared folder and reading it back."""
+    return run_in(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep the results in ``folder`` and skip the stages that finished there on the same input.
+
+    Changed settings go unnoticed, so they need a new folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    version = input_version(docs)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        docs = spark.read.parquet(stored_once(spark, f"{folder}/{version}/{name}", partial(stage, spark, docs, sf_dir)))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or continue the stages, store the padded training sequences and print where they are."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for each stage's result and the sequences; reuse it to continue a run")
+    options, spark = parser.parse_args(arguments), build_session()
+    pieces = run_in(spark, options.tables, f"{options.output}/stages")
+    sequences = partial(training_sequences, pieces, PACKING.capacity)
+    print(stored_once(spark, f"{options.output}/sequences/{input_version(pieces)}", sequences))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,9 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from funnelcast.llm.stages import input_version
 from funnelcast.runtime import staged
 from tests.llm.samples import documents, prose, sample_rows, with_clashing_columns
 from tests.support import data_folder
@@ -39,3 +42,30 @@ def test_the_sample_corpus_becomes_full_sequences_of_distinct_texts(spark):
 
 def test_an_empty_corpus_passes_every_stage(spark):
     assert all(result.isEmpty() for result in stage_results(spark, documents(spark, [])).values())
+
+
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    table, called = str(tmp_path / "documents.parquet"), []
+    documents(spark, [(1, "one two"), (2, "three")]).write.parquet(table)
+
+    def sound(spark, docs, sf_dir):
+        called.append("sound")
+        return docs
+
+    def failing_once(spark, docs, sf_dir):
+        called.append("failing_once")
+        return docs if len(called) > 2 else docs.where("assert_true(doc_id < 2, 'stopped') IS NULL")
+
+    stages = [("sound", sound), ("failing_once", failing_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    arguments = [str(tmp_path), str(tmp_path / "out")]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert called == ["sound", "failing_once", "failing_once"]
+    (sequence,) = spark.read.parquet(capsys.readouterr().out.splitlines()[-1]).collect()
+    assert (sequence.n_tokens, sequence.doc_ids, sequence.offsets) == (5, [1, 2], [0, 3])
+
+    before = input_version(spark.read.parquet(table))
+    documents(spark, [(3, "four")]).write.mode("append").parquet(table)
+    assert input_version(spark.read.parquet(table)) != before
