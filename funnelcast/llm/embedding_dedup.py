@@ -164,6 +164,13 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": node, "other": node[forest.roots], "links": links.astype(np.int64)}).filter(links > 0)
 
 
+def _members(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each row's id with its distinct vector's ``node`` and ``copies``. Only repeated vectors are looked up again."""
+    columns = "vec_id", "node", "copies"
+    repeated = measured_join(rows, vectors.where("copies > 1").drop("vec_id"), ["label", "embedding"], "inner")
+    return vectors.where("copies = 1").select(*columns).unionByName(repeated.select(*columns))
+
+
 def similar_vectors(embeddings: DataFrame, settings: RangeJoinSettings = DEFAULT_RANGE_JOIN) -> DataFrame:
     """Link the rows of equal ``label`` whose ``embedding`` has a cosine of ``min_cosine`` or more, missing none.
 
@@ -180,16 +187,16 @@ def similar_vectors(embeddings: DataFrame, settings: RangeJoinSettings = DEFAULT
     usable = F.coalesce(F.col("label").isNotNull() & finite & ((lowest != 0) | (highest != 0)), F.lit(False))
     rows = embeddings.where(usable).select("vec_id", "label", "embedding")
 
-    distinct = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"))
+    distinct = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
     vectors = checkpoint(distinct.withColumns({"width": F.size("embedding"), "node": F.monotonically_increasing_id()}))
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, settings.min_cosine)
 
-    tiles = _tiles(vectors, settings).groupBy(*GROUP, "cell", "down", "across")
+    tiles = _tiles(vectors.drop("vec_id"), settings).groupBy(*GROUP, "cell", "down", "across")
     found = checkpoint(tiles.applyInArrow(join_tile, "node long, other long, links long"))
     totals = checkpoint(found.groupBy("node").agg(F.sum("links").alias("links")))
-    members = checkpoint(lookup_join(rows, vectors, ["label", "embedding"]).select("vec_id", "node", "copies"))
+    members = checkpoint(_members(rows, vectors))
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     counted = checkpoint(lookup_join(members, totals, ["node"]).select("vec_id", "node", n_links))
     linked = with_component_ids(counted, found.drop("links"), "vec_id").select("vec_id", "n_links", "component_id")
