@@ -22,6 +22,11 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def spare_name(table: DataFrame) -> str:
+    """A name for a working column that no column of the table has."""
+    return "spare".ljust(1 + max(map(len, table.columns)), "_")
+
+
 def uniform_draw(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but is fixed by the keys."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53

@@ -6,28 +6,39 @@ C, with exclusions). The statistics are frozen, so these costs are worked out on
 the language that codes it in the fewest bits.
 
 Texts are coded in lower case, with every run of ASCII characters other than letters as one space.
+
+Each tree is built in a task and kept whole in a table. Trees reach the texts in groups that fit
+``spark.funnelcast.broadcastBytes``, one group per pass, so there may be any number of languages.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import balanced_slices, flat_bytes, prepare_text_workers, release_idle_memory
-from funnelcast.llm.documents import readable, uniform_draw, whole_text
-from funnelcast.operators.skew import measured_join
-from funnelcast.runtime import checkpoint
+from funnelcast.llm.documents import readable, spare_name, uniform_draw, whole_text
+from funnelcast.operators.skew import broadcast_limit, measured_join
+from funnelcast.runtime import checkpoint, staged
 
 UNDETERMINED = "und"
 SPACE = 32
 BYTES_AT_ONCE = 2**20
 
+# One in this many labelled texts is first held out, to measure what unseen text of its language costs.
+HELD_OUT_EVERY = 8
+
+# What any text may cost beyond its language's limit, so that a short one is not rejected for one rare word.
+GRACE_BITS = 48
+
 _BYTES = np.arange(256, dtype=np.uint8)
 SYMBOLS = np.where((_BYTES >= 128) | ((_BYTES >= ord("a")) & (_BYTES <= ord("z"))), _BYTES, SPACE).astype(np.uint8)
 
@@ -37,13 +48,11 @@ class LanguageSettings:
     """``order`` is the longest context in bytes, 6 at most.
 
     Each language learns from a draw of whole texts with about ``sample_bytes`` bytes, or from all if it has
-    fewer. The model keeps the ``max_grams`` commonest pairs of a longest context and a byte, over all languages,
-    which bounds what is collected and broadcast at about 32 bytes times ``order + 1`` for each.
+    fewer. Nothing else bounds its tree, and no statistic is pruned.
     """
 
     order: int = 4
     sample_bytes: int = 4_000_000
-    max_grams: int = 2_000_000
 
     def __post_init__(self):
         if not 0 <= self.order <= 6:
@@ -131,54 +140,108 @@ class ContextTree:
         return bits
 
 
+class Language(NamedTuple):
+    """A tree, the bits that its share of the labelled texts costs, and the bits per byte of its held-out text."""
+
+    name: str
+    tree: ContextTree
+    prior_bits: float
+    usual_bits: float
+
+    @classmethod
+    def of(cls, name: str, share: float, counts: pa.Table, order: int) -> "Language":
+        """From how often each ``gram`` was ``seen``, and how many of those times in ``held`` texts."""
+        grams, seen, held = (counts[column].to_numpy() for column in ("gram", "seen", "held"))
+        rest, usual_bits = seen > held, 8.0
+        if rest.any() and held.any():
+            trial = ContextTree.of(grams[rest], (seen - held)[rest], order)
+            usual_bits = np.average(trial.code_lengths(grams), weights=held)
+        return cls(name, ContextTree.of(grams, seen, order), -np.log2(share), usual_bits)
+
+
 @dataclass(frozen=True, eq=False)
-class LanguageModel:
-    """The languages in sorted order, each with its tree and the bits that its share of the labelled texts costs."""
+class LanguageGroup:
+    """Some languages, in sorted order, that a task holds at once."""
 
-    languages: tuple[str, ...]
-    trees: tuple[ContextTree, ...]
-    prior_bits: np.ndarray
+    languages: tuple[Language, ...]
     order: int
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each whole text (rows) in each language (columns). Equal grams are looked up once."""
-        bits = np.zeros((len(texts), len(self.trees)))
+    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of each whole text (rows) in each language (columns), and each text's number of coded bytes."""
+        bits, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for grams, bounds in _grams(texts, self.order):
+            # Equal grams are looked up once.
             coded = pa.array(grams).dictionary_encode()
             distinct, slots = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
             in_order, costs = np.argsort(distinct), np.empty(len(distinct))
             present = np.flatnonzero(np.diff(bounds))
-            for column, tree in enumerate(self.trees):
-                costs[in_order] = tree.code_lengths(distinct[in_order])
+            for column, language in enumerate(self.languages):
+                costs[in_order] = language.tree.code_lengths(distinct[in_order])
                 bits[present, column] += np.add.reduceat(costs.take(slots), bounds[present])
-        return bits
+            sizes += np.diff(bounds)
+        return bits, sizes
+
+    def best(self, texts: pa.Array) -> pa.Array:
+        """Per text the best ``lang``, its ``bits``, the ``odds`` of the whole group to it, and whether it ``fits``."""
+        best, least = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        odds, fits = np.full(len(texts), np.inf), np.zeros(len(texts), bool)
+        judged = texts.is_valid().to_numpy(zero_copy_only=False)
+        if self.languages and judged.any():
+            coded = map(self.code_lengths, balanced_slices(texts.drop_null(), BYTES_AT_ONCE // 2))
+            bits, sizes = map(np.concatenate, zip(*coded))
+            bits += [language.prior_bits for language in self.languages]
+            best[judged], least[judged] = bits.argmin(axis=1), bits.min(axis=1)
+            odds[judged] = np.exp2(least[judged, None] - bits).sum(axis=1)
+            limits = np.array([(language.usual_bits + 8) / 2 for language in self.languages])
+            fits[judged] = least[judged] <= sizes * limits[best[judged]] + GRACE_BITS
+        release_idle_memory()
+        names = pa.array([*(language.name for language in self.languages), UNDETERMINED]).take(best)
+        return pa.StructArray.from_arrays([names, least, odds, fits], ["lang", "bits", "odds", "fits"])
 
-    def prediction(self, spark: SparkSession) -> Column:
-        """For the column ``text``, a struct of ``lang_pred`` and ``score``, that language's posterior probability.
 
-        Ties go to the first language. A null text, one without a letter, and any text if no language was
-        learned, is ``und`` with score 0.
-        """
+@dataclass(frozen=True, eq=False)
+class LanguageModel:
+    """A ``table`` of ``lang`` and its pickled ``language``, and the sorted names in the ``groups`` that travel."""
+
+    table: DataFrame
+    groups: tuple[tuple[str, ...], ...]
+    order: int
+
+    @property
+    def languages(self) -> tuple[str, ...]:
+        """All learned languages, in sorted order."""
+        return tuple(chain.from_iterable(self.groups))
+
+    def group(self, number: int) -> LanguageGroup:
+        """Read one group from the table."""
+        rows = self.table.where(F.col("lang").isin(*self.groups[number])).collect()
+        return LanguageGroup(tuple(pickle.loads(row.language) for row in sorted(rows)), self.order)
+
+    def judge(self, documents: DataFrame, spare: str) -> tuple[DataFrame, Column]:
+        """The rows, perhaps with a further column ``spare``, and ``LanguageGroup.best`` over all groups for them."""
+        spark = documents.sparkSession
         prepare_text_workers(spark)
-        shared = spark.sparkContext.broadcast(self)
+        shared = spark.sparkContext.broadcast(self.group(0))
+        best = _best_of(shared)
+        for number in range(1, len(self.groups)):
+            documents = staged(documents.withColumn(spare, best), "languages_so_far")
+            shared.destroy()
+            shared = spark.sparkContext.broadcast(self.group(number))
+            best = _better(F.col(spare), _best_of(shared))
+        return documents, best
 
-        @F.arrow_udf("lang_pred string, score double")
-        def identify(texts: pa.Array) -> pa.Array:
-            return shared.value._identify(texts)
 
-        return identify(F.when(_has_letter(), _valid_text()))
+def _best_of(group: Broadcast) -> Column:
+    @F.arrow_udf("lang string, bits double, odds double, fits boolean")
+    def identify(texts: pa.Array) -> pa.Array:
+        return group.value.best(texts)
 
-    def _identify(self, texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        judged = texts.is_valid().to_numpy(zero_copy_only=False)
-        if self.languages and judged.any():
-            batches = balanced_slices(texts.drop_null(), BYTES_AT_ONCE // 2)
-            bits = np.concatenate([self.code_lengths(batch) for batch in batches]) + self.prior_bits
-            best[judged] = bits.argmin(axis=1)
-            scores[judged] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        release_idle_memory()
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+    return identify(F.when(_has_letter(), _valid_text()))
+
+
+def _better(earlier: Column, later: Column) -> Column:
+    winner = F.when(later.bits < earlier.bits, later).otherwise(earlier)
+    return winner.withField("odds", sum(each.odds * F.pow(2.0, winner.bits - each.bits) for each in (earlier, later)))
 
 
 def _has_letter() -> Column:
@@ -190,7 +253,7 @@ def _valid_text() -> Column:
 
 
 def fit_languages(labelled: DataFrame, settings: LanguageSettings = DEFAULT_LANGUAGES) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` alone, skipping rows without a language or without a letter."""
+    """Learn every language from ``text`` and ``lang`` alone, skipping rows without a language or without a letter."""
     prepare_text_workers(labelled.sparkSession)
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).selectExpr("make_valid_utf8(lang) AS lang", "text")
     draw = uniform_draw("text")
@@ -200,39 +263,72 @@ def fit_languages(labelled: DataFrame, settings: LanguageSettings = DEFAULT_LANG
             F.greatest(settings.sample_bytes / F.sum(F.octet_length("text")), F.min(draw)).alias("share"),
         )
     )
+    (all_texts,) = sizes.agg(F.sum("texts")).first()
     # Copies of a text are drawn together and then count once, so that they cannot crowd out the rest.
     sample = measured_join(rows, sizes, ["lang"]).where(draw <= F.col("share")).select("lang", _valid_text()).distinct()
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language in batch["lang"].unique():
-                slices = balanced_slices(batch["text"].filter(pc.equal(batch["lang"], language)), BYTES_AT_ONCE // 2)
+            for name, held in product(batch["lang"].unique(), (False, True)):
+                own = batch["text"].filter(pc.and_(pc.equal(batch["lang"], name), pc.equal(batch["held"], held)))
+                slices = balanced_slices(own, BYTES_AT_ONCE // 2)
                 for grams, _ in chain.from_iterable(_grams(texts, settings.order) for texts in slices):
-                    distinct, counts = np.unique(grams, return_counts=True)
-                    yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": distinct, "seen": counts})
+                    distinct, seen = np.unique(grams, return_counts=True)
+                    names = pa.repeat(name, len(seen))
+                    yield pa.record_batch({"lang": names, "gram": distinct, "seen": seen, "held": seen * held})
+
+    def build_tree(key: tuple[pa.Scalar, ...], counts: pa.Table) -> pa.Table:
+        name, texts = (part.as_py() for part in key)
+        language = Language.of(name, texts / all_texts, counts.sort_by("gram"), settings.order)
+        return pa.table({"lang": [name], "language": [pickle.dumps(language)]})
+
+    table = checkpoint(
+        sample.withColumn("held", F.crc32("text") % HELD_OUT_EVERY == 0)
+        .mapInArrow(count_grams, "lang string, gram long, seen long, held long")
+        .groupBy("lang", "gram")
+        .agg(F.sum("seen").alias("seen"), F.sum("held").alias("held"))
+        .join(sizes, "lang")
+        .groupBy("lang", "texts")
+        .applyInArrow(build_tree, "lang string, language binary")
+    )
+    tree_bytes = sorted(table.select("lang", F.length("language")).collect())
+    return LanguageModel(table, _grouped(tree_bytes, broadcast_limit(labelled.sparkSession)), settings.order)
 
-    counted = sample.mapInArrow(count_grams, "lang string, gram long, seen long")
-    counted = counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
-    grams = counted.orderBy(F.desc("seen"), "lang", "gram").limit(settings.max_grams).toArrow()
 
-    languages = sorted(grams["lang"].unique().to_pylist())
-    texts = dict(sizes.where(F.col("lang").isin(languages)).select("lang", "texts").collect())
-    own = (grams.filter(pc.equal(grams["lang"], language)) for language in languages)
-    trees = tuple(ContextTree.of(each["gram"].to_numpy(), each["seen"].to_numpy(), settings.order) for each in own)
-    prior_bits = -np.log2([texts[language] / sum(texts.values()) for language in languages])
-    return LanguageModel(tuple(languages), trees, prior_bits, settings.order)
+def _grouped(sizes: list[tuple[str, int]], limit: int) -> tuple[tuple[str, ...], ...]:
+    """The names in one or more runs whose sizes add up to ``limit`` at most, unless a run is a single name."""
+    groups, filled = [[]], 0
+    for name, size in sizes:
+        if groups[-1] and filled + size > limit:
+            groups.append([])
+            filled = 0
+        groups[-1].append(name)
+        filled += size
+    return tuple(map(tuple, groups))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` from each whole ``text``, replacing columns of those names.
+    """Add ``lang_pred`` and its posterior ``score`` from each whole ``text``, replacing columns of those names.
 
-    Every row stays, repeated ones too; no other column is looked at and nothing is shuffled.
+    Ties go to the first language. A null text, one without a letter, and any text if no language was learned,
+    is ``und`` with score 0. Every row stays, repeated ones too; no other column is looked at, nothing is
+    shuffled, and no rows give no rows.
     """
-    prediction = model.prediction(documents.sparkSession)
-    return documents.withColumns({"lang_pred": prediction.lang_pred, "score": prediction.score})
+    spare = spare_name(documents)
+    rows, best = model.judge(documents, spare)
+    return rows.withColumns({"lang_pred": best.lang, "score": 1 / best.odds}).drop(spare)
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, that are in a learned language with a probability of ``min_score`` or more."""
-    prediction = model.prediction(documents.sparkSession)
-    return documents.where((prediction.score > 0) & (prediction.score >= min_score))
+    """The rows that are in a learned language, with that language in ``lang`` where the column was null.
+
+    A posterior only compares the learned languages, so a text in none of them can still score 1. Besides
+    ``min_score``, its bits per byte must therefore lie nearer to those of its language's held-out text than to
+    the 8 of no compression, which rejects unknown scripts and noise. Null texts and those without a letter go.
+    Repeated rows are judged alike, all other columns stay as they are, and no rows give no rows.
+    """
+    spare = spare_name(documents)
+    rows, best = model.judge(documents, spare)
+    # Exploding a null drops its row, which filters and labels with one evaluation of the model.
+    kept = rows.withColumn(spare, F.explode(F.when(best.fits & (1 / best.odds >= min_score), F.array(best.lang))))
+    return (kept.withColumn("lang", F.coalesce("lang", spare)) if "lang" in documents.columns else kept).drop(spare)

@@ -1,5 +1,7 @@
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -8,8 +10,10 @@ import pytest
 
 from funnelcast.llm import language_id, queries
 from funnelcast.llm.language_id import LanguageSettings, drop_unidentified, fit_languages, identify_languages
+from funnelcast.operators.skew import BROADCAST_BYTES_SETTING
+from funnelcast.sources.tables import read_table
 from tests.llm.samples import documents, prose, sample_rows, with_clashing_columns
-from tests.support import assert_same_rows, data_folder, physical_plan
+from tests.support import assert_same_rows, data_folder, physical_plan, settings
 
 # Two invented languages that differ in their letters.
 LETTERS = {"aa": "aeinorst", "bb": "aéüközst"}
@@ -53,7 +57,7 @@ def test_code_lengths_are_exact(model, stretch, monkeypatch):
     texts = [prose(40, 99), "", "!!", prose(30, 98, LETTERS["bb"]).upper(), "  語言, x9y\0 ", TRAINING[0][1], "?"]
     expected = [bits_by_textbook(text, lang) for text in texts for lang in LETTERS]
     assert model.languages == tuple(LETTERS)
-    assert model.code_lengths(pa.array(texts)).ravel() == pytest.approx(expected)
+    assert model.group(0).code_lengths(pa.array(texts))[0].ravel() == pytest.approx(expected)
 
 
 def test_odd_rows_are_judged_by_their_whole_text_alone(spark, model):
@@ -75,6 +79,34 @@ def test_a_tie_goes_to_the_first_language_and_no_language_is_sampled_away(spark)
     assert_same_rows(found.select("lang_pred", "score"), [("yy", 0.5)] * 2)
 
 
+def test_many_languages_are_all_learned_and_score_alike_in_groups(spark):
+    alphabets = {f"l{at:02}": "".join(random.Random(at).sample(string.ascii_lowercase, 7)) for at in range(70)}
+    words = dict.fromkeys(alphabets, 3_000) | {"l41": 40}
+    training = documents(spark, [(0, prose(words[lang], 0, letters), lang) for lang, letters in alphabets.items()])
+    unseen = [(0, prose(60, 1, letters), lang) for lang, letters in alphabets.items()] + [(1, "a"), (2, None)]
+    unseen = with_clashing_columns(documents(spark, unseen))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "5000000"}):
+        in_groups = fit_languages(training)
+    at_once = fit_languages(training)
+    assert in_groups.languages == tuple(alphabets) and len(at_once.groups) == 1 < len(in_groups.groups)
+    found = identify_languages(unseen, in_groups)
+    assert all(row.lang_pred == row.lang for row in found.where("doc_id = 0").collect())
+    assert_same_rows(found, identify_languages(unseen, at_once))
+    assert_same_rows(drop_unidentified(unseen, in_groups), drop_unidentified(unseen, at_once))
+
+
+def test_unknown_scripts_and_noise_are_dropped_and_the_sample_documents_are_not(spark):
+    known = read_table(spark, data_folder("sf0.01"), "documents")
+    model = fit_languages(known.where("doc_id % 2 = 0"))
+    french = next(row["text"] for row in sample_rows("documents") if row["lang"] == "fr" and row["n_chars"] > 500)
+    # Made-up Russian, Chinese and keyboard noise.
+    strange = ["Сегодня мы долго гуляли по парку", "今天我们在公园里散步了很久", prose(30, 1, "qwertzxcvbnmjk")]
+    kept = drop_unidentified(documents(spark, [(0, text, None) for text in (*strange, french)]), model)
+    assert physical_plan(kept).count("identify(") == 1
+    assert_same_rows(kept.select("text", "lang"), [(french, "fr")])
+    assert drop_unidentified(known, model).count() >= 0.995 * known.count()
+
+
 def test_held_out_documents_of_the_sample_table_are_recognised(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows("documents")}
     found = queries.language_id(spark, data_folder("sf0.01")).collect()
