@@ -8,19 +8,25 @@ loss mask again. A window reads::
 
 A control string inside a role or text gets a backslash after its first character, and one more if it had
 some there already, so markers cannot be forged and the original can always be restored.
+
+A long conversation is formatted in overlapping segments. Where a window ends depends only on where it opens,
+so each segment can tell where it hands over to the next for any way it may be entered, and chaining
+these handovers gives the same windows as going through the whole conversation.
 """
 
 import re
+import unicodedata
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelcast.llm.conversations import by_length
 from funnelcast.llm.documents import readable
 from funnelcast.operators.ranking import numbered_within
-from funnelcast.operators.skew import by_weight, measured_join
+from funnelcast.operators.skew import measured_join
 from funnelcast.runtime import checkpoint
 
 BEGIN, FINISH = "<s>", "</s>"
@@ -29,34 +35,40 @@ TURN_START, MESSAGE, TURN_END = "<|start|>", "<|message|>", "<|end|>"
 # The template's own markers, and two that widely used tokenizers treat as special too.
 CONTROL_STRINGS = (BEGIN, FINISH, TURN_START, MESSAGE, TURN_END, "[INST]", "[/INST]")
 
-# A turn costs its three markers and its role besides its text, and a window its two markers.
-TURN_TOKENS, WINDOW_TOKENS = 4, 2
+# Markers are budgeted byte by byte, since a tokenizer need not know them.
+TURN_TOKENS, WINDOW_TOKENS = len(TURN_START + MESSAGE + TURN_END), len(BEGIN + FINISH)
 
-# Without a tokenizer, a run of letters or digits and every other visible character count as one token each.
-ROUGH_TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
+TURN_ORDER = ("unnumbered", "turn", "role", "text", "tokens")
 
 # A length that lets a slice run to the end of any array.
 MOST_ELEMENTS = 2**30
 
+# The handovers of this many segments are chained in one row.
+HANDOVERS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class WindowSettings:
     """A window repeats at most ``history_turns`` turns with ``history_tokens`` tokens, besides the system turn.
 
-    A new window also starts every ``segment_turns`` turns, so that a conversation of any length is formatted
-    in bounded pieces.
+    ``segment_turns`` bounds how much of a conversation is held in one row, and does not affect the windows.
     """
 
     budget: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
-    segment_turns: int = 256
+    segment_turns: int = 1024
     target_role: str = "assistant"
     system_role: str = "system"
 
     def __post_init__(self):
-        if not 0 <= self.history_turns <= self.segment_turns:
-            raise ValueError("history_turns must lie between 0 and segment_turns")
+        if min(self.budget, self.history_turns, self.segment_turns - 1) < 0:
+            raise ValueError("budget and history_turns must not be negative, and segment_turns must be positive")
+
+    @property
+    def reach(self) -> int:
+        """No window ends further than this many turns after its first new one."""
+        return self.budget // TURN_TOKENS
 
 
 DEFAULT_WINDOWS = WindowSettings()
@@ -78,68 +90,122 @@ def unescape(text: Column) -> Column:
     return F.when(text.contains("\\"), F.regexp_replace(text, rf"({_control_openings()})\\", "$1")).otherwise(text)
 
 
-def _positioned(turns: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Add each turn's ``position`` from 0 and, to the first turn of each segment, the first ``system`` turn."""
-    order = ["unnumbered", "turn", "role", "text"]
-    system_turn = F.when(F.col("role") == settings.system_role, F.struct("position", "role", "text", "tokens"))
+@cache
+def _growing_characters() -> tuple[str, int]:
+    """A pattern for the few characters that gain bytes in NFC and lower case, and the most bytes that one gains."""
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000)])
+    gains = {each: len(unicodedata.normalize("NFC", each).lower().encode()) - len(each.encode()) for each in characters}
+    return rf"(?=[^\x00-\xFF])[{''.join(each for each in gains if gains[each] > 0)}]", max(gains.values())
+
+
+def token_bound(text: Column) -> Column:
+    """The most tokens that a text can have if every token covers a byte or more, also after NFC and lower-casing."""
+    pattern, gain = _growing_characters()
+    return F.octet_length(text).cast("long") + gain * F.regexp_count(text, F.lit(pattern))
+
 
-    def plain(rows: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        rows = rows.withColumn("position", (F.row_number().over(so_far) - 1).cast("long"))
-        return rows.withColumn("system", F.min(system_turn).over(Window.partitionBy("conv_id")))
+def _first_system_turn(settings: WindowSettings) -> Column:
+    turn = F.struct("position", "role", "text", "tokens")
+    return F.min(F.when(F.col("role") == settings.system_role, turn)).alias("system")
 
-    def split(rows: DataFrame) -> DataFrame:
-        rows = numbered_within(rows, "conv_id", order, "position").withColumn("key", F.struct("conv_id"))
-        systems = checkpoint(rows.groupBy("key").agg(F.min(system_turn).alias("system")))
-        return measured_join(rows, systems, ["key"]).drop("key")
 
-    opens_segment = F.col("position") % settings.segment_turns == 0
-    return by_weight(turns, ["conv_id"], plain, split).withColumn("system", F.when(opens_segment, F.col("system")))
+def _gathered_turns() -> Column:
+    """Aggregate: the turns in order, with the prefix sums of tokens ``before`` and ``through`` each."""
+    turn = F.struct("position", "role", "text", (F.col("through") - F.col("tokens")).alias("before"), "through")
+    return F.sort_array(F.collect_list(turn)).alias("turns")
 
 
-def _segments(turns: DataFrame, settings: WindowSettings) -> DataFrame:
-    """One row per segment: its ``turns``, led by ``lent`` ones from the segment before, with prefix sums."""
-    own = F.expr(f"position div {settings.segment_turns}")
-    reached = F.expr(f"(position + {settings.history_turns}) div {settings.segment_turns}")
-    is_own = F.col("segment") == own
-    so_far = Window.partitionBy("conv_id", "segment").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+def _whole(turns: DataFrame, settings: WindowSettings) -> DataFrame:
+    """One row per conversation: its ``turns``, its first ``system`` turn and the ``spans`` of its windows."""
+    so_far = Window.partitionBy("conv_id").orderBy(*TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    position = (F.row_number().over(so_far) - 1).cast("long")
     return (
-        turns.withColumn("segment", F.explode(F.sequence(own, reached)))
+        turns.withColumns({"position": position, "through": F.sum("tokens").over(so_far)})
+        .groupBy("conv_id")
+        .agg(_gathered_turns(), _first_system_turn(settings))
+        .withColumn("spans", _chained(_possible_spans(F.lit(0), F.size("turns"), settings), F.lit(0)))
+    )
+
+
+def _segmented(turns: DataFrame, settings: WindowSettings) -> DataFrame:
+    """The same per segment, for the windows that open in it. ``turns`` reaches as far to either side as they can."""
+    size = settings.segment_turns
+    rows = numbered_within(turns, "conv_id", TURN_ORDER, "position").withColumn("key", F.struct("conv_id"))
+    systems = checkpoint(rows.groupBy("key").agg(_first_system_turn(settings)))
+    needing = (f"greatest(position + {step}, 0) div {size}" for step in (-settings.reach, settings.history_turns))
+    so_far = Window.partitionBy("key", "segment").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    lent = F.col("lent")
+    gathered = (
+        rows.withColumn("segment", F.explode(F.sequence(*map(F.expr, needing))))
         .withColumn("through", F.sum("tokens").over(so_far))
-        .withColumn("before", F.col("through") - F.col("tokens"))
-        .groupBy("conv_id", "segment")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "role", "text", "before", "through"))).alias("turns"),
-            F.count_if(~is_own).cast("int").alias("lent"),
-            F.first(F.when(is_own, F.col("system")), ignorenulls=True).alias("system"),
-        )
-        .where(F.size("turns") > F.col("lent"))
+        .groupBy("key", "segment")
+        .agg(_gathered_turns(), F.expr(f"int(count_if(position < segment * {size})) AS lent"))
+        .where(F.size("turns") > lent)
     )
+    possible = _possible_spans(lent, F.least(lent + size, F.size("turns")), settings)
+    segments = checkpoint(measured_join(gathered, systems, ["key"]).withColumn("possible", possible))
 
+    def handover(entry: Column) -> Column:
+        def follow(due: Column, span: Column) -> Column:
+            return F.when(span.first == due, span.last + 1).otherwise(due)
+
+        return F.greatest(F.aggregate("possible", lent + entry, follow) - lent - size, F.lit(0))
+
+    handovers = F.transform(F.sequence(F.lit(0), F.lit(settings.reach)), handover).alias("handovers")
+    entered = segments.join(_entries(segments.select("key", "segment", handovers)), ["key", "segment"])
+    return entered.select("key.*", "turns", "system", _chained(F.col("possible"), lent + F.col("entry")).alias("spans"))
 
-def _spans(settings: WindowSettings) -> Column:
-    """A segment's windows as indexes into ``turns``: history from ``lead``, new turns from ``first`` to ``last``."""
-    turns = F.col("turns")
 
-    def span(lead: Column, first: Column, last: Column) -> Column:
-        return F.array(F.struct(lead.alias("lead"), first.alias("first"), last.alias("last")))
+def _entries(segments: DataFrame) -> DataFrame:
+    """Each segment's ``entry``, the offset of its first window; ``handovers[entry]`` is that of the next segment.
 
-    def opened_at(first: Column) -> Column:
+    Runs of segments are joined into longer ones until a single one is left, which is entered at 0.
+    """
+    segments = checkpoint(segments)
+    if segments.where("segment > 0").isEmpty():
+        return segments.select("key", "segment", F.lit(0).alias("entry"))
+    runs = segments.groupBy("key", F.expr(f"segment div {HANDOVERS_AT_ONCE}").alias("run")).agg(
+        F.sort_array(F.collect_list(F.struct("segment", "handovers"))).handovers.alias("steps")
+    )
+    joined = "transform(steps[0], (unused, entry) -> aggregate(steps, entry, (at, step) -> step[at])) AS handovers"
+    of_runs = _entries(runs.selectExpr("key", "run AS segment", joined)).withColumnRenamed("segment", "run")
+    along = "aggregate(steps, array(entry), (so_far, step) -> array_append(so_far, step[element_at(so_far, -1)]))"
+    return (
+        runs.join(of_runs, ["key", "run"])
+        .selectExpr("key", "run", f"posexplode(slice({along}, 1, size(steps))) AS (at, entry)")
+        .selectExpr("key", f"run * {HANDOVERS_AT_ONCE} + at AS segment", "entry")
+    )
+
+
+def _possible_spans(start: Column, stop: Column, settings: WindowSettings) -> Column:
+    """The window that each of some ``turns`` would open: history from ``lead``, new turns ``first`` to ``last``."""
+    turns = F.col("turns")
+
+    def lead_for(first: Column) -> Column:
         def affordable(lead: Column) -> Column:
             history = turns[first].before - turns[lead].before
             return (history <= settings.history_tokens) & (_cost(lead, first) <= settings.budget)
 
         leads = F.sequence(F.greatest(first - settings.history_turns, F.lit(0)), first)
-        return span(F.coalesce(F.array_min(F.filter(leads, affordable)), first), first, first)
+        return F.coalesce(F.array_min(F.filter(leads, affordable)), first)
+
+    def span(lead: Column, offset: Column) -> Column:
+        first = start + offset
+        ends = F.sequence(first, F.least(first + settings.reach, F.size(turns) - 1))
+        last = F.coalesce(F.array_max(F.filter(ends, lambda end: _cost(lead, end) <= settings.budget)), first)
+        return F.struct(lead.alias("lead"), first.alias("first"), last.alias("last"))
+
+    return F.transform(F.transform(F.sequence(start, stop - 1), lead_for), span)
+
+
+def _chained(possible: Column, start: Column) -> Column:
+    """The span that opens at ``start``, then the one that opens right after it, and so on."""
 
-    def add_turn(spans: Column, index: Column) -> Column:
-        current = F.element_at(spans, -1)
-        extended = F.concat(F.slice(spans, 1, F.size(spans) - 1), span(current["lead"], current["first"], index))
-        fits = _cost(current["lead"], index) <= settings.budget
-        return F.when(fits, extended).otherwise(F.concat(spans, opened_at(index)))
+    def follow(chosen: Column, span: Column) -> Column:
+        due = F.coalesce(F.try_element_at(chosen, F.lit(-1)).last + 1, start)
+        return F.when(span.first == due, F.array_append(chosen, span)).otherwise(chosen)
 
-    own = F.sequence("lent", F.size(turns) - 1)
-    return F.aggregate(F.slice(own, 2, F.size(turns)), opened_at(F.col("lent")), add_turn)
+    return F.aggregate(possible, F.array().cast("array<struct<lead: int, first: int, last: int>>"), follow)
 
 
 def _repeats_system(lead: Column) -> Column:
@@ -192,25 +258,27 @@ def format_conversations(
     A window has ``conv_id``, its ``text``, ``loss_spans`` (``start`` from 0 and ``length``, in code points)
     over each new target text, ``n_tokens``, and ``repeated_turns`` followed by ``new_turns``, the first of
     which is at position ``first_turn`` of the conversation. Every turn is new in exactly one window.
-    ``text_tokens`` gives the tokens of a row's text, by default its words and punctuation marks.
+    Tokens are counted by ``token_bound``, so no tokenizer finds more in a window than ``n_tokens``. For fuller
+    windows, let ``text_tokens`` give the real count of each row's escaped text.
 
     A turn is never cut: one that does not fit beside the system turn gets a window marked ``over_budget``.
     Null roles and texts count as empty, and null ids form one conversation. Turns without a number come
     last, ties are ordered by role and text, and repeated rows all stay. Malformed UTF-8 becomes U+FFFD, so
     that it cannot shift the mask. Further columns are ignored, and no rows give no windows.
     """
-    text = readable("text")
-    tokens = F.regexp_count(text, F.lit(ROUGH_TOKEN)) if text_tokens is None else F.coalesce(text_tokens, F.lit(0))
+    role, text = readable("role"), readable("text")
+    tokens = token_bound(escape(text)) if text_tokens is None else F.greatest(text_tokens.cast("long"), F.lit(0))
     turns = conversations.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
         "turn",
-        readable("role").alias("role"),
+        role.alias("role"),
         text.alias("text"),
-        (tokens.cast("long") + TURN_TOKENS).alias("tokens"),
+        (TURN_TOKENS + token_bound(escape(role)) + tokens).alias("tokens"),
     )
-    windows = _segments(_positioned(turns, settings), settings).select(
-        "conv_id", F.inline_outer(F.transform(_spans(settings), lambda span: _window(span, settings)))
+    whole, segmented = partial(_whole, settings=settings), partial(_segmented, settings=settings)
+    windows = by_length(turns, settings.segment_turns, whole, segmented).select(
+        "conv_id", F.inline(F.transform("spans", lambda span: _window(span, settings)))
     )
     shown = F.array_join(F.transform("parts", lambda part: F.concat(part.head, part.body, F.lit(TURN_END))), "")
     return windows.withColumns(
