@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 
@@ -24,13 +26,26 @@ class Kind(IntEnum):
 
 
 class Mark(IntEnum):
-    """What the page's author says about an element, by its tag or by the words of its class, id and role."""
+    """What the page's author says that an element is, by its tag or by a name for content."""
 
     NONE = 0
     MAIN = 1
     ARTICLE = 2
-    FURNITURE_NAME = 3
-    FURNITURE_TAG = 4
+    FURNITURE = 3
+
+
+class Hint(IntEnum):
+    """How much an element's class, id or role sounds like furniture. It is evidence, never a decision."""
+
+    NONE = 0
+    # Like "side-effects": everyday words, which may as well name a topic.
+    FAINT = 1
+    # Like "comments-open": a word of page layout beside unknown ones.
+    PARTIAL = 2
+    # Like "sidebar-right": nothing but words of page layout.
+    WHOLE = 3
+    # Like "comment-list": the same, and about text that others wrote.
+    FOREIGN = 4
 
 
 BLOCK_KINDS = {
@@ -45,8 +60,7 @@ BLOCK_KINDS = {
     "h1": Kind.TITLE,
 }
 TAG_MARKS = {
-    **dict.fromkeys("aside dialog footer header menu nav".split(), Mark.FURNITURE_TAG),
-    "form": Mark.FURNITURE_NAME,
+    **dict.fromkeys("aside dialog footer header menu nav".split(), Mark.FURNITURE),
     "article": Mark.ARTICLE,
     "main": Mark.MAIN,
 }
@@ -68,15 +82,29 @@ IMPLIED_ENDS = {
 }
 
 # Words in the names that authors give to the parts of a page.
-ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
-FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup recommended related replies reply respond search share "
-    "sharing side sidebar signup social subscribe toolbar topbar widget".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement promo sponsored".split())
+FOREIGN_WORDS = ADVERT_WORDS | frozenset("comment comments disqus replies".split())
+LAYOUT_WORDS = FOREIGN_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs contentinfo cookie footer gdpr header masthead modal nav navbar newsletter pager "
+    "pagination popup sidebar signup subscribe toolbar topbar widget".split()
+)
+FURNITURE_WORDS = LAYOUT_WORDS | frozenset(
+    "advertising alert aside complementary consent cookies copyright dialog discussion foot legal login menu "
+    "navigation notice recommended related reply respond search share sharing side social sponsor".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
+NEUTRAL_WORDS = (ARTICLE_WORDS | MAIN_WORDS) | frozenset(
+    "area articles bar block body bottom box buttons col column container form global icons inner item left links "
+    "list media page panel posts primary reader right secondary section site slot stories text thread top unit user "
+    "wrap wrapper".split()
+)
+
+# The id of these elements is usually an anchor made from the words of a heading.
+ANCHORED_TAGS = frozenset("section h1 h2 h3 h4 h5 h6".split())
+
+# Every word of a name is also a feature of its own, hashed into this many.
+WORD_FEATURES = 2**15
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
@@ -91,21 +119,51 @@ MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*",
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class _Element(NamedTuple):
+    """What a start tag says. The text of an ``unread`` element is never part of the page."""
+
+    mark: Mark
+    hint: Hint
+    word_features: tuple[int, ...]
+    unread: bool
+    is_header: bool
+
+
+def _names(value: str) -> list[set[str]]:
+    return [{word.lower() for word in NAME_WORD.findall(name)} for name in MODIFIER.sub("", value).split()]
+
+
+def _hint(words: set[str], is_anchor: bool = False) -> Hint:
+    if words.isdisjoint(FURNITURE_WORDS):
+        return Hint.NONE
+    of_layout, all_known = not words.isdisjoint(LAYOUT_WORDS), words - FURNITURE_WORDS <= NEUTRAL_WORDS
+    if all_known and (of_layout or not is_anchor):
+        return Hint.WHOLE if words.isdisjoint(FOREIGN_WORDS) else Hint.FOREIGN
+    return Hint.PARTIAL if of_layout and not is_anchor else Hint.FAINT
+
+
 @lru_cache(maxsize=1024)
-def _describe(tag: str, attribute_text: str) -> tuple[Mark, bool, bool]:
-    """An element's mark, whether its text is never read as part of the page, and whether it is a header."""
+def _describe(tag: str, attribute_text: str) -> _Element:
     attributes = {name.lower(): value for name, value in ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", names))}
+    classes = _names(" ".join(attributes.get(name, "") for name in ("class", "role", "itemprop")))
+    ids = _names(attributes.get("id", ""))
+    words = set().union(*classes, *ids)
+    hint = max([Hint.NONE, *map(_hint, classes), *(_hint(name, tag in ANCHORED_TAGS) for name in ids)])
+    if "layout" in words:
+        hint = min(hint, Hint.PARTIAL)
+    if tag == "form":
+        hint = max(hint, Hint.WHOLE)
     unread = (
         tag in UNREAD_TAGS
         or "hidden" in attributes
         or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
-        or (tag not in BLOCK_KINDS and not words.isdisjoint(ADVERT_WORDS))
+        or (tag not in BLOCK_KINDS and hint == Hint.FOREIGN and not words.isdisjoint(ADVERT_WORDS))
     )
-    by_name = ((FURNITURE_WORDS, Mark.FURNITURE_NAME), (ARTICLE_WORDS, Mark.ARTICLE), (MAIN_WORDS, Mark.MAIN))
-    named = next((mark for known, mark in by_name if not words.isdisjoint(known)), Mark.NONE)
-    return max(named, TAG_MARKS.get(tag, Mark.NONE)), unread, (words | {tag}) & FURNITURE_WORDS == {"header"}
+    plain = set().union(*(name for name in classes + ids if name.isdisjoint(FURNITURE_WORDS)))
+    named = Mark.ARTICLE if plain & ARTICLE_WORDS else Mark.MAIN if plain & MAIN_WORDS else Mark.NONE
+    features = tuple(sorted(crc32(word.encode()) % WORD_FEATURES for word in words))
+    is_header = (words | {tag}) & FURNITURE_WORDS == {"header"}
+    return _Element(max(named, TAG_MARKS.get(tag, Mark.NONE)), hint, features, unread, is_header)
 
 
 @dataclass(frozen=True, eq=False)
@@ -113,18 +171,21 @@ class PageTrees:
     """The nodes of some pages in document order, so that node N's subtree is the range from N to ``end[N]``.
 
     Each page has a root whose ``parent`` is -1. Leaves of text have ``chars`` above 0, and ``texts`` lists them.
+    ``words`` has a row of node and feature number for every word in the names of an element.
     """
 
     parent: np.ndarray
     depth: np.ndarray
     kind: np.ndarray
     mark: np.ndarray
+    hint: np.ndarray
     chars: np.ndarray
     link_chars: np.ndarray
     end: np.ndarray
     page: np.ndarray
     roots: np.ndarray
     texts: list[str]
+    words: np.ndarray
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """For every node, the sum of integers over itself and its descendants."""
@@ -146,6 +207,7 @@ class _TreeBuilder:
     def __init__(self):
         self.nodes: list[list[int]] = []
         self.texts: list[str] = []
+        self.words: list[tuple[int, int]] = []
         self._open: list[tuple[str, int]] = []
         self._open_tags: Counter = Counter()
         self._run: list[str] = []
@@ -177,9 +239,11 @@ class _TreeBuilder:
         self._add_text(html[at:])
         self._end_tag("")
 
-    def _add_node(self, kind: Kind, mark: Mark = Mark.NONE, chars: int = 0, link_chars: int = 0) -> int:
+    def _add_node(
+        self, kind: Kind, mark: Mark = Mark.NONE, hint: Hint = Hint.NONE, chars: int = 0, link_chars: int = 0
+    ) -> int:
         parent = self._open[-1][1] if self._open else -1
-        self.nodes.append([parent, len(self._open), kind, mark, chars, link_chars, len(self.nodes) + 1])
+        self.nodes.append([parent, len(self._open), kind, mark, hint, chars, link_chars, len(self.nodes) + 1])
         return len(self.nodes) - 1
 
     def _add_text(self, text: str) -> None:
@@ -193,7 +257,7 @@ class _TreeBuilder:
             kind = self.nodes[self._open[-1][1]][2]
             if kind == Kind.HEADING and self._title.startswith(text):
                 kind = Kind.TITLE
-            self._add_node(kind, Mark.NONE, len(text), min(len(text), self._link_chars))
+            self._add_node(kind, chars=len(text), link_chars=min(len(text), self._link_chars))
             self.texts.append(text)
         self._run, self._link_chars = [], 0
 
@@ -202,7 +266,7 @@ class _TreeBuilder:
             if tag in ("br", "hr"):
                 self._add_text(" ")
             return
-        mark, unread, is_header = _describe(tag, attributes)
+        mark, hint, word_features, unread, is_header = _describe(tag, attributes)
         if tag in BLOCK_KINDS:
             while self._open[-1][0] in IMPLIED_ENDS.get(tag, ("p",)):
                 self._pop()
@@ -213,8 +277,11 @@ class _TreeBuilder:
         elif tag in BLOCK_KINDS:
             self._end_run()
             # An article's own header holds its headline, unlike the header of the site.
-            mark = Mark.NONE if is_header and self._article_from else mark
-            self._push(tag, self._add_node(BLOCK_KINDS[tag], mark))
+            if is_header and self._article_from:
+                mark, hint = Mark.NONE, Hint.NONE
+            node = self._add_node(BLOCK_KINDS[tag], mark, hint)
+            self._push(tag, node)
+            self.words += [(node, feature) for feature in word_features]
             if mark == Mark.ARTICLE:
                 self._article_from = self._article_from or len(self._open)
         elif tag == "a" and "href" in attributes.lower():
@@ -263,5 +330,5 @@ def parse_pages(pages: Iterable[str]) -> PageTrees:
     for html in pages:
         builder.add_page(html.removeprefix("\N{BYTE ORDER MARK}"))
     columns = np.array(builder.nodes, np.int64).T.copy()
-    is_root = columns[0] < 0
-    return PageTrees(*columns, np.cumsum(is_root) - 1, np.flatnonzero(is_root), builder.texts)
+    is_root, words = columns[0] < 0, np.array(builder.words, np.int64).reshape(-1, 2)
+    return PageTrees(*columns, np.cumsum(is_root) - 1, np.flatnonzero(is_root), builder.texts, words)

@@ -4,11 +4,14 @@ Every node has a hidden state: whether main text lies in or below it. A node's f
 state, and a table of potentials ties it to its parent's. One sum-product pass up the tree and one down
 give every node's exact marginal, and the runs of text that are more likely content than not are kept.
 
+An element's tag and the words of its names weigh on that element alone, once for each run of text in it, and
+the edges carry the outcome downward. So a name can be outweighed, and names that no list knows can be learned.
+
 The weights are trained on labelled pages. Their Gaussian prior is centred on common sense, so that a
 layout that the training pages never show is still treated sensibly.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 from itertools import compress, pairwise
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import balanced_slices, bounds_of, prepare_text_workers
 from funnelcast.llm.documents import uniform_draw
-from funnelcast.llm.html_dom import Kind, Mark, PageTrees, parse_pages
+from funnelcast.llm.html_dom import WORD_FEATURES, Hint, Kind, Mark, PageTrees, parse_pages
 
 # The features of runs of text and of elements, with the log odds of content that each adds before training.
 TEXT_PRIORS = {
@@ -32,17 +35,29 @@ TEXT_PRIORS = {
     "link_share": -5.0,
     "loose_among_paragraphs": -5.0,
     "before_headline": -2.0,
-    "in_furniture": -14.0,
     "in_marked_content": 4.0,
     "beside_marked_content": -4.0,
     "beside_headline_scope": -4.0,
     "beside_densest_prose": -3.0,
 }
-ELEMENT_PRIORS = {"fork_in_prose": 1.0, "fork_elsewhere": -1.0, "furniture": -6.0, "link_list": -3.0}
+ELEMENT_PRIORS = {
+    "fork_in_prose": 1.0,
+    "fork_elsewhere": -1.0,
+    "link_list": -3.0,
+    "furniture_tag": -14.0,
+    "whole_name": -14.0,
+    "partial_name": -10.0,
+    "faint_name": -1.5,
+    "named_wrapper": 0.0,
+}
 
 # Log potentials by the parent's state (rows) and the child's (columns), first for a child that shares its
 # parent's text with siblings and then for one that has it all.
-EDGE_PRIORS = np.array([[[0.0, -8.0], [0.0, 0.0]], [[0.0, -30.0], [-30.0, 0.0]]])
+IMPOSSIBLE = -1e9
+EDGE_PRIORS = np.array([[[0.0, IMPOSSIBLE], [0.0, 0.0]], [[0.0, IMPOSSIBLE], [IMPOSSIBLE, 0.0]]])
+
+# An element is needed for the article if it holds a body of prose this many times as long as any unnamed one.
+NEEDED_RATIO = 4
 
 # A headline's scope is the smallest element around it with this share of the page's longest prose.
 SCOPE_SHARE = 0.1
@@ -58,18 +73,32 @@ class TrainingSettings:
     max_page_bytes: int = 200_000
     prior_strength: float = 2.0
     steps: int = 80
-    learning_rate: float = 0.2
+    learning_rate: float = 1.0
 
 
 DEFAULT_TRAINING = TrainingSettings()
 
 
-def _furniture(trees: PageTrees) -> np.ndarray:
-    """Elements marked as furniture, except wrappers around the title and most text, or around all parts of a page."""
-    prose = trees.subtree_sums(trees.chars - trees.link_chars)
-    wraps_page = (trees.subtree_sums(trees.kind == Kind.TITLE) > 0) & (2 * prose > trees.page_maxima(prose))
-    wraps_page |= (trees.subtree_sums(trees.mark > Mark.NONE) > 1) & (prose == trees.page_maxima(prose))
-    return (trees.mark == Mark.FURNITURE_TAG) | ((trees.mark == Mark.FURNITURE_NAME) & ~wraps_page)
+def _wrappers(trees: PageTrees) -> np.ndarray:
+    """The elements that look, by what they hold, as if the article or a part of it lay inside, whatever their name."""
+
+    def holds(chosen: np.ndarray) -> np.ndarray:
+        return trees.subtree_sums(chosen) > 0
+
+    own = (trees.chars - trees.link_chars) * ~trees.inside(trees.mark == Mark.FURNITURE)
+    prose, bodies = trees.subtree_sums(own), _gathered(trees, own * (trees.kind != Kind.TITLE))
+    named, is_marked = trees.hint > Hint.FAINT, np.isin(trees.mark, (Mark.MAIN, Mark.ARTICLE))
+    around_page = holds(trees.kind == Kind.TITLE) & (2 * prose > trees.page_maxima(prose))
+    around_page |= (trees.subtree_sums(named | (trees.mark > Mark.NONE)) > 1) & (prose == trees.page_maxima(prose))
+    needed = holds(bodies > NEEDED_RATIO * trees.page_maxima(bodies * ~trees.inside(named)))
+    opens_with_heading = np.roll(np.isin(trees.kind, (Kind.TITLE, Kind.HEADING)), -1)
+    is_section = opens_with_heading & (2 * bodies > trees.subtree_sums(trees.chars))
+    is_section &= bodies >= SCOPE_SHARE * trees.page_maxima(bodies)
+    return (
+        around_page
+        | ((trees.hint == Hint.WHOLE) & needed & holds(is_marked))
+        | ((trees.hint < Hint.WHOLE) & (needed | holds(is_marked) | is_section))
+    )
 
 
 def _marked_content(trees: PageTrees, in_furniture: np.ndarray) -> np.ndarray:
@@ -101,8 +130,10 @@ def node_features(trees: PageTrees) -> np.ndarray:
     def beside(region: np.ndarray) -> np.ndarray:
         return trees.page_maxima(region) & ~region
 
-    is_text, furniture = trees.chars > 0, _furniture(trees)
-    in_furniture = trees.inside(furniture)
+    is_text, wraps = trees.chars > 0, _wrappers(trees)
+    hint, runs = trees.hint * ~wraps, trees.subtree_sums(trees.chars > 0)
+    # The landmarks of a page, such as its headline, are looked for outside of likely furniture.
+    in_furniture = trees.inside((trees.mark == Mark.FURNITURE) | (hint > Hint.FAINT))
     marked = _marked_content(trees, in_furniture)
     prose = (trees.chars - trees.link_chars) * ~in_furniture
     titles = prose * (trees.kind == Kind.TITLE)
@@ -139,8 +170,12 @@ def node_features(trees: PageTrees) -> np.ndarray:
     of_elements = {
         "fork_in_prose": forks & (holds_densest | in_densest | marked),
         "fork_elsewhere": forks & ~(holds_densest | in_densest | marked),
-        "furniture": furniture,
         "link_list": forks & (link_share > 0.5) & ~holds_densest,
+        "furniture_tag": runs * (trees.mark == Mark.FURNITURE),
+        "whole_name": runs * (hint >= Hint.WHOLE),
+        "partial_name": runs * (hint == Hint.PARTIAL),
+        "faint_name": runs * (hint == Hint.FAINT),
+        "named_wrapper": runs * (wraps & (trees.hint > Hint.FAINT)),
     }
     columns = [of_text[name] * is_text for name in TEXT_PRIORS]
     return np.column_stack(columns + [of_elements[name] * ~is_text for name in ELEMENT_PRIORS])
@@ -150,6 +185,8 @@ class _Field(NamedTuple):
     """What inference needs of some trees. ``levels`` lists the nodes of each depth, the roots first."""
 
     features: np.ndarray
+    words: np.ndarray
+    word_values: np.ndarray
     parent: np.ndarray
     sort: np.ndarray
     levels: list[np.ndarray]
@@ -160,7 +197,9 @@ class _Field(NamedTuple):
         has_text = trees.subtree_sums(trees.chars) > 0
         parent, depth = np.where(has_text, trees.parent, -1), trees.depth * has_text
         levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-        return cls(node_features(trees), parent, (_children_with_text(trees)[parent] == 1).astype(np.intp), levels)
+        word_values = trees.subtree_sums(trees.chars > 0)[trees.words[:, 0]]
+        sort = (_children_with_text(trees)[parent] == 1).astype(np.intp)
+        return cls(node_features(trees), trees.words, word_values, parent, sort, levels)
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -192,30 +231,34 @@ def _statistics(field: _Field, marginals: np.ndarray, given_parent: np.ndarray)
     above, given = marginals[field.parent[child]], given_parent[child]
     pairs = np.column_stack([1 - above, above])[:, :, None] * np.stack([1 - given, given], axis=2)
     by_sort = np.eye(2)[field.sort[child]].T @ pairs.reshape(-1, 4)
-    return np.concatenate([marginals @ field.features, by_sort.ravel()])
+    by_word = np.bincount(field.words[:, 1], marginals[field.words[:, 0]] * field.word_values, WORD_FEATURES)
+    return np.concatenate([marginals @ field.features, by_sort.ravel(), by_word])
 
 
 @dataclass(frozen=True, eq=False)
 class ContentModel:
-    """The weights of the node features, followed by the log potentials of the edges."""
+    """The weights of the node features, the log potentials of the edges, and the weights of the words of names."""
 
     weights: np.ndarray
 
     def infer(self, field: _Field) -> tuple[np.ndarray, np.ndarray]:
         """``sum_product`` with these weights."""
-        of_nodes, of_edges = np.split(self.weights, [field.features.shape[1]])
+        of_nodes, of_edges, of_words = np.split(self.weights, [field.features.shape[1], -WORD_FEATURES])
         potentials = of_edges.reshape(EDGE_PRIORS.shape)[field.sort]
-        return sum_product(field.features @ of_nodes, potentials, field.parent, field.levels)
+        by_name = np.bincount(field.words[:, 0], of_words[field.words[:, 1]] * field.word_values, len(field.parent))
+        return sum_product(field.features @ of_nodes + by_name, potentials, field.parent, field.levels)
 
     def is_content(self, trees: PageTrees) -> np.ndarray:
         """Whether each node more likely holds main text than not."""
         return self.infer(_Field.of(trees))[0] > 0.5
 
 
-UNTRAINED = ContentModel(np.array([*TEXT_PRIORS.values(), *ELEMENT_PRIORS.values(), *EDGE_PRIORS.ravel()]))
+UNTRAINED = ContentModel(
+    np.concatenate([[*TEXT_PRIORS.values(), *ELEMENT_PRIORS.values()], EDGE_PRIORS.ravel(), np.zeros(WORD_FEATURES)])
+)
 
 
-def _true_states(trees: PageTrees, main_texts: list[str]) -> np.ndarray:
+def _true_states(trees: PageTrees, main_texts: Sequence[str]) -> np.ndarray:
     """Align each page's runs with its labelled blocks in order, since an advert may repeat a line of the article."""
     leaves, is_main = np.flatnonzero(trees.chars), np.zeros(len(trees.chars), bool)
     bounds = bounds_of(np.bincount(trees.page[leaves], minlength=len(main_texts)))
@@ -229,18 +272,20 @@ def _true_states(trees: PageTrees, main_texts: list[str]) -> np.ndarray:
 def fit_content_model(labelled: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> ContentModel:
     """Maximise the posterior on pages with ``html`` and their ``main_text``, one block per line.
 
-    Every page is also shown without its author's marks, and once more with its loose text as paragraphs, so
+    Every page is also shown without marks and names, and once more with its loose text as paragraphs, so
     that the model learns to rely on structure too. Rows with a null in either column are skipped, and without
     any rows the prior is the model.
     """
     size = F.greatest(F.octet_length("html"), F.octet_length("main_text"))
     usable = labelled.select("html", "main_text").dropna().where(size <= settings.max_page_bytes)
     sample = usable.orderBy(F.xxhash64("html", "main_text")).limit(settings.max_pages).collect()
-    if not sample:
-        return UNTRAINED
-    trees = parse_pages(row.html for row in sample)
-    states = _true_states(trees, [row.main_text for row in sample])
-    unmarked = replace(trees, mark=np.zeros_like(trees.mark))
+    return _fitted(*zip(*sample), settings) if sample else UNTRAINED
+
+
+def _fitted(pages: Sequence[str], main_texts: Sequence[str], settings: TrainingSettings) -> ContentModel:
+    trees = parse_pages(pages)
+    states = _true_states(trees, main_texts)
+    unmarked = replace(trees, mark=np.zeros_like(trees.mark), hint=np.zeros_like(trees.hint), words=trees.words[:0])
     loose = (trees.chars > 0) & (trees.kind == Kind.CONTAINER)
     all_paragraphs = replace(unmarked, kind=np.where(loose, Kind.PARAGRAPH, trees.kind))
     fields = [_Field.of(view) for view in (trees, unmarked, all_paragraphs)]
@@ -273,12 +318,15 @@ def _chosen_text(spark: SparkSession, choose: Callable[[PageTrees], np.ndarray],
 
 
 def labels_from_markup(pages: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
-    """Labelled pages without hand labelling: of a bounded draw, those whose authors marked where the content is."""
+    """Labelled pages without hand labelling: of a bounded draw, those whose authors marked where the content is.
+
+    No name counts against a text here, so these labels can correct what the model believes about names.
+    """
     share = 4 * settings.max_pages / max(1, pages.count())
     drawn = pages.where(uniform_draw("page_id") < share).where(F.octet_length("html") <= settings.max_page_bytes)
 
     def marked(trees: PageTrees) -> np.ndarray:
-        return _marked_content(trees, trees.inside(_furniture(trees)))
+        return _marked_content(trees, trees.inside(trees.mark == Mark.FURNITURE))
 
     main_text = _chosen_text(pages.sparkSession, marked, "\n")
     return drawn.select("html").distinct().withColumn("main_text", main_text).where("main_text != ''")
@@ -289,7 +337,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by one. Pages
     of any size and depth are read whole, and broken markup is mended. A null or empty page, or one that is
-    all furniture, gives an empty text. Every row stays, repeated ones too, and nothing is shuffled.
+    all furniture, gives an empty text, and a run with a marginal of exactly a half is left out. Malformed UTF-8
+    is read as U+FFFD. Every row stays, repeated ones too; nothing is shuffled, and no rows give no rows.
     """
     text = _chosen_text(pages.sparkSession, model.is_content, " ")
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop("html")

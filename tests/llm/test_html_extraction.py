@@ -18,6 +18,7 @@ from funnelcast.llm.html_extraction import (
 )
 from funnelcast.operators.frames import small_table
 from funnelcast.sources.tables import read_table
+from tests.llm.layouts import random_page
 from tests.llm.samples import prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, physical_plan
 
@@ -50,6 +51,21 @@ LAYOUTS = {
     f"<p>one two Ok.</section><section><p>{SECOND}</section></div><div><p>{OTHER}</div>",
 }
 
+SITE = f"<nav>{LINKS}</nav>{{}}<div class=sidebar><p>{OTHER}</div><div id=comments>{REPLIES}</div><footer>{OTHER}"
+SECTION = f"<h1>{TITLE}</h1><p>{FIRST} see<{{0}} {{1}}><h2>Part</h2><p>one two Ok.<p>{SECOND}</{{0}}>"
+TOPICS = ("side-effects", "related-work", "legal-status", "discussion", "ad-hoc-networks", "header-files")
+
+MISLEADING_NAMES = [
+    *(f"<{tag}>{SECTION.format('section', f'id={topic}')}</{tag}>" for topic in TOPICS for tag in ("article", "div")),
+    *(f"<article>{SECTION.format('div', f'class={name}')}</article>" for name in ("social-history", "cookie-recipe")),
+    f"<h1>{TITLE}</h1><article class='post comments-open'>{BODY}</article>",
+    f"<div class='layout sidebar-right'><article><h2>{TITLE}</h2>{BODY}</article></div>",
+    f"<div class='container sidebar-left'><article><h2>{TITLE}</h2>{BODY}</article><aside>{OTHER}</aside></div>",
+    f"<div class='layout sidebar-right'><h2>{TITLE}</h2>{BODY}</div>",
+    f"<article class=legal>{ARTICLE}</article>",
+    f"<article>{ARTICLE.replace('<h2>', '<h2 id=search>').replace('Ok.', '<i class=ad-hoc>Ok.</i>')}</article>",
+]
+
 ODD_PAGES = {
     None: "",
     "": "",
@@ -85,10 +101,32 @@ def test_marginals_match_enumeration():
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_layouts_that_training_never_saw(model, layout):
+def test_common_layouts(model, layout):
     assert extracted(model, LAYOUTS[layout]) == WANTED
 
 
+@pytest.mark.parametrize("number", range(len(MISLEADING_NAMES)))
+def test_a_name_that_sounds_like_furniture_does_not_cost_article_text(model, number):
+    assert extracted(model, MISLEADING_NAMES[number]) == WANTED
+    assert extracted(model, SITE.format(MISLEADING_NAMES[number])) == WANTED
+
+
+def precision_and_recall(model, seeds: range) -> tuple[float, float]:
+    """Over the blocks of text of random pages."""
+    found, wanted = set(), set()
+    for page, main_text in map(random_page, seeds):
+        trees = parse_pages([page])
+        found |= set(itertools.compress(trees.texts, model.is_content(trees)[trees.chars > 0]))
+        wanted |= set(main_text.split("\n"))
+    return len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+
+
+def test_training_beats_the_prior_on_held_out_layouts(spark):
+    trained = fit_content_model(small_table(spark, list(map(random_page, range(200))), "html string, main_text string"))
+    before, after = (precision_and_recall(each, range(1000, 1300)) for each in (UNTRAINED, trained))
+    assert after[0] > before[0] and after[1] > before[1] and min(after) > 0.97
+
+
 def test_training_overrules_the_prior(spark):
     def page(seed):
         blocks = [prose(4, seed), prose(50, seed + 1), prose(9, seed + 2)]

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm import queries
 from funnelcast.llm.chat_format import format_conversations, loss_texts
+from funnelcast.llm.exact_dedup import exact_duplicates
+from funnelcast.llm.html_extraction import UNTRAINED, extract_main_text
 from funnelcast.llm.language_id import fit_languages, identify_languages
+from funnelcast.llm.mixing import cycling_weights, plan_mix
 from funnelcast.llm.packing import pack_documents
+from funnelcast.llm.simhash import near_duplicates
 from funnelcast.llm.token_counts import count_tokens
 from funnelcast.llm.tokenizer import tokenizer_file
 from funnelcast.llm.warc import read_captures, write_archives
@@ -43,3 +47,15 @@ def test_an_archive_mends_the_url_and_keeps_the_payload_as_it_is(broken, tmp_pat
     write_archives(pages, str(tmp_path))
     records = read_captures(pages, str(tmp_path)).select("url", "payload")
     assert_same_rows(records, [(MENDED.replace(" ", "%20"), BROKEN)] * 2)
+
+
+def test_an_article_is_read_as_mended(broken):
+    pages = broken.select(F.concat(F.lit("<p>"), "text").alias("html"))
+    assert_same_rows(extract_main_text(pages, UNTRAINED), [(MENDED, len(MENDED))] * 2)
+
+
+def test_copies_are_found_and_words_are_counted(broken):
+    assert_same_rows(exact_duplicates(broken).select("doc_id", "keep_id"), [(0, 0), (1, 0)])
+    assert_same_rows(near_duplicates(broken).select("doc_id", "component_id"), [(0, 0), (1, 0)])
+    sourced = broken.withColumn("source", F.lit("web"))
+    assert_same_rows(plan_mix(sourced, cycling_weights(sourced, [1])).select("size", "taken"), [(4, 4)] * 2)
