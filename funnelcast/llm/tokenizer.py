@@ -5,8 +5,8 @@ tokens, truncation or padding. Two shortcuts rest on how a tokenizer treats whit
 found out by encoding a probe text whole and in parts:
 
 - A long text is cut at boundaries that no token crosses, so the library never works on a huge string.
-- If words are encoded apart from the spaces and punctuation around them, each distinct word is encoded once
-  and then remembered.
+- If words are encoded apart from what surrounds them, or with just the space before them, each distinct
+  word is encoded once and then remembered.
 """
 
 import os
@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from funnelcast.llm.batches import balanced_slices, bounds_of, flat_bytes, release_idle_memory, sums_between
 from funnelcast.llm.word_memo import WordMemo, merged
@@ -38,6 +39,7 @@ ID_LISTS = pa.list_(pa.uint32())
 # Candidates for safe boundaries. What a pattern matches is dropped when a text is cut there.
 MARKS = "!#$%&*,.:;?"
 AROUND_WORDS = re.compile(rf"[\x20\x09-\x0D]|(?<=[A-Za-z])(?=[{MARKS}])")
+BEFORE_WORDS = re.compile(rf"(?=[\x20\x09-\x0D][^\W_])|(?<=[\x09-\x0D])(?=[^\W_])|(?<=[A-Za-z])(?=[{MARKS}])")
 BEFORE_SPACE = re.compile(r"(?<=\w)(?= \w)")
 AT_SPACE = re.compile(r"(?<=\w) (?=\w)")
 PROBE = (
@@ -52,6 +54,13 @@ BYTE_CLASSES[list(string.whitespace.encode())] = SPACE
 BYTE_CLASSES[list(string.ascii_letters.encode())] = LETTER
 BYTE_CLASSES[list(MARKS.encode())] = MARK
 
+# For BEFORE_WORDS: ASCII letters and digits, and the UTF-8 lead bytes with which no white space begins.
+OPENS_WORD = np.zeros(256, bool)
+OPENS_WORD[[*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+
+# How byte-level vocabularies write a space.
+SPACE_SYMBOL = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -62,19 +71,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes arrays of texts; a null text counts as empty. ``word_ends`` are the ids, if any, that close a word."""
+    """Encodes arrays of texts, null as empty. Ids in ``word_ends`` close a word, those in ``word_starts`` open one."""
 
     def __init__(
         self,
         library: Callable[[list[str]], list[list[int]]],
         special_strings: Iterable[str] = (),
         word_ends: Iterable[int] = (),
+        word_starts: Iterable[int] = (),
     ):
-        self._library, self._word_ends = library, np.fromiter(word_ends, np.uint32)
+        self._library = library
+        self._word_ends, self._word_starts = np.fromiter(word_ends, np.uint32), np.fromiter(word_starts, np.uint32)
         probe = " ".join([PROBE, *special_strings])
         (whole,) = library([probe])
         safe = [cut for cut in (AROUND_WORDS, BEFORE_SPACE, AT_SPACE) if sum(library(cut.split(probe)), []) == whole]
         self.boundary = safe[0] if safe else None
+        self._by_spaced_words = len(self._word_starts) > 0 and sum(library(BEFORE_WORDS.split(probe)), []) == whole
         self._memo = WordMemo(MEMO_WORDS)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
@@ -115,24 +127,41 @@ class Encoder:
 
     def _parts(self, segments: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Lists of ids, the order in which they spell out all segments, and each segment's bounds in that order."""
-        if self.boundary is not AROUND_WORDS:
+        if self.boundary is AROUND_WORDS:
+            (words, bounds), encode = _split_words(segments), self._encode_words
+        elif self._by_spaced_words:
+            (words, bounds), encode = _split_spaced_words(segments), self._encode_spaced_words
+        else:
             return self._call(segments), np.arange(len(segments)), np.arange(len(segments) + 1)
-        words, bounds = _split_words(segments)
         coded = words.dictionary_encode()
-        return self._memo.recall(coded.dictionary, self._encode_words), coded.indices.to_numpy(), bounds
+        return self._memo.recall(coded.dictionary, encode), coded.indices.to_numpy(), bounds
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words made of letters go in as running text, which is twice as fast, if each then closes exactly once."""
         of_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         if len(self._word_ends) and (count := of_letters.sum()):
-            lines = pa.ListArray.from_arrays([*range(0, count, WORDS_PER_LINE), count], words.filter(of_letters))
-            ids = self._call(pc.binary_join(lines, " ")).flatten()
+            ids = self._as_running_text(words.filter(of_letters), " ")
             ends = 1 + np.flatnonzero(np.isin(ids, self._word_ends))
             if len(ends) == count:
                 closed = pa.ListArray.from_arrays(np.append(0, ends), ids)
                 return merged(of_letters, closed, self._call(words.filter(~of_letters)))
         return self._call(words)
 
+    def _encode_spaced_words(self, words: pa.Array) -> pa.Array:
+        """The same for letters after a space, if each such word then opens exactly once."""
+        spaced = pc.and_(pc.starts_with(words, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(words, 1)))
+        spaced = spaced.to_numpy(zero_copy_only=False)
+        ids = self._as_running_text(words.filter(spaced), "")
+        starts = np.flatnonzero(np.isin(ids, self._word_starts))
+        if len(starts) != spaced.sum():
+            return self._call(words)
+        opened = pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
+        return merged(spaced, opened, self._call(words.filter(~spaced)))
+
+    def _as_running_text(self, words: pa.Array, separator: str) -> pa.Array:
+        lines = pa.ListArray.from_arrays([*range(0, len(words), WORDS_PER_LINE), len(words)], words)
+        return self._call(pc.binary_join(lines, separator)).flatten()
+
     def _call(self, texts: pa.Array) -> pa.Array:
         calls = (pa.array(self._library(batch.to_pylist()), ID_LISTS) for batch in balanced_slices(texts, CALL_BYTES))
         return pa.concat_arrays([pa.array([], ID_LISTS), *calls])
@@ -152,6 +181,22 @@ def _split_words(segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(starts[:-1] & visible), bounds)
 
 
+def _split_spaced_words(segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The same at ``BEFORE_WORDS``, which drops no byte."""
+    content, bounds = flat_bytes(segments)
+    kind = BYTE_CLASSES.take(content)
+    before_word = (kind[:-1] == SPACE) & OPENS_WORD.take(content[1:])
+    # White space that ends a segment does not stand before the first word of the next.
+    before_word[bounds[(bounds > 0) & (bounds < len(content))] - 1] = False
+    starts = np.zeros(len(kind) + 1, bool)
+    starts[1:-1] = (before_word & (content[:-1] != ord(" "))) | ((kind[:-1] == LETTER) & (kind[1:] == MARK))
+    starts[:-2] |= before_word
+    starts[bounds] = True
+    offsets = np.flatnonzero(starts).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+    return words, np.searchsorted(offsets, bounds)
+
+
 def _token_counts(encoded: pa.Array, parts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums_between(encoded.value_lengths().to_numpy()[parts], bounds)
 
@@ -169,9 +214,13 @@ def load_encoder(path: str) -> Encoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    suffix, numbers = getattr(tokenizer.model, "end_of_word_suffix", None), range(tokenizer.get_vocab_size())
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    tokens = [tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size())]
+    # Only the standard byte-level split is known to end a token at every cut of BEFORE_WORDS.
+    is_byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
     return Encoder(
         lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
         (token.content for token in tokenizer.get_added_tokens_decoder().values()),
-        (number for number in numbers if suffix and (tokenizer.id_to_token(number) or "").endswith(suffix)),
+        (number for number, token in enumerate(tokens) if suffix and token.endswith(suffix)),
+        (number for number, token in enumerate(tokens) if is_byte_level and token.startswith(SPACE_SYMBOL)),
     )
