@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.llm.best_fit_packing import BestFitSettings, pack_best_fit
+from funnelcast.llm.chat_format import conversation_digests, format_conversations
+from funnelcast.llm.conversation_repair import repair_conversations, repair_report
 from funnelcast.llm.embedding_dedup import similar_vectors
 from funnelcast.llm.exact_dedup import exact_duplicates
+from funnelcast.llm.hard_negatives import mine_hard_negatives
 from funnelcast.llm.html_extraction import extract_main_text, fit_content_model, labels_from_markup
 from funnelcast.llm.language_id import fit_languages, identify_languages
 from funnelcast.llm.mixing import cycling_weights, plan_mix
@@ -19,6 +23,21 @@ from funnelcast.sources.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 PACKING = PackingSettings(end_id=1, capacity=2048)
 SOURCE_WEIGHTS = (1, 2, 3)
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+BEST_FIT = BestFitSettings(end_id=2, capacity=1024)
+ANCHORS = "vec_id % 50 = 0"
+
+CHAT_DIGESTS_SQL = """
+SELECT conv_id, n_turns, sha256(everything) AS turns_sha256,
+       length(targets) AS loss_chars, sha256(targets) AS loss_sha256
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS everything,
+           coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text) FILTER (role = 'assistant'), '') AS targets
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+    GROUP BY conv_id
+)
+"""
 
 EXACT_DEDUP_SQL = r"""
 WITH texts AS (
@@ -34,6 +53,31 @@ SELECT doc_id,
 FROM texts
 """
 
+TRIPLETS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS whole FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
+           list_dot_product(anchor.whole, other.whole)::BIGINT AS score
+    FROM (FROM vectors WHERE {ANCHORS}) anchor JOIN vectors other ON anchor.vec_id <> other.vec_id
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+QUALIFY rank <= 3
+"""
+
+
+def chat_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Format every conversation, and digest the turns and targets that are read back from its windows."""
+    return conversation_digests(format_conversations(read_table(spark, sf_dir, "conversations")))
+
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text apart from white space."""
@@ -97,3 +141,20 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's number of near copies under the same label, and its group."""
     return similar_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def repair_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation's structural faults, the cheapest edits that mend them, and a digest of the result."""
+    return repair_report(repair_conversations(read_table(spark, sf_dir, "conversations")))
+
+
+def triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector, its nearest positives among all vectors and the hard negatives of each."""
+    return mine_hard_negatives(read_table(spark, sf_dir, "embeddings"), F.expr(ANCHORS))
+
+
+def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document lies in the fewest sequences that were found, cut only if it is longer than one."""
+    pieces = pack_best_fit(read_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), BEST_FIT)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")

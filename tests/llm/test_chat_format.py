@@ -4,18 +4,21 @@ import hashlib
 import itertools
 import re
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from funnelcast.llm import chat_format
+from funnelcast.llm import chat_format, queries
 from funnelcast.llm.chat_format import WindowSettings, conversation_digests, format_conversations
+from funnelcast.llm.tokenizer import load_encoder, tokenizer_file
 from funnelcast.operators.frames import small_table
+from funnelcast.sources.tables import read_table
 from tests.llm.samples import prose, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, physical_plan
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-TIGHT = WindowSettings(budget=60, history_turns=2, history_tokens=25, segment_turns=16)
+TIGHT = WindowSettings(budget=400, history_turns=2, history_tokens=160)
 
 TURNS = [
     (1, 0, "system", "be brief"),
@@ -44,21 +47,21 @@ def in_order(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
 
 
 def windows_by_brute_force(conv_id: int, turns: list[tuple[str, str]], settings: WindowSettings):
-    tokens = [4 + len(re.findall(r"[^\W_]+|\S", text)) for _, text in turns]
+    tokens = [len(f"<|start|>{escaped(role)}<|message|>{escaped(text)}<|end|>".encode()) for role, text in turns]
     system = [at for at, (role, _) in enumerate(turns) if role == "system"][:1]
 
     def shown(lead, last):
         return [at for at in system if at < lead] + list(range(lead, last + 1))
 
     def cost(lead, last):
-        return 2 + sum(tokens[at] for at in shown(lead, last))
+        return len("<s></s>") + sum(tokens[at] for at in shown(lead, last))
 
     first = 0
     while first < len(turns):
         leads = range(max(0, first - settings.history_turns), first)
         short = (lead for lead in leads if sum(tokens[lead:first]) <= settings.history_tokens)
         lead, last = next((lead for lead in short if cost(lead, first) <= settings.budget), first), first
-        while last + 1 < len(turns) and (last + 1) % settings.segment_turns and cost(lead, last + 1) <= settings.budget:
+        while last + 1 < len(turns) and cost(lead, last + 1) <= settings.budget:
             last += 1
         text, spans = "<s>", []
         for at in shown(lead, last):
@@ -81,8 +84,27 @@ def test_windows_match_brute_force(spark, settings):
     assert_same_rows(windows, expected_windows(settings))
 
 
-def test_a_heavy_conversation_is_split_with_the_same_result(spark, heavy_routes):
-    assert_same_rows(format_conversations(small_table(spark, TURNS, SCHEMA), TIGHT), expected_windows(TIGHT))
+@pytest.mark.parametrize("segment_turns", [1, 16])
+def test_windows_do_not_depend_on_the_segments(spark, heavy_routes, monkeypatch, segment_turns):
+    monkeypatch.setattr(chat_format, "HANDOVERS_AT_ONCE", 8)
+    windows = format_conversations(small_table(spark, TURNS, SCHEMA), replace(TIGHT, segment_turns=segment_turns))
+    assert_same_rows(windows, expected_windows(TIGHT))
+
+
+def test_no_tokenizer_finds_an_unflagged_window_over_budget(spark):
+    dense = ["语言模型" * 40, "龘" * 4_000, "\U0001d160" * 150, "İȺ" * 50, "1 2,3" * 150, "🙂" * 250]
+    rows = [(-1 - at, turn, "assistant", text) for at, text in enumerate(dense) for turn in range(9)]
+    turns = read_table(spark, data_folder("sf0.1"), "conversations").union(small_table(spark, rows, SCHEMA))
+    windows = format_conversations(turns).toArrow()
+    assert windows["over_budget"].to_pylist() == [tokens > 2048 for tokens in windows["n_tokens"].to_pylist()]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"):
+        real = load_encoder(tokenizer_file(name)).lengths(windows["text"].combine_chunks())
+        assert (real <= windows["n_tokens"].to_numpy()).all()
+
+
+def test_the_sample_conversations_read_back_as_sql_states(spark):
+    digests = queries.chat_digests(spark, data_folder("sf0.01"))
+    assert_matches_sql(digests.drop("formatted_chars", "n_windows"), queries.CHAT_DIGESTS_SQL, data_folder("sf0.01"))
 
 
 def test_every_turn_and_every_target_reads_back_once(spark):
@@ -109,8 +131,8 @@ def test_escaping_removes_every_control_string_and_is_reversible(spark):
 
 def test_given_token_counts_set_the_windows(spark):
     turns = small_table(spark, [(1, turn, "user", "hi") for turn in range(6)], SCHEMA)
-    windows = format_conversations(turns, WindowSettings(budget=202, history_turns=0), text_tokens=F.lit(96))
-    assert_same_rows(windows.select("first_turn", "n_tokens"), [(0, 202), (2, 202), (4, 202)])
+    windows = format_conversations(turns, WindowSettings(budget=207, history_turns=0), text_tokens=F.lit(69))
+    assert_same_rows(windows.select("first_turn", "n_tokens"), [(0, 207), (2, 207), (4, 207)])
 
 
 def test_formatting_and_audit_share_one_shuffle_and_need_no_python(spark, large_inputs):
