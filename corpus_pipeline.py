@@ -28,7 +28,7 @@ from funnelcast.sources.tables import read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in ``lang``; drop texts that have no letter or no language with a probability of a half."""
+    """Learn the languages in ``lang``; drop the texts that fit none of them, and fill in a missing ``lang``."""
     return drop_unidentified(docs, fit_languages(docs))
 
 
