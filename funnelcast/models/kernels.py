@@ -1,14 +1,42 @@
 """The NumPy arithmetic that runs inside Spark tasks, on one Arrow batch or block at a time."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, CPickleSerializer, StorageLevel
 
 # Partial sums are merged this many at a time.
 MERGE_WAYS = 16
 
+# Those that are split by key are smaller, so a task can take more of them.
+KEYED_MERGE_WAYS = 256
+
+
+class SparseRows(NamedTuple):
+    """So many sparse vectors, as the row, feature and value of every cell that is not 0."""
+
+    count: int
+    rows: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.StructArray) -> "SparseRows":
+        """From a column that ``packed`` made."""
+        indices, values = vectors.flatten()
+        rows = np.repeat(np.arange(len(vectors)), indices.value_lengths())
+        return cls(len(vectors), rows, indices.flatten().to_numpy().astype(np.int64), values.flatten().to_numpy())
+
+    def columns(self, wanted: np.ndarray) -> np.ndarray:
+        """A matrix of just these distinct features, stored by column."""
+        place = np.full(1 + max(self.features.max(initial=0), wanted.max(initial=0)), len(wanted))
+        place[wanted] = np.arange(len(wanted))
+        matrix = np.zeros((len(wanted) + 1, self.count))
+        matrix[place[self.features], self.rows] = self.values
+        return matrix[:-1].T
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a two-dimensional array."""
@@ -27,7 +55,28 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 def summed(parts: RDD) -> list[np.ndarray]:
     """Add up one or more lists of arrays, position by position, in a tree of tasks."""
     depth = max(1, math.ceil(math.log(parts.getNumPartitions(), MERGE_WAYS)))
-    return parts.treeReduce(lambda left, right: list(map(np.add, left, right)), depth)
+    return parts.treeReduce(_added, depth)
+
+
+def summed_by_key(parts: RDD, keys: int, sources: int) -> RDD:
+    """The same per key, for pairs of (key, number of its source) and list. The sums stay on the executors."""
+    ways = KEYED_MERGE_WAYS
+    while sources > 1:
+        sources = math.ceil(sources / ways)
+        merged = parts.map(lambda part: ((part[0][0], part[0][1] // ways), part[1]))
+        parts = merged.reduceByKey(_added, min(keys * sources, parts.getNumPartitions()))
+    return parts
+
+
+def _added(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    return list(map(np.add, left, right))
+
+
+def stored_singly(blocks: RDD) -> RDD:
+    """Cache and checkpoint large items without batching them, since zipping batches would pickle them all again."""
+    blocks = blocks._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.checkpoint()
+    return blocks
 
 
 def exactly_summable(values: np.ndarray, bits: int = 24) -> np.ndarray:

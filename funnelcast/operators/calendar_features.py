@@ -106,7 +106,10 @@ def day_column(day: np.datetime64, settings: EventSettings = DEFAULT_EVENTS) ->
 
 
 def daily_spans(actions: DataFrame, types: Iterable[int], zone: str = "UTC") -> DataFrame:
-    """Per user and day with an action of the pooled types: their count, first and last time and span."""
+    """Per user and day with an action of the pooled types: their count, first and last time and span.
+
+    Times that no date can hold share the day null, unless they were set aside as dead letters.
+    """
     return (
         of_types(complete_actions(actions), types)
         .groupBy("userid", local_date("actiontime", zone).alias("day"))
@@ -122,7 +125,7 @@ def daily_spans(actions: DataFrame, types: Iterable[int], zone: str = "UTC") ->
 def calendar_summary(actions: DataFrame, calendar: Calendar, settings: EventSettings = DEFAULT_EVENTS) -> DataFrame:
     """From complete actions, one row per user: monthly opens, ``open_spans`` and browsing statistics.
 
-    ``open_spans`` lists the days with a span above 0, each ``at`` its position in the calendar.
+    ``open_spans`` lists the days with a span above 0, each ``at`` its position in the calendar with that ``value``.
     """
 
     def span(types: Iterable[int]) -> str:
@@ -140,7 +143,7 @@ def calendar_summary(actions: DataFrame, calendar: Calendar, settings: EventSett
         month_column(month, settings): f"sum(opens) FILTER (WHERE month = {month.astype(int)})"
         for month in calendar.months
     }
-    measures["open_spans"] = "sort_array(collect_list(struct(at, open_span AS span)) FILTER (WHERE at > 0))"
+    measures["open_spans"] = "sort_array(collect_list(struct(at, open_span AS value)) FILTER (WHERE at > 0))"
     measures["browse_days"] = "count(browse_span)"
     measures |= BROWSE_STATISTICS
     placed = days.withColumns({"month": month_number(F.col("day")), "at": position})
@@ -150,7 +153,7 @@ def calendar_summary(actions: DataFrame, calendar: Calendar, settings: EventSett
 def with_all_days(users: DataFrame, summary: DataFrame, calendar: Calendar) -> DataFrame:
     """Put a per-user ``summary`` on a spine, and pad its ``open_spans`` to one number per calendar day."""
     zeros_before = "array_repeat(0L, cell.at - 1 - coalesce(get(open_spans, i - 1).at, 0))"
-    up_to_last = f"flatten(transform(open_spans, (cell, i) -> array_append({zeros_before}, cell.span)))"
+    up_to_last = f"flatten(transform(open_spans, (cell, i) -> array_append({zeros_before}, cell.value)))"
     zeros_after = f"array_repeat(0L, {len(calendar.days)} - coalesce(try_element_at(open_spans, -1).at, 0))"
     padded = F.expr(f"concat(coalesce({up_to_last}, array()), {zeros_after})")
     return on_spine(users, summary).withColumn("open_spans", padded)

@@ -54,25 +54,42 @@ def without_duplicates(table: DataFrame, duplicates: Mapping[str, str], protecte
 
 
 def packed(
-    table: DataFrame, names: Sequence[str] | None = None, arrays: Mapping[str, Sequence[str]] | None = None
+    table: DataFrame, names: Sequence[str] | None = None, listed: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    """Replace the named columns, by default all but the user id and the label, by one vector ``features``.
+    """Replace the named columns, by default all but the user id and the label, by one sparse vector ``features``.
 
-    Null and NaN become 0 and infinities ``LARGEST_FEATURE``. A column listed in ``arrays`` holds
-    several finite features under the names given there. ``vector_names`` gives the names back.
+    That is a struct of the rising ``indices`` and the ``values`` of the features that are not 0. Null and NaN
+    count as 0 and infinities as ``LARGEST_FEATURE``. A column in ``listed`` is sparse already: it holds structs
+    of a position ``at``, from 1, among the names given there, and a ``value``. ``vector_names`` gives all names.
     """
-    kinds, arrays = dict(table.dtypes), arrays or {}
+    kinds, listed = dict(table.dtypes), listed or {}
     if names is None:
         names = [name for name in kinds if name not in ("userid", LABEL)]
-    pieces = []
-    for is_array, run in groupby(names, key=arrays.__contains__):
-        if is_array:
-            pieces += [f"CAST({quoted(name)} AS array<double>)" for name in run]
+    labels, runs, indices, values = [], [], [], []
+    for is_listed, run in groupby(names, key=listed.__contains__):
+        if is_listed:
+            for name in run:
+                indices.append(f"coalesce(transform({quoted(name)}.at, at -> at - 1 + {len(labels)}), array())")
+                values.append(f"coalesce(CAST({quoted(name)}.value AS array<double>), array())")
+                labels += listed[name]
         else:
-            pieces.append(f"array({', '.join(_finite(name, kinds[name]) for name in run)})")
-    labels = [label for name in names for label in arrays.get(name, [name])]
-    vector = F.expr(f"concat({', '.join(pieces)})").alias("features", metadata={"names": labels})
-    return table.select(*(quoted(name) for name in kinds if name not in names), vector)
+            first, cells = len(labels), f"_cells_{len(runs)}"
+            labels += run
+            runs.append(f"array({', '.join(_finite(name, kinds[name]) for name in labels[first:])}) AS {cells}")
+            # No lambda here: on a local table, concurrent jobs would share its variable.
+            marked = (f"IF(get({cells}, {index - first}) = 0, -1, {index})" for index in range(first, len(labels)))
+            indices.append(f"array_remove(array({', '.join(marked)}), -1)")
+            values.append(f"array_remove({cells}, 0D)")
+    vector = F.expr(f"struct(concat({', '.join(indices)}) AS indices, concat({', '.join(values)}) AS values)")
+    others = [quoted(name) for name in kinds if name not in names]
+    return table.selectExpr(*others, *runs).select(*others, vector.alias("features", metadata={"names": labels}))
+
+
+def with_zeros(table: DataFrame) -> DataFrame:
+    """A packed table with ``features`` as a plain array of all its numbers, for tools that want it dense."""
+    cell = "coalesce(get(features.values, int(array_position(features.indices, at)) - 1), 0D)"
+    dense = F.expr(f"transform(sequence(0, {len(vector_names(table)) - 1}), at -> {cell})")
+    return table.withColumn("features", dense).withMetadata("features", table.schema["features"].metadata)
 
 
 def vector_names(table: DataFrame) -> tuple[str, ...]:

@@ -12,7 +12,7 @@ from funnelcast.operators import calendar_features as by_calendar
 from funnelcast.operators import type_features as by_type
 from funnelcast.operators.calendar_features import Calendar, calendar_and_heavy_users
 from funnelcast.operators.columns import packed
-from funnelcast.operators.frames import quoted
+from funnelcast.operators.frames import on_spine, quoted
 from funnelcast.operators.timeline import timeline
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 
@@ -30,7 +30,9 @@ def event_features(
     """
     if calendar is None:
         calendar, heavy_users = calendar_and_heavy_users(actions, settings)
-    return _features(users, actions, calendar, settings, heavy_users, by_calendar.day_cells(calendar, settings))
+    table = by_calendar.with_all_days(users, _summary(actions, calendar, settings, heavy_users), calendar)
+    days = by_calendar.day_cells(calendar, settings)
+    return table.selectExpr(*map(quoted, users.columns), *_columns(calendar, settings, days))
 
 
 def event_vectors(
@@ -38,21 +40,20 @@ def event_vectors(
 ) -> DataFrame:
     """The columns of ``users`` and the same features packed for a model, without making a column of each day."""
     calendar, heavy_users = (calendar, None) if calendar else calendar_and_heavy_users(actions, settings)
-    table = _features(users, actions, calendar, settings, heavy_users, ["open_spans"])
+    table = on_spine(users, _summary(actions, calendar, settings, heavy_users))
+    table = table.selectExpr(*map(quoted, users.columns), *_columns(calendar, settings, ["open_spans"]))
     days = [by_calendar.day_column(day, settings) for day in calendar.days]
-    return packed(table, table.columns[len(users.columns) :], arrays={"open_spans": days})
+    return packed(table, table.columns[len(users.columns) :], listed={"open_spans": days})
 
 
-def _features(
-    users: DataFrame,
-    actions: DataFrame,
-    calendar: Calendar,
-    settings: EventSettings,
-    heavy_users: list[int] | None,
-    days: list[str],
+def _per_type(settings: EventSettings) -> by_type.Block:
+    return by_type.type_shares(settings) | by_type.type_recencies(settings) | by_type.recency_differences(settings)
+
+
+def _summary(
+    actions: DataFrame, calendar: Calendar, settings: EventSettings, heavy_users: list[int] | None
 ) -> DataFrame:
     steps, latest = by_type.step_blocks(settings), by_type.latest_timings(settings)
-    per_type = by_type.type_shares(settings) | by_type.type_recencies(settings) | by_type.recency_differences(settings)
     timed = F.col("actiontype").isin(*settings.timed_steps, settings.dwell_ratio_step) | F.col("may_be_latest")
 
     def summarise(rows: DataFrame) -> DataFrame:
@@ -60,17 +61,20 @@ def _features(
         return (
             by_calendar.calendar_summary(rows, calendar, settings)
             .join((steps | latest).summarise(rows.where(timed), "_timed"), "userid", "left")
-            .join((per_type | by_type.activity()).summarise(rows, "_totals"), "userid", "left")
+            .join((_per_type(settings) | by_type.activity()).summarise(rows, "_totals"), "userid", "left")
         )
 
-    summary = timeline(actions, summarise, settings.latest_types, heavy_users)
-    return by_calendar.with_all_days(users, summary, calendar).selectExpr(
-        *map(quoted, users.columns),
+    return timeline(actions, summarise, settings.latest_types, heavy_users)
+
+
+def _columns(calendar: Calendar, settings: EventSettings, days: list[str]) -> list[str]:
+    """SQL for all features in order, over the summary."""
+    return [
         *(quoted(by_calendar.month_column(month, settings)) for month in calendar.months),
         *days,
         *by_calendar.BROWSE_STATISTICS,
-        *steps.columns("_timed"),
-        *per_type.columns("_totals"),
-        *latest.columns("_timed"),
+        *by_type.step_blocks(settings).columns("_timed"),
+        *_per_type(settings).columns("_totals"),
+        *by_type.latest_timings(settings).columns("_timed"),
         *by_type.activity().columns("_totals"),
-    )
+    ]

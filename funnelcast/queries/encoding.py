@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions.draws import fold_of, holdout_side
 from funnelcast.operators import type_features as blocks
-from funnelcast.operators.columns import packed
+from funnelcast.operators.columns import packed, with_zeros
 from funnelcast.operators.encoding import fit_dictionary, index_values, rank_codes
 from funnelcast.operators.frames import labelled, mark_unlabelled, on_spine
 from funnelcast.plans.profile_table import export_fields
@@ -83,7 +83,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "user_action"), blocks.activity() | shares | blocks.step_contrasts()
     )
     names = ["time_count", "first_time", "last_time", *shares.features, "funnel_6_5_rt", "funnel_7_5_rt"]
-    return packed(on_spine(read_modelled_users(spark, data_dir), features), names).select(
+    return with_zeros(packed(on_spine(read_modelled_users(spark, data_dir), features), names)).select(
         "userid",
         F.when(F.col(LABEL) == UNLABELLED, "test").otherwise("train").alias("dataset"),
         F.col(LABEL).alias("label"),

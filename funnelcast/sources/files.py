@@ -3,6 +3,7 @@
 import json
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,12 +24,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process has made, with all that it holds."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -56,10 +69,14 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a JSON file."""
+    """The content of a JSON file; ``ValueError`` if it was cut short or is garbled."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        raise ValueError(f"{path} does not match its checksum") from error
     finally:
         stream.close()
