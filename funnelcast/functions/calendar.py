@@ -1,4 +1,8 @@
-"""Epoch seconds as calendar time in a named zone, whatever the zone of the session or machine."""
+"""Epoch seconds as calendar time in a named zone, whatever the zone of the session or machine.
+
+A log can hold any 64-bit number as a time, such as one in microseconds. Timestamps end after 290,000 years and
+dates after five million, so parts and text are worked out in whole numbers and exist for every time.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,61 +11,93 @@ SECONDS_PER_DAY = 86400
 
 # The calendar repeats after 400 years, which have this many days.
 DAYS_PER_CYCLE = 146_097
+SECONDS_PER_CYCLE = DAYS_PER_CYCLE * SECONDS_PER_DAY
 
-# Timestamps reach little further from 1970 than this; beyond it a zone keeps the offset it has there.
-FARTHEST_SECONDS = 9 * 10**12
+# A date is 32 bits of days. This leaves room for any zone and for the month before and after.
+FARTHEST_DATE_SECONDS = (2**31 - 100) * SECONDS_PER_DAY
 
+# 1970 began on a Thursday.
+FIRST_WEEKDAY = 3
 
-def _local_seconds(seconds: Column | str, zone: str) -> Column:
-    """The epoch seconds at which a clock in UTC shows what a clock in ``zone`` shows at ``seconds``."""
-    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    if zone == "UTC":
-        return seconds
-    within = F.greatest(F.least(seconds, F.lit(FARTHEST_SECONDS)), F.lit(-FARTHEST_SECONDS))
-    return seconds - within + F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(within), zone))
 
+def _column(seconds: Column | str) -> Column:
+    return F.col(seconds) if isinstance(seconds, str) else seconds
 
-def local_time(seconds: Column | str, zone: str = "UTC") -> Column:
-    """The wall-clock time in ``zone``, as a timestamp without time zone."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + _local_seconds(seconds, zone).cast("interval second")
+
+def _past_midnight(seconds: Column, zone: str) -> Column:
+    """What the clock in ``zone`` shows, in seconds from the start of the UTC day; it may leave that day."""
+    if zone == "UTC":
+        return F.pmod(seconds, SECONDS_PER_DAY)
+    # A cycle away from 1970, a zone's rules repeat with the calendar, so further cycles can be left out.
+    cycles = F.when(seconds >= SECONDS_PER_CYCLE, 1).when(seconds <= -SECONDS_PER_CYCLE, -1).otherwise(0)
+    near = seconds % SECONDS_PER_CYCLE + cycles * SECONDS_PER_CYCLE
+    offset = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(near), zone)) - near
+    return F.pmod(seconds, SECONDS_PER_DAY) + offset
 
 
 def day_number(seconds: Column | str, zone: str = "UTC") -> Column:
-    """The calendar day in ``zone``, counted from 1970. Unlike a date, it exists for any stray time."""
-    return F.floor(_local_seconds(seconds, zone) / SECONDS_PER_DAY)
+    """The calendar day in ``zone``, counted from 1970."""
+    seconds = _column(seconds)
+    utc_day = F.call_function("div", seconds, F.lit(SECONDS_PER_DAY)) - (seconds % SECONDS_PER_DAY < 0).cast("int")
+    return utc_day if zone == "UTC" else utc_day + F.floor(_past_midnight(seconds, zone) / SECONDS_PER_DAY)
 
 
-def month_number(day: Column) -> Column:
-    """The month of a ``day_number``, counted from January 1970."""
+def _date_parts(day: Column) -> tuple[Column, Column, Column]:
     in_first_cycle = F.date_from_unix_date(F.pmod(day, DAYS_PER_CYCLE).cast("int"))
     year = 400 * F.floor(day / DAYS_PER_CYCLE) + F.year(in_first_cycle)
-    return 12 * (year - 1970) + F.month(in_first_cycle) - 1
+    return year, F.month(in_first_cycle), F.dayofmonth(in_first_cycle)
+
+
+def _clock_parts(seconds: Column | str, zone: str) -> tuple[Column, Column, Column]:
+    clock = F.pmod(_past_midnight(_column(seconds), zone), SECONDS_PER_DAY)
+    return F.floor(clock / 3600), F.floor(clock / 60) % 60, clock % 60
+
+
+def month_number(day: Column) -> Column:
+    """The month of a ``day_number``, counted from January 1970."""
+    year, month, _ = _date_parts(day)
+    return 12 * (year - 1970) + month - 1
+
+
+def has_date(seconds: Column | str) -> Column:
+    """Whether a date can hold the time, in any zone. The condition can be pushed down to files."""
+    return _column(seconds).between(-FARTHEST_DATE_SECONDS, FARTHEST_DATE_SECONDS)
 
 
 def local_date(seconds: Column | str, zone: str = "UTC") -> Column:
-    """The calendar date in ``zone``."""
-    return F.date_from_unix_date(day_number(seconds, zone).cast("int"))
+    """The calendar date in ``zone``; null unless ``has_date``."""
+    return F.when(has_date(seconds), F.date_from_unix_date(day_number(seconds, zone).try_cast("int")))
 
 
 def month_start(seconds: Column | str, zone: str = "UTC") -> Column:
-    """The first day of the calendar month in ``zone``."""
+    """The first day of the calendar month in ``zone``; null unless ``has_date``."""
     return F.trunc(local_date(seconds, zone), "month")
 
 
-def month_label(day: Column | str) -> Column:
-    """A date's month, written like ``2024-02``."""
-    return F.date_format(day, "yyyy-MM")
+def _written(year: Column, separators: str, *parts: Column) -> Column:
+    """The year with at least four digits, then each part with two after its separator."""
+    padded = F.when(year < 0, F.format_string("%05d", year)).when(year < 1000, F.format_string("%04d", year))
+    rest = (F.concat(F.lit(mark), F.lpad(part.cast("string"), 2, "0")) for mark, part in zip(separators, parts))
+    return F.concat(padded.otherwise(year.cast("string")), *rest)
+
+
+def month_label(month: Column) -> Column:
+    """A ``month_number``, written like ``2024-02``."""
+    return _written(1970 + F.floor(month / 12), "-", F.pmod(month, 12) + 1)
+
+
+def local_text(seconds: Column | str, zone: str = "UTC") -> Column:
+    """The wall-clock time in ``zone``, written like ``2024-02-09 07:05:00``."""
+    year, month, day = _date_parts(day_number(seconds, zone))
+    return _written(year, "-- ::", month, day, *_clock_parts(seconds, zone))
 
 
 def calendar_parts(seconds: Column | str, zone: str = "UTC") -> dict[str, Column]:
-    """The parts of the wall-clock time by name. The weekday runs from 0 (Monday) to 6."""
-    moment = local_time(seconds, zone)
-    return {
-        "year": F.year(moment),
-        "month": F.month(moment),
-        "day": F.dayofmonth(moment),
-        "weekday": F.weekday(moment),
-        "hour": F.hour(moment),
-        "minute": F.minute(moment),
-        "second": F.second(moment),
-    }
+    """The parts of the wall-clock time by name, as 32-bit integers; a year beyond two billion is null.
+
+    The weekday runs from 0 (Monday) to 6.
+    """
+    day = day_number(seconds, zone)
+    parts = (*_date_parts(day), F.pmod(day + FIRST_WEEKDAY, 7), *_clock_parts(seconds, zone))
+    names = ("year", "month", "day", "weekday", "hour", "minute", "second")
+    return {name: part.try_cast("int") for name, part in zip(names, parts)}

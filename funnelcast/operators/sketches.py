@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.calendar import month_label, month_start
+from funnelcast.functions.calendar import day_number, month_label, month_number
 from funnelcast.operators.frames import cells, labelled, named, quoted
 from funnelcast.operators.timeline import complete_actions, of_types, timeline
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
@@ -34,9 +34,9 @@ def users_per_type(actions: DataFrame, zone: str = "UTC") -> DataFrame:
     """
     return (
         complete_actions(actions)
-        .groupBy("actiontype", month_start("actiontime", zone).alias("month"))
+        .groupBy("actiontype", month_number(day_number("actiontime", zone)).alias("month"))
         .agg(F.count("*").alias("actions"), F.hll_sketch_agg("userid", HLL_BITS).alias("sketch"))
-        .withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
+        .withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
         .groupBy("actiontype", "period")
         .agg(F.sum("actions").alias("actions"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
     )

@@ -27,7 +27,7 @@ def _first_snapshot(seconds: Column | str, zone: str) -> Column:
 
 def snapshot_dates(actions: DataFrame, zone: str = "UTC") -> list[np.datetime64]:
     """The day after every month in which anyone acted, as NumPy dates, which also reach the years of stray times."""
-    days = complete_actions(actions).select(F.unix_date(_first_snapshot("actiontime", zone))).distinct()
+    days = complete_actions(actions).select(F.unix_date(_first_snapshot("actiontime", zone))).dropna().distinct()
     return sorted(np.datetime64(day, "D") for (day,) in days.collect())
 
 
@@ -39,7 +39,8 @@ def monthly_snapshots(
 ) -> DataFrame:
     """Activity, share, recency and ``horizon`` features per ``as_of`` date and user seen before it.
 
-    ``dates`` are first days of months, by default all of ``snapshot_dates``.
+    ``dates`` are first days of months, by default all of ``snapshot_dates``. A time that no date can hold has
+    no snapshot, so set such actions aside as dead letters first.
     """
     if horizon > LONGEST_HORIZON:
         raise ValueError(f"the horizon must be shorter than a month, not {horizon} seconds")

@@ -9,6 +9,7 @@ from funnelcast.plans.event_table import event_features
 from funnelcast.queries.shared_sql import ACTIONS, DAY, MONTH, RECENCIES, SHARES, TIMELINE, on_profiles
 from funnelcast.runtime import work_folder
 from funnelcast.schema import DEFAULT_EVENTS
+from funnelcast.sources.dead_letters import set_aside
 from funnelcast.sources.feature_store import FeatureStore
 from funnelcast.sources.sinks import store
 from funnelcast.sources.tables import read_table, read_users
@@ -52,8 +53,9 @@ FROM actions SEMI JOIN user_profile USING (userid) WHERE actiontype = 1 GROUP BY
 
 
 def daily_browse_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each user browsed on each day, from first to last browse action."""
-    spans = daily_spans(read_table(spark, data_dir, "user_action"), DEFAULT_EVENTS.browse_types)
+    """How long each user browsed on each day, from first to last browse action; stray times are set aside."""
+    actions = set_aside(read_table(spark, data_dir, "user_action"), work_folder(spark, "dead_letters"))
+    spans = daily_spans(actions, DEFAULT_EVENTS.browse_types)
     return spans.selectExpr("userid", "day AS browse_date", "actions", "span")
 
 

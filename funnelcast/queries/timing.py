@@ -10,6 +10,7 @@ from funnelcast.operators.type_features import duration_statistics, latest_per_t
 from funnelcast.queries.shared_sql import ACTIONS, DAY, HORIZONS, MONTH, TIMELINE
 from funnelcast.runtime import work_folder
 from funnelcast.schema import DEFAULT_EVENTS
+from funnelcast.sources.dead_letters import set_aside
 from funnelcast.sources.sinks import store_partitions
 from funnelcast.sources.tables import read_table
 
@@ -36,7 +37,7 @@ FROM timeline WHERE actiontype IN (5, 6, 7) AND recency < 3600"""
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged action with its wall-clock time in the app's home zone, as text and in parts."""
-    parts = {"text": calendar.local_time("actiontime", HOME_ZONE).cast("string")}
+    parts = {"text": calendar.local_text("actiontime", HOME_ZONE)}
     parts |= calendar.calendar_parts("actiontime", HOME_ZONE)
     return read_table(spark, data_dir, "user_action").withColumns({f"local_{name}": parts[name] for name in parts})
 
@@ -97,7 +98,8 @@ GROUP BY ALL"""
 def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity, recency and horizon features as of the end of every month, stored one folder each."""
     counts = (f"action_type{step}_within_3600" for step in DEFAULT_EVENTS.timed_steps)
-    snapshots = monthly_snapshots(read_table(spark, data_dir, "user_action")).select(
+    actions = set_aside(read_table(spark, data_dir, "user_action"), work_folder(spark, "dead_letters"))
+    snapshots = monthly_snapshots(actions).select(
         "as_of", "userid", "time_count", "first_time", "last_time", "type_share_6", "action_last_5", *counts
     )
     return store_partitions(snapshots, work_folder(spark, "snapshots"), "as_of")

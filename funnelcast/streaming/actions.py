@@ -1,14 +1,17 @@
 """Streaming jobs over the action log whose state is a fixed-size aggregate, or none at all."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.calendar import month_label, month_start
+from funnelcast.functions.calendar import day_number, month_label, month_number, month_start
 from funnelcast.operators.calendar_features import daily_spans
-from funnelcast.operators.timeline import complete_actions, of_types
+from funnelcast.operators.timeline import of_types
 from funnelcast.operators.type_features import activity, total_features, type_recencies, type_shares
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
-from funnelcast.streaming.jobs import StreamJob, upserting
+from funnelcast.sources.dead_letters import datable, dead_letters
+from funnelcast.streaming.jobs import StreamJob, appending, upserting
 
 QUARANTINE = "quarantine"
 
@@ -16,16 +19,16 @@ QUARANTINE = "quarantine"
 def ingest_by_month(actions: DataFrame, folder: str) -> StreamJob:
     """Append each action to the ``destination`` folder of its UTC month, or to the quarantine.
 
-    One file sink takes both, and its log makes every batch count exactly once.
+    One file sink takes both. Even a stray time has a month, though it may lie millions of years ahead.
     """
-    month = F.when(F.col("actiontype").isNotNull(), month_label(month_start("actiontime")))
-    routed = actions.withColumn("destination", F.coalesce(month, F.lit(QUARANTINE)))
-    path = f"{folder}/table"
-    writer = routed.writeStream.partitionBy("destination").format("parquet")
-    return StreamJob(
-        writer.options(path=path, checkpointLocation=f"{folder}/checkpoint"),
-        lambda: actions.sparkSession.read.schema(routed.schema).parquet(path),
-    )
+    month = F.when(F.col("actiontype").isNotNull(), month_number(day_number("actiontime")))
+    routed = actions.withColumn("destination", month)
+    label = F.coalesce(month_label(F.col("destination")), F.lit(QUARANTINE))
+    return appending(routed.withColumn("destination", label), folder, "destination")
+
+
+def _with_dead_letters(job: StreamJob, actions: DataFrame, folder: str) -> StreamJob:
+    return replace(job, dead_letters=appending(dead_letters(actions), f"{folder}/dead_letters"))
 
 
 def activity_totals(actions: DataFrame, folder: str, settings: EventSettings = DEFAULT_EVENTS) -> StreamJob:
@@ -35,15 +38,16 @@ def activity_totals(actions: DataFrame, folder: str, settings: EventSettings = D
 
 
 def monthly_open_counts(actions: DataFrame, folder: str, settings: EventSettings = DEFAULT_EVENTS) -> StreamJob:
-    """Maintain each user's app opens per month; a late row corrects its own month."""
+    """Maintain each user's app opens per month; a late row corrects its own month. Stray times are dead letters."""
     counts = (
-        of_types(complete_actions(actions), [settings.open_type])
+        of_types(datable(actions), [settings.open_type])
         .groupBy("userid", month_start("actiontime", settings.zone).alias("month_start"))
         .agg(F.count("*").alias("opens"))
     )
-    return upserting(counts, ["userid", "month_start"], folder)
+    return _with_dead_letters(upserting(counts, ["userid", "month_start"], folder), actions, folder)
 
 
 def browse_spans(actions: DataFrame, folder: str, settings: EventSettings = DEFAULT_EVENTS) -> StreamJob:
-    """Maintain each user's browsing span per day; a late row widens its own day."""
-    return upserting(daily_spans(actions, settings.browse_types, settings.zone), ["userid", "day"], folder)
+    """Maintain each user's browsing span per day; a late row widens its own day. Stray times are dead letters."""
+    spans = daily_spans(datable(actions), settings.browse_types, settings.zone)
+    return _with_dead_letters(upserting(spans, ["userid", "day"], folder), actions, folder)

@@ -53,7 +53,8 @@ def moving_horizons(actions: DataFrame, folder: str, settings: EventSettings = D
         )
         return table.read().selectExpr("userid", f"inline(array({', '.join(rows)}))")
 
-    return StreamJob(each_batch(complete_actions(actions).select(*ACTION_COLUMNS), folder, table, process), result)
+    writer = each_batch(complete_actions(actions).select(*ACTION_COLUMNS), folder, table, process)
+    return StreamJob(spark, writer, result)
 
 
 def _may_lose_steps(cells: dict[str, tuple[int, int]]) -> str:
@@ -112,6 +113,7 @@ def latest_timings(actions: DataFrame, folder: str, settings: EventSettings = DE
         table.upsert(rows, tag)
 
     return StreamJob(
+        spark,
         each_batch(complete_actions(actions).select(*ACTION_COLUMNS), folder, table, process),
         lambda: of_types(table.read(), settings.latest_types),
     )

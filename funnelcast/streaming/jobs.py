@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from funnelcast.sources.commits import CommitLog, KeyedTable
@@ -23,15 +23,40 @@ class StreamJob:
     """A stream that is ready to start, and a way to read the table it maintains.
 
     A job keeps its checkpoint and its tables in one folder; they belong together, since the tables
-    recognise a repeated batch by its number. Use ``writer.start()`` to keep the job running.
+    recognise a repeated batch by its number. A job that cannot take every row has a second one beside it, which
+    stores the others as ``dead_letters``.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    dead_letters: "StreamJob | None" = None
+
+    def start(self, **trigger) -> list[StreamingQuery]:
+        """Start the job's queries, which keep running unless the ``trigger`` ends them.
+
+        They use RocksDB if the session has not chosen a state store. A job that has run before keeps its store.
+        """
+        unset = [name for name in STATE_STORE_DEFAULTS if self.spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                self.spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+            query = (self.writer.trigger(**trigger) if trigger else self.writer).start()
+        finally:
+            # A query takes a copy of the settings when it starts.
+            for name in unset:
+                self.spark.conf.unset(name)
+        return [*(self.dead_letters.start(**trigger) if self.dead_letters else ()), query]
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        queries = self.start(availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         return self.result()
 
 
@@ -43,13 +68,7 @@ def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str, **
 def each_batch(
     stream: DataFrame, folder: str, table: CommitLog, process: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """Hand every micro-batch and its tag to ``process``, whose last act is to commit that tag to ``table``.
-
-    A session that has not chosen a state store is set to RocksDB. A job that has run before keeps its store.
-    """
-    for name, value in STATE_STORE_DEFAULTS.items():
-        if stream.sparkSession.conf.get(name, None) is None:
-            stream.sparkSession.conf.set(name, value)
+    """Hand every micro-batch and its tag to ``process``, whose last act is to commit that tag to ``table``."""
 
     def once(batch: DataFrame, number: int) -> None:
         tag = f"batch-{number}"
@@ -68,7 +87,15 @@ def upserting(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJ
     There is no watermark: no row is too late, and the state has one row per key.
     """
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, aggregate.schema)
-    return StreamJob(each_batch(aggregate, folder, table, table.upsert).outputMode("update"), table.read)
+    writer = each_batch(aggregate, folder, table, table.upsert).outputMode("update")
+    return StreamJob(aggregate.sparkSession, writer, table.read)
+
+
+def appending(rows: DataFrame, folder: str, *partition: str) -> StreamJob:
+    """Append a stream to Parquet files. The file sink's log makes every batch count exactly once."""
+    spark, path = rows.sparkSession, f"{folder}/table"
+    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/checkpoint")
+    return StreamJob(spark, writer.partitionBy(*partition), lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def replay(rows: DataFrame, folder: str, job: Callable[[DataFrame, str], StreamJob], deliveries: int = 2) -> DataFrame:

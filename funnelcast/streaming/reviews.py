@@ -56,4 +56,5 @@ def review_totals(comments: DataFrame, folder: str, orders: DataFrame) -> Stream
         )
         table.upsert(rollups, tag)
 
-    return StreamJob(each_batch(comments.select("userid", "orderid", "rating"), folder, table, process), table.read)
+    writer = each_batch(comments.select("userid", "orderid", "rating"), folder, table, process)
+    return StreamJob(spark, writer, table.read)
