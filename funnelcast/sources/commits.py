@@ -6,15 +6,13 @@ state, and a change whose tag is already committed is skipped. Nothing is ever r
 so a DataFrame that was read stays valid. A table must have one writer at a time.
 
 A table that is looked up by a key, usually the user, has a folder per hash bucket of that key inside each
-commit, with files sorted by it. A lookup opens only the buckets of the wanted keys, and only buckets that
-have gathered many changes are compacted.
+commit. Every commit has as many buckets as its own bytes call for, so a small change is written without a
+shuffle, and a lookup of a few keys opens only a few of a large commit's folders.
 """
 
+import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,21 +26,28 @@ FOLDER = re.compile(r"commit=(\d+)-(full|delta|compacted)-([\w.-]+)")
 BUCKET = "key_bucket"
 LAYOUT_FILE = "_layout.json"
 
-# The number of buckets of a new table, which it then keeps; by default, one per core of the cluster.
-BUCKETS_SETTING = "spark.funnelcast.storeBuckets"
+BUCKET_BYTES_SETTING = "spark.funnelcast.bucketBytes"
+DEFAULT_BUCKET_BYTES = 16 * 2**20
 
-# A bucket is written out in full again when it has this many deltas, to keep reads cheap.
-DELTAS_PER_BUCKET = 16
+# Bounds the bucket numbers that a lookup collects.
+MAX_BUCKETS = 2**16
+
+# When a read has to merge this many commits, the newest are compacted into one.
+MAX_LIVE_COMMITS = 16
 
 
 class Commit(NamedTuple):
-    """A finished write to some ``buckets``: the ``full`` table, a ``delta``, or those buckets ``compacted``."""
+    """A finished write, which stands for all commits from number ``since`` on. Only ``filled`` buckets exist."""
 
     number: int
     kind: str
     tag: str
     path: str
-    buckets: frozenset[int]
+    size: int
+    filled: frozenset[int]
+    buckets: int
+    since: int
+    schema: dict
 
 
 class CommitLog:
@@ -53,68 +58,90 @@ class CommitLog:
     ):
         self.spark, self.path, self.bucket_key = spark, path, bucket_key
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._finished: dict[str, Commit] = {}
+        self._finished: dict[int, Commit] = {}
+        self._last_number = 0
 
     def has(self, tag: str) -> bool:
         """Whether a change with this tag is committed."""
         return any(commit.tag == tag for commit in self.commits())
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        for found in self._folders():
-            path = f"{self.path}/{found[0]}"
-            if path not in self._finished and "_SUCCESS" in (names := files.children(self.spark, path)):
-                buckets = frozenset(int(name.partition("=")[2]) for name in names if name.startswith(BUCKET))
-                self._finished[path] = Commit(int(found[1]), found[2], found[3], path, buckets)
+        """The finished writes, oldest first, from one listing. Each is looked into only once."""
+        for found in filter(None, map(FOLDER.fullmatch, files.children(self.spark, self.path))):
+            if int(found[1]) not in self._finished:
+                self._look_into(found)
         return sorted(self._finished.values())
 
-    def _folders(self) -> list[re.Match]:
-        return [found for found in map(FOLDER.fullmatch, files.children(self.spark, self.path)) if found]
+    def _look_into(self, folder: re.Match) -> None:
+        number, path = int(folder[1]), f"{self.path}/{folder[0]}"
+        self._last_number = max(self._last_number, number)
+        if "_SUCCESS" in (names := files.children(self.spark, path)):
+            filled = frozenset(int(name.partition("=")[2]) for name in names if name.startswith(BUCKET))
+            layout = files.read_json(self.spark, f"{self.path}/_{number}{LAYOUT_FILE}")
+            size = files.size(self.spark, path)
+            self._finished[number] = Commit(number, folder[2], folder[3], path, size, filled, **layout)
+
+    def _bucket_count(self, size: int) -> int:
+        """A power of two, so that a key's bucket among more buckets also tells its bucket among fewer."""
+        wanted = math.ceil(size / int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))))
+        return min(MAX_BUCKETS, 1 << max(0, wanted - 1).bit_length()) if self.bucket_key else 1
+
+    def _bucket(self, count: int) -> Column:
+        """Keys are hashed as text, so that equal numbers of different types share a bucket."""
+        return F.pmod(F.xxhash64(F.col(self.bucket_key).cast("string")), count).cast("int")
 
-    def _layout(self) -> dict:
-        """The schema and the number of buckets of the newest write; empty before the first."""
+    def _commit(self, rows: DataFrame, kind: str, tag: str) -> list[Commit]:
+        """Write a change unless it is committed, and again in buckets if it turns out large. Gives the live commits."""
         commits = self.commits()
-        return files.read_json(self.spark, f"{self.path}/_{commits[-1].number}{LAYOUT_FILE}") if commits else {}
-
-    def _bucket_count(self) -> int:
-        configured = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-        return self._layout().get("buckets", int(configured))
-
-    def _bucket(self) -> Column:
-        """Keys are hashed as text, so that equal numbers of different types share a bucket."""
-        return F.pmod(F.xxhash64(F.col(self.bucket_key).cast("string")), self._bucket_count()).cast("int")
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if self.has(tag):
-            return
-        number = 1 + max((int(found[1]) for found in self._folders()), default=0)
-        name = f"commit={number:09d}-{kind}-{tag}"
-        if not FOLDER.fullmatch(name):
+        if not any(commit.tag == tag for commit in commits):
+            commits.append(self._write(rows, kind, tag, since=0 if kind == "full" else self._last_number + 1))
+        last = commits[-1]
+        if last.kind != "compacted" and (buckets := self._bucket_count(last.size)) > 2:
+            commits.append(self._write(self._scan([last]).drop("commit"), "compacted", last.tag, last.since, buckets))
+        return _live(commits)
+
+    def _write(self, rows: DataFrame, kind: str, tag: str, since: int, buckets: int = 1) -> Commit:
+        number = self._last_number + 1
+        if not (folder := FOLDER.fullmatch(f"commit={number:09d}-{kind}-{tag}")):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
-        layout = {"schema": rows.schema.jsonValue(), "buckets": self._bucket_count()}
+        layout = {"schema": rows.schema.jsonValue(), "buckets": buckets, "since": since}
         files.write_json(self.spark, f"{self.path}/_{number}{LAYOUT_FILE}", layout)
-        writer = rows.write
-        if self.bucket_key:
-            gathered = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
-            writer = gathered.sortWithinPartitions(BUCKET, self.bucket_key).write.partitionBy(BUCKET)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
-
-    def _scan(self, commits: Iterable[Commit], condition: Column | str = "true") -> DataFrame:
-        """The rows of some writes, with the number of their ``commit``. The condition may also name the bucket."""
-        if self._declared is None and not self.commits():
+        if kind == "compacted":
+            rows = rows.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
+        else:
+            rows = rows.withColumn(BUCKET, F.lit(0))
+        writer = rows.write.partitionBy(BUCKET).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{folder[0]}")
+        self._look_into(folder)
+        return self._finished[number]
+
+    def _scan(self, commits: Sequence[Commit], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of some writes, or of just their buckets with ``wanted`` keys, and each one's ``commit``."""
+        if self._declared is None and not self._finished:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        schema = StructType([*(self._declared or StructType.fromJson(self._layout()["schema"]))])
+        finest = max((commit.buckets for commit in commits), default=1)
+        needed = range(finest)
+        if wanted is not None and finest > 1:
+            (needed,) = wanted.agg(F.collect_set(self._bucket(finest))).first()
+        paths = [
+            f"{commit.path}/{BUCKET}={bucket}"
+            for commit in commits
+            for bucket in commit.filled & {fine % commit.buckets for fine in needed}
+        ]
+        schema = StructType([*(self._declared or StructType.fromJson(max(self._finished.values()).schema))])
         reader = self.spark.read.schema(schema.add("commit", "string").add(BUCKET, "integer"))
-        if paths := [commit.path for commit in commits]:
-            reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*paths).withColumn("commit", F.substring_index("commit", "-", 1).cast("int"))
-        return rows.where(condition).drop(BUCKET)
+        rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("int")).drop(BUCKET)
+
 
-    def _reach(self, wanted: DataFrame) -> tuple[list[int], Column]:
-        """The buckets of the wanted keys, and a condition that prunes other folders and stretches of files."""
-        key = F.col(self.bucket_key)
-        buckets, least, greatest = wanted.agg(F.collect_set(self._bucket()), F.min(key), F.max(key)).first()
-        return buckets, F.col(BUCKET).isin(buckets) & key.between(least, greatest)
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    """The commits that no later one stands for."""
+    live = []
+    for commit in commits:
+        while live and live[-1].number >= commit.since:
+            live.pop()
+        live.append(commit)
+    return live
 
 
 class AppendTable(CommitLog):
@@ -122,17 +149,16 @@ class AppendTable(CommitLog):
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add the rows, unless ``tag`` is committed already."""
-        self._write(rows, "delta", tag)
+        self._commit(rows, "delta", tag)
 
     def read(self) -> DataFrame:
         """All committed rows."""
-        return self._scan(self.commits()).drop("commit")
+        return self._scan(_live(self.commits())).drop("commit")
 
     def lookup(self, wanted: DataFrame, without: str | None = None) -> DataFrame:
         """The rows of the distinct keys in ``wanted``, other than those tagged ``without``."""
-        buckets, nearby = self._reach(wanted)
-        commits = (each for each in self.commits() if each.tag != without and not each.buckets.isdisjoint(buckets))
-        return matching(self._scan(commits, nearby), wanted).drop("commit")
+        commits = [commit for commit in _live(self.commits()) if commit.tag != without]
+        return matching(self._scan(commits, wanted), wanted).drop("commit")
 
 
 class KeyedTable(CommitLog):
@@ -144,53 +170,34 @@ class KeyedTable(CommitLog):
 
     def replace(self, rows: DataFrame, tag: str) -> None:
         """Make ``rows`` the whole table, unless ``tag`` is committed already."""
-        self._write(rows, "full", tag)
+        self._commit(rows, "full", tag)
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Replace or add one row per key, writing only these, unless ``tag`` is committed already."""
-        self._write(rows, "delta", tag)
-        live = self._live()
-        crowded = [each for each in live if sum(commit.kind == "delta" for commit in live[each]) >= DELTAS_PER_BUCKET]
-        if crowded:
-            self._write(self._newest(self._versions(crowded)), "compacted", f"through-{self.commits()[-1].number}")
+        """Replace or add one row per key, writing only these, unless ``tag`` is committed already.
+
+        Compaction takes in an older commit only if the newer ones outweigh it, so a large one is seldom rewritten.
+        """
+        live = self._commit(rows, "delta", tag)
+        if len(live) >= MAX_LIVE_COMMITS:
+            sizes = [commit.size for commit in live]
+            first = next((at for at in range(len(live) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(live) - 2)
+            merged, buckets = self._newest(self._scan(live[first:])), self._bucket_count(sum(sizes[first:]))
+            self._write(merged, "compacted", f"through-{live[-1].number}", live[first].since, buckets)
 
     def read(self) -> DataFrame:
         """The newest row of every key. Columns that a row was written without are null."""
-        live = self._live()
-        rows = self._versions(live)
-        if all(len(commits) == 1 for commits in live.values()):
-            return rows.drop("commit")
-        deltas = {commit.number for commits in live.values() for commit in commits if commit.kind == "delta"}
-        is_change = F.col("commit").isin(*deltas)
-        changes, base = rows.where(is_change), rows.where(~is_change).drop("commit")
-        newest = self._newest(changes) if len(deltas) > 1 else changes.drop("commit")
-        if all(commits[0].kind == "delta" for commits in live.values()):
-            return newest
-        return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "anti"))
+        live = _live(self.commits())
+        oldest = self._scan(live[:1]).drop("commit")
+        if len(live) < 2:
+            return oldest
+        changes = self._scan(live[1:])
+        newest = self._newest(changes) if len(live) > 2 else changes.drop("commit")
+        return newest.unionByName(oldest.join(changes.select(*self.keys), self.keys, "anti"))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The newest rows for the distinct values in ``wanted`` of the first key, or of several including it."""
-        return self._newest(matching(self._versions(*self._reach(wanted)), wanted))
+        return self._newest(matching(self._scan(_live(self.commits()), wanted), wanted))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", "commit")
-
-    def _versions(self, buckets: Iterable[int], condition: Column | bool = True) -> DataFrame:
-        """The rows of these buckets in the writes that still count for them."""
-        live, by_oldest = self._live(), defaultdict(list)
-        for bucket in live.keys() & set(buckets):
-            by_oldest[live[bucket][0].number].append(bucket)
-        counting = (F.col(BUCKET).isin(some) & (F.col("commit") >= oldest) for oldest, some in by_oldest.items())
-        commits = {commit for some in by_oldest.values() for bucket in some for commit in live[bucket]}
-        return self._scan(sorted(commits), reduce(or_, counting, F.lit(False)) & condition)
-
-    def _live(self) -> dict[int, list[Commit]]:
-        """Per bucket with rows, its last complete write, if there is one, and the deltas after that."""
-        live: dict[int, list[Commit]] = {}
-        for commit in self.commits():
-            if commit.kind == "full":
-                live.clear()
-            for bucket in commit.buckets:
-                live[bucket] = [*live.get(bucket, []), commit] if commit.kind == "delta" else [commit]
-        return live

@@ -9,9 +9,9 @@ from funnelcast.sources import files
 SPARK_OUTPUT = ("part-", "_", ".part-", "._")
 
 
-def refuse_foreign_files(spark: SparkSession, path: str) -> None:
+def refuse_foreign_files(spark: SparkSession, path: str, *own_prefixes: str) -> None:
     """Raise unless ``path`` is free or holds only Spark output. A mistyped path must not cost other files."""
-    foreign = [name for name in files.children(spark, path) if not name.startswith(SPARK_OUTPUT)]
+    foreign = [name for name in files.children(spark, path) if not name.startswith(SPARK_OUTPUT + own_prefixes)]
     if foreign:
         raise FileExistsError(f"{path} is not overwritten, since {foreign[0]!r} there is not Spark output")
 
@@ -44,4 +44,9 @@ def store_lines(lines: DataFrame, path: str) -> DataFrame:
 def store_predictions(scores: DataFrame, path: str, score: str = "score") -> DataFrame:
     """Overwrite CSV files headed ``userid,orderType`` that hold each user's purchase probability."""
     overwriting(scores.select("userid", F.col(score).alias("orderType")), path).csv(path, header=True)
-    return scores.sparkSession.read.csv(path, "userid bigint, ordertype double", header=True, mode="FAILFAST")
+    return read_predictions(scores.sparkSession, path)
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """What ``store_predictions`` wrote."""
+    return spark.read.csv(path, "userid bigint, ordertype double", header=True, mode="FAILFAST")

@@ -77,7 +77,7 @@ def test_empty_and_half_written_feature_tables_are_not_used_and_build_errors_sur
     store.write(pairs(spark, FEATURES))
     with pytest.raises(PySparkException, match="stopped"):
         store.get(lambda: failing(pairs(spark, FEATURES)), refresh=True)
-    assert store.read() is None
+    assert_same_rows(store.read(), FEATURES)
 
 
 def test_a_passing_failure_reaches_the_caller_and_leaves_the_feature_table_alone(spark, tmp_path, monkeypatch):
@@ -119,43 +119,53 @@ def test_predictions_are_overwritten_with_a_header_and_no_index(spark, tmp_path)
     assert [part.read_text() for part in data_files(tmp_path)] == [f"userid,orderType\n7,{1 / 3}\n"]
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "DELTAS_PER_BUCKET", 3)
+@pytest.mark.parametrize("bucket_bytes", ["300", "1000000"])
+def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(commits, "MAX_LIVE_COMMITS", 3)
     keyed, expected = KeyedTable(spark, str(tmp_path), ["userid"]), {}
     for step in range(7):
         rows = {0: float(step), step + 1: None, step // 2: float(step)}
-        keyed.upsert(pairs(spark, list(rows.items())), f"step-{step}")
-        keyed.upsert(pairs(spark, [(0, -1.0)]), "step-0")
+        with settings(spark, {commits.BUCKET_BYTES_SETTING: bucket_bytes}):
+            keyed.upsert(pairs(spark, list(rows.items())), f"step-{step}")
+            keyed.upsert(pairs(spark, [(0, -1.0)]), "step-0")
         expected |= rows
         assert_same_rows(keyed.read(), expected.items())
     assert [commit.kind for commit in keyed.commits()].count("compacted") >= 2
     assert_same_rows(keyed.lookup(spark.range(2).toDF("userid")), [(0, 6.0), (1, 3.0)])
 
 
-def test_a_batch_of_one_user_reads_and_compacts_only_their_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "DELTAS_PER_BUCKET", 2)
-    everyone = table(spark, "user_action", [(user, 5, 100) for user in range(200)])
-    totals = TypeTotalsStore(spark, str(tmp_path / "totals"))
-    archive = AppendTable(spark, str(tmp_path / "archive"), bucket_key="userid")
-    with settings(spark, {commits.BUCKETS_SETTING: "8"}):
+def test_batches_of_a_hundred_users_read_a_small_share_of_a_large_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_LIVE_COMMITS", 3)
+    everyone = spark.range(200_000).selectExpr("id AS userid", "5 AS actiontype", "100L AS actiontime")
+    totals = TypeTotalsStore(spark, str(tmp_path))
+    with settings(spark, {commits.BUCKET_BYTES_SETTING: "2400"}):
         totals.create(everyone)
-        archive.append(everyone, "initial")
-    totals.merge(table(spark, "user_action", [(7, 5, 101)]), 1)
-    (bucket,) = totals.table.commits()[-1].buckets
-    others = {part: part.read_bytes() for part in data_files(tmp_path) if not part.parent.name.endswith(f"={bucket}")}
+    batch, large = everyone.where("userid % 2000 = 7"), totals.table.commits()[-1]
+    needed = {uri.split("/")[-2] for uri in totals.table.lookup(batch.select("userid")).inputFiles()}
+    others = {part: part.read_bytes() for part in data_files(tmp_path) if part.parent.name not in needed}
+    assert len(needed) < 0.2 * len(large.filled)
     for part in others:
         # Made-up damage, which would fail any job that opened the file.
         part.write_bytes(b"garbage")
 
-    with settings(spark, {commits.BUCKETS_SETTING: "3"}):
-        totals.merge(table(spark, "user_action", [(7, 5, 102)]), 2)
-        assert_same_rows(archive.lookup(small_table(spark, [(7,)], "userid int")), [(7, 5, 100)])
+    for delivery in (1, 2):
+        totals.merge(batch, delivery)
     last = totals.table.commits()[-1]
-    assert (last.kind, last.buckets) == ("compacted", {bucket}) and len(others) >= 14
+    assert (last.kind, last.since, last.buckets) == ("compacted", large.number + 1, 1)
     for part, content in others.items():
         part.write_bytes(content)
-    expected = [(user, 3 if user == 7 else 1) for user in range(200)]
-    assert_same_rows(totals.table.read().select("userid", "actions"), expected)
+    assert_same_rows(totals.table.read().groupBy("actions").count(), [(1, 199_900), (3, 100)])
+
+
+def test_an_archive_is_looked_up_across_commits_with_different_numbers_of_buckets(spark, tmp_path):
+    archive = AppendTable(spark, str(tmp_path), bucket_key="userid")
+    with settings(spark, {commits.BUCKET_BYTES_SETTING: "4000"}):
+        for users in (10, 3_000, 20_000, 30_000):
+            archive.append(spark.range(users, numPartitions=1).selectExpr("id AS userid", f"{users} AS of"), str(users))
+    assert len({commit.buckets for commit in archive.commits()}) >= 3 and archive.read().count() == 53_010
+    found = archive.lookup(small_table(spark, [(7,)], "userid int"), without="30000")
+    assert_same_rows(found, [(7, 10), (7, 3_000), (7, 20_000)])
+    assert len(found.inputFiles()) == 3
 
 
 def test_a_stopped_merge_leaves_the_last_complete_totals_and_can_be_repeated(spark, tmp_path):
