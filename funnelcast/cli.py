@@ -1,4 +1,4 @@
-"""The command line: ``python -m funnelcast {predict,score,load,features}``."""
+"""The command line: ``python -m funnelcast {predict,score,judge,load,features,versions}``."""
 
 import argparse
 import logging
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from funnelcast.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from funnelcast.plans.loading import load_export
+from funnelcast.plans.outcomes import judge_predictions
 from funnelcast.plans.profile_table import UNSEEN
 from funnelcast.plans.propensity import predict, score_export, stored_features
 from funnelcast.runtime import build_session
@@ -15,6 +16,7 @@ from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 from funnelcast.sources.csv_export import Export
 from funnelcast.sources.feature_store import FORMAT_OPTIONS, FeatureStore
 from funnelcast.sources.tables import read_inputs
+from funnelcast.sources.versions import Versions
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -26,6 +28,7 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
         folds=options.folds,
         refresh=options.refresh,
         feature_format=options.format,
+        keep=options.keep,
         events=EventSettings(zone=options.zone),
         boosting=BoostingSettings(round_limit=options.max_trees),
     )
@@ -34,21 +37,35 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    scores = score_export(spark, options.models, options.export, options.output)
+    scores = score_export(spark, options.models, options.export, options.output, options.multiline)
     unseen = (f"count_if({name} > 0) AS with_{name}" for name in UNSEEN)
     scores.selectExpr("count(*) AS users", *unseen).show()
 
 
+def _judge(spark: SparkSession, options: argparse.Namespace) -> None:
+    judge_predictions(options.output, Export(spark, options.export), options.report)
+    for name in ("deciles", "auc"):
+        spark.read.parquet(f"{options.report}/{name}").orderBy(1).show()
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    load_export(Export(spark, options.export), options.tables).orderBy("filename").show(truncate=False)
+    export = Export(spark, options.export, options.multiline)
+    load_export(export, options.tables).orderBy("filename").show(truncate=False)
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
-    store, events = FeatureStore(spark, options.features, options.format), EventSettings(zone=options.zone)
+    store = FeatureStore(spark, options.features, options.format, options.keep)
+    events = EventSettings(zone=options.zone)
     stored, _ = stored_features(store, lambda: read_inputs(spark, options.tables), events, refresh=True)
     print(f"{stored.count()} users and {len(stored.columns)} columns: {options.features}")
 
 
+def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    versions = Versions(spark, options.folder)
+    for state, folder in [*versions.kept().items(), *(("unused", folder) for folder in versions.leftovers())]:
+        print(state, folder, sep="\t")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelcast", description="Purchase propensity from an app's logs.")
     commands = parser.add_subparsers(required=True, dest="command")
@@ -56,31 +73,44 @@ def _parser() -> argparse.ArgumentParser:
     feature_options = argparse.ArgumentParser(add_help=False)
     feature_options.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="of the feature table")
     feature_options.add_argument("--zone", default=DEFAULT_EVENTS.zone, help="time zone of calendar days and months")
+    feature_options.add_argument("--keep", type=int, default=2, help="how many versions of the table stay readable")
+    export_options = argparse.ArgumentParser(add_help=False)
+    export_options.add_argument("--multiline", action="store_true", help="let quoted text hold line breaks")
 
     command = commands.add_parser("predict", parents=[feature_options], help="from ten CSV files to probabilities")
     command.add_argument("export", help="folder with the ten CSV files")
-    command.add_argument("features", help="where the feature table is kept; reused if usable, else overwritten")
+    command.add_argument("features", help="where the feature table is kept; reused if usable, else built anew")
     command.add_argument("output", help="folder for predictions, models, out-of-fold scores and the fold report")
     command.add_argument("--refresh", action="store_true", help="rebuild the feature table even if it is usable")
     command.add_argument("--folds", type=int, default=2)
     command.add_argument("--max-trees", type=int, default=DEFAULT_BOOSTING.round_limit, help="per fold")
     command.set_defaults(run=_predict)
 
-    command = commands.add_parser("score", help="from stored models and a later export to probabilities")
+    command = commands.add_parser("score", parents=[export_options], help="score a later export with stored models")
     command.add_argument("models", help="the folder of models that predict wrote")
     command.add_argument("export", help="folder with the ten CSV files")
     command.add_argument("output", help="folder for predictions and a quarantine")
     command.set_defaults(run=_score)
 
-    command = commands.add_parser("load", help="from ten CSV files to Parquet tables and a quarantine")
+    command = commands.add_parser("judge", help="from stored predictions and later outcomes to ROC AUC and lift")
+    command.add_argument("output", help="the folder that predict wrote")
+    command.add_argument("export", help="folder with the two label files of a later export")
+    command.add_argument("report", help="folder for the report and a quarantine")
+    command.set_defaults(run=_judge)
+
+    command = commands.add_parser("load", parents=[export_options], help="from ten CSV files to Parquet tables")
     command.add_argument("export", help="folder with the ten CSV files")
     command.add_argument("tables", help="folder for the typed tables")
     command.set_defaults(run=_load)
 
     command = commands.add_parser("features", parents=[feature_options], help="from Parquet tables to features")
     command.add_argument("tables", help="folder with the five Parquet tables")
-    command.add_argument("features", help="the feature table to overwrite")
+    command.add_argument("features", help="the feature table to publish a new version of")
     command.set_defaults(run=_features)
+
+    command = commands.add_parser("versions", help="list the kept versions, and the folders that can be deleted")
+    command.add_argument("folder", help="a feature table or a folder of models")
+    command.set_defaults(run=_versions)
     return parser
 
 
