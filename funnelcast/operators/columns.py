@@ -82,7 +82,8 @@ def packed(
             values.append(f"array_remove({cells}, 0D)")
     vector = F.expr(f"struct(concat({', '.join(indices)}) AS indices, concat({', '.join(values)}) AS values)")
     others = [quoted(name) for name in kinds if name not in names]
-    return table.selectExpr(*others, *runs).select(*others, vector.alias("features", metadata={"names": labels}))
+    gathered = table.selectExpr(*others, *runs, *map(quoted, listed))
+    return gathered.select(*others, vector.alias("features", metadata={"names": labels}))
 
 
 def with_zeros(table: DataFrame) -> DataFrame:
