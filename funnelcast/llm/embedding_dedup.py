@@ -6,12 +6,14 @@ boundary is within the distance, so it visits just those cells, and of two cells
 to the other. Each cell then compares its residents with each other and with its visitors, which meets
 every pair exactly once.
 
+Each label has pivots of its own. More of them mean fewer comparisons but more visits, so their number
+is chosen by trying it out on a small draw.
+
 Identical vectors are merged beforehand, and a cell that is still too large is cut into tiles. Tasks
 return counts and a spanning forest, never the pairs.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,12 +35,18 @@ GROUP = ("label", "width")
 MARGIN = 1e-9
 
 ROWS_AT_ONCE = 256
-PIVOT_BYTES = 32 * 2**20
+
+# Numbers of pivots are tried out on this many vectors. Shuffling a visitor costs about as much as so many comparisons.
+PROBE_ROWS = 256
+VISIT_COST = 1000
+
+# A label's pivots are sent to each slice of this many of its vectors.
+SLICE_ROWS = 16_384
 
 
 @dataclass(frozen=True)
 class RangeJoinSettings:
-    """Only ``min_cosine`` affects the result. A label gets a pivot per ``cell_rows`` vectors, up to ``max_pivots``."""
+    """Only ``min_cosine`` affects the result. A label gets at most ``max_pivots``, and one per ``cell_rows``."""
 
     min_cosine: float = 0.98
     cell_rows: int = 512
@@ -81,30 +89,49 @@ def assign_cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple
     return home, near_boundary & (step != 0) & ((step > 0) == (step % 2 == 0))
 
 
-def _placed(batch: pa.RecordBatch, pivots: np.ndarray, radius: float) -> Iterator[pa.RecordBatch]:
-    shapes = np.column_stack([batch["width"].to_numpy(), batch["pivots"].to_numpy()])
-    for width, count in np.unique(shapes, axis=0):
-        # Any points serve as pivots, so those of another width are cut or padded.
-        own = np.zeros((count, width))
-        own[:, : pivots.shape[1]] = pivots[:count, :width]
-        alike = batch.filter((shapes == (width, count)).all(axis=1))
-        for start in range(0, len(alike), ROWS_AT_ONCE):
-            rows = alike[start : start + ROWS_AT_ONCE]
-            home, visits = assign_cells(_unit(to_matrix(rows["embedding"])), own, radius)
-            visited = pa.ListArray.from_arrays(bounds_of(visits.sum(axis=1)).astype(np.int32), visits.nonzero()[1])
-            yield rows.append_column("home", pa.array(home)).append_column("visits", visited)
-
-
-def _draw_pivots(vectors: DataFrame, sizes: DataFrame, settings: RangeJoinSettings) -> np.ndarray:
-    """At most ``max_pivots`` of the vectors and ``PIVOT_BYTES``, drawn evenly. A label uses the first few."""
-    total, largest, width = (value or 1 for value in sizes.agg(F.sum("count"), F.max("count"), F.max("width")).first())
-    count = max(1, min(settings.max_pivots, math.ceil(largest / settings.cell_rows), PIVOT_BYTES // (8 * width)))
-    drawn = vectors.select("embedding", uniform_draw("embedding").alias("draw"))
-    chosen = drawn.where(F.col("draw") < (2 * count + 20) / total).orderBy("draw").limit(count).collect()
-    pivots = np.zeros((max(1, len(chosen)), width))
-    for pivot, row in zip(pivots, chosen):
-        pivot[: len(row.embedding)] = _unit(np.array([row.embedding]))[0]
-    return pivots
+def choose_pivots(drawn: np.ndarray, most: int, vectors: int, radius: float) -> np.ndarray:
+    """The first 2 to ``most`` of some ``drawn`` unit vectors that make the least work for a label of that size."""
+    probes = drawn[-PROBE_ROWS:]
+
+    def work_per_vector(count: int) -> float:
+        home, visits = assign_cells(probes, drawn[:count], radius)
+        compared = (visits[:, home] + (home[:, None] == home) / 2)[~np.eye(len(probes), dtype=bool)].mean()
+        return vectors * compared + VISIT_COST * visits.sum(axis=1).mean()
+
+    return drawn[: min(sorted({min(most, 2 << power) for power in range(most.bit_length())}), key=work_per_vector)]
+
+
+def _placed(vectors: DataFrame, settings: RangeJoinSettings) -> DataFrame:
+    """Add each vector's ``home`` cell and the cells that it ``visits``. A small label is a single cell."""
+    sizes = checkpoint(vectors.groupBy(*GROUP).count().where(F.col("count") > settings.cell_rows))
+    at_home = {"home": F.lit(0).cast("long"), "visits": F.array().cast("array<long>")}
+    if sizes.isEmpty():
+        return vectors.withColumns(at_home)
+
+    def pivots_of(drawn: pa.Table) -> pa.Table:
+        points = _unit(to_matrix(drawn.sort_by("draw")["embedding"]))
+        chosen = choose_pivots(points, drawn["most"][0].as_py(), drawn["count"][0].as_py(), settings.radius)
+        return drawn.select([*GROUP, "count"])[:1].append_column("pivots", pa.array([chosen.ravel()]))
+
+    def place(rows: pa.Table, sent: pa.Table) -> pa.Table:
+        points = _unit(to_matrix(rows["embedding"]))
+        pivots = to_matrix(sent["pivots"]).reshape(-1, points.shape[1])
+        starts = range(0, len(points), ROWS_AT_ONCE)
+        found = (assign_cells(points[start : start + ROWS_AT_ONCE], pivots, settings.radius) for start in starts)
+        home, visits = map(np.concatenate, zip(*found))
+        visited = pa.ListArray.from_arrays(bounds_of(visits.sum(axis=1)).astype(np.int32), visits.nonzero()[1])
+        return rows.drop_columns(["count", "slice"]).append_column("home", [home]).append_column("visits", visited)
+
+    small = measured_join(vectors, sizes, GROUP, "left_anti").withColumns(at_home)
+    large = measured_join(vectors, sizes, GROUP, "inner")
+    most = F.least(F.ceil(F.col("count") / settings.cell_rows), F.lit(settings.max_pivots))
+    drawn = large.withColumns({"draw": uniform_draw("embedding"), "most": most})
+    drawn = drawn.where(F.col("draw") * F.col("count") < F.col("most") + PROBE_ROWS)
+    pivots = drawn.groupBy(*GROUP).applyInArrow(pivots_of, f"{sizes.schema.toDDL()}, pivots array<double>")
+    slices = F.ceil(F.col("count") / SLICE_ROWS)
+    sliced = large.withColumn("slice", F.pmod(F.xxhash64("node"), slices)).groupBy(*GROUP, "slice")
+    sent = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).groupBy(*GROUP, "slice")
+    return checkpoint(sliced.cogroup(sent).applyInArrow(place, small.schema.toNullable()).unionByName(small))
 
 
 def _tiles(vectors: DataFrame, settings: RangeJoinSettings) -> DataFrame:
@@ -113,17 +140,7 @@ def _tiles(vectors: DataFrame, settings: RangeJoinSettings) -> DataFrame:
     A cell's residents are dealt into the first parts and its visitors into further ones. A tile compares
     the part ``down`` of the residents with itself or with one later part, ``across``.
     """
-    sizes = checkpoint(vectors.groupBy(*GROUP).count())
-    drawn = _draw_pivots(vectors, sizes, settings)
-    pivots = vectors.sparkSession.sparkContext.broadcast(drawn)
-    wanted = F.least(F.ceil(F.col("count") / settings.cell_rows), F.lit(len(drawn)))
-    sized = measured_join(vectors, sizes.select(*GROUP, wanted.alias("pivots")), GROUP)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _placed(batch, pivots.value, settings.radius)
-
-    placed = checkpoint(sized.mapInArrow(place, f"{sized.schema.toDDL()}, home long, visits array<long>"))
+    placed = _placed(vectors, settings)
     in_cells = placed.select(*vectors.columns, "home", F.explode(F.array_append("visits", F.col("home"))).alias("cell"))
     resident, cell = F.col("cell") == F.col("home"), [*GROUP, "cell"]
     parts = in_cells.groupBy(*cell).agg(

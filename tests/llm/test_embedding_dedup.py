@@ -2,9 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from funnelcast.llm import queries
-from funnelcast.llm.embedding_dedup import RangeJoinSettings, assign_cells, similar_vectors
+from funnelcast.llm import embedding_dedup, queries
+from funnelcast.llm.embedding_dedup import RangeJoinSettings, assign_cells, choose_pivots, similar_vectors
 from funnelcast.operators.frames import small_table
 from tests.llm.samples import least_reachable, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, data_folder
@@ -52,7 +53,8 @@ def test_odd_rows_match_brute_force(spark, settings):
     assert_same_rows(similar_vectors(table, settings), by_brute_force(rows))
 
 
-def test_heavy_labels_and_copies_give_the_same_result(spark, heavy_routes):
+def test_heavy_labels_and_copies_give_the_same_result(spark, heavy_routes, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SLICE_ROWS", 40)
     rows = odd_vectors()[380:]
     assert_same_rows(similar_vectors(small_table(spark, rows, SCHEMA), SMALL_CELLS), by_brute_force(rows))
 
@@ -71,5 +73,26 @@ def test_close_points_meet_in_exactly_one_cell_and_far_cells_are_not_visited():
     assert visits.sum(axis=1).mean() < 2
 
 
+def test_labels_in_regions_of_their_own_each_compare_a_small_share_of_their_pairs(spark):
+    draw, labels, size = np.random.default_rng(2), 8, 15_000
+    shapes = (labels, 1, 1, 16), (labels, 30, 1, 16), (labels, 30, size // 30, 16)
+    points = sum(spread * draw.normal(size=shape) for spread, shape in zip((1, 0.3, 0.01), shapes)).reshape(-1, 16)
+    rows = small_table(spark, [(at, vector, at // size) for at, vector in enumerate(points.tolist())], SCHEMA)
+    vectors = rows.selectExpr("vec_id AS node", "embedding", "label", "16 AS width")
+    tiles = embedding_dedup._tiles(vectors, RangeJoinSettings(min_cosine=0.999))
+    pairs = tiles.groupBy("label", "cell", "down", "across").agg(
+        F.expr("count_if(part = down) * count_if(part = across) / IF(down = across, 2, 1) AS pairs")
+    )
+    assert max(row[1] for row in pairs.groupBy("label").sum("pairs").collect()) < 0.25 * size**2 / 2
+
+
+def test_pivots_are_added_only_while_they_save_more_than_their_visitors_cost():
+    def chosen(width):
+        points = np.random.default_rng(3).normal(size=(1300, width))
+        return len(choose_pivots(points / np.linalg.norm(points, axis=1, keepdims=True), 1024, 50_000, 0.2))
+
+    assert chosen(256) == 2 and chosen(4) >= 32
+
+
 def test_no_rows_give_no_rows(spark):
     assert similar_vectors(small_table(spark, [], SCHEMA)).collect() == []
