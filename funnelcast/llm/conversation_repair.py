@@ -225,6 +225,7 @@ def repair_report(repairs: DataFrame, expected: DataFrame | None = None) -> Data
     A ``conv_id`` of ``expected`` that has no rows gets zeros, an empty audit and the digest of no text. The parts
     of a long conversation stream through the digest one at a time; only its audit is held whole.
     """
+    prepare_text_workers(repairs.sparkSession)
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit(":"), turn.text))
     parts = repairs.select("conv_id", "part", "parts", *COUNTS, "audit", F.array_join(lines, "\n").alias("text"))
     report = parts.where("parts = 1").select("conv_id", *COUNTS, "audit", F.sha2("text", 256).alias("repaired_sha256"))

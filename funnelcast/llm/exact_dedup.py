@@ -1,10 +1,10 @@
 """Exact deduplication by a tree-merge of sorted digest runs, in DataFrame operations only.
 
-Every leaf partition makes a run with one entry per digest. In each round, the runs whose numbers
-differ only in the next digit are sent to the lowest of them, as in a binomial reduction, where they
-are merged in digest order and equal neighbours collapse to their best document. Runs are cut into
-ranges of digests that merge side by side, so not even the root lies in one task, and no merge sees
-more than ``fan_in`` entries of a text, however many copies it has.
+Documents are dealt by a hash into leaf runs with one entry per digest, so the tree does not depend on the
+input's partitions. In each round, the runs whose numbers differ only in the next digit are sent to the
+lowest of them, as in a binomial reduction, where they are merged in digest order and equal neighbours
+collapse to their best document. Runs are cut into ranges of digests that merge side by side, so not even the
+root lies in one task, and no merge sees more than ``fan_in`` entries of a text, however many copies it has.
 
 Two entries are equal only if an independent witness agrees as well as the SHA-256, and at the end the
 texts of every group of copies are compared byte for byte.

@@ -40,7 +40,7 @@ class Hint(IntEnum):
     NONE = 0
     # Like "side-effects": everyday words, which may as well name a topic.
     FAINT = 1
-    # Like "comments-open": a word of page layout beside unknown ones.
+    # Like "comments-open" or "discussion": a word of page layout beside unknown ones, or a possible topic alone.
     PARTIAL = 2
     # Like "sidebar-right": nothing but words of page layout.
     WHOLE = 3
@@ -88,16 +88,17 @@ LAYOUT_WORDS = FOREIGN_WORDS | frozenset(
     "banner breadcrumb breadcrumbs contentinfo cookie footer gdpr header masthead modal nav navbar newsletter pager "
     "pagination popup sidebar signup subscribe toolbar topbar widget".split()
 )
-FURNITURE_WORDS = LAYOUT_WORDS | frozenset(
-    "advertising alert aside complementary consent cookies copyright dialog discussion foot legal login menu "
-    "navigation notice recommended related reply respond search share sharing side social sponsor".split()
+TOPIC_WORDS = frozenset("advertising consent cookies copyright discussion foot legal navigation search social".split())
+FURNITURE_WORDS = (LAYOUT_WORDS | TOPIC_WORDS) | frozenset(
+    "alert aside complementary dialog login menu notice recommended related reply respond share sharing side "
+    "sponsor".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
 NEUTRAL_WORDS = (ARTICLE_WORDS | MAIN_WORDS) | frozenset(
-    "area articles bar block body bottom box buttons col column container form global icons inner item left links "
-    "list media page panel posts primary reader right secondary section site slot stories text thread top unit user "
-    "wrap wrapper".split()
+    "area articles bar block body bottom box buttons col column container follow form global icons inner item left "
+    "links list media news page panel posts primary reader right secondary section site slot stories text this "
+    "thread tools top unit user wrap wrapper".split()
 )
 
 # The id of these elements is usually an anchor made from the words of a heading.
@@ -137,9 +138,11 @@ def _hint(words: set[str], is_anchor: bool = False) -> Hint:
     if words.isdisjoint(FURNITURE_WORDS):
         return Hint.NONE
     of_layout, all_known = not words.isdisjoint(LAYOUT_WORDS), words - FURNITURE_WORDS <= NEUTRAL_WORDS
+    if words <= TOPIC_WORDS:
+        return Hint.FAINT if is_anchor else Hint.PARTIAL
     if all_known and (of_layout or not is_anchor):
         return Hint.WHOLE if words.isdisjoint(FOREIGN_WORDS) else Hint.FOREIGN
-    return Hint.PARTIAL if of_layout and not is_anchor else Hint.FAINT
+    return Hint.PARTIAL if all_known or (of_layout and not is_anchor) else Hint.FAINT
 
 
 @lru_cache(maxsize=1024)

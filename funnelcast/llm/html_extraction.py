@@ -48,6 +48,7 @@ ELEMENT_PRIORS = {
     "whole_name": -14.0,
     "partial_name": -10.0,
     "faint_name": -1.5,
+    "faint_name_on_links": -8.0,
     "named_wrapper": 0.0,
 }
 
@@ -91,13 +92,14 @@ def _wrappers(trees: PageTrees) -> np.ndarray:
     around_page = holds(trees.kind == Kind.TITLE) & (2 * prose > trees.page_maxima(prose))
     around_page |= (trees.subtree_sums(named | (trees.mark > Mark.NONE)) > 1) & (prose == trees.page_maxima(prose))
     needed = holds(bodies > NEEDED_RATIO * trees.page_maxima(bodies * ~trees.inside(named)))
-    opens_with_heading = np.roll(np.isin(trees.kind, (Kind.TITLE, Kind.HEADING)), -1)
-    is_section = opens_with_heading & (2 * bodies > trees.subtree_sums(trees.chars))
+    is_heading = np.isin(trees.kind, (Kind.TITLE, Kind.HEADING))
+    is_section = np.roll(is_heading, -1) & (2 * bodies > trees.subtree_sums(trees.chars))
     is_section &= bodies >= SCOPE_SHARE * trees.page_maxima(bodies)
+    holds_most = holds(is_marked) & holds(_page_best(trees, bodies))
     return (
         around_page
         | ((trees.hint == Hint.WHOLE) & needed & holds(is_marked))
-        | ((trees.hint < Hint.WHOLE) & (needed | holds(is_marked) | is_section))
+        | ((trees.hint < Hint.WHOLE) & (needed | is_marked | holds_most | is_section | is_heading))
     )
 
 
@@ -161,7 +163,6 @@ def node_features(trees: PageTrees) -> np.ndarray:
         "link_share": link_share,
         "loose_among_paragraphs": (trees.kind == Kind.CONTAINER) & uses_paragraphs,
         "before_headline": np.arange(len(headline)) < trees.page_maxima(headline * np.arange(len(headline))),
-        "in_furniture": in_furniture,
         "in_marked_content": marked,
         "beside_marked_content": beside(marked),
         "beside_headline_scope": beside_scope,
@@ -175,6 +176,7 @@ def node_features(trees: PageTrees) -> np.ndarray:
         "whole_name": runs * (hint >= Hint.WHOLE),
         "partial_name": runs * (hint == Hint.PARTIAL),
         "faint_name": runs * (hint == Hint.FAINT),
+        "faint_name_on_links": runs * (hint == Hint.FAINT) * (link_share > 0.5),
         "named_wrapper": runs * (wraps & (trees.hint > Hint.FAINT)),
     }
     columns = [of_text[name] * is_text for name in TEXT_PRIORS]

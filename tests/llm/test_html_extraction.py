@@ -37,6 +37,9 @@ LAYOUTS = {
     f"<div id=content>{ARTICLE}</div><div class=sidebar><p>{OTHER}</div></div>",
     "furniture inside": f"<article><header><h1>{TITLE}</h1></header><div class=ad>{OTHER}</div>{BODY}<footer>Tags"
     f"</footer><form><p>Sign up<button>Go</button></form><div class=post-comments>{REPLIES}</div></article>",
+    "loosely named": f"<article>{ARTICLE}<p class=share-this>{OTHER}<div class=ad-leaderboard><p>{OTHER}</div>"
+    f"<div id=discussion>{REPLIES}</div><section id=related><h2>More</h2>{LINKS}</section></article>"
+    f"<div class=sidebar-blue><div class=content><p>{OTHER}</div></div><p class=copyright>{OTHER}",
     "unnamed": f"<div>{LINKS}</div><div>{OTHER}</div><div><div>{ARTICLE}</div><div><h3>More</h3><p>{OTHER}</p>{LINKS}"
     f"</div></div><div>{REPLIES}</div><div>&copy; Site</div>",
     "table": f"<table><tr><td colspan=2>Site<tr><td>{LINKS}<td>{ARTICLE}<td>{OTHER}<tr><td>&copy; Site</table>",
@@ -57,7 +60,7 @@ TOPICS = ("side-effects", "related-work", "legal-status", "discussion", "ad-hoc-
 
 MISLEADING_NAMES = [
     *(f"<{tag}>{SECTION.format('section', f'id={topic}')}</{tag}>" for topic in TOPICS for tag in ("article", "div")),
-    *(f"<article>{SECTION.format('div', f'class={name}')}</article>" for name in ("social-history", "cookie-recipe")),
+    *(f"<article>{SECTION.format('div', f'class={topic}')}</article>" for topic in (*TOPICS, "cookie-recipe")),
     f"<h1>{TITLE}</h1><article class='post comments-open'>{BODY}</article>",
     f"<div class='layout sidebar-right'><article><h2>{TITLE}</h2>{BODY}</article></div>",
     f"<div class='container sidebar-left'><article><h2>{TITLE}</h2>{BODY}</article><aside>{OTHER}</aside></div>",

@@ -1,10 +1,11 @@
+import itertools
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from funnelcast.llm import queries
+from funnelcast.llm import mixing, queries
 from funnelcast.llm.mixing import LANDING_UNITS, MixSettings, cycling_weights, flight, landing, mix_documents, plan_mix
 from funnelcast.operators.frames import small_table
 from tests.llm.samples import documents, prose, sample_rows, with_clashing_columns
@@ -100,3 +101,14 @@ def test_the_mix_repeats_whole_rows(spark):
 def test_no_rows_give_no_rows(spark):
     nothing = documents(spark, [])
     assert plan_mix(nothing, cycling_weights(nothing, (1, 2, 3))).collect() == []
+
+
+def test_the_landing_is_the_best_of_all_roundings():
+    def imbalance(rounded, chances, sizes):
+        return np.hypot((rounded - chances) @ sizes / sizes.mean(), mixing.DOCUMENT_COST * (rounded - chances).sum())
+
+    for draw in map(np.random.default_rng, range(20)):
+        problem = np.append(draw.random(8), [0, 1]), draw.integers(1, 500, 10)
+        roundings = (np.array([*bits, 0, 1]) for bits in itertools.product((0, 1), repeat=8))
+        best = min(imbalance(each, *problem) for each in roundings)
+        assert imbalance(landing(*problem), *problem) == pytest.approx(best)
