@@ -8,6 +8,7 @@ from funnelcast.operators.funnel import funnel_holes
 from funnelcast.operators.quality import column_quality, key_integrity
 from funnelcast.queries.shared_sql import ACTIONS, TIMELINE
 from funnelcast.schema import DEFAULT_EVENTS, KNOWN_LABELS, TABLE_SCHEMAS
+from funnelcast.sources.dead_letters import time_units
 from funnelcast.sources.tables import INPUT_TABLES, read_table
 
 DOCUMENTED_CODES = {"actiontype": DEFAULT_EVENTS.types, "ordertype": KNOWN_LABELS}
@@ -78,3 +79,19 @@ steps AS (
 SELECT userid, actiontype, count(*) AS actions, count(*) FILTER (hole) AS holes,
        min(actiontime) FILTER (hole) AS first_hole_time
 FROM steps GROUP BY userid, actiontype"""
+
+
+def time_unit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit that each action's time seems to be in, and how many actions the jobs by date must set aside."""
+    return time_units(read_table(spark, data_dir, "user_action"))
+
+
+TIME_UNIT_REPORT_SQL = """
+SELECT coalesce(unit, if(actiontime IS NULL, 'missing', 'unknown')) AS apparent_unit, count(*) AS actions,
+       count(DISTINCT userid) AS users,
+       count(*) FILTER (abs(actiontime::HUGEINT) > (2147483648 - 100) * 86400) AS dead_letters,
+       min(actiontime) AS least_time, max(actiontime) AS greatest_time
+FROM user_action LEFT JOIN (
+    VALUES ('seconds', 1), ('milliseconds', 1000), ('microseconds', 1000000), ('nanoseconds', 1000000000)
+) units(unit, per_second) ON actiontime // per_second BETWEEN epoch(DATE '2000-01-01') AND epoch(DATE '2100-01-01')
+GROUP BY 1"""

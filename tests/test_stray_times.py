@@ -10,13 +10,13 @@ import pytest
 from funnelcast.functions import calendar
 from funnelcast.operators.frames import named, small_table
 from funnelcast.plans.maintenance import ActionStore
-from funnelcast.queries import event_features, maintenance, screening, streams, timing
+from funnelcast.queries import event_features, maintenance, quality, screening, streams, timing
 from funnelcast.schema import TABLE_SCHEMAS
-from funnelcast.sources.dead_letters import set_aside
+from funnelcast.sources.dead_letters import mended, set_aside
 from funnelcast.streaming.actions import browse_spans, monthly_open_counts
 from funnelcast.streaming.jobs import arriving_files
 from tests.odd_tables import START, write_tables
-from tests.support import assert_same_rows, forget_last_batch, physical_plan, table
+from tests.support import assert_matches_sql, assert_same_rows, forget_last_batch, physical_plan, table
 
 # Made-up stray times: microseconds, nanoseconds and the ends of 64 bits, with the seconds that were meant.
 STRAY = {START * 10**6: START, START * 10**9: START, 2**63 - 1: None, -(2**63): None}
@@ -76,9 +76,17 @@ def test_dead_letters_are_stored_counted_and_found_by_file_statistics(spark, fol
     others = set_aside(spark.read.parquet(f"{folders[1]}/user_action.parquet"), str(tmp_path))
     assert_same_rows(others, SOUND)
     assert_same_rows(spark.read.parquet(str(tmp_path)), DEAD_LETTERS)
+    assert_same_rows(mended(spark.read.parquet(str(tmp_path))), [(1, kind, START) for kind in (1, 2, 5)] * 2)
     assert "no date can hold: 12" in caplog.text and "GreaterThanOrEqual(actiontime" in physical_plan(others)
 
 
+def test_the_report_tells_the_units_apart(spark, folders):
+    report = quality.time_unit_report(spark, folders[1])
+    assert_matches_sql(report, quality.TIME_UNIT_REPORT_SQL, folders[1])
+    expected = {"seconds": 0, "microseconds": 3, "nanoseconds": 3, "unknown": 6}
+    assert_same_rows(report.select("apparent_unit", "dead_letters"), expected.items())
+
+
 def test_the_action_store_takes_the_farthest_dates_and_quarantines_what_lies_beyond(spark, tmp_path):
     inside, beyond = ([(1, 1, sign * (calendar.FARTHEST_DATE_SECONDS + step)) for sign in (1, -1)] for step in (0, 1))
     log = ActionStore(spark, str(tmp_path))
