@@ -133,6 +133,11 @@ class CommitLog:
         rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
         return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("int")).drop(BUCKET)
 
+    def _lookup(self, commits: Sequence[Commit], wanted: DataFrame) -> DataFrame:
+        """Less than a bucket of rows is cheaper to shuffle than ``wanted`` is to measure."""
+        rows, is_small = self._scan(commits, wanted), self._bucket_count(sum(commit.size for commit in commits)) == 1
+        return rows.join(wanted, wanted.columns, "semi") if is_small else matching(rows, wanted)
+
 
 def _live(commits: Sequence[Commit]) -> list[Commit]:
     """The commits that no later one stands for."""
@@ -158,7 +163,7 @@ class AppendTable(CommitLog):
     def lookup(self, wanted: DataFrame, without: str | None = None) -> DataFrame:
         """The rows of the distinct keys in ``wanted``, other than those tagged ``without``."""
         commits = [commit for commit in _live(self.commits()) if commit.tag != without]
-        return matching(self._scan(commits, wanted), wanted).drop("commit")
+        return self._lookup(commits, wanted).drop("commit")
 
 
 class KeyedTable(CommitLog):
@@ -196,7 +201,7 @@ class KeyedTable(CommitLog):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The newest rows for the distinct values in ``wanted`` of the first key, or of several including it."""
-        return self._newest(matching(self._scan(_live(self.commits()), wanted), wanted))
+        return self._newest(self._lookup(_live(self.commits()), wanted))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))

@@ -1,14 +1,18 @@
 """What all streaming jobs share: their sources, their checkpoints, and running them."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from funnelcast.sources.commits import CommitLog, KeyedTable
 
+log = logging.getLogger(__name__)
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 # Streams keep their state for ever, so it must not live on the heap.
@@ -57,6 +61,8 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
+        if self.dead_letters and (count := self.dead_letters.result().count()):
+            log.warning("rows set aside as dead letters so far: %d", count)
         return self.result()
 
 
@@ -99,9 +105,9 @@ def appending(rows: DataFrame, folder: str, *partition: str) -> StreamJob:
 
 
 def replay(rows: DataFrame, folder: str, job: Callable[[DataFrame, str], StreamJob], deliveries: int = 2) -> DataFrame:
-    """Feed a whole stored table through a job, in random deliveries with a restart after each."""
+    """Feed a whole stored table through a job, in deliveries drawn by a hash, with a restart after each."""
     inbox = f"{folder}/inbox"
-    for delivery in rows.randomSplit([1.0] * deliveries, seed=0):
-        delivery.write.mode("append").parquet(inbox)
+    for number in range(deliveries):
+        rows.where(F.pmod(F.xxhash64("*"), deliveries) == number).write.mode("append").parquet(inbox)
         table = job(arriving_files(rows.sparkSession, inbox, rows.schema), folder).catch_up()
     return table

@@ -99,7 +99,7 @@ def test_the_action_store_takes_the_farthest_dates_and_quarantines_what_lies_bey
 @pytest.mark.parametrize(
     ("make_job", "measure", "total"), [(monthly_open_counts, "opens", 2), (browse_spans, "actions", 4)]
 )
-def test_streams_keep_running_and_store_each_dead_letter_once(spark, tmp_path, make_job, measure, total):
+def test_streams_keep_running_and_store_each_dead_letter_once(spark, tmp_path, caplog, make_job, measure, total):
     inbox = str(tmp_path / "inbox")
     for rows in (SOUND + STRAY_ACTIONS, SOUND):
         table(spark, "user_action", rows).coalesce(1).write.mode("append").parquet(inbox)
@@ -108,3 +108,4 @@ def test_streams_keep_running_and_store_each_dead_letter_once(spark, tmp_path, m
         forget_last_batch(tmp_path / "dead_letters")
     assert_same_rows(result.select("userid", measure), [(1, total)])
     assert_same_rows(job.dead_letters.result(), DEAD_LETTERS)
+    assert "dead letters so far: 12" in caplog.text
