@@ -76,13 +76,13 @@ def packed(
             first, cells = len(labels), f"_cells_{len(runs)}"
             labels += run
             runs.append(f"array({', '.join(_finite(name, kinds[name]) for name in labels[first:])}) AS {cells}")
-            # No lambda here: on a local table, concurrent jobs would share its variable.
-            marked = (f"IF(get({cells}, {index - first}) = 0, -1, {index})" for index in range(first, len(labels)))
-            indices.append(f"array_remove(array({', '.join(marked)}), -1)")
+            indices.append(f"filter(sequence({first}, {len(labels) - 1}), (index, at) -> get({cells}, at) != 0)")
             values.append(f"array_remove({cells}, 0D)")
     vector = F.expr(f"struct(concat({', '.join(indices)}) AS indices, concat({', '.join(values)}) AS values)")
     others = [quoted(name) for name in kinds if name not in names]
-    gathered = table.selectExpr(*others, *runs, *map(quoted, listed))
+    # Exploding one element keeps Spark from packing a local table on the driver, where concurrent jobs
+    # would share the variables of a lambda.
+    gathered = table.selectExpr(*others, f"inline(array(struct({', '.join([*runs, *map(quoted, listed)])})))")
     return gathered.select(*others, vector.alias("features", metadata={"names": labels}))
 
 
