@@ -2,7 +2,7 @@
 
 Every change is an ordinary Spark write to a folder of its own, ``commit=NUMBER-KIND-TAG``, and counts
 only once Spark has put its ``_SUCCESS`` marker there. A stopped write therefore leaves the last complete
-state, and a change whose tag is already committed is skipped. Nothing is ever rewritten or removed,
+state, and a change whose tag is already committed is skipped. Nothing is ever overwritten or removed,
 so a DataFrame that was read stays valid. A table must have one writer at a time.
 
 A table that is looked up by a key, usually the user, has a folder per hash bucket of that key inside each
