@@ -92,7 +92,8 @@ def test_configurations_solve_what_best_fit_alone_cannot_at_any_number_of_items(
 
 def test_words_encoded_once_give_the_ids_of_whole_texts(path):
     # Made-up strings of everything that could make a cut between words unsafe.
-    atoms = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 　a.!'s1_é×语́😀", "  ", "\n\n", "the", "'ll", "<|endoftext|>"]
+    atoms = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u3000a.!'s1_é×语\u0301😀"]
+    atoms += ["  ", "\n\n", "the", "'ll", "<|endoftext|>"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(atoms, k=draw.randrange(12))) for _ in range(20_000)]
     expected = [sum(pieces, [])[:-1] for pieces in pieces_by_library(path, texts, 1024)]
