@@ -1,56 +1,103 @@
 """CSV records that span several lines, found without giving up splittable files.
 
 Spark's ``multiLine`` reader sends each file through one task, and takes an unclosed quote for text to the end of
-the file. But a line break lies inside quotes exactly if an odd number of quotes comes before it, which is a
-running total. So lines are read in parallel as always, joined where that total says so, and then held to
-the same rules as any other line.
+the file. Here lines are read in parallel as always, and window functions tell which of them lie inside quotes.
+Nearly every line with a quote can be read in only one way, and so settles whether the next one begins inside
+quoted text, whatever came before. The few that could both open and close a text flip that state. A stray quote
+is therefore found out at the next settling line, and the records after it are unharmed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelcast.operators.skew import measured_join
 from funnelcast.runtime import checkpoint, staged
+from funnelcast.sources.csv_lines import FIELD
 
 FILE = ("filename", "part")
 
+RECORD_BYTES_SETTING = "spark.funnelcast.recordBytes"
+DEFAULT_RECORD_BYTES = 256 * 2**20
+
 AFTER_LONE_RETURN = r"(?<=\r)(?!\n)"
 LINE_END = r"(?:\r\n|\r|\n)\z"
 
+# The first, the last and any other line of a well-quoted record of several lines.
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIRST_LINE = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+LAST_LINE = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+[\r\n]*+\z'
+INNER_LINE = rf'\A{QUOTED_TEXT}(?:",(?:{FIELD},)*+"{QUOTED_TEXT})?\z'
+
 
 def has_open_quote() -> Column:
-    """Whether ``line`` holds an odd number of quotes, so that it begins or ends a record of several lines."""
+    """Whether ``line`` holds an odd number of quotes, so that it may begin or end a record of several lines."""
     return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
 
 
 def joined_records(lines: DataFrame) -> DataFrame:
     """Turn rows of ``filename``, ``line`` and ``position``, cut at LF only, into the same with a record per row.
 
-    LF, CRLF and CR stay as they are inside quotes, and end a record outside. A last quote that is never closed
-    joins nothing, so it spoils its own line only.
+    LF, CRLF and CR stay as they are inside quotes, and end a record outside. Lines are joined only if that gives a
+    well-quoted record within ``spark.funnelcast.recordBytes``, which bounds what a task has to gather. Otherwise
+    each stays a row of its own, and the one with the open quote is later refused like any broken line.
     """
-    # From here on, a line includes its end.
-    ended = F.explode(F.split(F.concat("line", F.lit("\n")), AFTER_LONE_RETURN))
-    position = F.col("position").withField("row", F.monotonically_increasing_id())
-    lines = lines.withColumn("line", ended).withColumns({"position": position, "odd": has_open_quote().cast("int")})
-    # Files may be split otherwise when they are read again, so both passes take the same stored lines.
-    lines = staged(lines.select("*", "position.part", "position.block"), "lines")
-    in_file = Window.partitionBy(*FILE)
-    blocks = checkpoint(
-        lines.groupBy(*FILE, "block")
-        .agg(F.sum("odd").alias("own"))
-        .withColumn("earlier", F.sum("own").over(in_file.orderBy("block")) - F.col("own"))
-        .withColumn("total", F.sum("own").over(in_file))
-    )
-    in_block = Window.partitionBy(*FILE, "block").orderBy("position.row").rowsBetween(Window.unboundedPreceding, 0)
-    # A file's lines with an open quote pair up, and each pair spans one record.
-    spans = (
-        measured_join(lines, blocks, [*FILE, "block"])
-        .withColumn("before", F.col("earlier") + F.sum("odd").over(in_block) - F.col("odd"))
-        .withColumn("pair", F.expr("before div 2"))
-        .withColumn("spanned", F.expr("(odd = 1 OR before % 2 = 1) AND pair < total div 2"))
-    )
+    most_bytes = int(lines.sparkSession.conf.get(RECORD_BYTES_SETTING, str(DEFAULT_RECORD_BYTES)))
+    lines, span = _with_spans(lines), [*FILE, "span"]
+    is_record = (F.bool_or("ends_span") & (F.sum("bytes") <= most_bytes)).alias("is_record")
+    refused = checkpoint(lines.where("span IS NOT NULL").groupBy(span).agg(is_record).where("NOT is_record"))
+    lines, spanned = measured_join(lines, refused, span), F.isnotnull("span") & F.isnull("is_record")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line"))).line, "")
-    joined = spans.where("spanned").groupBy(*FILE, "pair").agg(text.alias("line"), F.min("position").alias("position"))
-    records = spans.where("NOT spanned").select(*joined.columns).unionByName(joined)
+    joined = lines.where(spanned).groupBy(span).agg(text.alias("line"), F.min("position").alias("position"))
+    records = lines.where(~spanned).select(*joined.columns).unionByName(joined)
     return records.select("filename", F.regexp_replace("line", LINE_END, "").alias("line"), "position")
+
+
+def _with_spans(lines: DataFrame) -> DataFrame:
+    """Number the ``span`` from a line that opens a text for as long as the text goes on; null for other lines."""
+    in_block = Window.partitionBy(*FILE, "block").orderBy("position.row")
+    # Files may be split otherwise when they are read again, so all passes take the same stored lines.
+    lines = staged(_with_earlier(_classified(lines), in_block), "lines")
+    totals = lines.groupBy(*FILE, "block").agg(
+        F.sum("marks").alias("marks"),
+        F.sum("flips").alias("flips"),
+        F.expr("max_by(settled, position.row) FILTER (WHERE settled IS NOT NULL) AS settled"),
+    )
+    blocks = _with_earlier(totals, Window.partitionBy(*FILE).orderBy("block")).selectExpr(
+        *FILE, "block", "earlier_marks AS first_mark", "coalesce(earlier_settled, 0) + earlier_flips AS first_state"
+    )
+    inside = F.expr("pmod(coalesce(earlier_settled, first_state) + earlier_flips, 2) = 1")
+    mark = F.col("first_mark") + F.col("earlier_marks")
+    span = F.when(inside & F.expr("closes OR marks = 0"), mark).when(F.col("opens"), mark + 1)
+    placed = measured_join(lines, checkpoint(blocks), [*FILE, "block"])
+    return placed.withColumns({"span": span, "ends_span": inside & F.col("closes")})
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    """Lines with their ends. One that no text can run through ``marks`` a place; it ``flips`` the state or leaves it
+    ``settled`` at 1 for inside quotes or 0 for outside.
+    """
+    line = F.col("line")
+    ended = F.explode(F.split(F.concat(line, F.lit("\n")), AFTER_LONE_RETURN))
+    position = F.col("position").withField("row", F.monotonically_increasing_id())
+    is_mark = F.col("marks") == 1
+    return (
+        lines.withColumn("line", ended)
+        .withColumns({"position": position, "marks": (line.contains('"') & ~line.rlike(INNER_LINE)).cast("int")})
+        .withColumns({"opens": is_mark & line.rlike(FIRST_LINE), "closes": is_mark & line.rlike(LAST_LINE)})
+        .selectExpr(
+            "*",
+            "position.part",
+            "position.block",
+            "octet_length(line) AS bytes",
+            "int(opens AND closes) AS flips",
+            "CASE WHEN marks = 1 AND NOT (opens AND closes) THEN int(opens) END AS settled",
+        )
+    )
+
+
+def _with_earlier(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add what the earlier lines or blocks come to. A ``settled`` state is counted back to before all their flips."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {f"earlier_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("marks", "flips")}
+    rows = rows.withColumns(sums).withColumn("settled", F.col("settled") - F.col("earlier_flips"))
+    return rows.withColumn("earlier_settled", F.last("settled", ignorenulls=True).over(earlier))
