@@ -7,6 +7,7 @@ skipped if those ranges miss all of a query's annuli. Leaves are scored exactly,
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +32,30 @@ class Node(NamedTuple):
 
 
 class Tile(NamedTuple):
-    """Some rows and their tree, whose leaves are arrays of row numbers."""
+    """Some rows and their ``tree``, whose leaves are arrays of row numbers.
+
+    For searches within a label, every row also lies in the one of ``label_trees`` that its entry of ``homes`` names.
+    """
 
     ids: np.ndarray
     labels: np.ndarray
     vectors: np.ndarray
     tree: Node | np.ndarray
+    label_trees: list[Node | np.ndarray]
+    homes: np.ndarray
+
+    @classmethod
+    def of(
+        cls, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, radius: float, fanout: int, leaf_rows: int
+    ) -> "Tile":
+        """A label that fills half a leaf gets a tree to itself, and rarer ones share trees of about one leaf."""
+        grown = partial(build_tree, lifted(vectors, radius), fanout=fanout, leaf_rows=leaf_rows)
+        _, label, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+        is_rare = 2 * sizes < leaf_rows
+        pools = np.where(is_rare, np.cumsum(sizes * is_rare) // leaf_rows, -1 - np.arange(len(sizes)))
+        homes, tree = np.unique(pools, return_inverse=True)[1][label], grown(np.arange(len(ids)))
+        members = np.split(np.argsort(homes, kind="stable"), np.bincount(homes).cumsum()[:-1])
+        return cls(ids, labels, vectors, tree, list(map(grown, members)) if homes.any() else [tree], homes)
 
 
 @dataclass(frozen=True, eq=False)
@@ -126,7 +145,10 @@ class Search:
         self._scores = np.full((self._floors.size, count), -SCORE_LIMIT)
         self._ids = np.full((self._floors.size, count), np.iinfo(np.int64).max)
         self.scored = 0
-        self._visit(tile.tree, np.arange(len(queries.ids)))
+        if same_label:
+            self._visit_label_trees(len(codes))
+        else:
+            self._visit(tile.tree, np.arange(len(queries.ids)))
 
     def found(self) -> dict[str, np.ndarray]:
         """Columns ``query_id``, ``window``, ``vec_id`` and ``score``."""
@@ -135,6 +157,13 @@ class Search:
         ids, scores = self._ids[filled], self._scores[filled]
         return {"query_id": self._queries.ids[query], "window": window, "vec_id": ids, "score": scores}
 
+    def _visit_label_trees(self, labels: int) -> None:
+        home_of_label = np.full(labels, -1)
+        home_of_label[self._row_labels] = self._tile.homes
+        homes = home_of_label[self._query_labels]
+        for home in np.unique(homes[homes >= 0]):
+            self._visit(self._tile.label_trees[home], np.flatnonzero(homes == home))
+
     def _visit(self, node: Node | np.ndarray, active: np.ndarray) -> None:
         if not len(active):
             return

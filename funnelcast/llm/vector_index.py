@@ -18,18 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import prepare_text_workers
-from funnelcast.llm.gnat import (
-    SCORE_LIMIT,
-    Node,
-    Queries,
-    Reach,
-    Search,
-    Tile,
-    build_tree,
-    distances,
-    far_apart,
-    lifted,
-)
+from funnelcast.llm.gnat import SCORE_LIMIT, Node, Queries, Reach, Search, Tile, distances, far_apart, lifted
 from funnelcast.models.kernels import to_matrix
 from funnelcast.operators.skew import broadcast_limit
 from funnelcast.runtime import checkpoint, shuffle_partitions
@@ -117,9 +106,8 @@ class VectorIndex:
 
         def build_tile(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
             (own,) = own.sort_by("vec_id").combine_chunks().to_batches()
-            cell, points = own["cell"][0].as_py(), space.points(own["embedding"])
-            tree = build_tree(points, np.arange(len(own)), settings.fanout, settings.leaf_rows)
-            apart, tile = distances(points, splits), pickle.dumps(Tile(*space.columns(own), tree))
+            cell, apart = own["cell"][0].as_py(), distances(space.points(own["embedding"]), splits)
+            tile = pickle.dumps(Tile.of(*space.columns(own), space.radius, settings.fanout, settings.leaf_rows))
             place = {"cell": [cell], "lane": [key[0].as_py() % lanes[cell]]}
             return pa.table(place | {"low": [apart.min(axis=0)], "high": [apart.max(axis=0)], "tile": [tile]})
 
