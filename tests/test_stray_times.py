@@ -9,10 +9,10 @@ import pytest
 
 from funnelcast.functions import calendar
 from funnelcast.operators.frames import named, small_table
-from funnelcast.plans.maintenance import ActionStore
+from funnelcast.plans.maintenance import ActionStore, BrowseSpanStore
 from funnelcast.queries import event_features, maintenance, quality, screening, streams, timing
 from funnelcast.schema import TABLE_SCHEMAS
-from funnelcast.sources.dead_letters import mended, set_aside
+from funnelcast.sources.dead_letters import in_seconds, mended, set_aside
 from funnelcast.streaming.actions import browse_spans, monthly_open_counts
 from funnelcast.streaming.jobs import arriving_files
 from tests.odd_tables import START, write_tables
@@ -109,3 +109,38 @@ def test_streams_keep_running_and_store_each_dead_letter_once(spark, tmp_path, c
     assert_same_rows(result.select("userid", measure), [(1, total)])
     assert_same_rows(job.dead_letters.result(), DEAD_LETTERS)
     assert "dead letters so far: 12" in caplog.text
+
+
+def test_mended_letters_widen_their_days_once_even_if_redelivery_is_stopped(spark, tmp_path, monkeypatch):
+    def stopped(*_):
+        raise OSError("stopped")
+
+    spans = BrowseSpanStore(spark, str(tmp_path))
+    for tag, rows in (("monday", SOUND + STRAY_ACTIONS), ("monday", STRAY_ACTIONS), ("tuesday", [(2, 4, START)])):
+        spans.merge(table(spark, "user_action", rows), tag)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(spans.table, "upsert", stopped)
+        spans.redeliver()
+    measures = ("userid", "actions", "mended_actions", "span")
+    assert_same_rows(spans.read().select(*measures), [(1, 2, 0, 60), (2, 1, 0, 0)])
+    assert_same_rows(spans.waiting(), [(*letter, "monday") for letter in DEAD_LETTERS if letter[1] == 2])
+
+    for _ in range(2):
+        BrowseSpanStore(spark, str(tmp_path)).redeliver()
+    assert_same_rows(spans.read().select(*measures), [(1, 4, 2, 65), (2, 1, 0, 0)])
+    assert_same_rows(spans.waiting().select("actiontime"), [(time,) for time in STRAY if STRAY[time] is None])
+
+
+def test_the_action_store_takes_back_what_it_can_mend(spark, tmp_path):
+    log = ActionStore(spark, str(tmp_path))
+    log.create(table(spark, "user_action", [*SOUND, *STRAY_ACTIONS, (1, None, START * 10**6), (1, 2, None)]))
+    assert [log.redeliver().first().rows_added for _ in range(2)] == [2, 0]
+    assert_same_rows(log.read().drop("month_start"), [*SOUND, (1, 2, START), (1, 5, START)])
+
+
+def test_a_log_in_mixed_units_comes_out_in_seconds_with_every_change_listed(spark, tmp_path, caplog):
+    untimed, milliseconds = (3, 1, None), (3, 1, START * 1000 + 999)
+    log = in_seconds(table(spark, "user_action", [*SOUND, *STRAY_ACTIONS, untimed, milliseconds]), str(tmp_path))
+    assert_same_rows(log, [*SOUND, *[(1, kind, START) for kind in (1, 2, 5)] * 2, untimed, (3, 1, START)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [*DEAD_LETTERS, (*milliseconds, START)])
+    assert "7 converted and 6 left out" in caplog.text
