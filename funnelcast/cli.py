@@ -10,7 +10,7 @@ from funnelcast.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from funnelcast.plans.loading import load_export
 from funnelcast.plans.outcomes import judge_predictions
 from funnelcast.plans.profile_table import UNSEEN
-from funnelcast.plans.propensity import predict, score_export, stored_features
+from funnelcast.plans.propensity import all_features, predict, score_export, stored_features
 from funnelcast.runtime import build_session
 from funnelcast.schema import DEFAULT_EVENTS, EventSettings
 from funnelcast.sources.csv_export import Export
@@ -29,6 +29,7 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
         refresh=options.refresh,
         feature_format=options.format,
         keep=options.keep,
+        mend_times=options.mend_times,
         events=EventSettings(zone=options.zone),
         boosting=BoostingSettings(round_limit=options.max_trees),
     )
@@ -37,7 +38,7 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    scores = score_export(spark, options.models, options.export, options.output, options.multiline)
+    scores = score_export(spark, options.models, options.export, options.output, options.multiline, options.mend_times)
     unseen = (f"count_if({name} > 0) AS with_{name}" for name in UNSEEN)
     scores.selectExpr("count(*) AS users", *unseen).show()
 
@@ -55,8 +56,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     store = FeatureStore(spark, options.features, options.format, options.keep)
-    events = EventSettings(zone=options.zone)
-    stored, _ = stored_features(store, lambda: read_inputs(spark, options.tables), events, refresh=True)
+    inputs, events = read_inputs(spark, options.tables), EventSettings(zone=options.zone)
+    stored, _ = stored_features(store, lambda: all_features(inputs.checked(), events), events, refresh=True)
     print(f"{stored.count()} users and {len(stored.columns)} columns: {options.features}")
 
 
@@ -76,8 +77,14 @@ def _parser() -> argparse.ArgumentParser:
     feature_options.add_argument("--keep", type=int, default=2, help="how many versions of the table stay readable")
     export_options = argparse.ArgumentParser(add_help=False)
     export_options.add_argument("--multiline", action="store_true", help="let quoted text hold line breaks")
+    time_options = argparse.ArgumentParser(add_help=False)
+    time_options.add_argument(
+        "--mend-times", action="store_true", help="convert times to seconds; set aside those not in 2000-2100"
+    )
 
-    command = commands.add_parser("predict", parents=[feature_options], help="from ten CSV files to probabilities")
+    command = commands.add_parser(
+        "predict", parents=[feature_options, time_options], help="from ten CSV files to probabilities"
+    )
     command.add_argument("export", help="folder with the ten CSV files")
     command.add_argument("features", help="where the feature table is kept; reused if usable, else built anew")
     command.add_argument("output", help="folder for predictions, models, out-of-fold scores and the fold report")
@@ -86,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--max-trees", type=int, default=DEFAULT_BOOSTING.round_limit, help="per fold")
     command.set_defaults(run=_predict)
 
-    command = commands.add_parser("score", parents=[export_options], help="score a later export with stored models")
+    command = commands.add_parser(
+        "score", parents=[export_options, time_options], help="score a later export with stored models"
+    )
     command.add_argument("models", help="the folder of models that predict wrote")
     command.add_argument("export", help="folder with the ten CSV files")
     command.add_argument("output", help="folder for predictions and a quarantine")
