@@ -1,13 +1,10 @@
-"""Stored steps of a long job, so that a restart goes on after the last one that finished."""
+"""The stored stages of a corpus job, tied to the files that its documents came from."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.sources import files
-
-FINISHED_MARK = "_FINISHED"
+from funnelcast.sources.steps import written_once
 
 
 def input_version(table: DataFrame) -> str:
@@ -18,14 +15,5 @@ def input_version(table: DataFrame) -> str:
 
 
 def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
-    """The path of the finished Parquet table in ``folder``, which is computed and written only if there is none.
-
-    Every attempt writes to a subfolder of its own, so one that was cut short is neither read nor removed.
-    """
-    for attempt in files.children(spark, folder):
-        if files.exists(spark, f"{folder}/{attempt}/{FINISHED_MARK}"):
-            return f"{folder}/{attempt}"
-    path = f"{folder}/{uuid.uuid4().hex}"
-    compute().write.parquet(path)
-    files.write_bytes(spark, f"{path}/{FINISHED_MARK}", b"")
-    return path
+    """The path of the finished Parquet table in ``folder``, which is computed and written only if there is none."""
+    return written_once(spark, folder, lambda path: compute().write.parquet(path))
