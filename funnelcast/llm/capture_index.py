@@ -26,6 +26,11 @@ MANIFEST = "manifest.json"
 BLOCK_LINES = 1000
 SHARD_LINES = 5_000_000
 
+# The manifest goes to every task. Beyond this many shards they grow instead, and it holds only the first so many
+# characters of each one's first and last key, which keeps it under 40 MB for any number and length of URLs.
+MAX_SHARDS = 2**15
+BOUND_CHARS = 128
+
 # Scheme, user, "www." and a default port are skipped; the groups are the host, its port, and the rest up to "#".
 URL_PARTS = (
     r"(?is)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?"
@@ -35,7 +40,7 @@ MISSING_URL = "about:blank"
 
 
 class Shard(NamedTuple):
-    """A file of blocks and its directory."""
+    """A file of blocks and its directory, with the beginnings of its least and greatest key."""
 
     first_key: str
     last_key: str
@@ -68,7 +73,8 @@ def _write_shard(folder: TaskFolder, entries: Iterable[tuple[str, str]], block_l
         return None
     directory = NewFile(folder)
     directory.append("".join(f"{key} {offset} {length}\n" for key, offset, length in places).encode())
-    return Shard(places[0][0], last_key, blocks.publish(".cdx.gz"), directory.publish(".idx"))
+    bounds = places[0][0][:BOUND_CHARS], last_key[:BOUND_CHARS]
+    return Shard(*bounds, blocks.publish(".cdx.gz"), directory.publish(".idx"))
 
 
 def search_shard(folder: TaskFolder, shard: Shard, keys: Iterable[str]) -> Iterator[list[bytes]]:
@@ -103,7 +109,7 @@ class CaptureIndex:
                 yield pa.RecordBatch.from_pylist([shard._asdict()])
 
         lines = captures.select(url_key(F.col("url")).alias("key"), F.to_json(F.struct("*")).alias("capture"))
-        count = max(shuffle_partitions(spark), captures.count() // SHARD_LINES)
+        count = min(MAX_SHARDS, max(shuffle_partitions(spark), captures.count() // SHARD_LINES))
         in_order = lines.repartitionByRange(count, "key", F.xxhash64("capture")).sortWithinPartitions("key", "capture")
         written = in_order.mapInArrow(write, ", ".join(f"{name} string" for name in Shard._fields)).collect()
         manifest = {"schema": captures.schema.toNullable().toDDL(), "shards": sorted(map(tuple, written))}
@@ -138,7 +144,7 @@ class CaptureIndex:
         return (
             urls.select(url_key(F.col("url")).alias("key"))
             .distinct()
-            .withColumn("shard", F.explode(covering_shards("key")))
+            .withColumn("shard", F.explode(covering_shards(F.substring("key", 1, BOUND_CHARS))))
             .repartitionById(max(1, len(self.shards)), "shard")
             .sortWithinPartitions("shard", "key")
             .mapInArrow(search, "capture string")

@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from funnelcast.llm import queries
-from funnelcast.llm.capture_index import CaptureIndex, search_shard, url_key
+from funnelcast.llm.capture_index import BOUND_CHARS, CaptureIndex, search_shard, url_key
 from funnelcast.llm.task_files import NewFile, TaskFolder
 from funnelcast.llm.warc import ArchiveSettings, read_captures, write_archives
 from funnelcast.operators.frames import small_table
@@ -90,6 +90,13 @@ def test_a_lookup_reads_only_the_blocks_and_records_of_its_key(spark, archive):
     assert_same_rows(read_captures(small_table(spark, urls, "url string"), str(archive)).select("page_id"), [(10,)])
 
 
+def test_long_urls_that_begin_alike_are_found_through_a_small_manifest(spark, tmp_path):
+    urls = [(f"http://example.com/{'😀' * 500}/{at}",) for at in range(100)] + [("http://example.org/",)]
+    index = CaptureIndex.build(small_table(spark, urls, "url string"), str(tmp_path), block_lines=4)
+    assert len(index.shards) > 1 and max(len(key) for shard in index.shards for key in shard[:2]) == BOUND_CHARS
+    assert_same_rows(index.lookup(small_table(spark, urls[::10], "url string")), urls[::10])
+
+
 def test_keys_start_with_the_reversed_host(spark):
     keys = {"https://me@Blog.Example.com:8080/A?b#c": "com,example,blog:8080)/A?b", "example.com": "com,example)/"}
     urls = small_table(spark, [(url,) for url in keys], "url string")
