@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import bounds_of, prepare_text_workers
 from funnelcast.llm.documents import readable
-from funnelcast.llm.linear_grouping import Pattern, plan_bins
+from funnelcast.llm.linear_grouping import Pattern, refined_plan
 from funnelcast.llm.tokenizer import load_encoder
 from funnelcast.operators.frames import small_table
 from funnelcast.operators.skew import measured_join
@@ -29,7 +29,7 @@ PLACE_SCHEMA = "length long, first_rank long, pieces long, copies long, first_se
 
 @dataclass(frozen=True)
 class BestFitSettings:
-    """Pieces above ``large_share`` of the capacity are rounded to at most ``groups`` sizes; more lose less room."""
+    """Pieces above ``large_share`` of the capacity are rounded to ``groups`` sizes, before any refinement."""
 
     end_id: int
     capacity: int = 1024
@@ -69,7 +69,7 @@ def pack_best_fit(documents: DataFrame, tokenizer_path: str, settings: BestFitSe
     counts = checkpoint(pieces.groupBy("task", "length").count().withColumn("earlier", so_far - F.col("count")))
     totals = dict(counts.groupBy("length").agg(F.sum("count")).collect())
     # The size of the plan is bounded by the settings, whatever the size of the corpus.
-    patterns = plan_bins(totals, settings.capacity, settings.large_share, settings.groups)
+    patterns = refined_plan(totals, settings.capacity, settings.large_share, settings.groups)
     places = F.broadcast(small_table(spark, list(_places(patterns)), PLACE_SCHEMA))
     return (
         measured_join(pieces, counts.drop("count"), ["task", "length"], "inner")

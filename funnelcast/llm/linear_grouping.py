@@ -2,7 +2,8 @@
 
 Large lengths are cut into groups of equally many items and rounded up to the longest of their group. For the
 few sizes left, a linear program tells how often to use each configuration of a bin (Gilmore and Gomory, 1961).
-The actual lengths then take the places of the rounded ones, and all other items go in by best fit.
+The actual lengths then take the places of the rounded ones, and all other items go in by best fit. If that leaves
+the plan well above a lower bound, the scheme is run again with more groups and with more lengths counted as large.
 
 Bins with the same content are one pattern with a count, so time and memory depend on the capacity and the
 number of groups, never on the number of items.
@@ -17,6 +18,19 @@ import numpy as np
 # Every step of the simplex method keeps a valid solution, so stopping it early could only cost some bins.
 STEPS_PER_SIZE = 20
 
+# A bin costs 1, plus this times the root of its free share. Among plans of equally many bins, that favours those
+# whose free room is gathered in a few bins, where small items can use it.
+SLACK_COST = 0.01
+
+# Ever finer schemes, as factors of the large share and of the number of groups.
+REFINEMENTS = ((1, 64), (0.6, 1), (0.6, 64))
+
+# A plan is not refined once it is within this share plus this number of bins of the lower bound.
+CLOSE_SHARE, CLOSE_BINS = 2e-4, 2
+
+# Nor is a finer scheme tried whose number of sizes times the capacity, which sets its time and memory, exceeds this.
+MAX_REFINED_CELLS = 2**22
+
 
 class Pattern(NamedTuple):
     """So many ``bins`` that hold the same ``runs`` of (length, copies), with ``free`` room after them."""
@@ -44,40 +58,51 @@ def rounded_groups(counts: dict[int, int], groups: int) -> dict[int, deque[list[
 
 
 def cheapest_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Configurations, as rows of copies per size, and the fractional uses that meet ``demand`` with fewest bins.
+    """Configurations, as rows of copies per size, and the fractional uses that meet ``demand`` at the least cost.
 
     This is the revised simplex method; the configuration that enters is a knapsack at the dual prices.
     """
+    cost_by_fill = 1 + SLACK_COST * np.sqrt(1 - np.arange(capacity + 1) / capacity)
     configurations, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands make many steps tie, and a slight disturbance keeps those from going in circles.
     uses = inverse @ (demand + 1e-4 * np.random.default_rng(0).random(len(sizes)))
+    prices = cost_by_fill[configurations @ sizes] @ inverse
     for _ in range(STEPS_PER_SIZE * len(sizes)):
-        prices = inverse.sum(axis=0)
-        entering = _dearest_configuration(sizes, prices, capacity)
-        if entering @ prices <= 1 + 1e-9:
+        entering, gain = _best_configuration(sizes, prices, cost_by_fill)
+        if gain <= 1e-6:
             break
         direction = inverse[:, entering > 0] @ entering[entering > 0]
-        limiting = np.flatnonzero(direction > 1e-7)
+        limiting, moved = np.flatnonzero(direction > 1e-7), np.flatnonzero(abs(direction) > 1e-12)
         leaving = limiting[(uses[limiting] / direction[limiting]).argmin()]
         step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
         uses -= step * direction
-        inverse -= np.outer(direction, row)
+        prices -= gain * row
+        inverse[moved] -= np.outer(direction[moved], row)
         configurations[leaving], uses[leaving], inverse[leaving] = entering, step, row
     return configurations, uses
 
 
-def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """Unbounded knapsack. No item is below the least size, so that many rooms are solved at a time."""
-    worth, last, least = np.zeros(capacity + 1), np.zeros(capacity + 1, np.intp), sizes.min()
-    for start in range(least, capacity + 1, least):
-        rest = np.arange(start, min(start + least, capacity + 1))[:, None] - sizes
-        offers = (worth.take(rest, mode="clip") + prices) * (rest >= 0)
-        last[start : start + least], worth[start : start + least] = offers.argmax(axis=1), offers.max(1, initial=0)
-    copies, room = np.zeros(len(sizes), np.int64), capacity
-    while worth[room] > 0:
-        copies[last[room]] += 1
-        room -= sizes[last[room]]
-    return copies
+def _best_configuration(sizes: np.ndarray, prices: np.ndarray, cost_by_fill: np.ndarray) -> tuple[np.ndarray, float]:
+    """The copies whose prices exceed their bin's cost the most, and by how much: a knapsack for every exact fill.
+
+    All items but one take half a bin at most. None is below the least size, so that many fills are solved at a time.
+    """
+    capacity, least = len(cost_by_fill) - 1, sizes.min()
+    worth, last = np.full(capacity + 1, -np.inf), np.zeros(capacity + 1, np.intp)
+    worth[sizes], last[sizes] = prices, np.arange(len(sizes))
+    further = np.flatnonzero(2 * sizes <= capacity)
+    for start in range(2 * least, capacity + 1, least):
+        fills = np.arange(start, min(start + least, capacity + 1))
+        offers = worth.take(fills[:, None] - sizes[further], mode="clip") + prices[further]
+        best, chosen = offers.max(axis=1), further[offers.argmax(axis=1)]
+        better = best > worth[fills]
+        worth[fills[better]], last[fills[better]] = best[better], chosen[better]
+    gains, copies = worth - cost_by_fill, np.zeros(len(sizes), np.int64)
+    fill = gains.argmax()
+    while fill:
+        copies[last[fill]] += 1
+        fill -= sizes[last[fill]]
+    return copies, gains.max()
 
 
 def _take(waiting: deque[list[int]], most: int) -> tuple[int, int]:
@@ -137,3 +162,32 @@ def plan_bins(counts: dict[int, int], capacity: int, large_share: float, groups:
     for length, count in (item for waiting in members.values() for item in waiting):
         rest[length] += count
     return best_fit(patterns, rest, capacity)
+
+
+def bin_count(patterns: list[Pattern]) -> int:
+    """How many bins a plan uses."""
+    return sum(pattern.bins for pattern in patterns)
+
+
+def fewest_possible_bins(counts: dict[int, int], capacity: int) -> int:
+    """A lower bound (Martello and Toth, 1990): items above half a bin need one each, and the others from any length
+    up must fit the rooms beside them that are at least that long, or further bins.
+    """
+    own_bins = sum(count for length, count in counts.items() if 2 * length > capacity)
+    excess = most_excess = 0
+    for length in range(capacity // 2, 0, -1):
+        rooms = counts.get(capacity - length, 0) if 2 * length < capacity else 0
+        excess += length * (counts.get(length, 0) - rooms)
+        most_excess = max(most_excess, excess)
+    return own_bins - (-most_excess // capacity)
+
+
+def refined_plan(counts: dict[int, int], capacity: int, large_share: float, groups: int) -> list[Pattern]:
+    """The result of ``plan_bins`` with the fewest bins, from these settings and their ``REFINEMENTS``."""
+    best = plan_bins(counts, capacity, large_share, groups)
+    close_enough = (1 + CLOSE_SHARE) * fewest_possible_bins(counts, capacity) + CLOSE_BINS
+    for share, finer in ((large_share * smaller, groups * more) for smaller, more in REFINEMENTS):
+        sizes = min(finer, sum(length > share * capacity for length in counts))
+        if bin_count(best) > close_enough and sizes * capacity <= MAX_REFINED_CELLS:
+            best = min(best, plan_bins(counts, capacity, share, finer), key=bin_count)
+    return best

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from funnelcast.llm import queries
 from funnelcast.llm.best_fit_packing import BestFitSettings, pack_best_fit
-from funnelcast.llm.linear_grouping import best_fit, plan_bins, rounded_groups
+from funnelcast.llm.linear_grouping import best_fit, fewest_possible_bins, plan_bins, refined_plan, rounded_groups
 from funnelcast.llm.sequences import training_sequences
 from funnelcast.llm.tokenizer import load_encoder, tokenizer_file
 from tests.llm.samples import documents, odd_texts, sample_rows, with_clashing_columns
@@ -90,6 +90,23 @@ def test_configurations_solve_what_best_fit_alone_cannot_at_any_number_of_items(
     assert count_bins(plan_bins(counts, 100, 0.2, 5), counts, 100) <= 9 * 10**12 + 1
 
 
+@pytest.mark.parametrize("capacity", [40, 41])
+def test_the_lower_bound_lies_between_the_volume_and_exhaustive_search(capacity):
+    for seed in range(100):
+        lengths = sorted(random.Random(seed).choices(range(1, capacity + 1), k=seed % 11))
+        bound = fewest_possible_bins(Counter(lengths), capacity)
+        assert sum(lengths) / capacity <= bound <= fewest_bins(tuple(lengths), capacity)
+    assert fewest_possible_bins({30: 8, 20: 4}, capacity) == 10
+
+
+def test_refining_closes_the_gap_that_lengths_around_a_third_of_a_bin_leave():
+    lengths = np.random.default_rng(0).normal(83, 15, 200_000).clip(1, 256).astype(int)
+    counts, volume = Counter(lengths.tolist()), lengths.sum() / 256
+    plans = best_fit([], counts, 256), plan_bins(counts, 256, 1 / 3, 256), refined_plan(counts, 256, 1 / 3, 256)
+    *unrefined, refined = (count_bins(plan, counts, 256) for plan in plans)
+    assert refined < 1.002 * volume and min(unrefined) > 1.03 * volume
+
+
 def test_words_encoded_once_give_the_ids_of_whole_texts(path):
     # Made-up strings of everything that could make a cut between words unsafe.
     atoms = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u3000a.!'s1_é×语\u0301😀"]
