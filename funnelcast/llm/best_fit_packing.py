@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.llm.batches import bounds_of, prepare_text_workers
+from funnelcast.llm.batches import balanced_slices, bounds_of, prepare_text_workers, release_idle_memory
 from funnelcast.llm.documents import readable
 from funnelcast.llm.linear_grouping import Pattern, refined_plan
 from funnelcast.llm.tokenizer import load_encoder
@@ -26,6 +26,9 @@ from funnelcast.runtime import checkpoint, staged
 CUT_SCHEMA = "doc_id long, row_id long, piece int, start long, length long, token_ids binary, task long, rank long"
 PLACE_SCHEMA = "length long, first_rank long, pieces long, copies long, first_sequence long, first_offset long"
 
+# Pieces leave a worker for so many bytes of text at a time, so that the same small buffers serve again and again.
+SLICE_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class BestFitSettings:
@@ -46,8 +49,9 @@ def pack_best_fit(documents: DataFrame, tokenizer_path: str, settings: BestFitSe
 
     Only a longer document is cut, into full pieces after a first one that may be shorter. Gives one row per
     piece: ``doc_id``, ``piece`` from 0, ``start`` and ``length`` in the document, ``sequence_id`` from 0 without
-    gaps, ``offset`` in that sequence, and ``token_ids`` as little-endian unsigned 32-bit numbers. Pieces of equal
-    length take their places in the order of the input; the number of sequences does not depend on that order.
+    gaps, ``offset`` in that sequence, ``token_ids`` as little-endian unsigned 32-bit numbers, and their checksum
+    ``ids_crc32``. Pieces of equal length take their places in the order of the input; the number of sequences does
+    not depend on that order.
 
     A null or empty text is just ``end_id``, and a text of any length is encoded whole. Rows that share an id,
     null included, are all packed and told apart by ``row_id``. Malformed UTF-8 is encoded as U+FFFD. Other
@@ -59,11 +63,14 @@ def pack_best_fit(documents: DataFrame, tokenizer_path: str, settings: BestFitSe
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(settings.capacity + 1, np.int64)
         for batch in batches:
-            yield _ranked(_pieces(batch, tokenizer_path, settings), seen)
+            for texts in balanced_slices(batch["text"], SLICE_BYTES):
+                rows, batch = batch[: len(texts)], batch[len(texts) :]
+                yield _ranked(_pieces(rows, tokenizer_path, settings), seen)
+        release_idle_memory()
 
     row_id = F.monotonically_increasing_id().alias("row_id")
     texts = documents.select(F.col("doc_id").cast("long"), row_id, readable("text").alias("text"))
-    pieces = staged(texts.mapInArrow(cut, CUT_SCHEMA), "pieces")
+    pieces = staged(texts.mapInArrow(cut, CUT_SCHEMA).withColumn("ids_crc32", F.crc32("token_ids")), "pieces")
 
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("task"))
     counts = checkpoint(pieces.groupBy("task", "length").count().withColumn("earlier", so_far - F.col("count")))
@@ -78,12 +85,12 @@ def pack_best_fit(documents: DataFrame, tokenizer_path: str, settings: BestFitSe
         .where("nth >= 0 AND nth < pieces")
         .withColumn("sequence_id", F.expr("first_sequence + nth div copies"))
         .withColumn("offset", F.expr("first_offset + nth % copies * length"))
-        .select("doc_id", "piece", "start", "length", "sequence_id", "offset", "row_id", "token_ids")
+        .select("doc_id", "piece", "start", "length", "sequence_id", "offset", "row_id", "token_ids", "ids_crc32")
     )
 
 
 def _pieces(rows: pa.RecordBatch, tokenizer_path: str, settings: BestFitSettings) -> pa.RecordBatch:
-    ids, sizes = load_encoder(tokenizer_path).encode(rows["text"])
+    ids, sizes = load_encoder(tokenizer_path).encode(rows["text"], keep_buffers=True)
     ids = np.insert(ids, np.cumsum(sizes), settings.end_id).astype("<u4", copy=False)
     counts = sizes // settings.capacity + 1
     row = np.repeat(np.arange(len(rows)), counts)

@@ -156,5 +156,4 @@ def triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every document lies in the fewest sequences that were found, cut only if it is longer than one."""
     pieces = pack_best_fit(read_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), BEST_FIT)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -96,15 +96,16 @@ class Encoder:
         release_idle_memory()
         return sums_between(np.concatenate([np.empty(0, np.int64), *lengths]), text_bounds)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the number of tokens of each text."""
+    def encode(self, texts: pa.Array, keep_buffers: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each text's number of tokens. ``keep_buffers`` if more will follow."""
         segments, text_bounds = self._segmented(texts)
         ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for batch in balanced_slices(segments, BATCH_BYTES):
             encoded, parts, bounds = self._parts(batch)
             ids.append(encoded.take(parts).flatten().to_numpy())
             lengths.append(_token_counts(encoded, parts, bounds))
-        release_idle_memory()
+        if not keep_buffers:
+            release_idle_memory()
         return np.concatenate(ids), sums_between(np.concatenate(lengths), text_bounds)
 
     def _segmented(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
