@@ -10,7 +10,7 @@ from funnelcast.operators.calendar_features import Calendar, calendar_and_heavy_
 from funnelcast.operators.columns import packed, vector_names
 from funnelcast.operators.frames import small_table
 from funnelcast.operators.snapshots import monthly_snapshots
-from funnelcast.plans.event_table import event_features, event_vectors
+from funnelcast.plans.event_table import event_features, event_vectors, updated_event_features
 from funnelcast.queries import event_features as queries
 from funnelcast.queries.event_features import event_feature_table, feature_table_write
 from funnelcast.queries.timing import filter_recency_horizon, monthly_feature_backfill
@@ -97,6 +97,16 @@ def test_vectors_equal_the_packed_wide_table(users, actions):
     assert_same_rows(direct, through_columns)
 
 
+def test_an_updated_table_equals_a_rebuilt_one_without_the_other_users_actions(spark, users, actions):
+    april = START + 100 * DAY
+    late = [(1, 5, START + 50), (3, 1, april), (3, 1, april + 9), (2, None, april), (99, 1, START - DAY)]
+    arrived, earlier = table(spark, "user_action", late), event_features(users, actions).localCheckpoint()
+    rebuilt = event_features(users, actions.union(arrived))
+    updated = updated_event_features(earlier, users, actions.where("userid = 1").union(arrived), arrived)
+    assert updated.dtypes == rebuilt.dtypes and len(updated.columns) == len(earlier.columns) + 4
+    assert_same_rows(updated, rebuilt)
+
+
 def test_the_log_is_scanned_shuffled_and_windowed_once(spark, odd_folder, large_inputs):
     plan = physical_plan(event_feature_table(spark, odd_folder)).splitlines()
     assert sum("FileScan" in line and "actiontime" in line for line in plan) == 1
