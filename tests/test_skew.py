@@ -93,6 +93,14 @@ def test_running_totals_carry_over_time_slices(spark, heavy_routes):
     assert_same_rows(result.select("time", "total_so_far", "peak_so_far"), expected)
 
 
+@pytest.mark.parametrize("key", ["id div 10", "0L"], ids=["ordinary keys", "a heavy key"])
+def test_running_totals_take_more_tasks_for_more_rows(spark, key):
+    rows = spark.range(20_000).selectExpr(f"{key} AS key", "id * 360 AS time")
+    with settings(spark, {"spark.funnelcast.taskRows": "1000", skew.HEAVY_ROWS_SETTING: "100"}):
+        totals = skew.running_by_second(rows, "key", "time", {"rows": "count(*)"}, {"rows": skew.RUNNING_SUM})
+        assert largest_share(totals.where("rows_so_far > 0")) < 0.08
+
+
 def test_numbering_is_gapless_across_many_blocks(spark, large_inputs):
     rows = numbered(spark.range(5000).selectExpr("xxhash64(id) AS value"), ["value"], "position")
     assert largest_share(rows) < 0.25
