@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from funnelcast.operators import skew
+from funnelcast.operators import funnel, skew
 from funnelcast.operators.frames import small_table
 from funnelcast.operators.ranking import numbered, roc_auc
 from funnelcast.operators.timeline import timeline
@@ -101,6 +101,21 @@ def test_running_totals_take_more_tasks_for_more_rows(spark, key):
         assert largest_share(totals.where("rows_so_far > 0")) < 0.08
 
 
+def test_steps_before_orders_are_totalled_in_tasks_sized_by_actions_and_orders(spark, monkeypatch):
+    def recorded(*arguments, **options):
+        totals.append(skew.running_by_second(*arguments, **options))
+        return totals[-1]
+
+    totals = []
+    monkeypatch.setattr(funnel, "running_by_second", recorded)
+    orders = spark.range(2500).selectExpr("id AS orderid", "id AS userid", "1000L AS ordertime")
+    log = spark.range(2500).selectExpr("id AS userid", "5 AS actiontype", "0L AS actiontime")
+    with settings(spark, {"spark.funnelcast.taskRows": "1000"}):
+        counts = funnel.steps_before_orders(orders, log)
+    assert counts.where("type5_count = int(horizon > 1000)").count() == 6 * 2500
+    assert largest_share(totals[0]) < 0.08
+
+
 def test_numbering_is_gapless_across_many_blocks(spark, large_inputs):
     rows = numbered(spark.range(5000).selectExpr("xxhash64(id) AS value"), ["value"], "position")
     assert largest_share(rows) < 0.25
