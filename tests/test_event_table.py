@@ -189,3 +189,15 @@ def test_rerunning_one_snapshot_replaces_only_that_one(spark, actions, tmp_path)
 def test_snapshots_refuse_what_monthly_totals_cannot_answer(actions, options):
     with pytest.raises(ValueError):
         monthly_snapshots(actions, **options)
+
+
+def test_a_stored_wide_table_is_packed_without_interpreting_each_cell(spark, tmp_path):
+    cells = [0.0, -0.0, None, math.nan, math.inf, -2.5] * 25
+    schema = ", ".join(["userid bigint", *(f"cell{at} double" for at in range(150))])
+    small_table(spark, [(1, *cells), (2, *[0.0] * 150)], schema).write.parquet(str(tmp_path / "wide"))
+    vectors = packed(spark.read.parquet(str(tmp_path / "wide")))
+    expected = [(1, ([at for at in range(150) if at % 6 > 3], [1e30, -2.5] * 25)), (2, ([], []))]
+    assert sorted(vectors.collect()) == expected
+    plan = physical_plan(vectors)
+    assert "lambdafunction" not in plan
+    assert not any("inline(" in line and "cell149" in line for line in plan.splitlines())
