@@ -3,6 +3,7 @@
 import pytest
 
 from funnelcast.plans.maintenance import EventFeatureStore
+from funnelcast.queries import streams
 from funnelcast.sources import files
 from funnelcast.sources.commits import BUCKET_BYTES_SETTING, KeyedTable
 from tests.support import assert_same_rows, settings
@@ -28,3 +29,13 @@ def test_event_features_and_their_log_are_written_once(spark, tmp_path, monkeypa
         features.create(spark.range(10).toDF("userid"), log)
     assert [commit.buckets for commit in features.log.commits() + features.table.commits()] == [4, 4]
     assert_same_rows(features.read().select("userid", "time_count"), [(user, 40) for user in range(10)])
+
+
+def test_features_for_serving_go_straight_into_buckets(spark, odd, odd_folder, monkeypatch):
+    def stop_at_the_first_write(table, rows, kind, tag, since, buckets):
+        raise InterruptedError(f"{kind} in {buckets} buckets")
+
+    monkeypatch.setattr(KeyedTable, "_write", stop_at_the_first_write)
+    third = len(odd["user_profile"]) * EventFeatureStore.USER_BYTES // 3
+    with settings(spark, {BUCKET_BYTES_SETTING: str(third)}), pytest.raises(InterruptedError, match="full in 4 "):
+        streams.stream_score_users(spark, odd_folder)
