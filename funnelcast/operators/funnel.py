@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.operators.skew import RUNNING_MAX, RUNNING_SUM, lookup_join, running_by_second
+from funnelcast.operators.skew import RUNNING_MAX, RUNNING_SUM, lookup_join, running_by_second, tasks_for
 from funnelcast.operators.timeline import complete_actions, last_times, of_types, with_recency
 from funnelcast.schema import ACTION_COLUMNS, DEFAULT_EVENTS, EventSettings
 
@@ -55,6 +55,7 @@ def steps_before_orders(orders: DataFrame, actions: DataFrame, settings: EventSe
 
     Orders are never paired with actions. The ends of each horizon are placed among the user's
     actions as markers, and a count is the difference between the running totals at two markers.
+    Markers are gathered and joined to their orders in tasks whose number grows with the orders.
     """
     counts = {step: f"type{step}_count" for step in settings.timed_steps}
     look_backs = (0, *settings.horizons)
@@ -82,7 +83,9 @@ def steps_before_orders(orders: DataFrame, actions: DataFrame, settings: EventSe
         seconds.where("markers IS NOT NULL")
         .select("*", F.posexplode(F.lit(list(look_backs))).alias("marker", "look_back"))
         .where("bit_get(markers, marker) = 1")
-        .groupBy("userid", F.expr("actiontime + look_back AS ordertime"))
+        .withColumn("ordertime", F.expr("actiontime + look_back"))
+        .repartition(tasks_for(markers), "userid", "ordertime")
+        .groupBy("userid", "ordertime")
         .agg(F.expr(f"array({', '.join(map(within, settings.horizons))}) AS horizons"))
     )
     return (

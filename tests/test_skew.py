@@ -116,6 +116,17 @@ def test_steps_before_orders_are_totalled_in_tasks_sized_by_actions_and_orders(s
     assert largest_share(totals[0]) < 0.08
 
 
+@pytest.mark.parametrize("buyer", ["id", "id div 4000"], ids=["ordinary users", "a heavy user"])
+def test_counts_meet_their_orders_in_more_tasks_for_more_orders(spark, buyer):
+    orders = spark.range(4000).selectExpr("id AS orderid", f"{buyer} AS userid", "id * 1000 AS ordertime")
+    log = orders.selectExpr("userid", "5 AS actiontype", "ordertime AS actiontime")
+    sizes = {skew.TASK_ROWS_SETTING: "1000", skew.HEAVY_ROWS_SETTING: "100"}
+    with settings(spark, sizes | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = funnel.steps_before_orders(orders, log).where("horizon = 600 AND type5_count = 1")
+        assert counts.count() == 4000
+        assert largest_share(counts) < 0.08
+
+
 def test_numbering_is_gapless_across_many_blocks(spark, large_inputs):
     rows = numbered(spark.range(5000).selectExpr("xxhash64(id) AS value"), ["value"], "position")
     assert largest_share(rows) < 0.25
